@@ -1,0 +1,2 @@
+-- uses: feed_rows as raw, classification
+SELECT * EXCLUDE (book) FROM classification

@@ -1,0 +1 @@
+SELECT 'feed' AS book, * FROM ledger_rows

@@ -1,0 +1 @@
+SELECT unnest(['with overrides', 'without overrides']) AS book, * FROM ledger_rows

@@ -1,0 +1,2 @@
+-- uses: monthly_summary
+SELECT * FROM monthly_summary

@@ -1,0 +1,59 @@
+"""Reductions within a micro-batch.
+
+On a stream, Spark's own aggregates keep state and its sorts and windows are not allowed. These
+helpers shrink a batch with Arrow instead, before it is shuffled to the operator that holds state.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping, Sequence
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hearthledger.operators.dedup import TRANSACTION_KEY
+
+
+def combine(stream: DataFrame, keys: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
+    """Pre-aggregate rows where they are, so that a hot key sends few rows to its task.
+
+    ``measures`` maps each column to ``sum`` or ``max``. A key may still occur many times.
+    """
+    keys, measures = list(keys), list(measures.items())
+
+    def combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = pa.table(batch).group_by(keys, use_threads=False).aggregate(measures)
+            table = table.select([*keys, *(f"{name}_{how}" for name, how in measures)])
+            yield from table.rename_columns(batch.schema.names).cast(batch.schema).to_batches()
+
+    narrow = stream.select(*keys, *(name for name, _ in measures))
+    return narrow.mapInArrow(combined, narrow.schema)
+
+
+def _lowest_row_seq(rows: pa.Table) -> pa.Table:
+    firsts = rows.group_by(list(TRANSACTION_KEY), use_threads=False).aggregate([("row_seq", "min")])
+    return rows.filter(pc.is_in(rows["row_seq"], firsts["row_seq_min"]))
+
+
+def _lowest_row_seq_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from _lowest_row_seq(pa.table(batch)).to_batches()
+
+
+def first_arrivals(feed: DataFrame, buckets: int = 128) -> DataFrame:
+    """Keep the first import of each transaction in a feed that arrives in ascending ``row_seq``.
+
+    ``dropDuplicates`` remembers earlier batches, but within a batch it keeps any copy, and copies
+    differ in category. So each batch is first cut down to its lowest ``row_seq`` per transaction:
+    where the rows are, which thins out floods of copies, and then in even hash buckets. There is no
+    watermark, because a repeat must be dropped however late it comes.
+    """
+    return (
+        feed.mapInArrow(_lowest_row_seq_per_batch, feed.schema)
+        .groupBy(F.pmod(F.xxhash64(*TRANSACTION_KEY), F.lit(buckets)))
+        .applyInArrow(lambda rows: _lowest_row_seq(rows), feed.schema)
+        .dropDuplicates(list(TRANSACTION_KEY))
+    )

@@ -16,12 +16,16 @@ def statement_stem(statement: Column | str) -> Column:
     return F.trim(F.regexp_extract(statement, "^[^#0-9]*", 0))
 
 
-def trigrams(name: Column) -> Column:
-    """The sorted set of three-character runs of a name, ignoring case and spaces."""
-    squeezed = F.replace(F.lower(name), F.lit(" "))
+def character_runs(text: Column, length: int) -> Column:
+    """The sorted set of all runs of ``length`` consecutive characters."""
     # The guard keeps a run from starting halfway through a character outside the basic plane.
-    runs = F.regexp_extract_all(squeezed, F.lit(r"(?s)(?![\uDC00-\uDFFF])(?=(...))"), 1)
-    return F.sort_array(F.array_distinct(runs))
+    pattern = rf"(?s)(?![\uDC00-\uDFFF])(?=(.{{{length}}}))"
+    return F.sort_array(F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 1)))
+
+
+def trigrams(name: Column) -> Column:
+    """The runs of three characters in a name, ignoring case and spaces."""
+    return character_runs(F.replace(F.lower(name), F.lit(" ")), 3)
 
 
 def words(text: Column) -> Column:

@@ -70,8 +70,7 @@ def _report(intake: _Intake, books: Books, rules: Rules) -> DataFrame:
         report = report.join(part, "household_id", "left")
     counts = {
         name: F.when(F.col("status") == OK, F.coalesce(name, F.lit(0))).cast("bigint")
-        for part in parts
-        for name in part.columns[1:]
+        for name in report.drop("household_id", "export_id", "status").columns
     }
     return report.withColumns(counts).withColumn("empty_warning", F.col("rows_in_scope") == 0)
 
@@ -79,7 +78,9 @@ def _report(intake: _Intake, books: Books, rules: Rules) -> DataFrame:
 def check(files: DataFrame, rules: Rules) -> DataFrame:
     """Dry run: each household's status and, if that is ok, its counts and warnings."""
     intake = _take_in(files)
-    return _report(intake, Books.from_ledger(intake.rows, rules), rules)
+    report = materialise(_report(intake, Books.from_ledger(intake.rows, rules), rules), "dry-run")
+    _log_problems(report)
+    return report
 
 
 def build(files: DataFrame, rules: Rules, folder: str, only_changed: bool = False) -> DataFrame:
@@ -90,7 +91,7 @@ def build(files: DataFrame, rules: Rules, folder: str, only_changed: bool = Fals
     """
     site = Site(files.sparkSession, folder)
     intake = _take_in(files)
-    books = Books.from_ledger(intake.rows, rules).materialised()
+    books = Books.from_ledger(intake.rows, rules).stored
     built = documents.build_documents(books, exports.accepted(intake.households))
     report = _report(intake, books, rules)
     if site.store.versions:
@@ -114,7 +115,7 @@ def build(files: DataFrame, rules: Rules, folder: str, only_changed: bool = Fals
         report.write.parquet(site.store.path("runs", version))
     report = site.store.latest("runs", files.sparkSession.read.schema(report.schema))
     log.info("published version %d of %s", version, folder)
-    log_problems(report)
+    _log_problems(report)
     return report
 
 
@@ -123,8 +124,13 @@ def refresh(files: DataFrame, rules: Rules, folder: str) -> DataFrame:
     return build(files, rules, folder, only_changed=True)
 
 
-def log_problems(report: DataFrame) -> int:
-    """Log one line per kind of failure or warning in a report; return how many households failed."""
+def has_failures(report: DataFrame) -> bool:
+    """Whether any household in a report has no export, or a broken one."""
+    return not report.where(F.col("status") != OK).isEmpty()
+
+
+def _log_problems(report: DataFrame) -> None:
+    """Log one line per kind of failure or warning; the report itself names every household."""
     status = F.col("status")
     problems = F.array(
         F.when(status != OK, F.concat(F.lit("no new document: "), status)),
@@ -133,13 +139,12 @@ def log_problems(report: DataFrame) -> int:
     )
     kinds = (
         report.withColumn("problem", F.explode(F.array_compact(problems)))
-        .groupBy("problem", "status")
+        .groupBy("problem")
         .agg(F.count("*").alias("households"), F.min("household_id").alias("example"))
         .collect()
     )
     for kind in sorted(kinds):
         log.warning("%d household(s), such as %d: %s", kind.households, kind.example, kind.problem)
-    return sum(kind.households for kind in kinds if kind.status != OK)
 
 
 def open_pages(spark: SparkSession, folder: str, policy: Policy) -> DataFrame:

@@ -43,7 +43,7 @@ def read_classified(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish(books: Books, folder: str) -> None:
     """Replace the seven report datasets in ``folder`` with folders of JSON records, all at once."""
-    books = books.materialised()
+    books = books.stored
     store = Store(books.labelled.sparkSession, folder)
     with store.new_version() as version:
         for dataset, (report, _) in DATASETS.items():

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hearthledger.functions.money import total
 from hearthledger.functions.months import month_number
+from hearthledger.functions.text import character_runs
 from hearthledger.operators.books import Books, has_flow
 from hearthledger.operators.classify import INCOME
 from hearthledger.operators.population import commonest_category
@@ -30,7 +31,7 @@ def discover_income_rules(
 
     A payer is regular if it paid in ``min_months`` months, and in at least half of the months
     between its first and last. The rule tests for a statement fragment if one is in ``min_coverage``
-    of the payer's deposits and is a word of no other inflow of the household, since a fragment
+    of the payer's deposits and in those of none of the household's other payers, since a fragment
     survives a change of the merchant's spelling. It always tests for the exact merchant. Without a
     learned label of ``min_confidence``, the payer's name is the label.
     """
@@ -75,7 +76,7 @@ def discover_income_rules(
 
 
 def _regular_unlabelled_payers(inflows: DataFrame, min_months: int) -> DataFrame:
-    """Merchants that also send refunds or transfers are left out: a rule would relabel those."""
+    """Merchants that mostly send refunds or transfers are left out: a rule would relabel those."""
     span = F.max(month_number("month")) - F.min(month_number("month")) + 1
     return (
         inflows.where(F.col("rule_label").isNull() & (F.col("merchant") != ""))
@@ -110,15 +111,30 @@ def _marks() -> Column:
 
 def _payer_marks(inflows: DataFrame, min_coverage: float) -> DataFrame:
     """Each payer's marks, and whether they are ``exclusive`` to it within the household."""
-    carried = (
-        inflows.select(*_PAYER, _marks()).groupBy(*_PAYER, *_MARK).agg(F.count("*").alias("carried_by"))
-    )
+    carried = inflows.select(*_PAYER, _marks()).groupBy(*_PAYER, *_MARK)
+    carried = carried.agg(F.count("*").alias("carried_by"))
     deposits = inflows.groupBy(*_PAYER).agg(F.count("*").alias("deposits"))
-    owners = carried.groupBy("household_id", *_MARK).agg((F.count("merchant") == 1).alias("exclusive"))
-    typical = lookup(carried, deposits, _PAYER, "inner").where(
-        F.col("carried_by") >= F.col("deposits") * min_coverage
+    return (
+        lookup(carried, deposits, _PAYER, "inner")
+        .where(F.col("carried_by") >= F.col("deposits") * min_coverage)
+        .join(_exclusive_fragments(carried), [*_PAYER, *_MARK], "left")
+        .drop("deposits")
+    )
+
+
+def _exclusive_fragments(carried: DataFrame) -> DataFrame:
+    """The fragments that have a run of four characters which no other payer's texts contain.
+
+    Rules match inside longer words and numbers too, so comparing whole ones would not do.
+    """
+    runs = carried.where(F.col("kind") == "statement").withColumn(
+        "run", F.explode(character_runs(F.col("mark"), 4))
+    )
+    owners = runs.groupBy("household_id", "run").agg(
+        (F.min("merchant") == F.max("merchant")).alias("exclusive")
     )
-    return lookup(typical, owners, ["household_id", *_MARK], "inner").drop("deposits")
+    own = lookup(runs, owners.where("exclusive"), ["household_id", "run"], "inner")
+    return own.select(*_PAYER, *_MARK, "exclusive").distinct()
 
 
 def learn_labels(inflows: DataFrame, marks: DataFrame) -> DataFrame:

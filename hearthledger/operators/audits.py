@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.functions.money import as_total, total
 from hearthledger.functions.months import in_years
 from hearthledger.operators import classify, rulebook
-from hearthledger.operators.books import Books, has_flow
+from hearthledger.operators.books import Books, has_flow, rows_in
 from hearthledger.operators.classify import OUTGOING_FLOWS, REFUND
 from hearthledger.operators.dedup import drop_reimports, first_import, per_transaction
 from hearthledger.sources.rules import Rules
@@ -126,6 +126,45 @@ def income_rule_audit(ledger: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
+def transfer_rule_audit(ledger: DataFrame, rules: Rules) -> DataFrame:
+    """What each entry of a household's transfer lists keeps out of its spending.
+
+    An outflow counts for every entry that it matches. Keywords are compared with case-folded text,
+    so one that is written in the ``wrong_case`` can never match.
+    """
+    lists = rulebook.transfer_marks(rules.policy)
+    keys = ["household_id", "list_name", "entry"]
+
+    def entries(rows: DataFrame, values: list[Column], *kept: str) -> DataFrame:
+        by_list = F.map_from_arrays(F.lit(list(lists)), F.array(*values))
+        rows = rows.select(*kept, F.explode(by_list).alias("list_name", "entry"))
+        return rows.withColumn("entry", F.explode(F.array_distinct(F.array_compact("entry"))))
+
+    outflows = classify.in_scope(drop_reimports(ledger.where(F.col("amount") < 0)), rules)
+    outflows = outflows.withColumn("category", rulebook.corrected_category())
+    caught = (
+        entries(outflows, list(lists.values()), "household_id", "amount")
+        .groupBy(*keys)
+        .agg(F.count("*").alias("rows_caught"), (-total("amount")).alias("amount_caught"))
+    )
+    entry, list_name = F.col("entry"), F.col("list_name")
+    folded = F.when(list_name == "card_keywords", F.lower(entry)).when(
+        list_name == "transfer_keywords", F.upper(entry)
+    )
+    status = (
+        F.when(F.col("rows_caught") > 0, "active")
+        .when(entry != folded, "wrong_case")
+        .otherwise("unused")
+    )
+    listed = entries(rules.households, [F.col(name) for name in lists], "household_id")
+    return listed.join(caught, keys, "left").select(
+        *keys,
+        F.coalesce("rows_caught", F.lit(0)).alias("rows_caught"),
+        as_total(F.col("amount_caught")).alias("amount_caught"),
+        status.alias("status"),
+    )
+
+
 def expense_categories(books: Books) -> DataFrame:
     """The categories whose inflows count as refunds.
 
@@ -137,10 +176,10 @@ def expense_categories(books: Books) -> DataFrame:
         books.cells.where(F.col("category").isNotNull())
         .groupBy(*books.by, "category")
         .agg(
-            F.sum(F.when(outgoing, F.col("txn_count")).otherwise(0)).alias("outflow_rows"),
+            rows_in(outgoing).alias("outflow_rows"),
             (-total("amount", outgoing)).alias("outflow_total"),
             F.min(F.when(outgoing, F.col("first_row_seq"))).alias("first_row_seq"),
-            F.sum(F.when(refund, F.col("txn_count")).otherwise(0)).alias("refund_rows"),
+            rows_in(refund).alias("refund_rows"),
             total("amount", refund).alias("refund_total"),
         )
         .where(F.col("outflow_rows") > 0)
@@ -169,8 +208,7 @@ def money_reconciliation(ledger: DataFrame, rules: Rules) -> DataFrame:
         .where(F.col("weight") > 0)
     )
     # Excluded rows form books of their own, so they cannot turn kept inflows into refunds.
-    by = ("household_id", "excluded", "weight")
-    cells = Books(classify.label(rows, rules.policy, by), rules.policy, by).cells
+    cells = Books.from_scoped(rows, rules.policy, ("household_id", "excluded", "weight")).cells
     weight = F.col("weight")
     return cells.groupBy("household_id", F.coalesce("excluded", "flow").alias("fate")).agg(
         F.sum(F.col("txn_count") * weight).alias("row_count"),

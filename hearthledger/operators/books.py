@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,17 +19,7 @@ from hearthledger.sources.rules import Rules
 from hearthledger.sources.tables import require_columns
 from hearthledger.sources.workspace import materialise
 
-_CLASSIFIED = (
-    "txn_ts",
-    "month",
-    "merchant",
-    "category",
-    "account_name",
-    "amount",
-    "flow",
-    "spend",
-    "income_source",
-)
+_DESCRIPTION = ("txn_ts", "month", "merchant", "category", "account_name", "amount")
 
 
 def has_flow(*flows: str) -> Column:
@@ -36,81 +27,95 @@ def has_flow(*flows: str) -> Column:
     return F.col("flow").isin(*flows)
 
 
+def rows_in(where: Column) -> Column:
+    """Aggregate over cells: the number of transactions in those that pass ``where``."""
+    return F.sum(F.when(where, F.col("txn_count")).otherwise(0))
+
+
+@dataclass(frozen=True, eq=False)
 class Books:
-    """Lazy views of classified transactions, by row and summed per month.
+    """Views of classified transactions, by row and summed per month.
+
+    :attr:`cells`, :attr:`expenses` and :attr:`inflows` take one pass over the transactions and are
+    lazy. The other views need several, so their first use writes a copy to the shared folder.
 
-    ``by`` names the columns that identify one set of books. That is the household, with a further
-    column where several versions of its data are classified side by side.
+    Attributes:
+        labelled: The rows of :func:`~hearthledger.operators.classify.label`.
+        policy: The conventions under which they are reported.
+        by: The columns that identify one set of books: the household, and a further column where
+            several versions of its data are classified side by side.
+        is_stored: Whether ``labelled`` is read from a table, and so cheap to read again.
     """
 
-    def __init__(self, labelled: DataFrame, policy: Policy, by: Sequence[str] = HOUSEHOLD) -> None:
-        self.labelled = labelled
-        self.policy = policy
-        self.by = tuple(by)
+    labelled: DataFrame
+    policy: Policy
+    by: tuple[str, ...] = HOUSEHOLD
+    is_stored: bool = False
 
     @classmethod
     def from_ledger(cls, ledger: DataFrame, rules: Rules, by: Sequence[str] = HOUSEHOLD) -> Books:
         """Classify raw rows: drop re-imports, keep what is in scope and apply the rules."""
         require_columns(ledger, ["row_seq", *TRANSACTION_COLUMNS], "the ledger")
-        scoped = classify.in_scope(drop_reimports(ledger, by), rules)
-        return cls(classify.label(scoped, rules.policy, by), rules.policy, by)
+        return cls.from_scoped(classify.in_scope(drop_reimports(ledger, by), rules), rules.policy, by)
+
+    @classmethod
+    def from_scoped(cls, scoped: DataFrame, policy: Policy, by: Sequence[str] = HOUSEHOLD) -> Books:
+        """Classify distinct transactions that already have their rules attached."""
+        return cls(classify.label(scoped, policy, by), policy, tuple(by))
 
     @classmethod
-    def from_classified(
-        cls, rows: DataFrame, policy: Policy, by: Sequence[str] = HOUSEHOLD
-    ) -> Books:
+    def from_classified(cls, rows: DataFrame, policy: Policy) -> Books:
         """Report on stored :attr:`rows`, or any part of them, without classifying again."""
-        return cls(rows.withColumn("refundable", F.lit(False)), policy, by)
+        return cls(rows.withColumn("refundable", F.lit(False)), policy, is_stored=True)
 
-    def materialised(self) -> Books:
+    @cached_property
+    def stored(self) -> Books:
         """The same books over a written copy, for jobs that read them many times."""
-        return Books.from_classified(materialise(self.rows, "classified"), self.policy, self.by)
+        if self.is_stored:
+            return self
+        narrow = self.labelled.drop("original_statement", "rule_label")
+        return replace(self, labelled=materialise(narrow, "labelled-rows"), is_stored=True)
 
     @cached_property
-    def outflows(self) -> DataFrame:
-        """The negative rows: expenses and outgoing transfers."""
+    def _outflows(self) -> DataFrame:
         return _settle(self.labelled.where(F.col("amount") < 0), F.lit(False))
 
+    @property
+    def expenses(self) -> DataFrame:
+        """Outflows that are real spending."""
+        return self._outflows.where(has_flow(EXPENSE))
+
     @cached_property
     def inflows(self) -> DataFrame:
-        """All other rows. Only these are joined to the categories in which money was spent."""
+        """All rows that are not negative. Only these are joined to the categories spent in."""
         keys = [*self.by, "category"]
-        spent = self.outflows.select(*keys).distinct().withColumn("spent", F.lit(True))
+        spent = self._outflows.select(*keys).distinct().withColumn("spent", F.lit(True))
         rows = self.labelled.where(F.col("amount").isNull() | (F.col("amount") >= 0))
         return _settle(lookup(rows, spent, keys), F.col("spent")).drop("spent")
 
-    @property
+    @cached_property
     def rows(self) -> DataFrame:
         """Every transaction in scope, with its ``flow``, ``spend`` and ``income_source``."""
-        return self.outflows.unionByName(self.inflows).select("row_seq", *self.by, *_CLASSIFIED)
-
-    @property
-    def expenses(self) -> DataFrame:
-        """Outflows that are real spending."""
-        return self.outflows.where(has_flow(EXPENSE))
-
-    @property
-    def refunds(self) -> DataFrame:
-        """Inflows that reverse spending; their ``spend`` is negative."""
-        return self.inflows.where(has_flow(REFUND))
+        rows = self.stored._outflows.unionByName(self.stored.inflows)
+        return rows.select("row_seq", *self.by, *_DESCRIPTION, "flow", "spend", "income_source")
 
     @property
     def spend(self) -> DataFrame:
-        """Expenses and refunds together."""
-        return self.expenses.unionByName(self.refunds)
+        """Expenses, and refunds as negative spend."""
+        return self.rows.where(has_flow(*SPEND_FLOWS))
 
     @property
     def income(self) -> DataFrame:
         """Inflows that are neither refunds nor transfers."""
-        return self.inflows.where(has_flow(INCOME))
+        return self.stored.inflows.where(has_flow(INCOME))
 
     @cached_property
     def cells(self) -> DataFrame:
         """Sums and counts per month, category, flow and income source.
 
-        Rows are summed first and refunds are settled on the sums, so this takes one pass over the
-        transactions. A household has a few cells per month and category however many rows it has,
-        and its cells share a partition, so reports over them need no further shuffle.
+        Rows are summed first and refunds are settled on the sums. A household has a few cells per
+        month and category however many rows it has, and its cells share a partition, so reports
+        over them need no further shuffle.
         """
         cells = self.labelled.groupBy(
             *self.by, "month", "category", "flow", "income_source", "refundable"

@@ -47,7 +47,7 @@ def label(scoped: DataFrame, policy: Policy, by: Sequence[str] = HOUSEHOLD) -> D
     moved_in = F.when(category.isin(*policy.income_transfer_categories), TRANSFER_LABEL)
     stated = F.coalesce("rule_label", moved_in)
     flow = (
-        F.when((amount < 0) & rulebook.transfer_reason(policy).isNotNull(), TRANSFER_OUT)
+        F.when((amount < 0) & F.col("stays_within"), TRANSFER_OUT)
         .when(amount < 0, EXPENSE)
         .when(amount.isNull() | (amount == 0), IGNORED)
         .when(source == TRANSFER_LABEL, TRANSFER_IN)
@@ -55,9 +55,9 @@ def label(scoped: DataFrame, policy: Policy, by: Sequence[str] = HOUSEHOLD) -> D
         .otherwise(INCOME)
     )
     return (
-        scoped.withColumns(
-            {"category": rulebook.corrected_category(), "rule_label": F.when(amount > 0, rule_label)}
-        )
+        scoped.withColumn("rule_label", F.when(amount > 0, rule_label))
+        .withColumn("category", rulebook.corrected_category())
+        .withColumn("stays_within", rulebook.transfer_reason(policy).isNotNull())
         .withColumn("source", F.coalesce(stated, category, F.lit(policy.uncategorised_source)))
         .select(
             *by,

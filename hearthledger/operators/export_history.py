@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hearthledger.functions.months import day_of
+from hearthledger.functions.money import total
+from hearthledger.functions.months import day_of, month_of
 from hearthledger.operators import exports
 from hearthledger.operators.books import Books, has_flow
 from hearthledger.operators.classify import INCOME, SPEND_FLOWS
@@ -88,6 +89,28 @@ def category_history(seen: DataFrame) -> DataFrame:
     )
 
 
+def export_gaps(seen: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The months in which a household's newest valid export lacks transactions of older ones.
+
+    A document is built from one export, so an export of the last weeks only drops whole months from
+    the report. A month has ``kept`` 0 if that has happened to it.
+    """
+    newest = exports.newest(exports.accepted(verdicts)).select("household_id", "export_id")
+    merged = merge(seen).where(F.col("txn_ts").isNotNull()).withColumnRenamed("export_id", "last_in")
+    dropped = F.col("last_in") != F.col("export_id")
+    return (
+        lookup(merged, newest, ["household_id"], "inner")
+        .groupBy("household_id", month_of("txn_ts").alias("month"), "export_id")
+        .agg(
+            F.count_if(~dropped).alias("kept"),
+            F.count_if(dropped).alias("dropped"),
+            (-total("amount", dropped & (F.col("amount") < 0))).alias("dropped_outflow"),
+            total("amount", dropped & (F.col("amount") > 0)).alias("dropped_inflow"),
+        )
+        .where(F.col("dropped") > 0)
+    )
+
+
 def snapshot_diff(records: DataFrame, verdicts: DataFrame, rules: Rules) -> DataFrame:
     """The listing entries that a household's newest valid export adds to the one before, or drops.
 

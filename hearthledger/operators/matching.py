@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthledger.functions.money import total
 from hearthledger.functions.months import day_of
 from hearthledger.operators.books import Books, has_flow
 from hearthledger.operators.classify import EXPENSE
@@ -17,6 +18,8 @@ from hearthledger.operators.skew import lookup, ranked, with_previous
 from hearthledger.policy import Policy
 from hearthledger.sources.workspace import materialise
 
+_SHOP = ["household_id", "merchant"]
+
 
 def _day_number() -> Column:
     return F.unix_date(day_of("txn_ts")).cast("bigint")
@@ -89,7 +92,22 @@ def transfer_pairing(ledger: DataFrame, policy: Policy, within_days: int = 5) ->
     return outgoing.join(pairs, "row_seq", "left")
 
 
-_SHOP = ["household_id", "merchant"]
+def missed_transfers(books: Books, pairings: DataFrame) -> DataFrame:
+    """Merchants at which paired transfers are counted as spending, because no rule catches them.
+
+    The money arrived on another account of the household, so spend is overstated by ``total``
+    unless that account is one that reports leave out.
+    """
+    paired = pairings.where(F.col("in_row_seq").isNotNull()).select("row_seq", "to_account")
+    return (
+        books.expenses.join(paired, "row_seq")
+        .groupBy("household_id", "category", "merchant", "to_account")
+        .agg(
+            F.count("*").alias("transfers"),
+            total("spend").alias("total"),
+            F.max(day_of("txn_ts")).alias("last_date"),
+        )
+    )
 
 
 def refund_matching(books: Books, within_days: int = 90) -> DataFrame:
@@ -97,15 +115,12 @@ def refund_matching(books: Books, within_days: int = 90) -> DataFrame:
 
     An equal amount is preferred, then the latest day, then the earliest row of that day.
     """
-    events = materialise(
-        books.spend.select(
-            "row_seq",
-            *_SHOP,
-            _day_number().alias("day"),
-            F.abs("amount").alias("amount"),
-            has_flow(EXPENSE).alias("is_purchase"),
-        ),
-        "purchases-and-refunds",
+    events = books.spend.select(
+        "row_seq",
+        *_SHOP,
+        _day_number().alias("day"),
+        F.abs("amount").alias("amount"),
+        has_flow(EXPENSE).alias("is_purchase"),
     )
     refunds = events.where(~F.col("is_purchase"))
     claim = [*_SHOP, "day", "amount"]

@@ -93,7 +93,7 @@ def unusual_charges(books: Books, min_rows: int = 20, spreads: int = 10) -> Data
     """
     keys = [*books.by, "category"]
     spend, typical, spread = F.col("spend"), F.col("typical"), F.col("spread")
-    purchases = books.expenses.where(F.col("category").isNotNull())
+    purchases = books.stored.expenses.where(F.col("category").isNotNull())
     histogram = purchases.groupBy(*keys, "spend").agg(F.count("*").alias("occurrences"))
     deviations = (
         with_lower_median(histogram, keys, "spend", "typical")

@@ -66,12 +66,10 @@ def month_income_sources(books: Books) -> DataFrame:
 
 def merchant_months(books: Books) -> DataFrame:
     """Net spend and number of rows per household, month and named merchant."""
-    # Unnamed merchants are dropped by their count. A filter on the name would be pushed into one
-    # of the two readers of the outflows, and they could no longer share a shuffle.
     return (
-        books.spend.groupBy(*books.by, "month", "merchant")
-        .agg(total("spend").alias("total"), F.count("merchant").alias("txn_count"))
-        .where(F.col("txn_count") > 0)
+        books.spend.where(F.col("merchant").isNotNull())
+        .groupBy(*books.by, "month", "merchant")
+        .agg(total("spend").alias("total"), F.count("*").alias("txn_count"))
     )
 
 

@@ -90,6 +90,20 @@ def transfer_reason(policy: Policy) -> Column:
     )
 
 
+def transfer_marks(policy: Policy) -> dict[str, Column]:
+    """For each of the household's transfer lists, all of its entries that the outflow matches."""
+    merchant, statement = F.col("merchant"), F.upper("original_statement")
+    tests = {
+        "card_keywords": (policy.card_payment_category, lambda word: F.lower(merchant).contains(word)),
+        "transfer_merchants": (policy.transfer_category, lambda name: merchant == name),
+        "transfer_keywords": (policy.transfer_category, lambda word: statement.contains(word)),
+    }
+    return {
+        name: F.when(F.col("category") == category, F.filter(name, test))
+        for name, (category, test) in tests.items()
+    }
+
+
 def matching_income_rules() -> Column:
     """The income rules of which any test holds for the row; the first of them labels it."""
     merchant = F.col("merchant")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hearthledger.functions.money import as_total, total
 from hearthledger.functions.months import wall_time
 from hearthledger.operators import classify
-from hearthledger.operators.books import Books
+from hearthledger.operators.books import Books, rows_in
 from hearthledger.operators.cashflow import MONTHLY_FIGURES, monthly_summary
 from hearthledger.operators.dedup import drop_reimports, first_import, per_transaction
 from hearthledger.policy import Policy
@@ -22,8 +22,7 @@ from hearthledger.sources.rules import Rules
 
 
 def _books_per_scenario(scoped: DataFrame, policy: Policy) -> Books:
-    by = ("household_id", "scenario")
-    return Books(classify.label(scoped, policy, by), policy, by)
+    return Books.from_scoped(scoped, policy, ("household_id", "scenario"))
 
 
 def restated_months(ledger: DataFrame, rules: Rules, closed_at: datetime) -> DataFrame:
@@ -78,8 +77,8 @@ def override_impact(ledger: DataFrame, rules: Rules) -> DataFrame:
         .agg(
             total("spend", ~applied).alias("spend_without"),
             total("spend", applied).alias("spend_with"),
-            F.sum(F.when(~applied, F.col("txn_count")).otherwise(0)).alias("rows_without"),
-            F.sum(F.when(applied, F.col("txn_count")).otherwise(0)).alias("rows_with"),
+            rows_in(~applied).alias("rows_without"),
+            rows_in(applied).alias("rows_with"),
         )
         .withColumn("change", as_total(F.col("spend_with") - F.col("spend_without")))
         .where((F.col("change") != 0) | (F.col("rows_with") != F.col("rows_without")))

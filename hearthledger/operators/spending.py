@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthledger.functions.money import as_total, ratio, total
 from hearthledger.functions.months import month_number
-from hearthledger.operators.books import Books, has_flow
+from hearthledger.operators.books import Books, has_flow, rows_in
 from hearthledger.operators.classify import EXPENSE, REFUND, REPORTED_FLOWS, SPEND_FLOWS
 from hearthledger.operators.rankings import ALL_MONTHS
 from hearthledger.operators.skew import ranked
@@ -18,7 +18,7 @@ def refund_netting(books: Books) -> DataFrame:
     return books.category_cells.groupBy(*books.by, "month", "category").agg(
         total("spend", has_flow(EXPENSE)).alias("gross"),
         total("amount", has_flow(REFUND)).alias("refunds"),
-        F.sum(F.when(has_flow(REFUND), F.col("txn_count")).otherwise(0)).alias("refund_count"),
+        rows_in(has_flow(REFUND)).alias("refund_count"),
         total("spend").alias("net"),
     )
 
@@ -37,9 +37,7 @@ def unlisted_spend(books: Books) -> DataFrame:
             total("spend", charted).alias("top_spend"),
             total("spend", ~charted).alias("other_spend"),
             total("spend", uncategorised).alias("uncategorised_spend"),
-            F.sum(F.when(uncategorised, F.col("txn_count")).otherwise(0)).alias(
-                "uncategorised_rows"
-            ),
+            rows_in(uncategorised).alias("uncategorised_rows"),
         )
     )
 

@@ -61,6 +61,12 @@ def income_rule_audit(spark: SparkSession, data_dir: str, policy: Policy = POLIC
     return audits.income_rule_audit(ledger, rules)
 
 
+def transfer_rule_audit(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
+    """Which transfer keywords and merchants catch outflows, and which never can."""
+    ledger, rules = inputs.ledger(spark, data_dir), inputs.rules(spark, data_dir, policy)
+    return audits.transfer_rule_audit(ledger, rules)
+
+
 def expense_categories(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """The categories whose inflows count as refunds, with the doubtful ones flagged."""
     return audits.expense_categories(inputs.books(spark, data_dir, policy))

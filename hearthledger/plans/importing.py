@@ -62,6 +62,14 @@ def category_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_history.category_history(export_history.sightings(rows))
 
 
+def export_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months in which the newest valid export lacks transactions that older ones had."""
+    records = exports.parse(inputs.export_files(spark, data_dir))
+    verdicts = materialise(exports.validate(records), "export-verdicts")
+    seen = export_history.sightings(exports.valid_transactions(records, verdicts))
+    return export_history.export_gaps(seen, verdicts)
+
+
 def snapshot_diff(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """The listing entries that a household's newest valid export adds or removes."""
     files, rules = inputs.export_files(spark, data_dir), inputs.rules(spark, data_dir, policy)

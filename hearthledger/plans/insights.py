@@ -30,6 +30,12 @@ def transfer_pairing(spark: SparkSession, data_dir: str, policy: Policy = POLICY
     return matching.transfer_pairing(inputs.ledger(spark, data_dir), policy)
 
 
+def missed_transfers(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
+    """Transfers between a household's accounts that its rules count as spending."""
+    pairings = transfer_pairing(spark, data_dir, policy)
+    return matching.missed_transfers(inputs.books(spark, data_dir, policy), pairings)
+
+
 def refund_matching(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """The purchase that each refund most likely reverses."""
     return matching.refund_matching(inputs.books(spark, data_dir, policy))

@@ -1,0 +1,10 @@
+-- uses: valid_exports, merge_exports
+SELECT household_id, strftime(txn_ts, '%Y-%m') AS month, v.export_id,
+       count(*) FILTER (m.export_id = v.export_id) AS kept, count(*) - kept AS dropped,
+       coalesce(sum(-amount) FILTER (m.export_id <> v.export_id AND amount < 0), 0)
+         AS dropped_outflow,
+       coalesce(sum(amount) FILTER (m.export_id <> v.export_id AND amount > 0), 0) AS dropped_inflow
+FROM merge_exports m JOIN valid_exports v USING (household_id)
+WHERE age = 1 AND txn_ts IS NOT NULL
+GROUP BY 1, 2, 3
+HAVING dropped > 0

@@ -13,6 +13,12 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot household is worth an extra shuffle after the join.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parsing and nesting cost much more per byte than the default assumes.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Reports share most of their plan, and with these they share its compiled code too.
+    "spark.sql.codegen.cache.maxEntries": "4096",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

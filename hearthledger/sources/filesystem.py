@@ -31,3 +31,11 @@ def size_of(spark: SparkSession, path: str) -> int:
     """The bytes in a file or below a folder."""
     filesystem, location = locate(spark, path)
     return filesystem.getContentSummary(location).getLength()
+
+
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file or folder last changed, in milliseconds."""
+    filesystem, location = locate(spark, path)
+    if not filesystem.exists(location):
+        raise FileNotFoundError(f"{path} does not exist")
+    return filesystem.getFileStatus(location).getModificationTime()

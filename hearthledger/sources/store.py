@@ -45,6 +45,9 @@ class Store:
         version = max(self._marked("started"), default=0) + 1
         self._mark(version, "started")
         yield version
+        self._commit(version)
+
+    def _commit(self, version: int) -> None:
         if self._marked("committed") != self.versions:
             raise ConcurrentRunError(f"{self.root} changed during this run; run it again")
         self._mark(version, "committed")

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from hearthledger.sources.filesystem import modified_at
 
 COLUMNS = {
     "ledger_rows": {
@@ -84,9 +88,23 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read an input table with its declared columns and types."""
-    frame = spark.read.parquet(table_path(data_dir, table))
+    """Read an input table from a data folder."""
+    return read_as(spark, table_path(data_dir, table), table)
+
+
+def read_as(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read Parquet data with the declared columns and types of an input table."""
+    frame = spark.read.schema(_stored_schema(spark, path, modified_at(spark, path))).parquet(path)
     require_columns(frame, COLUMNS[table], table)
     return frame.selectExpr(
         *(f"CAST({name} AS {kind}) AS {name}" for name, kind in COLUMNS[table].items())
     )
+
+
+@lru_cache(maxsize=64)
+def _stored_schema(spark: SparkSession, path: str, _modified_at: int) -> StructType:
+    """The columns that a table really has. Finding them takes a Spark job, so it is done once.
+
+    Reading with the declared schema instead would silently fill a missing column with nulls.
+    """
+    return spark.read.parquet(path).schema

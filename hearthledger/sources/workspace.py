@@ -4,9 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthledger.sources.filesystem import locate
+
+_temporary_parent: ContextVar[str | None] = ContextVar("temporary_parent", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -26,8 +33,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/hearthledger-{application}/{purpose}-{uuid.uuid4().hex}"
+    parent = _temporary_parent.get()
+    if parent is None:
+        parent = f"{shared_folder(spark)}/hearthledger-{spark.sparkContext.applicationId}"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's intermediate results in a folder made for it, and remove that afterwards.
+
+    DataFrames from the block cannot be used after it. Outside such a block, nothing is removed.
+    """
+    made = f"{shared_folder(spark)}/hearthledger-{uuid.uuid4().hex}"
+    filesystem, location = locate(spark, made)
+    filesystem.mkdirs(location)
+    token = _temporary_parent.set(made)
+    try:
+        yield
+    finally:
+        _temporary_parent.reset(token)
+        filesystem.delete(location, True)
 
 
 def materialise(frame: DataFrame, purpose: str) -> DataFrame:

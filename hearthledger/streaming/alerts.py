@@ -23,13 +23,17 @@ _COLUMNS = ["household_id", "category", "month", "row_seq", "outflow", "previous
 _FIGURES = f"row_seq bigint, outflow {TOTAL}, previous_outflow {TOTAL}"
 _RAISED = f"household_id bigint, category string, month int, {_FIGURES}"
 _TABLE = f"household_id bigint, category string, month string, {_FIGURES}"
-_STATE = f"months array<int>, outflows array<{TOTAL}>, alerted array<int>"
+_STATE = f"months array<struct<category:string, month:int, outflow:{TOTAL}, alerted:boolean>>"
+
+# A household's categories are spread over this many state keys. Each key costs milliseconds per
+# batch, so a key for every category would take longer than the rows themselves.
+_LANES = 4
 
 
 def start(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Watch a feed that arrives in ascending ``row_seq``. Later rows never change an alert.
 
-    The state of a household's category is one running sum per month.
+    The state is one running sum per household, category and month.
     """
     outflows = feed.where((F.col("amount") < 0) & F.col("txn_ts").isNotNull()).drop("received_at")
     year_zero = F.make_date(F.lit(0), F.lit(1), F.lit(1))
@@ -39,11 +43,12 @@ def start(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQu
         .select(
             "household_id",
             "category",
+            F.pmod(F.xxhash64("category"), F.lit(_LANES)).alias("lane"),
             "row_seq",
             (F.year("txn_ts") * 12 + F.month("txn_ts") - 1).alias("month"),
             (-F.col("amount")).alias("spent"),
         )
-        .groupBy("household_id", "category")
+        .groupBy("household_id", "lane")
         .applyInPandasWithState(_update, _RAISED, _STATE, "append", GroupStateTimeout.NoTimeout)
         .withColumn("month", month_of(F.add_months(year_zero, F.col("month"))))
     )
@@ -56,18 +61,21 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    months, outflows, alerted = state.get if state.exists else ([], [], [])
-    sums, alerted = dict(zip(months, outflows)), set(alerted)
-    parts = [[chunk[name].to_numpy() for name in ("row_seq", "month", "spent")] for chunk in chunks]
+    (stored,) = state.get if state.exists else ([],)
+    sums = {(category, month): outflow for category, month, outflow, _ in stored}
+    alerted = {(category, month) for category, month, _, done in stored if done}
+    names = ("row_seq", "category", "month", "spent")
+    parts = [[chunk[name].to_numpy() for name in names] for chunk in chunks]
     columns = [np.concatenate(column) for column in zip(*parts)]
     arrival = np.argsort(columns[0])
     raised = []
-    for row_seq, month, spent in zip(*(column[arrival].tolist() for column in columns)):
-        outflow = sums[month] = sums.get(month, 0) + spent
-        previous = sums.get(month - 1)
-        if previous and month not in alerted and outflow > FACTOR * previous and outflow >= MIN_OUTFLOW:
-            alerted.add(month)
-            raised.append((*key, month, row_seq, outflow, previous))
-    state.update((list(sums), list(sums.values()), list(alerted)))
+    for row_seq, category, month, spent in zip(*(column[arrival].tolist() for column in columns)):
+        cell = (category, month)
+        outflow = sums[cell] = sums.get(cell, 0) + spent
+        previous = sums.get((category, month - 1))
+        if previous and outflow > FACTOR * previous and outflow >= MIN_OUTFLOW and cell not in alerted:
+            alerted.add(cell)
+            raised.append((key[0], *cell, row_seq, outflow, previous))
+    state.update(([(*cell, outflow, cell in alerted) for cell, outflow in sums.items()],))
     if raised:
         yield pd.DataFrame(raised, columns=_COLUMNS)

@@ -21,6 +21,8 @@ from hearthledger.sources.tables import schema_of
 from hearthledger.sources.workspace import materialise
 from hearthledger.streaming import feeds
 
+_INBOX = schema_of("export_files") + ", batch bigint"
+
 
 def run(landing: DataFrame, rules: Rules, folder: str) -> None:
     """Take in all files that have landed, then rebuild the households that they affect."""
@@ -29,9 +31,9 @@ def run(landing: DataFrame, rules: Rules, folder: str) -> None:
 
 
 def take_in(landing: DataFrame, folder: str) -> None:
-    """Append the exports among the landed files to the inbox, one partition per micro-batch."""
-    batch = F.unix_millis(F.current_timestamp())
-    arrivals = landing.where(exports.is_export()).withColumn("batch", batch)
+    """Append the new exports among the landed files to the inbox, one partition per micro-batch."""
+    arrivals = landing.where(exports.is_export()).dropDuplicates(["export_id"])
+    arrivals = arrivals.withColumn("batch", F.unix_millis(F.current_timestamp()))
     feeds.start(arrivals, f"{folder}/inbox", partition_by=["batch"]).awaitTermination()
 
 
@@ -41,29 +43,22 @@ def publish_pending(spark: SparkSession, rules: Rules, folder: str) -> None:
     Files may land in any order: a broken or an older export only leaves a receipt.
     """
     site = Site(spark, folder)
-    inbox = feeds.read_appended(spark, f"{folder}/inbox", f"{schema_of('export_files')}, batch bigint")
-    earlier = [receipts(spark, folder)] if site.store.versions else []
-    batches = inbox.select("batch").distinct()
-    for issued in earlier:
-        batches = batches.subtract(issued.select("batch"))
-    pending = [row.batch for row in batches.collect()]
-    if not pending and site.store.versions:
-        return
-    files = inbox.where(F.col("batch").isin(pending))
+    files = feeds.read_appended(spark, f"{folder}/inbox", _INBOX)
+    issued = receipts(spark, folder) if site.store.versions else None
+    if issued is not None:
+        pending = [row.batch for row in files.select("batch").subtract(issued.select("batch")).collect()]
+        if not pending:
+            return
+        files = files.where(F.col("batch").isin(pending))
     records = materialise(exports.parse(files), "export-records")
     with site.store.new_version() as version:
         verdicts = exports.validate(records).join(files.select("export_id", "batch"), "export_id")
         verdicts = site.store.write("receipts", version, verdicts)
         log_rejected(verdicts)
-        known = verdicts
-        for issued in earlier:
-            known = known.unionByName(issued)
+        known = verdicts if issued is None else verdicts.unionByName(issued)
         winners = exports.restrict(exports.newest(exports.accepted(known)), verdicts)
-        for issued in earlier:
-            winners = winners.join(issued, "export_id", "left_anti")
-        rows = exports.restrict(exports.transactions(records), winners)
-        books = Books.from_ledger(rows, rules).materialised()
-        site.write(build_documents(books, winners), version)
+        books = Books.from_ledger(exports.restrict(exports.transactions(records), winners), rules)
+        site.write(build_documents(books.stored, winners), version)
 
 
 def receipts(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthledger.jobs import dashboard, ingest, reports
 from hearthledger.jobs.site import Site
+from hearthledger.operators import search
 from hearthledger.operators.books import Books
 from hearthledger.plans import catalogue
 from hearthledger.policy import Policy
 from hearthledger.session import build_session
 from hearthledger.sources.export_folders import read_export_folders
+from hearthledger.sources.large_csv import read_csv_ledger
 from hearthledger.sources.rules import Rules
-from hearthledger.sources.tables import read_as
+from hearthledger.sources.tables import read_as, schema_of
 from hearthledger.sources.workspace import temporary_scratch
 from hearthledger.streaming import alerts, feeds, ledger, monthly, outages, outflow, refresh
 
@@ -105,7 +107,13 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 
 def _books(spark: SparkSession, args: Namespace) -> Books:
-    return Books.from_ledger(read_as(spark, args.ledger, "ledger_rows"), _rules(spark, args))
+    if not args.ledger.endswith(".csv"):
+        rows = read_as(spark, args.ledger, "ledger_rows")
+    elif args.household is None:
+        raise SystemExit("a CSV ledger needs --household")
+    else:
+        rows = read_csv_ledger(spark, args.ledger, args.household, args.multi_line)
+    return Books.from_ledger(rows, _rules(spark, args))
 
 
 def _classify(spark: SparkSession, args: Namespace) -> None:
@@ -118,11 +126,30 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     reports.publish(_books(spark, args), args.output)
 
 
+def _search(spark: SparkSession, args: Namespace) -> None:
+    """Show one page of a household's spend from a stored classified ledger."""
+    policy = _policy(args, Policy())
+    rows = reports.read_classified(spark, args.classified)
+    rows = rows.where(rows.household_id == args.household)
+    if args.month:
+        rows = rows.where(rows.month == args.month)
+    books = Books.from_classified(rows, policy)
+    filters = (args.month, args.category, args.text, args.sort, args.ascending)
+    request = spark.createDataFrame(
+        [(1, args.household, "search", None, *filters)], schema_of("view_requests")
+    )
+    page = search.spend_pages(books, request).orderBy("position").drop("request_id", "row_seq")
+    page.show(policy.page_size, truncate=False)
+    search.selection_totals(books, request).select("matches", "total").show()
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from a folder in which the bank feed lands."""
     feed = feeds.read_feed(spark, args.landing)
     if args.job == "monthly":
-        query = monthly.start(feed, _rules(spark, args), args.output, args.every)
+        landed = spark.read.schema(feed.schema).parquet(args.landing)
+        rules = monthly.salted_for(_rules(spark, args), landed)
+        query = monthly.start(feed, rules, args.output, args.every)
     else:
         query = _STREAMS_WITHOUT_RULES[args.job](feed, args.output, args.every)
     query.awaitTermination()
@@ -160,6 +187,11 @@ def _parser() -> ArgumentParser:
     source.add_argument("--export-folder", help="a folder with one subfolder per household id")
     exported.add_argument("--household", type=int, help="the export folder is this household's own")
 
+    from_ledger = ArgumentParser(add_help=False)
+    from_ledger.add_argument("ledger", help="the feed as Parquet, or one CSV export of any size")
+    from_ledger.add_argument("--household", type=int, help="whose CSV export it is")
+    from_ledger.add_argument("--multi-line", action="store_true", help="fields hold line breaks")
+
     writing = ArgumentParser(add_help=False)
     writing.add_argument("--output", required=True, help="the folder to write to")
 
@@ -178,8 +210,17 @@ def _parser() -> ArgumentParser:
     command("open", _open, dated).add_argument("site")
     command("export-site", _export_site, writing).add_argument("site")
     command("ingest", _ingest, exported, writing).add_argument("job", choices=_INGEST_JOBS)
-    command("classify", _classify, ruled, writing).add_argument("ledger")
-    command("publish", _publish, ruled, writing).add_argument("ledger")
+    command("classify", _classify, from_ledger, ruled, writing)
+    command("publish", _publish, from_ledger, ruled, writing)
+
+    finder = command("search", _search, dated)
+    finder.add_argument("classified", help="the output folder of the classify command")
+    finder.add_argument("--household", type=int, required=True)
+    finder.add_argument("--month", help="yyyy-mm")
+    finder.add_argument("--category")
+    finder.add_argument("--text", help="part of the merchant's name, in any case")
+    finder.add_argument("--sort", choices=["Date", "Merchant", "Category", "Account", "Spend"])
+    finder.add_argument("--ascending", action=BooleanOptionalAction)
 
     stream = command("stream", _stream, ruled, writing)
     stream.add_argument("job", choices=["monthly", *_STREAMS_WITHOUT_RULES])

@@ -10,6 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The title under which each column that is read stands in a header.
+HEADERS = {
+    "date_text": "Date",
+    "merchant": "Merchant",
+    "category": "Category",
+    "account_name": "Account",
+    "amount_text": "Amount",
+    "original_statement": "Original Statement",
+}
+REQUIRED_HEADERS = ("Date", "Merchant", "Category", "Account", "Amount")
+
 # Field values that exports use for "no value".
 MISSING_MARKERS = ("", "N/A", "n/a", "NA", "NULL", "null", "None", "NaN", "nan")
 

@@ -76,9 +76,9 @@ def upsert(files: DataFrame, folder: str) -> DataFrame:
     """Apply new exports to the ledger in ``folder``, and return what every file so far has done.
 
     Unknown transactions are inserted, known ones take the newer category, and none is deleted. A
-    run stores only the transactions that its files touch, together with their log, so a stopped run
-    has applied nothing. If an export lands after a newer one, its household's files are applied
-    again in their true order.
+    run stores only the rows that it changes, together with its log, so a stopped run has applied
+    nothing. If an export lands after a newer one, those of its household's exports that are still
+    among ``files`` are applied again in their true order.
     """
     store = Store(files.sparkSession, folder)
     files = files.where(exports.is_export())
@@ -90,8 +90,8 @@ def upsert(files: DataFrame, folder: str) -> DataFrame:
         if store.versions:
             seen = seen.unionByName(_stored_before(store, applied), allowMissingColumns=True)
         effects = materialise(export_history.with_effects(seen), "upsert-effects")
-        from_files = effects.where(F.col("copies").isNotNull())
-        store.write("ledger", version, export_history.merge(from_files).select(*SIGHTING_COLUMNS))
+        changes = effects.where(F.col("copies").isNotNull() & (F.col("effect") != "unchanged"))
+        store.write("ledger", version, export_history.merge(changes).select(*SIGHTING_COLUMNS))
         store.write("log", version, _upsert_log(effects, applied))
     entries = ranked(store.history("log"), ["export_id"], [F.desc("version")], limit=1)
     return entries.select("export_id", "household_id", *EFFECTS, "repeats", "stored_rows")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,11 +45,20 @@ def read_classified(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish(books: Books, folder: str) -> None:
     """Replace the seven report datasets in ``folder`` with folders of JSON records, all at once."""
-    books = books.stored
-    store = Store(books.labelled.sparkSession, folder)
-    with store.new_version() as version:
-        for dataset, (report, _) in DATASETS.items():
-            report(books).write.options(**JSON_OPTIONS).json(store.path(dataset, version))
+    books = books.for_many_reports()
+    spark = books.labelled.sparkSession
+    store = Store(spark, folder)
+    with store.new_version() as version, ThreadPoolExecutor(len(DATASETS)) as pool:
+
+        def write(dataset: str, records: DataFrame) -> None:
+            records.write.options(**JSON_OPTIONS).json(store.path(dataset, version))
+
+        writes = [
+            pool.submit(inheritable_thread_target(spark)(write), dataset, report(books))
+            for dataset, (report, _) in DATASETS.items()
+        ]
+        for finished in writes:
+            finished.result()
 
 
 def published_totals(spark: SparkSession, folder: str) -> DataFrame:

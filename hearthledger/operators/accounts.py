@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.operators.components import connected_components
@@ -11,7 +11,7 @@ from hearthledger.operators.skew import lookup
 from hearthledger.sources.workspace import materialise
 
 _ACCOUNT = ["household_id", "account_name"]
-_CONTENT = ["txn_ts", "merchant", "amount", "original_statement"]
+_CONTENT = ["household_id", "txn_ts", "merchant", "amount", "original_statement"]
 
 
 def account_lineage(ledger: DataFrame, households: DataFrame, min_shared: int = 3) -> DataFrame:
@@ -21,33 +21,23 @@ def account_lineage(ledger: DataFrame, households: DataFrame, min_shared: int =
     they share ``min_shared`` transactions, and those are at least half of what one of them did
     during that time.
     """
-    complete = ledger.dropna(subset=["account_name", *_CONTENT])
     transactions = materialise(
-        complete.groupBy(F.xxhash64("household_id", *_CONTENT), "household_id", *_CONTENT)
+        ledger.dropna(subset=["account_name", *_CONTENT])
+        .groupBy(F.xxhash64(*_CONTENT), *_CONTENT)
         .agg(F.sort_array(F.collect_set("account_name")).alias("accounts"))
         .select("household_id", "txn_ts", "accounts"),
         "account-transactions",
     )
-    activity = transactions.select("household_id", "txn_ts", F.explode("accounts").alias("account_name"))
-    links = (
-        lookup(activity, _overlaps(transactions, min_shared), _ACCOUNT, "inner")
-        .where(F.col("txn_ts").between(F.col("earliest"), F.col("latest")))
-        .groupBy(*_ACCOUNT, "partner", "shared")
-        .count()
-        .where(F.col("shared") * 2 >= F.col("count"))
-        .select(
-            F.struct(*_ACCOUNT).alias("one"),
-            F.struct("household_id", F.col("partner").alias("account_name")).alias("other"),
-        )
-    )
-    members = connected_components(links).select("node.*", "root")
+    activity = transactions.withColumn("account_name", F.explode("accounts")).drop("accounts")
+    members = connected_components(_links(transactions, activity, min_shared))
+    members = members.select("node.*", "root")
     last_used = activity.groupBy(*_ACCOUNT).agg(F.max("txn_ts").alias("last_used"))
-    idle = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("last_used")
+    latest_first = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("last_used")
     lineages = (
         members.join(last_used, _ACCOUNT)
         .groupBy("root")
         .agg(
-            F.min_by("account_name", F.struct(idle, "account_name")).alias("current_name"),
+            F.min_by("account_name", F.struct(latest_first, "account_name")).alias("current_name"),
             F.count("*").alias("lineage_size"),
         )
     )
@@ -57,27 +47,57 @@ def account_lineage(ledger: DataFrame, households: DataFrame, min_shared: int =
     )
 
 
-def _overlaps(transactions: DataFrame, min_shared: int) -> DataFrame:
-    """How many transactions each account shares with a ``partner``, and over which time.
+def _links(transactions: DataFrame, activity: DataFrame, min_shared: int) -> DataFrame:
+    """Edges that connect the same accounts as the links do, without listing every link.
 
-    Transactions are first summed per set of names, so partners are listed once for each distinct
-    set and not for each transaction.
+    Transactions are summed per *circle*, the set of names they occur under. Accounts that are in
+    the same circles are *twins*: they overlap with any other account alike, so one speaks for all.
+    A history copied to a thousand names thus takes one comparison and a thousand edges.
     """
-    return (
+    circles = (
         transactions.where(F.size("accounts") > 1)
         .groupBy("household_id", "accounts")
-        .agg(
-            F.count("*").alias("shared"),
-            F.min("txn_ts").alias("earliest"),
-            F.max("txn_ts").alias("latest"),
-        )
+        .agg(F.count("*").alias("shared"), *_span("txn_ts", "txn_ts"))
+        .withColumn("circle", _digest(F.struct("household_id", "accounts")))
         .withColumn("account_name", F.explode("accounts"))
-        .withColumn("partner", F.explode(F.array_remove("accounts", F.col("account_name"))))
-        .groupBy(*_ACCOUNT, "partner")
-        .agg(
-            F.sum("shared").alias("shared"),
-            F.min("earliest").alias("earliest"),
-            F.max("latest").alias("latest"),
-        )
+        .drop("accounts")
+    )
+    accounts = (
+        circles.groupBy(*_ACCOUNT)
+        .agg(_digest(F.sort_array(F.collect_list("circle"))).alias("circles"), F.sum("shared").alias("shared"))
+        .where(F.col("shared") >= min_shared)
+    )
+    speakers = accounts.groupBy("circles").agg(F.min("account_name").alias("speaker"))
+    twins = materialise(lookup(accounts, speakers, ["circles"]).select(*_ACCOUNT, "speaker"), "twins")
+
+    spoken = circles.join(twins.where(F.col("account_name") == F.col("speaker")), _ACCOUNT)
+    overlaps = (
+        lookup(spoken, spoken.select("circle", F.col("speaker").alias("partner")), ["circle"])
+        .groupBy("household_id", "speaker", "partner")
+        .agg(F.sum("shared").alias("shared"), *_span("earliest", "latest"))
         .where(F.col("shared") >= min_shared)
     )
+    candidates = lookup(twins, overlaps, ["household_id", "speaker"], "inner")
+    dense = materialise(
+        lookup(activity, candidates, _ACCOUNT, "inner")
+        .where(F.col("txn_ts").between(F.col("earliest"), F.col("latest")))
+        .groupBy(*_ACCOUNT, "partner", "shared")
+        .count()
+        .where(F.col("shared") * 2 >= F.col("count"))
+        .select(*_ACCOUNT, F.col("partner").alias("speaker")),
+        "account-links",
+    )
+    # An account that is linked to a speaker is linked to all its twins, which joins them up.
+    reached = dense.select("household_id", "speaker").distinct()
+    return dense.unionByName(lookup(twins, reached, reached.columns, "left_semi")).select(
+        F.struct(*_ACCOUNT).alias("one"),
+        F.struct("household_id", F.col("speaker").alias("account_name")).alias("other"),
+    )
+
+
+def _span(start: str, end: str) -> list[Column]:
+    return [F.min(start).alias("earliest"), F.max(end).alias("latest")]
+
+
+def _digest(value: Column) -> Column:
+    return F.sha2(F.to_json(value), 256)

@@ -45,12 +45,14 @@ class Books:
         by: The columns that identify one set of books: the household, and a further column where
             several versions of its data are classified side by side.
         is_stored: Whether ``labelled`` is read from a table, and so cheap to read again.
+        stored_cells: A written copy of :attr:`cells`, if one was made.
     """
 
     labelled: DataFrame
     policy: Policy
     by: tuple[str, ...] = HOUSEHOLD
     is_stored: bool = False
+    stored_cells: DataFrame | None = None
 
     @classmethod
     def from_ledger(cls, ledger: DataFrame, rules: Rules, by: Sequence[str] = HOUSEHOLD) -> Books:
@@ -76,6 +78,10 @@ class Books:
         narrow = self.labelled.drop("original_statement", "rule_label")
         return replace(self, labelled=materialise(narrow, "labelled-rows"), is_stored=True)
 
+    def for_many_reports(self) -> Books:
+        """The same books with both rows and cells written, so that neither is computed twice."""
+        return replace(self.stored, stored_cells=materialise(self.stored.cells, "cells"))
+
     @cached_property
     def _outflows(self) -> DataFrame:
         return _settle(self.labelled.where(F.col("amount") < 0), F.lit(False))
@@ -117,6 +123,8 @@ class Books:
         month and category however many rows it has, and its cells share a partition, so reports
         over them need no further shuffle.
         """
+        if self.stored_cells is not None:
+            return self.stored_cells.repartition("household_id")
         cells = self.labelled.groupBy(
             *self.by, "month", "category", "flow", "income_source", "refundable"
         ).agg(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.functions import csv_text
+from hearthledger.functions.csv_text import HEADERS, REQUIRED_HEADERS
 from hearthledger.functions.values import parse_amount, parse_timestamp
 from hearthledger.operators.skew import lookup, ranked
 
@@ -15,16 +16,6 @@ OK = "ok"
 EXPORT_ORDER = ("modified_at", "file_name", "export_id")
 FILE_COLUMNS = ("export_id", "household_id", "file_name", "modified_at")
 
-# The CSV header of each column that is read; all but the statement are required.
-HEADERS = {
-    "date_text": "Date",
-    "merchant": "Merchant",
-    "category": "Category",
-    "account_name": "Account",
-    "amount_text": "Amount",
-    "original_statement": "Original Statement",
-}
-
 _DEFECTS = ("empty", "malformed", "missing_column")
 _FINDINGS = (*_DEFECTS, "has_statement", "bad_date", "bad_amount")
 _RECORDS_PER_CHUNK = 1024
@@ -81,6 +72,7 @@ def parse(files: DataFrame, keep_extra_columns: bool = False) -> DataFrame:
             for column, title in HEADERS.items()
         )
     )
+    lacking = F.array_except(F.lit(list(REQUIRED_HEADERS)), "header")
     records = (
         files.where(is_export())
         .select(*FILE_COLUMNS, csv_text.records(F.col("csv_text")).alias("records"))
@@ -88,6 +80,7 @@ def parse(files: DataFrame, keep_extra_columns: bool = False) -> DataFrame:
         .withColumns(
             {
                 "places": places,
+                "missing_column": F.array_size(lacking) > 0,
                 "cut_off": csv_text.has_unclosed_quote(F.try_element_at("records", F.lit(-1))),
             }
         )
@@ -108,7 +101,6 @@ def parse(files: DataFrame, keep_extra_columns: bool = False) -> DataFrame:
             }
         )
     )
-    required = [F.col("places")[column] for column in HEADERS if column != "original_statement"]
     return typed.select(
         *FILE_COLUMNS,
         F.coalesce("row_no", F.lit(0)).cast("bigint").alias("row_no"),
@@ -121,7 +113,7 @@ def parse(files: DataFrame, keep_extra_columns: bool = False) -> DataFrame:
         *([_extra_columns().alias("extra_columns")] if keep_extra_columns else []),
         F.col("header").isNull().alias("empty"),
         (F.col("cut_off") | (F.array_size("fields") > F.array_size("header"))).alias("malformed"),
-        F.greatest(*(place.isNull() for place in required)).alias("missing_column"),
+        "missing_column",
         F.col("places.original_statement").isNotNull().alias("has_statement"),
         (F.col("date_text").isNotNull() & F.col("txn_ts").isNull()).alias("bad_date"),
         (F.col("amount_text").isNotNull() & F.col("amount").isNull()).alias("bad_amount"),

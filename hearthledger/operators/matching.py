@@ -14,7 +14,7 @@ from hearthledger.functions.months import day_of
 from hearthledger.operators.books import Books, has_flow
 from hearthledger.operators.classify import EXPENSE
 from hearthledger.operators.dedup import drop_reimports
-from hearthledger.operators.skew import lookup, ranked, with_previous
+from hearthledger.operators.skew import lookup, ranked, sequence_block, with_previous
 from hearthledger.policy import Policy
 from hearthledger.sources.workspace import materialise
 
@@ -30,11 +30,15 @@ def near_duplicate_charges(ledger: DataFrame, within_days: int = 3) -> DataFrame
     charges = ledger.where(F.col("amount") < 0)
     for column in ("txn_ts", "merchant", "account_name"):
         charges = charges.where(F.col(column).isNotNull())
+    # Banks that give only the day pile rows up on one instant, where feed order splits them.
+    time = F.col("txn_ts") - day_of("txn_ts").cast("timestamp_ntz")
+    minute = time.cast("interval minute")
+    blocks = [F.col("day"), minute, F.when(time == minute, sequence_block("row_seq"))]
     return (
         with_previous(
             drop_reimports(charges).withColumn("day", _day_number()),
             keys=["household_id", "account_name", "merchant", "amount"],
-            block=F.col("day"),
+            blocks=blocks,
             order=["txn_ts", "row_seq"],
             value=F.struct("row_seq", "day"),
             name="prior",

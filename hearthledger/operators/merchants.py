@@ -55,8 +55,10 @@ def similar_names(ledger: DataFrame, threshold: Fraction = Fraction(4, 5)) -> Da
     This is an exact prefix-filter join (Wang, Li and Feng, "Can we beat the prefix filtering?",
     2012). With trigrams ordered from rare to common, similar sets must share two trigrams near
     their front, so sets meet on such pairs and never on a common word like "Market". Names with the
-    same set are compared once.
+    same set are compared once, and a bitmap of each set rules out most others as they meet.
     """
+    if not 0.5 < threshold <= 1:
+        raise ValueError("the threshold must be above 1/2 and at most 1")
     names = materialise(
         ledger.select("merchant")
         .distinct()
@@ -88,22 +90,36 @@ def similar_names(ledger: DataFrame, threshold: Fraction = Fraction(4, 5)) -> Da
 
 
 def _similar_shapes(shapes: DataFrame, threshold: Fraction) -> DataFrame:
-    def reaches(part: Column, whole: Column) -> Column:
-        return part * threshold.denominator >= whole * threshold.numerator
+    low, high = threshold.as_integer_ratio()
+
+    def close_enough(different: Column, sizes: Column) -> Column:
+        return different * (high + low) <= sizes * (high - low)
 
     size = F.size("grams")
-    spare = size - F.ceil(size * threshold.numerator / threshold.denominator).cast("int")
+    front = F.slice("grams", 1, size - F.ceil(size * low / high).cast("int") + 2)
+    bitmap = F.aggregate(
+        "grams",
+        F.lit(0).cast("bigint"),
+        lambda bits, gram: bits.bitwiseOR(
+            F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(gram), F.lit(64)))
+        ),
+    )
     signatures = (
-        shapes.select("shape", size.alias("size"), F.slice("grams", 1, spare + 2).alias("front"))
+        shapes.withColumns({"size": size, "bitmap": bitmap, "front": front})
         .select("*", F.posexplode("front").alias("place", "first"))
         .withColumn("second", F.explode(F.slice("front", F.col("place") + 2, F.size("front"))))
-        .select(F.xxhash64("first", "second"), "shape", "size")
+        .select(F.xxhash64("first", "second"), "shape", "size", "bitmap")
+    )
+    left, right = (
+        signatures.toDF("signature", f"shape_{side}", f"size_{side}", f"bitmap_{side}")
+        for side in "ab"
     )
-    left, right = (signatures.toDF("signature", f"shape_{side}", f"size_{side}") for side in "ab")
+    # Every bit in which two bitmaps differ stands for a trigram that only one of the sets has.
+    surely_different = F.bit_count(F.col("bitmap_a").bitwiseXOR(F.col("bitmap_b")))
     candidates = (
-        left.join(right, "signature")
+        left.join(right.hint("merge"), "signature")
+        .where(close_enough(surely_different, F.col("size_a") + F.col("size_b")))
         .where(F.col("shape_a") < F.col("shape_b"))
-        .where(reaches(F.least("size_a", "size_b"), F.greatest("size_a", "size_b")))
         .select("shape_a", "shape_b")
         .distinct()
     )
@@ -111,7 +127,7 @@ def _similar_shapes(shapes: DataFrame, threshold: Fraction) -> DataFrame:
         sets = shapes.toDF(f"shape_{side}", f"grams_{side}")
         candidates = lookup(candidates, sets, [f"shape_{side}"], "inner")
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
-    either = F.size("grams_a") + F.size("grams_b") - shared
-    return candidates.where(reaches(shared, either)).select(
-        "shape_a", "shape_b", (shared / either).alias("similarity")
+    sizes = F.size("grams_a") + F.size("grams_b")
+    return candidates.where(close_enough(sizes - 2 * shared, sizes)).select(
+        "shape_a", "shape_b", (shared / (sizes - shared)).alias("similarity")
     )

@@ -36,7 +36,8 @@ def attach_rules(rows: DataFrame, rules: Rules) -> DataFrame:
         F.collect_set("override.from_category").alias("overridden_categories"),
         F.sort_array(F.collect_list("income_rule")).alias("income_rules"),
     )
-    return lookup(rows, rulebook, ["household_id"])
+    hot = F.col("household_id").isin(*rules.hot_households) if rules.hot_households else None
+    return lookup(rows, rulebook, ["household_id"], hot=hot)
 
 
 def is_tracked() -> Column:

@@ -8,20 +8,40 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_SLICE = 250_000
+
+_SALTS = 64
 _SEQUENCE_BLOCK_BITS = 22
 
 
-def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    hot: Column | None = None,
+) -> DataFrame:
     """Equi-join rows, among which a key may be hot, to a table that grows with the data.
 
     Nothing is forced: Spark broadcasts the table while its size allows, and otherwise adaptive
     execution splits the partitions of hot keys. It can only do that if both sides come straight
     from a shuffle, and a side that was just grouped by the keys does not. Joining on the keys'
     hash as well gives both sides a shuffle of their own.
+
+    Stateful streams run without adaptive execution. There, ``hot`` tells which keys to salt.
     """
-    route = F.xxhash64(*keys).alias("_route")
-    joined = facts.select("*", route).join(table.select("*", route), ["_route", *keys], how)
-    return joined.drop("_route")
+    fact_route = table_route = F.xxhash64(*keys)
+    if hot is not None:
+        salts = F.when(hot, _SALTS).otherwise(1).cast("bigint")
+        fact_route = F.xxhash64(*keys, F.pmod(F.xxhash64(*facts.columns), salts))
+        every_salt = F.sequence(F.lit(0), salts - 1)
+        table_route = F.explode(F.transform(every_salt, lambda salt: F.xxhash64(*keys, salt)))
+    facts, table = facts.withColumn("_route", fact_route), table.withColumn("_route", table_route)
+    return facts.join(table, ["_route", *keys], how).drop("_route")
+
+
+def hot_keys(rows: DataFrame, key: str, min_share: float = 0.02) -> tuple:
+    """At most ``1 / min_share`` values of a key, among them all that have that share of the rows."""
+    return tuple(sorted(rows.stat.freqItems([key], min_share).first()[0]))
 
 
 def ranked(
@@ -58,6 +78,8 @@ def running_total(
 ) -> DataFrame:
     """Add up a positive ``weight`` along each group; without one, number the rows from 1.
 
+    Keys and blocks must not be null.
+
     Rows are taken in ascending ``blocks``, then ``order``. A first pass sums each block. Blocks
     that start within a group's first ``rows_per_slice`` rows share one task, and every later block
     gets its own, seeded with the total before it. Only large groups have such blocks, so the table
@@ -96,18 +118,18 @@ def running_total(
 def with_previous(
     rows: DataFrame,
     keys: Sequence[str],
-    block: Column,
+    blocks: Sequence[Column],
     order: Sequence[str],
     value: Column,
     name: str,
 ) -> DataFrame:
     """Add the ``value`` of the row before, in an ``order`` that is unique within each group.
 
-    ``block`` must ascend with the order. Rows look back within their block; only the first and last
-    row of each block then meet in one task per group, to bridge the blocks.
+    Rows with equal ``blocks`` must be consecutive in that order. They look back within their block;
+    only the first and last row of each then meet in one task per group, to bridge the blocks.
     """
     rows = rows.withColumn("_group", F.xxhash64(*keys))
-    inside = Window.partitionBy("_group", *keys, block).orderBy(*order)
+    inside = Window.partitionBy("_group", *keys, *blocks).orderBy(*order)
     interior = F.lag(F.lit(True)).over(inside) & F.lead(F.lit(True)).over(inside)
     rows = rows.withColumns(
         {

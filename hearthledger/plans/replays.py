@@ -25,7 +25,9 @@ def stream_monthly_summary(
     """The monthly cash-flow table as the feed keeps it current."""
     output = output or scratch_folder(spark, "monthly-stream")
     feed = feeds.replay(spark, data_dir, "ledger_rows", "row_seq")
-    monthly.start(feed, inputs.rules(spark, data_dir, policy), output).awaitTermination()
+    rules = inputs.rules(spark, data_dir, policy)
+    rules = monthly.salted_for(rules, inputs.ledger(spark, data_dir))
+    monthly.start(feed, rules, output).awaitTermination()
     return monthly.read(spark, output)
 
 

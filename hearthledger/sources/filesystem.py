@@ -39,3 +39,11 @@ def modified_at(spark: SparkSession, path: str) -> int:
     if not filesystem.exists(location):
         raise FileNotFoundError(f"{path} does not exist")
     return filesystem.getFileStatus(location).getModificationTime()
+
+
+def set_modified_at(spark: SparkSession, path: str, milliseconds: int) -> None:
+    """Set a file's modification time, failing on storage that ignores the request."""
+    filesystem, location = locate(spark, path)
+    filesystem.setTimes(location, milliseconds, -1)
+    if modified_at(spark, path) != milliseconds:
+        raise OSError(f"the storage of {path} does not let modification times be set")

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from hearthledger.operators.dedup import TRANSACTION_KEY
 
+_BUCKETS_PER_TASK = 16
+
 
 def combine(stream: DataFrame, keys: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
     """Pre-aggregate rows where they are, so that a hot key sends few rows to its task.
@@ -43,7 +45,7 @@ def _lowest_row_seq_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         yield from _lowest_row_seq(pa.table(batch)).to_batches()
 
 
-def first_arrivals(feed: DataFrame, buckets: int = 128) -> DataFrame:
+def first_arrivals(feed: DataFrame) -> DataFrame:
     """Keep the first import of each transaction in a feed that arrives in ascending ``row_seq``.
 
     ``dropDuplicates`` remembers earlier batches, but within a batch it keeps any copy, and copies
@@ -51,6 +53,7 @@ def first_arrivals(feed: DataFrame, buckets: int = 128) -> DataFrame:
     where the rows are, which thins out floods of copies, and then in even hash buckets. There is no
     watermark, because a repeat must be dropped however late it comes.
     """
+    buckets = _BUCKETS_PER_TASK * int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         feed.mapInArrow(_lowest_row_seq_per_batch, feed.schema)
         .groupBy(F.pmod(F.xxhash64(*TRANSACTION_KEY), F.lit(buckets)))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hearthledger.sources.filesystem import locate, names_in, size_of
+from hearthledger.sources.filesystem import names_in, set_modified_at, size_of
 from hearthledger.sources.tables import read_table, schema_of, table_path
 from hearthledger.sources.workspace import scratch_folder
 
@@ -59,10 +59,10 @@ def replay(
     folder = scratch_folder(spark, "replay")
     files = math.ceil(size / batch_bytes * _FILES_PER_BATCH)
     read_table(spark, data_dir, table).repartitionByRange(files, order).write.parquet(folder)
-    parts = [name for name in names_in(spark, folder) if name.startswith("part-")]
-    for name in parts:
-        filesystem, location = locate(spark, f"{folder}/{name}")
-        filesystem.setTimes(location, 1000 * (1 + int(name.split("-")[1])), -1)
+    for name in names_in(spark, folder):
+        if name.startswith("part-"):
+            # A stream takes files by age, and range partitions are numbered in order.
+            set_modified_at(spark, f"{folder}/{name}", 1000 * (1 + int(name.split("-")[1])))
     return read_feed(spark, folder, table, batch_bytes)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import replace
 from decimal import Decimal
 
 import pandas as pd
@@ -28,6 +29,7 @@ from hearthledger.operators.classify import (
     TRANSFER_IN,
     TRANSFER_OUT,
 )
+from hearthledger.operators.skew import hot_keys
 from hearthledger.sources.rules import Rules
 from hearthledger.streaming import feeds
 from hearthledger.streaming.batches import combine, first_arrivals
@@ -44,6 +46,11 @@ _STATE = (
 )
 
 
+def salted_for(rules: Rules, recent_rows: DataFrame) -> Rules:
+    """The same rules, set to spread the households that dominate ``recent_rows`` over many tasks."""
+    return replace(rules, hot_households=hot_keys(recent_rows, "household_id"))
+
+
 def start(feed: DataFrame, rules: Rules, folder: str, every: str | None = None) -> StreamingQuery:
     """After each batch, store the months whose figures it changed, however old they are."""
     relevant = feed.where(in_years("txn_ts", rules.policy.years) & (F.col("amount") != 0))

@@ -7,13 +7,16 @@ import random
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from hearthledger.functions.csv_text import MISSING_MARKERS
 from hearthledger.functions.values import parse_amount, parse_timestamp
 from hearthledger.operators import exports
 from hearthledger.sources.export_folders import read_export_folders
-from tests.support import HEADER, export, frame, rows_of
+from hearthledger.sources.large_csv import read_csv_ledger
+from tests.support import HEADER, export, frame, rows_of, settings
 
 
 def parsed(spark, expression, texts):
@@ -105,3 +108,26 @@ def test_folders_include_empty_and_hidden_files(spark, tmp_path):
     assert sorted(rows_of(verdicts, "household_id", "status")) == [(1, "empty"), (1, "ok"), (3, "ok")]
     again = read_export_folders(spark, tmp_path.as_uri())
     assert sorted(rows_of(again, "export_id")) == sorted(rows_of(files, "export_id"))
+
+
+def test_a_large_file_is_read_by_many_tasks_in_its_own_order(spark, tmp_path):
+    path = tmp_path / "transactions.csv"
+    path.write_text(HEADER + "".join(f'1/5/26,"A ""B""",N/A,Card,{n}\n' for n in range(3000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        ledger = read_csv_ledger(spark, path, household_id=7)
+        rows = sorted(rows_of(ledger, "row_seq", "amount", F.spark_partition_id()))
+    assert [row[1] for row in rows] == list(range(3000))
+    assert len({row[0] for row in rows}) == 3000
+    assert len({row[2] for row in rows}) > 10
+    assert set(rows_of(ledger.drop("row_seq", "amount"))) == {
+        (7, 'A "B"', None, "Card", None, datetime(2026, 1, 5))
+    }
+
+
+def test_a_large_file_fails_on_an_unreadable_date_unless_told_not_to(spark, tmp_path):
+    path = tmp_path / "transactions.csv"
+    path.write_text(HEADER + 'N/A,"Two\nLines"\nsoon\n')
+    with pytest.raises(PySparkException, match="unreadable date: soon"):
+        read_csv_ledger(spark, path, 1, multi_line=True).collect()
+    lenient = read_csv_ledger(spark, path, 1, multi_line=True, strict_dates=False)
+    assert rows_of(lenient, "txn_ts", "merchant") == [(None, "Two\nLines"), (None, None)]

@@ -7,9 +7,19 @@ from itertools import combinations
 import pytest
 
 from hearthledger.operators import merchants
+from hearthledger.operators.accounts import account_lineage
 from hearthledger.operators.components import connected_components
 from hearthledger.plans import catalogue
-from tests.support import assert_same_rows, by_sql, ledger_of, numbered, rows_of, txn, write_tables
+from tests.support import (
+    assert_same_rows,
+    by_sql,
+    ledger_of,
+    numbered,
+    plain_rules,
+    rows_of,
+    txn,
+    write_tables,
+)
 
 
 def test_components_of_a_long_chain_a_star_and_random_links(spark):
@@ -56,6 +66,36 @@ def test_similar_names_are_exactly_the_brute_force_pairs(spark):
     assert_same_rows(rows_of(merchants.similar_names(ledger)), expected)
 
 
+def test_lineages_with_twin_accounts_equal_all_pairs_sql(spark, tmp_path):
+    rng = random.Random(6)
+    rows = []
+    for owner in range(60):
+        histories = [rng.sample(range(1, 9), rng.randint(2, 5)) for _ in range(3)]
+        for account in "ABCDEFG":
+            shared = [(day, "Shop") for day in rng.choice(histories)]
+            own = [(rng.randint(1, 9), f"{account}{n}") for n in range(rng.choice([0, 9, 30, 30]))]
+            rows += [
+                txn(f"2026-01-0{day}", -1, merchant, account=account, household_id=owner, original_statement="")
+                for day, merchant in shared + own
+            ]
+    data_dir = write_tables(tmp_path, ledger_rows=numbered(*rows))
+    lineages = catalogue.queries()["account_lineage"](spark, data_dir)
+    assert_same_rows(rows_of(lineages), by_sql(data_dir, "account_lineage"))
+
+
+def test_a_history_copied_to_very_many_accounts_is_one_lineage(spark):
+    ledger = spark.range(150_000).selectExpr(
+        "1L AS household_id",
+        "string(id div 3) AS account_name",
+        "timestamp_ntz '2026-01-01' AS txn_ts",
+        "'Shop' AS merchant",
+        "id % 3 AS amount",
+        "'' AS original_statement",
+    )
+    lineages = account_lineage(ledger, plain_rules(spark).households)
+    assert set(rows_of(lineages, "current_name", "lineage_size")) == {("0", 50_000)}
+
+
 @pytest.fixture(scope="module")
 def crowded_dir(tmp_path_factory):
     """Few merchants, days and amounts, so that every row has many candidates."""

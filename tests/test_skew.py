@@ -34,7 +34,8 @@ def test_running_total_equals_a_window(rows, rows_per_slice):
 @pytest.mark.parametrize("bits", [0, 6, 20])
 def test_previous_equals_a_window(rows, bits):
     expected = F.lag("weight").over(Window.partitionBy("owner").orderBy("at"))
-    actual = skew.with_previous(rows, ["owner"], F.shiftright("at", bits), ["at"], F.col("weight"), "lag")
+    blocks = [F.shiftright("at", bits)]
+    actual = skew.with_previous(rows, ["owner"], blocks, ["at"], F.col("weight"), "lag")
     assert sorted(rows_of(actual, "at", "lag")) == sorted(rows_of(rows, "at", expected))
 
 

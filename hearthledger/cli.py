@@ -1,15 +1,20 @@
-"""The command line. It exits with 1 if any household's build fails, so a scheduler can alert."""
+"""The command line.
+
+It exits with 1 if any household's build fails, so a scheduler can alert, and with 2 on bad input.
+"""
 
 from __future__ import annotations
 
 import inspect
 import logging
+import sys
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthledger.jobs import dashboard, ingest, reports
 from hearthledger.jobs.site import Site
@@ -49,8 +54,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             print(f"{name:27}{query.__doc__}")
         return 0
     spark = spark or build_session()
-    with temporary_scratch(spark):
-        return args.run(spark, args) or 0
+    try:
+        with temporary_scratch(spark):
+            return args.run(spark, args) or 0
+    except (FileNotFoundError, ValueError) as error:
+        print(f"hearthledger: error: {error}", file=sys.stderr)
+        return 2
 
 
 def _policy(args: Namespace, base: Policy) -> Policy:
@@ -59,7 +68,7 @@ def _policy(args: Namespace, base: Policy) -> Policy:
 
 def _rules(spark: SparkSession, args: Namespace) -> Rules:
     if args.rules is None:
-        raise SystemExit("this command needs --rules")
+        raise ValueError("this command needs --rules")
     read = Rules.from_toml if args.rules.endswith(".toml") else Rules.from_tables
     rules = read(spark, args.rules)
     return replace(rules, policy=_policy(args, rules.policy))
@@ -74,7 +83,7 @@ def _exports(spark: SparkSession, args: Namespace) -> DataFrame:
 def _build(spark: SparkSession, args: Namespace) -> int:
     """Publish each household's document from its newest export."""
     if not args.check and args.output is None:
-        raise SystemExit("give --output, or --check for a dry run")
+        raise ValueError("give --output, or --check for a dry run")
     files, rules = _exports(spark, args), _rules(spark, args)
     if args.check:
         report = dashboard.check(files, rules)
@@ -110,7 +119,7 @@ def _books(spark: SparkSession, args: Namespace) -> Books:
     if not args.ledger.endswith(".csv"):
         rows = read_as(spark, args.ledger, "ledger_rows")
     elif args.household is None:
-        raise SystemExit("a CSV ledger needs --household")
+        raise ValueError("a CSV ledger needs --household")
     else:
         rows = read_csv_ledger(spark, args.ledger, args.household, args.multi_line)
     return Books.from_ledger(rows, _rules(spark, args))
@@ -167,10 +176,14 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     offered = {"policy": _policy(args, Policy()), "output": args.output}
     accepted = inspect.signature(query).parameters
     result = query(spark, args.data, **{key: offered[key] for key in offered if key in accepted})
-    if args.save:
-        result.write.format(args.format).options(header=True, escape='"').save(args.save)
-    else:
+    if not args.save:
         result.show(truncate=False)
+    elif args.format == "csv":
+        lists = {name: F.to_json(name) for name, kind in result.dtypes if kind.startswith("array")}
+        untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        result.withColumns(lists).write.csv(args.save, header=True, escape='"', **untrimmed)
+    else:
+        result.write.format(args.format).save(args.save)
 
 
 def _parser() -> ArgumentParser:

@@ -12,19 +12,30 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthledger.jobs.site import Site, fingerprint
+from hearthledger.jobs.site import Site
 from hearthledger.operators import audits, documents, exports
-from hearthledger.operators.books import Books, has_flow
+from hearthledger.operators.books import Books, has_flow, rows_in
 from hearthledger.operators.classify import INCOME, REPORTED_FLOWS, SPEND_FLOWS
 from hearthledger.operators.dedup import TRANSACTION_KEY
 from hearthledger.operators.exports import OK
 from hearthledger.policy import Policy
+from hearthledger.session import concurrently
 from hearthledger.sources.rules import Rules
 from hearthledger.sources.workspace import materialise
 
 log = logging.getLogger(__name__)
 
 NO_EXPORT = "no_export"
+COUNTS = (
+    "rows_read",
+    "rows_after_dedup",
+    "rows_in_scope",
+    "spend_rows",
+    "months",
+    "categories",
+    "income_sources",
+    "missing_accounts",
+)
 
 _LOGGED_HOUSEHOLDS = 20
 
@@ -50,37 +61,67 @@ def _report(intake: _Intake, books: Books, rules: Rules) -> DataFrame:
     def distinct(column: str, *flows: str) -> Column:
         return F.size(F.collect_set(F.when(has_flow(*flows), F.col(column))))
 
-    def count_rows(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("household_id").agg(F.count("*").alias(name))
-
     top_categories = F.lit(rules.policy.top_categories)
+    transactions = intake.rows.select(*TRANSACTION_KEY).distinct()
+    unseen = audits.unseen_accounts(intake.rows, rules.households)
     parts = [
-        count_rows(intake.rows.select(*TRANSACTION_KEY).distinct(), "rows_after_dedup"),
+        transactions.groupBy("household_id").agg(F.count("*").alias("rows_after_dedup")),
         books.cells.groupBy("household_id").agg(
             F.sum("txn_count").alias("rows_in_scope"),
-            F.sum(F.when(has_flow(*SPEND_FLOWS), F.col("txn_count"))).alias("spend_rows"),
+            rows_in(has_flow(*SPEND_FLOWS)).alias("spend_rows"),
             distinct("month", *REPORTED_FLOWS).alias("months"),
             F.least(distinct("category", *SPEND_FLOWS), top_categories).alias("categories"),
             distinct("income_source", INCOME).alias("income_sources"),
         ),
-        count_rows(audits.unseen_accounts(intake.rows, rules.households), "missing_accounts"),
+        unseen.groupBy("household_id").agg(
+            F.count("*").alias("missing_accounts"),
+            F.sort_array(F.collect_list("account_name")).alias("missing_names"),
+        ),
     ]
     report = intake.households.withColumnRenamed("records", "rows_read")
     for part in parts:
         report = report.join(part, "household_id", "left")
-    counts = {
-        name: F.when(F.col("status") == OK, F.coalesce(name, F.lit(0))).cast("bigint")
-        for name in report.drop("household_id", "export_id", "status").columns
-    }
-    return report.withColumns(counts).withColumn("empty_warning", F.col("rows_in_scope") == 0)
+    built = F.col("status") == OK
+    report = report.fillna(0, list(COUNTS)).select(
+        "household_id",
+        "export_id",
+        "status",
+        *(F.when(built, F.col(name).cast("bigint")).alias(name) for name in COUNTS),
+        F.when(built, F.col("rows_in_scope") == 0).alias("empty_warning"),
+        F.when(built, F.col("missing_names")).alias("missing_names"),
+    )
+    report = materialise(report, "build-report")
+    _log_problems(report)
+    return report
+
+
+def _log_problems(report: DataFrame) -> None:
+    """Log one line per kind of failure or warning; the report itself names every household."""
+    status = F.col("status")
+    problems = F.array(
+        F.when(status != OK, F.concat(F.lit("no new document: "), status)),
+        F.when(F.col("missing_accounts") > 0, "a tracked account is missing; was it renamed?"),
+        F.when(F.col("empty_warning"), "no rows in scope, so the report is empty"),
+    )
+    example = F.concat_ws(" without ", "household_id", F.array_join("missing_names", ", "))
+    kinds = (
+        report.withColumn("problem", F.explode(F.array_compact(problems)))
+        .groupBy("problem")
+        .agg(F.count("*").alias("households"), F.min_by(example, "household_id").alias("example"))
+    )
+    for kind in sorted(kinds.collect()):
+        log.warning("%d household(s), such as %s: %s", kind.households, kind.example, kind.problem)
 
 
 def check(files: DataFrame, rules: Rules) -> DataFrame:
     """Dry run: each household's status and, if that is ok, its counts and warnings."""
     intake = _take_in(files)
-    report = materialise(_report(intake, Books.from_ledger(intake.rows, rules), rules), "dry-run")
-    _log_problems(report)
-    return report
+    return _report(intake, Books.from_ledger(intake.rows, rules), rules)
+
+
+def has_failures(report: DataFrame) -> bool:
+    """Whether any household in a report has no export, or a broken one."""
+    return not report.where(F.col("status") != OK).isEmpty()
 
 
 def build(files: DataFrame, rules: Rules, folder: str, only_changed: bool = False) -> DataFrame:
@@ -89,33 +130,30 @@ def build(files: DataFrame, rules: Rules, folder: str, only_changed: bool = Fals
     The report is that of :func:`check` with an ``outcome``. With ``only_changed``, a document that
     equals the published one is not written again.
     """
-    site = Site(files.sparkSession, folder)
+    spark = files.sparkSession
+    site = Site(spark, folder)
     intake = _take_in(files)
     books = Books.from_ledger(intake.rows, rules).stored
-    built = documents.build_documents(books, exports.accepted(intake.households))
-    report = _report(intake, books, rules)
-    if site.store.versions:
-        report = report.join(site.index(), "household_id", "left")
-        if only_changed:
-            built = built.join(site.fingerprints(), "household_id", "left")
-            built = built.where(~fingerprint().eqNullSafe(F.col("stored"))).drop("stored")
-    else:
-        report = report.withColumn("document_version", F.lit(None))
+
+    def publish(version: int) -> DataFrame:
+        built = documents.build_documents(books, exports.accepted(intake.households))
+        return site.write(site.changed(built) if only_changed else built, version)
+
     outcome = (
         F.when(F.col("status") == NO_EXPORT, NO_EXPORT)
         .when(F.col("status") != OK, "failed")
-        .when(F.col("document_version").isNull(), "created")
-        .when(F.col("written"), "replaced")
+        .when(F.col("is_first"), "created")
+        .when(~F.col("is_first"), "replaced")
         .otherwise("unchanged")
     )
     with site.store.new_version() as version:
-        written = site.write(built, version).withColumn("written", F.lit(True))
+        log.info("run %d of %s started", version, folder)
+        written, report = concurrently(
+            spark, lambda: publish(version), lambda: _report(intake, books, rules)
+        )
         report = report.join(written, "household_id", "left").withColumn("outcome", outcome)
-        report = report.drop("document_version", "written")
-        report.write.parquet(site.store.path("runs", version))
-    report = site.store.latest("runs", files.sparkSession.read.schema(report.schema))
-    log.info("published version %d of %s", version, folder)
-    _log_problems(report)
+        report = site.store.write("runs", version, report.drop("is_first"))
+    log.info("run %d of %s finished", version, folder)
     return report
 
 
@@ -124,29 +162,6 @@ def refresh(files: DataFrame, rules: Rules, folder: str) -> DataFrame:
     return build(files, rules, folder, only_changed=True)
 
 
-def has_failures(report: DataFrame) -> bool:
-    """Whether any household in a report has no export, or a broken one."""
-    return not report.where(F.col("status") != OK).isEmpty()
-
-
-def _log_problems(report: DataFrame) -> None:
-    """Log one line per kind of failure or warning; the report itself names every household."""
-    status = F.col("status")
-    problems = F.array(
-        F.when(status != OK, F.concat(F.lit("no new document: "), status)),
-        F.when(F.col("missing_accounts") > 0, "a tracked account is missing; was it renamed?"),
-        F.when(F.col("empty_warning"), "no rows in scope, so the report is empty"),
-    )
-    kinds = (
-        report.withColumn("problem", F.explode(F.array_compact(problems)))
-        .groupBy("problem")
-        .agg(F.count("*").alias("households"), F.min("household_id").alias("example"))
-        .collect()
-    )
-    for kind in sorted(kinds):
-        log.warning("%d household(s), such as %d: %s", kind.households, kind.example, kind.problem)
-
-
 def open_pages(spark: SparkSession, folder: str, policy: Policy) -> DataFrame:
     """What each published page shows first. Unreadable documents are logged and passed over."""
     site = Site(spark, folder)

@@ -23,7 +23,8 @@ EFFECTS = ("inserted", "updated", "unchanged")
 def log_rejected(verdicts: DataFrame) -> None:
     """Log how many exports were rejected for each reason."""
     rejected = verdicts.where(F.col("status") != OK).groupBy("status")
-    for row in rejected.agg(F.count("*").alias("files"), F.min("export_id").alias("example")).collect():
+    counts = rejected.agg(F.count("*").alias("files"), F.min("export_id").alias("example"))
+    for row in counts.collect():
         log.warning("skipped %d export(s), such as %d: %s", row.files, row.example, row.status)
 
 
@@ -82,7 +83,9 @@ def upsert(files: DataFrame, folder: str) -> DataFrame:
     """
     store = Store(files.sparkSession, folder)
     files = files.where(exports.is_export())
-    records = exports.parse(exports.restrict(files, _due(files, store)) if store.versions else files)
+    if store.versions:
+        files = exports.restrict(files, _due(files, store))
+    records = exports.parse(files)
     with store.new_version() as version:
         verdicts = _record_verdicts(store, version, records)
         applied = exports.accepted(verdicts).select(*FILE_COLUMNS)
@@ -109,7 +112,8 @@ def _due(files: DataFrame, store: Store) -> DataFrame:
     new = _unseen(listing, store)
     reached = store.history("log").groupBy("household_id").agg(F.max(order).alias("reached"))
     overtaken = lookup(new, reached, ["household_id"], "inner").where(order < F.col("reached"))
-    again = lookup(listing, overtaken.select("household_id").distinct(), ["household_id"], "left_semi")
+    disordered = overtaken.select("household_id").distinct()
+    again = lookup(listing, disordered, ["household_id"], "left_semi")
     return materialise(new.unionByName(again), "due-exports")
 
 

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from hearthledger.functions.money import TOTAL, total
 from hearthledger.jobs.site import JSON_OPTIONS
 from hearthledger.operators import cashflow, listings, rankings, sketches, trends
 from hearthledger.operators.books import Books
+from hearthledger.session import concurrently
 from hearthledger.sources.store import Store
 
 # Each published dataset, with the report that fills it and the column that holds its money.
@@ -35,7 +34,7 @@ def write_classified(books: Books, folder: str) -> DataFrame:
         # Rebalancing gives few files per month, and splits the months that are too large for one.
         writer = rows.hint("rebalance", "month").write.partitionBy("month")
         writer.parquet(store.path("classified", version))
-    return store.latest("classified", rows.sparkSession.read.schema(rows.schema)).select(rows.columns)
+    return store.latest("classified", store.spark.read.schema(rows.schema)).select(rows.columns)
 
 
 def read_classified(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,17 +47,13 @@ def publish(books: Books, folder: str) -> None:
     books = books.for_many_reports()
     spark = books.labelled.sparkSession
     store = Store(spark, folder)
-    with store.new_version() as version, ThreadPoolExecutor(len(DATASETS)) as pool:
 
-        def write(dataset: str, records: DataFrame) -> None:
-            records.write.options(**JSON_OPTIONS).json(store.path(dataset, version))
+    def write(dataset: str, version: int) -> None:
+        report, _ = DATASETS[dataset]
+        report(books).write.options(**JSON_OPTIONS).json(store.path(dataset, version))
 
-        writes = [
-            pool.submit(inheritable_thread_target(spark)(write), dataset, report(books))
-            for dataset, (report, _) in DATASETS.items()
-        ]
-        for finished in writes:
-            finished.result()
+    with store.new_version() as version:
+        concurrently(spark, *(partial(write, dataset, version) for dataset in DATASETS))
 
 
 def published_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +63,7 @@ def published_totals(spark: SparkSession, folder: str) -> DataFrame:
     def amounts(dataset: str, column: str) -> DataFrame:
         reader = spark.read.format("json").schema(f"household_id bigint, {column} {TOTAL}")
         records = store.latest(dataset, reader.option("mode", "FAILFAST"))
-        return records.select("household_id", F.lit(dataset).alias("dataset"), F.col(column).alias("amount"))
+        return records.toDF("household_id", "amount").withColumn("dataset", F.lit(dataset))
 
     parts = (amounts(dataset, column) for dataset, (_, column) in DATASETS.items())
     return (

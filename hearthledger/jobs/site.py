@@ -17,11 +17,6 @@ JSON_OPTIONS = {"ignoreNullFields": "false"}
 _INDEX = "household_id bigint, document_version int"
 
 
-def fingerprint() -> Column:
-    """A digest of the text that a built document would be published as."""
-    return F.sha2(F.to_json(F.struct("household_id", *DATASETS), JSON_OPTIONS), 256)
-
-
 class Site:
     """An output folder of report documents."""
 
@@ -33,19 +28,38 @@ class Site:
         """The households that have a document, and the version that holds it."""
         return self.store.latest("index", self.spark.read.schema(_INDEX))
 
+    def changed(self, documents: DataFrame) -> DataFrame:
+        """Those of the built ``documents`` whose text is not what stands published.
+
+        Digests are taken from the stored text itself, so a damaged document counts as changed.
+        """
+        if not self.store.versions:
+            return documents
+        lines = self._stored(self.spark.read.format("text"))
+        digests = self._current(
+            lines.select(_owner_of_line(), "document_version", F.sha2("value", 256).alias("digest"))
+        )
+        text = F.to_json(F.struct("household_id", *DATASETS), JSON_OPTIONS)
+        documents = documents.withColumn("digest", F.sha2(text, 256))
+        return documents.join(digests, ["household_id", "digest"], "left_anti").drop("digest")
+
     def write(self, documents: DataFrame, version: int) -> DataFrame:
-        """Write documents and the new index into an open version; return whose were written."""
+        """Write documents and the new index into an open version.
+
+        Returns the households whose document was written, and whether it ``is_first`` of theirs.
+        """
         path = self.store.path("documents", version)
         documents.write.options(**JSON_OPTIONS).json(path)
-        written = self.spark.read.text(path).select(_owner_of_line())
-        index = written.withColumn("document_version", F.lit(version))
+        lines = self.spark.read.text(path)
+        index = lines.select(_owner_of_line(), F.lit(version).alias("document_version"))
         if self.store.versions:
-            index = index.unionByName(self.index()).groupBy("household_id")
-            index = index.agg(F.max("document_version").alias("document_version"))
-        index_path = self.store.path("index", version)
-        index.write.parquet(index_path)
-        stored = self.spark.read.schema(_INDEX).parquet(index_path)
-        return stored.where(F.col("document_version") == version).select("household_id")
+            index = index.unionByName(self.index())
+        index = index.groupBy("household_id").agg(
+            F.max("document_version").alias("document_version"),
+            (F.min("document_version") == version).alias("is_first"),
+        )
+        index = self.store.write("index", version, index)
+        return index.where(F.col("document_version") == version).drop("document_version")
 
     def _stored(self, reader: DataFrameReader) -> DataFrame:
         """Read the versions that still hold a current document: at most one per run so far."""
@@ -69,15 +83,8 @@ class Site:
         """The households whose current document is damaged or gone."""
         return self.index().join(self.documents(), "household_id", "left_anti")
 
-    def fingerprints(self) -> DataFrame:
-        """A digest of each current document, taken from the stored text."""
-        lines = self._stored(self.spark.read.format("text"))
-        return self._current(
-            lines.select(_owner_of_line(), "document_version", F.sha2("value", 256).alias("stored"))
-        )
-
     def export(self, folder: str) -> None:
-        """Copy the current documents to a new folder, one file per household, for static hosting."""
+        """Copy the current documents to a new folder, one file per household, for hosting."""
         documents = self.documents().repartition("household_id")
         documents.write.partitionBy("household_id").options(**JSON_OPTIONS).json(str(folder))
 

@@ -2,8 +2,8 @@
 
 The model is a decision list. Every *clue* seen in training, such as an exact merchant, a statement
 stem or a word, points to its commonest category. A known merchant decides alone. Otherwise the most
-reliable of the row's clues does, with the overall commonest category as the last resort. Training is
-counting and scoring is a join, so the model may be far larger than one machine's memory.
+reliable of the row's clues does, with the overall commonest category as the last resort. Training
+is counting and scoring is a join, so the model may be far larger than one machine's memory.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ def train(examples: DataFrame) -> DataFrame:
 
 
 def score(rows: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``predicted`` and ``confidence``, and the ``baseline`` that knows exact merchants only."""
+    """Add ``predicted`` and ``confidence``, and a ``baseline`` by exact merchant alone."""
     kind = F.col("kind")
     strength = F.struct((kind == "merchant").alias("decisive"), "confidence", "predicted")
     rows = rows.withColumn("texts", _texts())
@@ -96,7 +96,8 @@ def train_and_score(ledger: DataFrame, trained_before: datetime, folder: str) ->
 
     The model, the predictions and their accuracy are stored in ``folder``.
     """
-    outflows = materialise(drop_reimports(ledger.where(F.col("amount") < 0)).drop("account_name"), "outflows")
+    outflows = drop_reimports(ledger.where(F.col("amount") < 0))
+    outflows = materialise(outflows.drop("account_name", "amount"), "outflows")
     is_example = F.col("category").isNotNull() & (F.col("txn_ts") < wall_time(trained_before))
     store = Store(ledger.sparkSession, folder)
     with store.new_version() as version:

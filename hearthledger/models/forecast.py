@@ -21,7 +21,11 @@ log = logging.getLogger(__name__)
 HALF_LIFE_MONTHS = 4
 
 # Weights of the mean, the median and the recent mean, in quarters; the plain mean comes first.
-BLENDS = [(mean / 4, median / 4, (4 - mean - median) / 4) for mean in range(4, -1, -1) for median in range(5 - mean)]
+BLENDS = [
+    (mean / 4, median / 4, (4 - mean - median) / 4)
+    for mean in range(4, -1, -1)
+    for median in range(5 - mean)
+]
 
 
 def _estimates(known: Column) -> Column:
@@ -44,10 +48,10 @@ def _median_error(predicted: Column, actual: str) -> Column:
 
 
 def forecast_spend(monthly: DataFrame, month: str, min_months: int = 3) -> DataFrame:
-    """Forecast ``month`` for households with ``min_months`` earlier ones; absent months are unknown.
+    """Forecast ``month`` for households with ``min_months`` earlier ones.
 
-    The result holds the plain mean as a ``baseline`` and the ``actual`` spend where there is one.
-    Their errors are logged.
+    Absent months are unknown, not zero. The result also holds the plain mean as a ``baseline`` and
+    the ``actual`` spend where there is one. The errors of forecast and baseline are logged.
     """
     training = F.col("month") < month
     last = F.max(F.when(training, month_number("month"))).over(Window.partitionBy("household_id"))
@@ -73,7 +77,8 @@ def forecast_spend(monthly: DataFrame, month: str, min_months: int = 3) -> DataF
         _blend("estimates", weights).alias("forecast"),
         "actual",
     )
-    log.info("forecast of %s with weights %s: %s", month, weights, forecast_errors(forecasts).first())
+    errors = forecast_errors(forecasts).first()
+    log.info("forecast of %s with weights %s: %s", month, weights, errors)
     return forecasts
 
 

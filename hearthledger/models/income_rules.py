@@ -1,9 +1,9 @@
 """Propose income rules for regular deposits that no rule labels yet.
 
-A *payer* is a household's merchant of income. Its *marks* are its name and the words and numbers
-that nearly all of its deposits carry in their bank text. Payers that rules already label teach which
-marks go with which label. An unlabelled payer then gets the best-supported label of its marks, and a
-test that singles it out among the household's inflows.
+A *payer* is a merchant from which a household receives money. Its *marks* are its name, and the
+words and numbers that nearly all of its deposits carry in their bank text. Payers that rules
+already label teach which marks go with which label. An unlabelled payer gets the best-supported
+label of its marks, and a test that singles it out among the household's inflows.
 """
 
 from __future__ import annotations
@@ -16,58 +16,57 @@ from hearthledger.functions.months import month_number
 from hearthledger.functions.text import character_runs
 from hearthledger.operators.books import Books, has_flow
 from hearthledger.operators.classify import INCOME
-from hearthledger.operators.population import commonest_category
 from hearthledger.operators.skew import lookup
 from hearthledger.sources.workspace import materialise
 
 _PAYER = ["household_id", "merchant"]
 _MARK = ["kind", "mark"]
+_SHORTEST_MARK = 4
 
 
 def discover_income_rules(
-    books: Books, min_months: int = 3, min_coverage: float = 0.8, min_confidence: float = 0.5
+    books: Books, min_months: int = 3, min_coverage: float = 0.8, min_confidence: float = 0.3
 ) -> DataFrame:
     """One proposed rule per regular unlabelled payer, with the evidence for it.
 
-    A payer is regular if it paid in ``min_months`` months, and in at least half of the months
-    between its first and last. The rule tests for a statement fragment if one is in ``min_coverage``
-    of the payer's deposits and in those of none of the household's other payers, since a fragment
-    survives a change of the merchant's spelling. It always tests for the exact merchant. Without a
-    learned label of ``min_confidence``, the payer's name is the label.
+    The rule tests for the exact merchant and, where one is safe, for a statement fragment, which
+    keeps working when the merchant's spelling changes.
+
+    Args:
+        books: The classified ledger, not yet stored, as stored books drop the bank texts.
+        min_months: A regular payer paid in this many months, and in at least half of the months
+            between its first and last.
+        min_coverage: The share of a payer's deposits that must carry a mark.
+        min_confidence: Below this, a learned label is not used and the payer's name is.
     """
-    inflows = materialise(
-        books.inflows.where(F.col("amount") > 0).select(
-            *_PAYER,
-            "month",
-            "amount",
-            "original_statement",
-            "rule_label",
-            has_flow(INCOME).alias("is_income"),
-        ),
-        "inflows",
-    )
-    marks = materialise(_payer_marks(inflows, min_coverage), "payer-marks")
-    learned = learn_labels(inflows, marks).where(F.col("confidence") >= min_confidence)
+    received = books.inflows.where((F.col("amount") > 0) & F.col("merchant").isNotNull())
+    columns = [*_PAYER, "month", "amount", "original_statement", "rule_label", "flow"]
+    inflows = materialise(received.select(columns), "inflows")
+    payers = materialise(_payers(inflows), "payers")
+    marks = materialise(_marks(inflows, payers, min_coverage), "payer-marks")
+
     evidence = F.struct("confidence", "label", "mark")
-    fragment = F.struct("carried_by", F.length("mark"), "mark")
+    rarest = F.struct("households", -F.length("mark"), "mark")
     findings = (
-        lookup(marks, learned, _MARK)
+        lookup(marks.drop("label"), _learn_labels(marks), _MARK)
         .groupBy(*_PAYER)
         .agg(
-            F.max(F.when(F.col("label").isNotNull(), evidence)).alias("evidence"),
-            F.max(F.when(F.col("exclusive") & (F.col("kind") == "statement"), fragment)).alias("fragment"),
+            F.max(F.when(F.col("confidence") >= min_confidence, evidence)).alias("evidence"),
+            F.min(F.when(F.col("exclusive"), rarest))["mark"].alias("fragment"),
         )
     )
+    months, fragment = F.col("months"), F.col("fragment")
     return (
-        _regular_unlabelled_payers(inflows, min_months)
+        payers.where(F.col("unlabelled") & (F.col("merchant") != ""))
+        .where((months >= min_months) & (months * 2 >= F.col("span")))
         .join(findings, _PAYER)
         .select(
             "household_id",
-            F.when(F.col("fragment").isNotNull(), F.array("fragment.mark")).alias("statement_contains"),
+            F.when(fragment.isNotNull(), F.array(fragment)).alias("statement_contains"),
             F.col("merchant").alias("merchant_exact"),
             F.coalesce("evidence.label", "merchant").alias("source_label"),
             F.col("evidence.mark").alias("learned_from"),
-            F.col("evidence.confidence").alias("confidence"),
+            "evidence.confidence",
             "deposits",
             "months",
             "total",
@@ -75,60 +74,49 @@ def discover_income_rules(
     )
 
 
-def _regular_unlabelled_payers(inflows: DataFrame, min_months: int) -> DataFrame:
-    """Merchants that mostly send refunds or transfers are left out: a rule would relabel those."""
-    span = F.max(month_number("month")) - F.min(month_number("month")) + 1
-    return (
-        inflows.where(F.col("rule_label").isNull() & (F.col("merchant") != ""))
-        .groupBy(*_PAYER, "month")
-        .agg(
-            F.count("*").alias("deposits"),
-            total("amount").alias("total"),
-            F.count_if("is_income").alias("as_income"),
-        )
-        .groupBy(*_PAYER)
-        .agg(
-            F.sum("deposits").alias("deposits"),
-            F.count("*").alias("months"),
-            total("total").alias("total"),
-            (F.sum("as_income") / F.sum("deposits")).alias("income_share"),
-            span.alias("span"),
-        )
-        .where((F.col("months") >= min_months) & (F.col("months") * 2 >= F.col("span")))
-        .where(F.col("income_share") > 0.5)
+def _payers(inflows: DataFrame) -> DataFrame:
+    """One row per payer. It is ``unlabelled``, or has a ``label``, if most of its deposits are so.
+
+    Asking for most keeps out account digits that matched by chance, and shops that mainly refund.
+    """
+    label, income = F.col("rule_label"), has_flow(INCOME)
+    mostly_labelled = F.count_if(income & label.isNotNull()) * 2 > F.count("*")
+    return inflows.groupBy(*_PAYER).agg(
+        F.count("*").alias("deposits"),
+        total("amount").alias("total"),
+        F.size(F.collect_set("month")).cast("bigint").alias("months"),
+        (F.max(month_number("month")) - F.min(month_number("month")) + 1).alias("span"),
+        F.when(mostly_labelled, F.mode(F.when(income, label), deterministic=True)).alias("label"),
+        (F.count_if(income & label.isNull()) * 2 > F.count("*")).alias("unlabelled"),
     )
 
 
-def _marks() -> Column:
+def _marks(inflows: DataFrame, payers: DataFrame, min_coverage: float) -> DataFrame:
+    """Each payer's marks, and whether they are ``exclusive`` to it within the household."""
+
     def mark(kind: str, value: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), value.alias("mark"))
 
-    statement = F.coalesce("original_statement", F.lit(""))
-    tokens = F.array_distinct(F.regexp_extract_all(statement, F.lit(r"\p{L}{4,}|\d{4,}"), 0))
-    in_statement = F.transform(tokens, lambda token: mark("statement", token))
-    return F.inline(F.array_append(in_statement, mark("merchant", F.col("merchant"))))
-
-
-def _payer_marks(inflows: DataFrame, min_coverage: float) -> DataFrame:
-    """Each payer's marks, and whether they are ``exclusive`` to it within the household."""
-    carried = inflows.select(*_PAYER, _marks()).groupBy(*_PAYER, *_MARK)
-    carried = carried.agg(F.count("*").alias("carried_by"))
-    deposits = inflows.groupBy(*_PAYER).agg(F.count("*").alias("deposits"))
+    pattern = F.lit(rf"\p{{L}}{{{_SHORTEST_MARK},}}|\d{{{_SHORTEST_MARK},}}")
+    tokens = F.regexp_extract_all(F.coalesce("original_statement", F.lit("")), pattern, 0)
+    in_statement = F.transform(F.array_distinct(tokens), lambda token: mark("statement", token))
+    candidates = F.array_append(in_statement, mark("merchant", F.col("merchant")))
+    carried = inflows.select(*_PAYER, F.inline(candidates)).groupBy(*_PAYER, *_MARK).count()
     return (
-        lookup(carried, deposits, _PAYER, "inner")
-        .where(F.col("carried_by") >= F.col("deposits") * min_coverage)
+        lookup(carried, payers, _PAYER, "inner")
+        .where(F.col("count") >= F.col("deposits") * min_coverage)
         .join(_exclusive_fragments(carried), [*_PAYER, *_MARK], "left")
-        .drop("deposits")
+        .select(*_PAYER, *_MARK, "label", "exclusive")
     )
 
 
 def _exclusive_fragments(carried: DataFrame) -> DataFrame:
-    """The fragments that have a run of four characters which no other payer's texts contain.
+    """The fragments with a run of characters that no other payer's texts contain.
 
     Rules match inside longer words and numbers too, so comparing whole ones would not do.
     """
     runs = carried.where(F.col("kind") == "statement").withColumn(
-        "run", F.explode(character_runs(F.col("mark"), 4))
+        "run", F.explode(character_runs(F.col("mark"), _SHORTEST_MARK))
     )
     owners = runs.groupBy("household_id", "run").agg(
         (F.min("merchant") == F.max("merchant")).alias("exclusive")
@@ -137,17 +125,12 @@ def _exclusive_fragments(carried: DataFrame) -> DataFrame:
     return own.select(*_PAYER, *_MARK, "exclusive").distinct()
 
 
-def learn_labels(inflows: DataFrame, marks: DataFrame) -> DataFrame:
-    """The ``label`` that most households give to payers with each mark, and its ``confidence``."""
-    labelled = inflows.where(F.col("is_income") & F.col("rule_label").isNotNull())
-    payers = labelled.select(*_PAYER, F.col("rule_label").alias("category")).distinct()
-    votes = (
-        marks.join(payers, _PAYER)
-        .groupBy(*_MARK, "category")
-        .agg(F.count_distinct("household_id").alias("count"))
-    )
-    return commonest_category(votes, _MARK).select(
-        *_MARK,
-        F.col("category").alias("label"),
-        (F.col("votes") / (F.col("voters") + 2)).alias("confidence"),
+def _learn_labels(marks: DataFrame) -> DataFrame:
+    """The commonest ``label`` of each mark, and the smoothed share of households that give it."""
+    votes = marks.groupBy(*_MARK, "label").agg(F.count_distinct("household_id").alias("votes"))
+    winner = F.max(F.when(F.col("label").isNotNull(), F.struct("votes", "label")))
+    return votes.groupBy(*_MARK).agg(
+        F.sum("votes").alias("households"),
+        winner["label"].alias("label"),
+        (winner["votes"] / (F.sum("votes") + 2)).alias("confidence"),
     )

@@ -73,7 +73,7 @@ def _centres(members: DataFrame, dimensions: int) -> dict[int, list[float]]:
 
 
 def _distance(centres: dict[int, list[float]]) -> Column:
-    own = (F.when(F.col("cluster") == cluster, F.lit(centre)) for cluster, centre in centres.items())
+    own = (F.when(F.col("cluster") == cluster, F.lit(centres[cluster])) for cluster in centres)
     centre = F.coalesce(*own, F.col("profile"))
     squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) ** 2)
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))

@@ -64,11 +64,15 @@ def _links(transactions: DataFrame, activity: DataFrame, min_shared: int) -> Dat
     )
     accounts = (
         circles.groupBy(*_ACCOUNT)
-        .agg(_digest(F.sort_array(F.collect_list("circle"))).alias("circles"), F.sum("shared").alias("shared"))
+        .agg(
+            _digest(F.sort_array(F.collect_list("circle"))).alias("circles"),
+            F.sum("shared").alias("shared"),
+        )
         .where(F.col("shared") >= min_shared)
     )
     speakers = accounts.groupBy("circles").agg(F.min("account_name").alias("speaker"))
-    twins = materialise(lookup(accounts, speakers, ["circles"]).select(*_ACCOUNT, "speaker"), "twins")
+    twins = lookup(accounts, speakers, ["circles"]).select(*_ACCOUNT, "speaker")
+    twins = materialise(twins, "twin-accounts")
 
     spoken = circles.join(twins.where(F.col("account_name") == F.col("speaker")), _ACCOUNT)
     overlaps = (

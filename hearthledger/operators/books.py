@@ -58,7 +58,8 @@ class Books:
     def from_ledger(cls, ledger: DataFrame, rules: Rules, by: Sequence[str] = HOUSEHOLD) -> Books:
         """Classify raw rows: drop re-imports, keep what is in scope and apply the rules."""
         require_columns(ledger, ["row_seq", *TRANSACTION_COLUMNS], "the ledger")
-        return cls.from_scoped(classify.in_scope(drop_reimports(ledger, by), rules), rules.policy, by)
+        scoped = classify.in_scope(drop_reimports(ledger, by), rules)
+        return cls.from_scoped(scoped, rules.policy, by)
 
     @classmethod
     def from_scoped(cls, scoped: DataFrame, policy: Policy, by: Sequence[str] = HOUSEHOLD) -> Books:

@@ -93,7 +93,7 @@ def monthly_overview(monthly: DataFrame, policy: Policy) -> DataFrame:
 
 
 def month_coverage(monthly: DataFrame) -> DataFrame:
-    """The selectable months, the default (the last), and the calendar months missing before each."""
+    """The selectable months, the default (the last), and the calendar gap before each."""
     timeline = Window.partitionBy("household_id").orderBy("month")
     gap = month_number("month") - F.lag(month_number("month")).over(timeline) - 1
     return monthly.select(

@@ -1,6 +1,6 @@
 """Connected components by alternating large-star and small-star steps.
 
-The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Long chains
+See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Even very long chains
 fold in a logarithmic number of passes, the edge list never grows, and a node's neighbours are only
 ever reduced to their minimum.
 """
@@ -50,5 +50,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _all_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other edge."""
     ends = edges.select(F.posexplode(F.array("root", "node")).alias("is_upper", "end"))
-    degrees = ends.groupBy("end").agg(F.max("is_upper").alias("is_upper"), F.count("*").alias("edges"))
-    return degrees.where((F.col("is_upper") == 1) & (F.col("edges") > 1)).isEmpty()
+    unsettled = (F.max("is_upper") == 1) & (F.count("*") > 1)
+    return ends.groupBy("end").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()

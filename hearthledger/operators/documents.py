@@ -99,15 +99,16 @@ def document_entries(documents: DataFrame) -> DataFrame:
     blank = F.lit(None).cast("string")
 
     def entry(name: Column, month: Column, amount: Column) -> Column:
-        return F.struct(name.alias("name"), month.alias("month"), amount.cast(TOTAL).alias("amount"))
+        amount = amount.cast(TOTAL)
+        return F.struct(name.alias("name"), month.alias("month"), amount.alias("amount"))
 
     def totals(dataset: str) -> Column:
         return F.transform(dataset, lambda item: entry(item["name"], blank, item["total"]))
 
     def cells(dataset: str) -> Column:
         def of_series(series: Column) -> Column:
-            points = F.map_entries(series["value"])
-            return F.transform(points, lambda point: entry(series["key"], point["key"], point["value"]))
+            name, points = series["key"], F.map_entries(series["value"])
+            return F.transform(points, lambda point: entry(name, point["key"], point["value"]))
 
         return F.flatten(F.transform(F.map_entries(dataset), of_series))
 
@@ -127,9 +128,8 @@ def document_entries(documents: DataFrame) -> DataFrame:
     return (
         documents.select("household_id", F.explode(by_dataset).alias("dataset", "entries"))
         .select("household_id", "dataset", F.posexplode("entries").alias("place", "entry"))
-        .select(
-            "household_id", "dataset", (F.col("place") + 1).cast("bigint").alias("position"), "entry.*"
-        )
+        .withColumn("position", (F.col("place") + 1).cast("bigint"))
+        .select("household_id", "dataset", "position", "entry.*")
     )
 
 
@@ -173,9 +173,11 @@ def opening_view(documents: DataFrame, policy: Policy) -> DataFrame:
 
     def leader(chart: str) -> Column:
         standing = F.struct((-F.col("total")).alias("shortfall"), "name")
-        return F.min(F.when((F.col("chart") == chart) & F.col("name").isNotNull(), standing))["name"]
+        competes = (F.col("chart") == chart) & F.col("name").isNotNull()
+        return F.min(F.when(competes, standing))["name"]
 
     every_slice = F.concat(*(slices(chart, *fields) for chart, fields in charts.items()))
+    savings_rate = cashflow.savings_rate(F.col("total_income"), F.col("total_spend"))
     of_spend = F.col("chart") == "top_category"
     return (
         documents.withColumns(headline)
@@ -184,7 +186,7 @@ def opening_view(documents: DataFrame, policy: Policy) -> DataFrame:
         .agg(total("amount").alias("total"), F.count("chart").alias("rows"))
         .groupBy("household_id", *headline)
         .agg(
-            cashflow.savings_rate(F.col("total_income"), F.col("total_spend")).alias("savings_rate"),
+            savings_rate.alias("savings_rate"),
             *(leader(chart).alias(chart) for chart in charts),
             F.sum(F.when(of_spend, F.col("rows")).otherwise(0)).alias("month_rows"),
             total("total", of_spend).alias("month_spend"),

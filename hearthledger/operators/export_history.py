@@ -96,7 +96,7 @@ def export_gaps(seen: DataFrame, verdicts: DataFrame) -> DataFrame:
     the report. A month has ``kept`` 0 if that has happened to it.
     """
     newest = exports.newest(exports.accepted(verdicts)).select("household_id", "export_id")
-    merged = merge(seen).where(F.col("txn_ts").isNotNull()).withColumnRenamed("export_id", "last_in")
+    merged = merge(seen.dropna(subset=["txn_ts"])).withColumnRenamed("export_id", "last_in")
     dropped = F.col("last_in") != F.col("export_id")
     return (
         lookup(merged, newest, ["household_id"], "inner")

@@ -158,7 +158,8 @@ def accepted(verdicts: DataFrame) -> DataFrame:
 
 def transactions(records: DataFrame) -> DataFrame:
     """Parsed data records as ledger rows; ``row_seq`` is the record's number in its file."""
-    return records.where(F.col("row_no") > 0).drop(*_FINDINGS).withColumnRenamed("row_no", "row_seq")
+    data = records.where(F.col("row_no") > 0)
+    return data.drop(*_FINDINGS).withColumnRenamed("row_no", "row_seq")
 
 
 def valid_transactions(records: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -73,9 +73,10 @@ def transfer_pairing(ledger: DataFrame, policy: Policy, within_days: int = 5) ->
     same_day = ["household_id", "amount", "day"]
     firsts = legs.groupBy(*same_day, "account_name").agg(F.min("row_seq").alias("row_seq"))
     contenders = ranked(firsts, same_day, ["row_seq"], limit=2)
+    delays = F.sequence(F.lit(0), F.lit(within_days).cast("bigint"))
     leaving = (
         contenders.where(F.col("amount") < 0)
-        .withColumn("days_apart", F.explode(F.sequence(F.lit(0), F.lit(within_days).cast("bigint"))))
+        .withColumn("days_apart", F.explode(delays))
         .withColumn("day", F.col("day") + F.col("days_apart"))
     )
     arriving = contenders.where(F.col("amount") > 0).select(
@@ -85,7 +86,8 @@ def transfer_pairing(ledger: DataFrame, policy: Policy, within_days: int = 5) ->
         F.col("row_seq").alias("in_row_seq"),
         F.col("account_name").alias("to_account"),
     )
-    candidates = leaving.join(arriving, same_day).where(F.col("account_name") != F.col("to_account"))
+    elsewhere = F.col("account_name") != F.col("to_account")
+    candidates = leaving.join(arriving, same_day).where(elsewhere)
     candidates = ranked(candidates, ["in_row_seq"], ["days_apart", "row_seq"], name="its_choice")
     pairs = (
         ranked(candidates, ["row_seq"], ["days_apart", "in_row_seq"], limit=1)

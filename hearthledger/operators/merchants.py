@@ -26,9 +26,9 @@ def alias_groups(ledger: DataFrame, max_merchants_per_stem: int = 20) -> DataFra
         "merchant-stems",
     )
     # One name past the limit proves a stem generic, so the rest need not be shuffled.
-    stems = ranked(usage.where(F.col("stem") != ""), ["stem"], ["merchant"], max_merchants_per_stem + 1)
     links = (
-        stems.groupBy("stem")
+        ranked(usage.where(F.col("stem") != ""), ["stem"], ["merchant"], max_merchants_per_stem + 1)
+        .groupBy("stem")
         .agg(F.collect_list("merchant").alias("names"))
         .where(F.size("names").between(2, max_merchants_per_stem))
         .select(F.array_min("names").alias("hub"), F.explode("names").alias("merchant"))
@@ -66,7 +66,8 @@ def similar_names(ledger: DataFrame, threshold: Fraction = Fraction(4, 5)) -> Da
         .withColumn("shape", F.array_join("grams", "")),
         "merchant-trigrams",
     ).where(F.col("shape") != "")
-    postings = names.select("shape", "grams").distinct().select("shape", F.explode("grams").alias("gram"))
+    postings = names.select("shape", "grams").distinct()
+    postings = postings.select("shape", F.explode("grams").alias("gram"))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
     shapes = materialise(
         lookup(postings, postings.groupBy("gram").count(), ["gram"], "inner")
@@ -74,9 +75,7 @@ def similar_names(ledger: DataFrame, threshold: Fraction = Fraction(4, 5)) -> Da
         .agg(rarest_first.alias("grams")),
         "trigram-sets",
     )
-    same = shapes.select(
-        F.col("shape").alias("shape_a"), F.col("shape").alias("shape_b"), F.lit(1.0).alias("similarity")
-    )
+    same = shapes.select("shape", "shape", F.lit(1.0)).toDF("shape_a", "shape_b", "similarity")
     pairs = _similar_shapes(shapes, threshold).unionByName(same)
     for side in "ab":
         spellings = names.select("shape", "merchant").toDF(f"shape_{side}", f"merchant_{side}")

@@ -105,6 +105,7 @@ def unusual_charges(books: Books, min_rows: int = 20, spreads: int = 10) -> Data
         .where((spread > 0) & (spend > typical + spread * spreads))
         .select(*keys, "spend", "typical", "spread")
     )
+    score = ratio(spend - typical, spread)
     return lookup(purchases, norms, [*keys, "spend"], "inner").select(
-        "row_seq", *keys, "spend", "typical", "spread", ratio(spend - typical, spread).alias("score")
+        "row_seq", *keys, "spend", "typical", "spread", score.alias("score")
     )

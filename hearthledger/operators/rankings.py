@@ -36,7 +36,7 @@ def _in_whole_units(ranking: DataFrame) -> DataFrame:
 
 
 def category_totals(books: Books) -> DataFrame:
-    """Each household's largest categories by spend net of refunds, without a bucket for the rest."""
+    """Each household's largest categories by net spend, without a bucket for the rest."""
     return _largest(_category_cells(books), books.by, books.policy.top_categories)
 
 

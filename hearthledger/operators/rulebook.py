@@ -93,9 +93,10 @@ def transfer_reason(policy: Policy) -> Column:
 
 def transfer_marks(policy: Policy) -> dict[str, Column]:
     """For each of the household's transfer lists, all of its entries that the outflow matches."""
-    merchant, statement = F.col("merchant"), F.upper("original_statement")
+    merchant = F.col("merchant")
+    lowered, statement = F.lower(merchant), F.upper("original_statement")
     tests = {
-        "card_keywords": (policy.card_payment_category, lambda word: F.lower(merchant).contains(word)),
+        "card_keywords": (policy.card_payment_category, lambda word: lowered.contains(word)),
         "transfer_merchants": (policy.transfer_category, lambda name: merchant == name),
         "transfer_keywords": (policy.transfer_category, lambda word: statement.contains(word)),
     }

@@ -1,18 +1,23 @@
 """Answers to the listings that people ask of their report page, a whole log at a time.
 
 Every kind of request reduces to a *selection*: a household, and optionally a month, a category or
-source, and a merchant fragment. Requests that mean the same selection are answered once. A
-selection meets its rows in an equi-join on household and month; one that has no month is filed under
-every reported month.
+source, and a merchant fragment. Requests that mean the same selection are answered once.
+
+Most households have few selections, and each of their rows is tested against those for its month.
+The rows of a household with many are looked up by key instead, so that work follows the number of
+matches and not the number of rows times selections.
 """
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.functions.money import as_total, total
 from hearthledger.functions.months import day_of
+from hearthledger.functions.text import character_runs
 from hearthledger.operators.books import Books, has_flow
 from hearthledger.operators.classify import INCOME, REFUND, SPEND_FLOWS
 from hearthledger.operators.skew import lookup, ranked, running_total, sequence_block
@@ -20,9 +25,12 @@ from hearthledger.policy import Policy
 
 SPEND_KINDS = ("search", "category", "merchant")
 INCOME_KINDS = ("income_source", "income_month")
+MANY_SELECTIONS = 100
 
 _TEXT_SORTS = {"Merchant": "merchant", "Category": "category", "Account": "account_name"}
-_FILTERS = ("household_id", "of_income", "only_month", "only_name", "fragment")
+_OPENING = 4
+_LISTING = ("household_id", "of_income")
+_FILTERS = (*_LISTING, "only_month", "only_name", "fragment")
 _ORDERING = ("sort_column", "ascending")
 
 
@@ -67,29 +75,62 @@ def _interpret(requests: DataFrame, kinds: tuple[str, ...], fields: tuple[str, .
     )
 
 
+def _asked_for(field: str) -> Column:
+    return F.col("selection")[field]
+
+
+def _row_name() -> Column:
+    return F.coalesce("income_source", "category")
+
+
 def _select(rows: DataFrame, asked: DataFrame, policy: Policy) -> DataFrame:
     """Pair each distinct selection with the rows that pass its filters."""
-    month, name, fragment = (
-        F.col("selection")[field] for field in ("only_month", "only_name", "fragment")
-    )
+    selections = asked.select("selection").distinct()
+    selections = selections.withColumns({field: _asked_for(field) for field in _LISTING})
+    busy = selections.groupBy("household_id").count().where(F.col("count") > MANY_SELECTIONS)
+    if busy.isEmpty():
+        return _select_by_testing(rows, selections, policy)
+
+    def of_busy(frame: DataFrame, how: str = "left_semi") -> DataFrame:
+        return lookup(frame, busy, ["household_id"], how)
+
+    tested = _select_by_testing(rows, of_busy(selections, "left_anti"), policy)
+    return tested.unionByName(_select_by_key(of_busy(rows), of_busy(selections)))
+
+
+def _select_by_testing(rows: DataFrame, selections: DataFrame, policy: Policy) -> DataFrame:
+    month, name, fragment = map(_asked_for, ("only_month", "only_name", "fragment"))
     months = F.when(month.isNull(), F.lit(policy.months)).otherwise(F.array(month))
-    selections = (
-        asked.select("selection")
-        .distinct()
-        .select(
-            "selection",
-            "selection.household_id",
-            "selection.of_income",
-            F.explode(months).alias("month"),
-        )
-    )
+    by_month = selections.withColumn("month", F.explode(months))
     return (
-        lookup(rows, selections, ["household_id", "of_income", "month"], "inner")
-        .where(name.isNull() | (name == F.coalesce("income_source", "category")))
+        lookup(rows, by_month, [*_LISTING, "month"], "inner")
+        .where(name.isNull() | (name == _row_name()))
         .where(fragment.isNull() | F.lower("merchant").contains(fragment))
     )
 
 
+def _select_by_key(rows: DataFrame, selections: DataFrame) -> DataFrame:
+    """Join on month, name and merchant, where null stands for any; a row has eight such keys.
+
+    A fragment is first turned into the merchants that contain it, found by its opening characters.
+    """
+    lowered, fragment = F.lower("merchant"), _asked_for("fragment")
+    runs = F.concat(*(character_runs(lowered, length + 1) for length in range(_OPENING)))
+    merchants = rows.select("household_id", "merchant").distinct()
+    merchants = merchants.withColumn("run", F.explode(runs))
+    openings = selections.withColumn("run", F.substring(fragment, 1, _OPENING))
+    wanted = F.array(_asked_for("only_month"), _asked_for("only_name"), "merchant")
+    keyed = (
+        lookup(openings, merchants, ["household_id", "run"])
+        .where(fragment.isNull() | lowered.contains(fragment))
+        .select(*_LISTING, "selection", wanted.alias("key"))
+    )
+    choices = [(F.lit(None), value) for value in (F.col("month"), _row_name(), F.col("merchant"))]
+    offered = F.array_distinct(F.array(*(F.array(*key) for key in product(*choices))))
+    rows = rows.withColumn("key", F.explode(offered))
+    return lookup(rows, keyed, [*_LISTING, "key"], "inner").drop("key")
+
+
 def _page_order() -> list[Column]:
     """One ordering that serves every sort: the keys a selection does not use are null."""
     column, ascending = F.col("selection.sort_column"), F.col("selection.ascending")
@@ -107,7 +148,9 @@ def _page_order() -> list[Column]:
     ]
 
 
-def spend_pages(books: Books, requests: DataFrame, kinds: tuple[str, ...] = SPEND_KINDS) -> DataFrame:
+def spend_pages(
+    books: Books, requests: DataFrame, kinds: tuple[str, ...] = SPEND_KINDS
+) -> DataFrame:
     """The first page of filtered, sorted spend for every search and click.
 
     A category click covers all months, and a merchant click finds every name that contains the

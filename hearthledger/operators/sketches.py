@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthledger.functions.money import AMOUNT
 from hearthledger.functions.months import month_of
 from hearthledger.operators.books import Books
 from hearthledger.operators.rankings import ALL_MONTHS
@@ -45,9 +46,17 @@ def merchant_reach(summaries: DataFrame) -> DataFrame:
     )
 
 
-def spend_quantiles(books: Books, accuracy: int = 1000) -> DataFrame:
-    """Typical and high purchase sizes per category and month, off by ``1 / accuracy`` in rank."""
-    estimates = F.percentile_approx("spend", list(QUANTILES.values()), accuracy)
+def spend_quantiles(books: Books, sketch_size: int = 4096) -> DataFrame:
+    """Typical and high purchase sizes per category and month, from KLL sketches of whole cents.
+
+    Every estimate is a real purchase. At the default size its rank is off by under 0.1%.
+    """
+    cents = (F.col("spend") * 100).cast("bigint")
+    estimates = F.kll_sketch_get_quantile_bigint("sketch", F.lit(list(QUANTILES.values())))
+    dollars = {
+        name: (estimates[place].cast("decimal(18,0)") / 100).cast(AMOUNT)
+        for place, name in enumerate(QUANTILES)
+    }
     return (
         books.expenses.where(F.col("category").isNotNull())
         .groupBy("category", "month")
@@ -55,8 +64,10 @@ def spend_quantiles(books: Books, accuracy: int = 1000) -> DataFrame:
             F.count("*").alias("txn_count"),
             F.min("spend").alias("smallest"),
             F.max("spend").alias("largest"),
-            *(estimates[place].alias(name) for place, name in enumerate(QUANTILES)),
+            F.kll_sketch_agg_bigint(cents, sketch_size).alias("sketch"),
         )
+        .withColumns(dollars)
+        .drop("sketch")
     )
 
 

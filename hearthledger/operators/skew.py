@@ -40,7 +40,7 @@ def lookup(
 
 
 def hot_keys(rows: DataFrame, key: str, min_share: float = 0.02) -> tuple:
-    """At most ``1 / min_share`` values of a key, among them all that have that share of the rows."""
+    """At most ``1 / min_share`` values of a key, among them all with that share of the rows."""
     return tuple(sorted(rows.stat.freqItems([key], min_share).first()[0]))
 
 
@@ -143,7 +143,9 @@ def with_previous(
     return rows.withColumn(name, previous).drop("_group", "_first", "_before", "_salt")
 
 
-def with_lower_median(histogram: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+def with_lower_median(
+    histogram: DataFrame, keys: Sequence[str], value: str, name: str
+) -> DataFrame:
     """Add each group's exact median, the lower middle value, to a histogram.
 
     The histogram counts ``occurrences`` per value, so a group is as long as it has distinct values

@@ -14,7 +14,7 @@ from hearthledger.operators.skew import ranked
 
 
 def refund_netting(books: Books) -> DataFrame:
-    """Gross spend, refunds and net spend per category and month; a refund stays in its own month."""
+    """Gross spend, refunds and net spend per category and month; a refund keeps its own month."""
     return books.category_cells.groupBy(*books.by, "month", "category").agg(
         total("spend", has_flow(EXPENSE)).alias("gross"),
         total("amount", has_flow(REFUND)).alias("refunds"),
@@ -50,10 +50,9 @@ def spend_rollup(books: Books) -> DataFrame:
     occurs. After that every figure is a plain sum, and periods roll up from the months.
     """
     keys = [*books.by, "breakdown", "name"]
-    breakdowns = F.create_map(
-        *(F.lit("total"), F.lit("")),
-        *(F.lit("category"), F.coalesce("category", F.lit(""))),
-        *(F.lit("account"), F.col("account_name")),
+    breakdowns = F.map_from_arrays(
+        F.lit(["total", "category", "account"]),
+        F.array(F.lit(""), F.coalesce("category", F.lit("")), "account_name"),
     )
     year, named = F.substring("month", 1, 4), F.col("merchant").isNotNull()
     visits = Window.partitionBy(*keys, "merchant").orderBy("month")
@@ -71,7 +70,9 @@ def spend_rollup(books: Books) -> DataFrame:
             F.count_if(named & F.col("last_year").isNull()).alias("new_overall"),
         )
     )
-    periods = F.create_map("month", "in_month", year, "new_in_year", F.lit(ALL_MONTHS), "new_overall")
+    periods = F.map_from_arrays(
+        F.array("month", year, F.lit(ALL_MONTHS)), F.array("in_month", "new_in_year", "new_overall")
+    )
     return (
         months.select("*", F.explode(periods).alias("period", "merchants"))
         .groupBy(*books.by, "period", "breakdown", "name")

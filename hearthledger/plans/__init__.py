@@ -1,5 +1,5 @@
 """Ready-made queries: each takes a session and a data folder, and returns a DataFrame.
 
-A data folder holds the Parquet tables of ``sources.tables``. Queries that publish or store something
-take an ``output`` folder too, and use a new one in the shared folder if none is given.
+A data folder holds the Parquet tables of ``sources.tables``. Queries that publish or store
+something take an ``output`` folder too, and use a new one in the shared folder if none is given.
 """

@@ -12,7 +12,7 @@ from hearthledger.policy import Policy
 from hearthledger.sources.rules import Rules
 from hearthledger.sources.tables import read_table
 
-# Queries report as of a fixed day unless they are given a policy, so that results can be reproduced.
+# Queries report as of a fixed day unless given a policy, so that results can be reproduced.
 POLICY = Policy(today=date(2026, 7, 15))
 
 

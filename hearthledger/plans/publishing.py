@@ -30,7 +30,7 @@ def dashboard_build(
 def build_check(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """Each household's counts and warnings in a dry run of the build."""
     files, rules = inputs.export_files(spark, data_dir), inputs.rules(spark, data_dir, policy)
-    return dashboard.check(files, rules)
+    return dashboard.check(files, rules).drop("missing_names")
 
 
 def dashboard_open(
@@ -46,12 +46,13 @@ def dashboard_open(
 def daily_refresh(
     spark: SparkSession, data_dir: str, policy: Policy = POLICY, output: str | None = None
 ) -> DataFrame:
-    """Publish the exports of earlier months, then refresh with this month's, and tell what changed."""
+    """Publish earlier months' exports, then refresh with this month's, and tell what changed."""
     output = output or scratch_folder(spark, "site")
     files, rules = inputs.export_files(spark, data_dir), inputs.rules(spark, data_dir, policy)
     month_start = wall_time(datetime(policy.today.year, policy.today.month, 1))
     dashboard.refresh(files.where(F.col("modified_at") < month_start), rules, output)
-    outcomes = dashboard.refresh(files, rules, output).select("household_id", "export_id", "outcome")
+    report = dashboard.refresh(files, rules, output)
+    outcomes = report.select("household_id", "export_id", "outcome")
     standing = documents.document_totals(Site(spark, output).documents())
     return outcomes.join(standing, "household_id", "left")
 

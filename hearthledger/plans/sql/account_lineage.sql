@@ -15,7 +15,8 @@ WITH RECURSIVE done AS (
   FROM sharing s
   WHERE shared >= 3 AND 2 * shared >= (
     SELECT count(*) FROM done d
-    WHERE d.household_id = s.household_id AND account_name = one AND txn_ts BETWEEN earliest AND latest)
+    WHERE d.household_id = s.household_id AND account_name = one AND txn_ts BETWEEN earliest
+      AND latest)
 ), reach AS (
   SELECT household_id, member AS account_name, member FROM links
   UNION

@@ -20,6 +20,8 @@ WITH entries AS (
   FROM export_validation v JOIN entries USING (household_id)
   WHERE status = 'ok'
 )
-SELECT l.household_id, export_id, coalesce(status, 'no_export') AS status, counts.* EXCLUDE (export_id),
+SELECT l.household_id, export_id, coalesce(status, 'no_export') AS status,
+       counts.* EXCLUDE (export_id),
        rows_in_scope = 0 AS empty_warning
-FROM latest_export l LEFT JOIN export_validation USING (export_id) LEFT JOIN counts USING (export_id)
+FROM latest_export l LEFT JOIN export_validation USING (export_id)
+LEFT JOIN counts USING (export_id)

@@ -28,9 +28,11 @@ WITH RECURSIVE scoped AS (
      WHERE r.household_id = c.household_id
        AND (list_bool_or([contains(c.original_statement, part) FOR part IN r.statement_contains])
             OR contains(c.merchant, r.merchant_contains) OR c.merchant = r.merchant_exact)),
-    CASE WHEN category IN ('Transfer', 'Credit Card Payment', 'Balance Adjustments') THEN '_transfer'
+    CASE WHEN category IN ('Transfer', 'Credit Card Payment', 'Balance Adjustments')
+      THEN '_transfer'
          WHEN category IS NOT NULL
-          AND bool_or(amount < 0) OVER (PARTITION BY book, household_id, category) THEN '_refund' END,
+          AND bool_or(amount < 0) OVER (PARTITION BY book, household_id, category)
+            THEN '_refund' END,
     category, 'nan') AS source
   FROM corrected c
 ), flows AS (
@@ -43,7 +45,8 @@ WITH RECURSIVE scoped AS (
           AND list_bool_or([contains(lower(merchant), word) FOR word IN card_keywords]))
       OR (category = 'Transfer' AND list_contains(transfer_merchants, merchant))
       OR (category = 'Transfer'
-          AND list_bool_or([contains(upper(original_statement), word) FOR word IN transfer_keywords]))
+          AND list_bool_or([contains(upper(original_statement), word)
+            FOR word IN transfer_keywords]))
       THEN 'transfer_out'
     ELSE 'expense' END AS flow
   FROM sourced

@@ -4,7 +4,8 @@ WITH listed AS (
   FROM export_listings SEMI JOIN latest_export USING (export_id)
 ), totals AS (
   SELECT household_id, dataset, series, sum(amount) AS total,
-         row_number() OVER (PARTITION BY household_id, dataset ORDER BY sum(amount) DESC, series) AS rank
+         row_number() OVER (PARTITION BY household_id, dataset ORDER BY sum(amount) DESC, series)
+           AS rank
   FROM listed
   WHERE series IS NOT NULL
   GROUP BY 1, 2, 3
@@ -15,7 +16,8 @@ SELECT household_id, 'monthly' AS dataset,
        NULL::VARCHAR AS name, month, expenses AS amount
 FROM export_months SEMI JOIN latest_export USING (export_id)
 UNION ALL
-SELECT household_id, if(dataset = 'transactions', 'categories', 'incomeCategories'), rank, series, NULL,
+SELECT household_id, if(dataset = 'transactions', 'categories', 'incomeCategories'), rank, series,
+       NULL,
        total
 FROM totals
 UNION ALL
@@ -29,5 +31,6 @@ LEFT JOIN listed USING (household_id, dataset, series, month)
 GROUP BY household_id, dataset, rank, series, month
 UNION ALL
 SELECT household_id, dataset,
-       row_number() OVER (PARTITION BY household_id, dataset ORDER BY flow, row_seq), name, month, amount
+       row_number() OVER (PARTITION BY household_id, dataset ORDER BY flow, row_seq), name, month,
+       amount
 FROM listed

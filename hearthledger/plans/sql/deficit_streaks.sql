@@ -1,6 +1,7 @@
 -- uses: dated_months
 WITH deficits AS (
-  SELECT *, first_day - to_months((row_number() OVER (PARTITION BY household_id ORDER BY month))::INT)
+  SELECT *, first_day - to_months((row_number()
+    OVER (PARTITION BY household_id ORDER BY month))::INT)
               AS streak
   FROM dated_months
   WHERE income < expenses AND month <> '2026-07'

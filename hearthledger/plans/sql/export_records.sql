@@ -3,7 +3,8 @@ WITH lines AS (
   SELECT export_id, household_id, unnest(texts) AS line, generate_subscripts(texts, 1) - 1 AS row_no
   FROM (
     SELECT export_id, household_id,
-           regexp_extract_all(regexp_replace(csv_text, '^\x{FEFF}', ''), '("[^"]*"|[^"\r\n])+') AS texts
+           regexp_extract_all(regexp_replace(csv_text, '^\x{FEFF}', ''), '("[^"]*"|[^"\r\n])+')
+             AS texts
     FROM ordered_exports
   )
 ), cut AS (
@@ -24,10 +25,12 @@ WITH lines AS (
 SELECT export_id, row_no, household_id, header, width, date_text, amount_text,
        CASE WHEN regexp_full_match(date_text, '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):\d\d:[0-5]\d)?')
               THEN try_cast(date_text AS TIMESTAMP)
-            WHEN regexp_full_match(date_text, '\d\d?/\d\d?/\d{4}') THEN try_strptime(date_text, ['%m/%d/%Y', '%d/%m/%Y'])
+            WHEN regexp_full_match(date_text, '\d\d?/\d\d?/\d{4}')
+              THEN try_strptime(date_text, ['%m/%d/%Y', '%d/%m/%Y'])
             WHEN regexp_full_match(date_text, '\d\d?/\d\d?/\d\d')
               THEN try_strptime(date_text[:-3] || '20' || date_text[-2:], '%m/%d/%Y')
-            WHEN regexp_full_match(date_text, '\d{4}/\d\d?/\d\d?') THEN try_strptime(date_text, '%Y/%m/%d')
+            WHEN regexp_full_match(date_text, '\d{4}/\d\d?/\d\d?')
+              THEN try_strptime(date_text, '%Y/%m/%d')
             WHEN regexp_full_match(date_text, '\d{8}') THEN try_strptime(date_text, '%Y%m%d')
             WHEN regexp_full_match(date_text, '[A-Za-z]+ \d\d?, \d{4}')
               THEN try_strptime(date_text, ['%b %d, %Y', '%B %d, %Y'])

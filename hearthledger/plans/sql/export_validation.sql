@@ -16,7 +16,8 @@ WITH counts AS (
   FROM ordered_exports LEFT JOIN counts USING (export_id)
 )
 SELECT export_id, household_id, coalesce(defect, if(bad_dates > 0, 'bad_date', 'ok')) AS status,
-       if(defect IS NULL, records, NULL) AS records, if(defect IS NULL, bad_dates, NULL) AS bad_dates,
+       if(defect IS NULL, records, NULL) AS records,
+       if(defect IS NULL, bad_dates, NULL) AS bad_dates,
        if(defect IS NULL, bad_amounts, NULL) AS bad_amounts,
        if(defect IS NULL, list_contains(header, 'Original Statement'), NULL) AS has_statement
 FROM judged

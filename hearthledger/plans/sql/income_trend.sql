@@ -6,7 +6,8 @@ WITH sources AS (
 )
 SELECT household_id, name, month, coalesce(cells.total, 0) AS total,
        avg(nullif(cells.total, 0)) OVER (PARTITION BY household_id, name) AS active_avg,
-       rank AS series_rank, name = 'Rental Income' OR (name <> 'Other Income' AND place <= 3) AS shown
+       rank AS series_rank, name = 'Rental Income'
+         OR (name <> 'Other Income' AND place <= 3) AS shown
 FROM sources
 JOIN monthly_summary USING (household_id)
 LEFT JOIN income_by_month cells USING (household_id, name, month)

@@ -6,7 +6,8 @@ WITH RECURSIVE outflows AS (
   SELECT * FROM (SELECT DISTINCT * FROM outflows WHERE stem <> '')
   QUALIFY count(*) OVER (PARTITION BY stem) <= 20
 ), links AS (
-  SELECT DISTINCT a.merchant AS member, b.merchant AS neighbour FROM stems a JOIN stems b USING (stem)
+  SELECT DISTINCT a.merchant AS member, b.merchant AS neighbour FROM stems a
+  JOIN stems b USING (stem)
 ), sizes AS (
   SELECT merchant, count(*) AS txn_count FROM outflows GROUP BY 1
 ), reach AS (
@@ -16,5 +17,6 @@ WITH RECURSIVE outflows AS (
 )
 SELECT own.merchant, first(member ORDER BY other.txn_count DESC, member) AS canonical,
        count(*) AS group_size, own.txn_count
-FROM reach JOIN sizes own ON own.merchant = reach.merchant JOIN sizes other ON other.merchant = member
+FROM reach JOIN sizes own ON own.merchant = reach.merchant
+JOIN sizes other ON other.merchant = member
 GROUP BY own.merchant, own.txn_count

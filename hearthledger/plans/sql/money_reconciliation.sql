@@ -1,7 +1,8 @@
 -- uses: ledger_dedup, classify_ledger
 SELECT l.household_id,
        CASE WHEN d.row_seq IS NULL THEN 'duplicate'
-            WHEN list_contains(tracked_accounts, l.account_name) IS NOT TRUE THEN 'untracked_account'
+            WHEN list_contains(tracked_accounts, l.account_name) IS NOT TRUE
+              THEN 'untracked_account'
             ELSE coalesce(flow, 'other_year') END AS fate,
        count(*) AS row_count, count(*) - count(l.amount) AS null_amounts,
        coalesce(sum(l.amount), 0) AS total

@@ -1,7 +1,8 @@
 -- uses: spend_rows, cashflow_kpis
 WITH averages AS (
   SELECT household_id, category,
-         (sign(sum(spend)) * ((abs(sum(spend) * 200)::HUGEINT + months) // (2 * months)))::DECIMAL(28)
+         (sign(sum(spend)) * ((abs(sum(spend) * 200)::HUGEINT + months)
+           // (2 * months)))::DECIMAL(28)
            * 0.01 AS monthly_avg
   FROM spend_rows JOIN cashflow_kpis USING (household_id)
   WHERE category IS NOT NULL AND month <> '2026-07'

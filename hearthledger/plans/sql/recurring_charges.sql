@@ -1,12 +1,14 @@
 -- uses: spend_rows
 WITH days AS (
   SELECT household_id, merchant, txn_date, sum(spend) AS charge,
-         txn_date - lag(txn_date) OVER (PARTITION BY household_id, merchant ORDER BY txn_date) AS gap
+         txn_date - lag(txn_date) OVER (PARTITION BY household_id, merchant ORDER BY txn_date)
+           AS gap
   FROM spend_rows
   WHERE flow = 'expense' AND merchant IS NOT NULL
   GROUP BY 1, 2, 3
 ), banded AS (
-  SELECT *, unnest(['weekly', 'fortnightly', 'monthly']) AS cadence, unnest([6, 13, 27]) AS shortest,
+  SELECT *, unnest(['weekly', 'fortnightly', 'monthly']) AS cadence,
+         unnest([6, 13, 27]) AS shortest,
          unnest([8, 15, 34]) AS longest
   FROM days
 )

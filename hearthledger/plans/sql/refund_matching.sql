@@ -1,7 +1,9 @@
 -- uses: spend_rows
-SELECT r.row_seq, r.household_id, r.amount, p.row_seq AS purchase_row_seq, p.spend AS purchase_spend,
+SELECT r.row_seq, r.household_id, r.amount, p.row_seq AS purchase_row_seq,
+       p.spend AS purchase_spend,
        r.txn_date - p.txn_date AS days_apart,
-       CASE WHEN p.spend = r.amount THEN 'full' WHEN p.spend > r.amount THEN 'partial' ELSE 'none' END
+       CASE WHEN p.spend = r.amount THEN 'full' WHEN p.spend > r.amount
+         THEN 'partial' ELSE 'none' END
          AS match_kind
 FROM (FROM spend_rows WHERE flow = 'refund') r
 LEFT JOIN (FROM spend_rows WHERE flow = 'expense') p

@@ -4,4 +4,5 @@ SELECT request_kind, request_id,
        row_seq, txn_date, income_source, amount
 FROM (SELECT DISTINCT * FROM view_requests) JOIN income_rows USING (household_id)
 WHERE coalesce(chosen_month, '') IN ('', month)
-  AND (request_kind = 'income_month' OR (request_kind = 'income_source' AND income_source = clicked_name))
+  AND (request_kind = 'income_month'
+    OR (request_kind = 'income_source' AND income_source = clicked_name))

@@ -7,6 +7,7 @@ WITH silences AS (
   GROUP BY household_id, received_at
   WINDOW timeline AS (PARTITION BY household_id ORDER BY received_at)
 )
-SELECT household_id, silent_since, resumed_at, microseconds // 3600000000 AS silent_hours, backlog_rows
+SELECT household_id, silent_since, resumed_at, microseconds // 3600000000 AS silent_hours,
+       backlog_rows
 FROM silences
 WHERE microseconds > 168 * 3600000000

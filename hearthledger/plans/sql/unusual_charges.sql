@@ -8,7 +8,8 @@ WITH centred AS (
 )
 SELECT *, (spend - typical)::DOUBLE / spread::DOUBLE AS score
 FROM (
-  SELECT *, quantile_disc(abs(spend - typical), 0.5) OVER (PARTITION BY household_id, category) AS spread
+  SELECT *, quantile_disc(abs(spend - typical), 0.5) OVER (PARTITION BY household_id, category)
+    AS spread
   FROM centred
 )
 WHERE spread > 0 AND spend - typical > 10 * spread::DECIMAL(28, 2)

@@ -1,9 +1,13 @@
-"""The Spark session that the command line runs on."""
+"""The Spark session, and running several jobs on it at once."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -26,3 +30,14 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings; master and sizes come from the caller."""
     chosen = {**SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("hearthledger").config(map=chosen).getOrCreate()
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Submit independent steps together, so that one's last tasks do not leave the cluster idle.
+
+    Returns their results once all have ended, and raises if any has failed.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        inherit = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, inherit(step)) for step in steps]
+    return [step.result() for step in running]

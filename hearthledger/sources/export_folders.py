@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 from hearthledger.sources.tables import COLUMNS
 from hearthledger.sources.workspace import materialise
 
-_LISTING = "household_id bigint, folder string, file_name string, modified_at timestamp_ntz, size bigint"
+_FOLDERS = "household_id bigint, folder string"
+_LISTING = f"{_FOLDERS}, file_name string, modified_at timestamp_ntz, size bigint"
 
 
-def read_export_folders(spark: SparkSession, root: str, household_id: int | None = None) -> DataFrame:
+def read_export_folders(
+    spark: SparkSession, root: str, household_id: int | None = None
+) -> DataFrame:
     """Read ``<root>/<household id>/...``, or ``root`` itself as the folder of ``household_id``.
 
     The listing is taken once. A file's text is only read by queries that reach it, so building from
@@ -37,23 +40,22 @@ def read_export_folders(spark: SparkSession, root: str, household_id: int | None
         ]
     else:
         folders = [(household_id, root)]
-    listing = spark.createDataFrame(folders, "household_id bigint, folder string").mapInArrow(
-        _list_files, _LISTING
-    )
-    return (
-        materialise(listing, "export-listing")
-        .withColumns(
-            {
-                "export_id": F.xxhash64("household_id", "file_name", "modified_at", "size"),
-                "csv_text": F.arrow_udf(_read_texts, "string")("folder", "file_name"),
-            }
-        )
-        .select(*COLUMNS["export_files"])
-    )
+    owners = spark.createDataFrame(folders, _FOLDERS)
+    listing = materialise(owners.mapInArrow(_list_files, _LISTING), "export-listing")
+    if listing.isEmpty():
+        where = "subfolders named by household id in " if household_id is None else ""
+        raise FileNotFoundError(f"there are no files in {where}{root}")
+    described = {
+        "export_id": F.xxhash64("household_id", "file_name", "modified_at", "size"),
+        "csv_text": F.arrow_udf(_read_texts, "string")("folder", "file_name"),
+    }
+    return listing.withColumns(described).select(*COLUMNS["export_files"])
 
 
 def _open(location: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(location) if "://" in location else (fs.LocalFileSystem(), location)
+    if "://" in location:
+        return fs.FileSystem.from_uri(location)
+    return fs.LocalFileSystem(), location
 
 
 def _list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -60,7 +60,9 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.read_appended(spark, folder, _TABLE)
 
 
-def _update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _update(
+    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
     (stored,) = state.get if state.exists else ([],)
     sums = {(category, month): outflow for category, month, outflow, _ in stored}
     alerted = {(category, month) for category, month, _, done in stored if done}
@@ -73,7 +75,8 @@ def _update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> It
         cell = (category, month)
         outflow = sums[cell] = sums.get(cell, 0) + spent
         previous = sums.get((category, month - 1))
-        if previous and outflow > FACTOR * previous and outflow >= MIN_OUTFLOW and cell not in alerted:
+        too_much = previous and outflow > FACTOR * previous and outflow >= MIN_OUTFLOW
+        if too_much and cell not in alerted:
             alerted.add(cell)
             raised.append((key[0], *cell, row_seq, outflow, previous))
     state.update(([(*cell, outflow, cell in alerted) for cell, outflow in sums.items()],))

@@ -92,7 +92,7 @@ def read_appended(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 
 def read_upserted(spark: SparkSession, folder: str, schema: str, keys: Sequence[str]) -> DataFrame:
-    """A table to which each batch appends the rows it changed: the last ``revision`` of each key."""
+    """The last ``revision`` of each key, in a table to which batches append what they change."""
     changes = read_appended(spark, folder, schema)
     values = [column for column in changes.columns if column not in (*keys, "revision")]
     return changes.groupBy(*keys).agg(*(F.max_by(name, "revision").alias(name) for name in values))

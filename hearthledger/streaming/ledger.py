@@ -11,7 +11,7 @@ from hearthledger.streaming.batches import first_arrivals
 
 
 def start(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Store each transaction's first arrival. Rows stay unclassified, as later ones can change that."""
+    """Store each transaction's first arrival, unclassified, as later rows can change its flow."""
     return feeds.start(first_arrivals(feed), folder, every)
 
 

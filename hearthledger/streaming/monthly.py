@@ -47,7 +47,7 @@ _STATE = (
 
 
 def salted_for(rules: Rules, recent_rows: DataFrame) -> Rules:
-    """The same rules, set to spread the households that dominate ``recent_rows`` over many tasks."""
+    """The same rules, set to salt the households that dominate ``recent_rows``."""
     return replace(rules, hot_households=hot_keys(recent_rows, "household_id"))
 
 
@@ -72,7 +72,9 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.read_upserted(spark, folder, _TABLE, ["household_id", "month"])
 
 
-def _update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _update(
+    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
     revision, spent_in, booked, unsettled = state.get if state.exists else (0, [], [], [])
     spent_in = set(spent_in)
     booked = defaultdict(Decimal, {entry[:-1]: entry[-1] for entry in booked})

@@ -70,15 +70,17 @@ def _unbroken_runs(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield runs.reset_index().drop(columns="run")
 
 
-def _update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Join a batch's runs to the household's current one; each gap that is too long is an outage."""
+def _update(
+    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Join a batch's runs to the household's current one; a long gap is an outage."""
     runs = sorted(
         (run.first_at.to_pydatetime(), run.first_rows, run.last_at.to_pydatetime())
         for chunk in chunks
         for run in chunk.itertuples()
     )
-    opening = (0, 0, None, runs[0][0], 0, runs[0][0])
-    revision, number, silent_since, resumed_at, backlog, latest = state.get if state.exists else opening
+    stored = state.get if state.exists else (0, 0, None, runs[0][0], 0, runs[0][0])
+    revision, number, silent_since, resumed_at, backlog, latest = stored
     changed = {}
     for first_at, first_rows, last_at in runs:
         if first_at - latest > TOLERATED_SILENCE:

@@ -25,8 +25,9 @@ WINDOW_DAYS = 28
 _ACCOUNT = ["household_id", "account_name"]
 _COLUMNS = [*_ACCOUNT, "window_start", "txn_count", "outflow", "largest", "revision"]
 _FIGURES = f"txn_count bigint, outflow {TOTAL}, largest {AMOUNT}"
-_CHANGES = f"household_id bigint, account_name string, window_start int, {_FIGURES}, revision bigint"
-_TABLE = f"household_id bigint, account_name string, window_start date, {_FIGURES}, revision bigint"
+_OWNER = "household_id bigint, account_name string"
+_CHANGES = f"{_OWNER}, window_start int, {_FIGURES}, revision bigint"
+_TABLE = f"{_OWNER}, window_start date, {_FIGURES}, revision bigint"
 _STATE = f"revision bigint, weeks array<struct<monday int, {_FIGURES}>>"
 
 
@@ -66,7 +67,9 @@ def _add_up(figures: list[tuple]) -> tuple:
     return sum(counts), sum(outflows), max(largest)
 
 
-def _update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _update(
+    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
     revision, stored = state.get if state.exists else (0, [])
     weeks = {entry[0]: entry[1:] for entry in stored}
     offsets = range(0, WINDOW_DAYS, 7)

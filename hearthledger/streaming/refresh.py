@@ -1,9 +1,9 @@
 """Keep the published documents current as export files land.
 
 A stream takes each landing export into an inbox, exactly once. Publishing is a batch step, because
-a document is classified as a whole. It takes the micro-batches that have no receipts yet and commits
-their receipts together with the new documents, so a stop between or within the two steps neither
-loses a file nor applies one twice.
+a document is classified as a whole. It takes the micro-batches that have no receipts yet and
+commits their receipts together with the new documents, so a stop between or within the two steps
+neither loses a file nor applies one twice.
 """
 
 from __future__ import annotations
@@ -46,7 +46,8 @@ def publish_pending(spark: SparkSession, rules: Rules, folder: str) -> None:
     files = feeds.read_appended(spark, f"{folder}/inbox", _INBOX)
     issued = receipts(spark, folder) if site.store.versions else None
     if issued is not None:
-        pending = [row.batch for row in files.select("batch").subtract(issued.select("batch")).collect()]
+        unhandled = files.select("batch").subtract(issued.select("batch"))
+        pending = [row.batch for row in unhandled.collect()]
         if not pending:
             return
         files = files.where(F.col("batch").isin(pending))

@@ -16,7 +16,7 @@ from tests.support import read_rows
 HOUSEHOLDS = range(-1, 11)
 MERCHANTS = [
     *(None, "", " ", "Shop 1", "SHOP 12", "shop 1 ", "a", "A", "b", "Z", "é", "100%_.*"),
-    *("Café", "Café", "ＺＥＤ", "😀😀 Bar", "Own Bank", "ACME Card", 'The "Q", Inc', "Two\nLines"),
+    *("Café", "Cafe\u0301", "ＺＥＤ", "😀😀 Bar", "Own Bank", "ACME Card", 'The "Q", Inc', "Two\nLines"),
 ]
 CATEGORIES = [
     *(None, "", "A", "B", "a", "é", "😀", "Ｚ", "nan", "_transfer", "_refund", "Wages"),
@@ -60,7 +60,9 @@ def _transaction(rng):
     amount = Decimal(rng.choice(AMOUNTS)) * rng.choice([-1, -1, 1])
     oddity = rng.choice([None, Decimal(0), Decimal("-98765432109.87"), Decimal("12345678901.23")])
     return {
-        "txn_ts": None if rng.random() < 0.02 else datetime.fromisoformat(rng.choice(DAYS)) + offset,
+        "txn_ts": None if rng.random() < 0.02 else datetime.fromisoformat(
+            rng.choice(DAYS)
+        ) + offset,
         "merchant": rng.choice(MERCHANTS),
         "category": rng.choice(CATEGORIES),
         "account_name": rng.choice(ACCOUNTS),
@@ -127,7 +129,9 @@ def _request(rng, number):
         "chosen_month": rng.choice([None, "", "2026-01", "2025-03", "2024-12", "2026-1"]),
         "chosen_category": rng.choice([None, "", "", "A", "a"]),
         "search_text": rng.choice([None, None, "", " ", "SHOP", "%", ".*", "É"]),
-        "sort_column": rng.choice([None, "date", "Date", "Merchant", "Category", "Account", "Spend"]),
+        "sort_column": rng.choice(
+            [None, "date", "Date", "Merchant", "Category", "Account", "Spend"]
+        ),
         "sort_ascending": rng.choice([None, True, False]),
     }
 
@@ -139,7 +143,9 @@ def _csv_text(rng, transactions):
     text = io.StringIO()
     line_end = rng.choice(["\n", "\r\n", "\n\n"])
     quoting = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-    writer = csv.DictWriter(text, titles, extrasaction="ignore", lineterminator=line_end, quoting=quoting)
+    writer = csv.DictWriter(
+        text, titles, extrasaction="ignore", lineterminator=line_end, quoting=quoting
+    )
     writer.writeheader()
     for row in transactions:
         writer.writerow(
@@ -152,15 +158,20 @@ def _csv_text(rng, transactions):
                 "Original Statement": row["original_statement"],
             }
         )
-    return rng.choice(["", "﻿"]) + text.getvalue()
+    return rng.choice(["", "\ufeff"]) + text.getvalue()
 
 
 def _exports(rng):
-    names = ["transactions.csv", "Transactions 2.csv", "_my transaction.csv", "😀transaction.csv"] * 3
+    names = [
+        "transactions.csv",
+        "Transactions 2.csv",
+        "_my transaction.csv",
+        "😀transaction.csv",
+    ] * 3
     names += [".transactions.csv", "old/transactions.csv", "transactions.CSV", "budget.csv"]
     damages = [
         lambda text: "",
-        lambda text: "﻿\r\n\n",
+        lambda text: "\ufeff\r\n\n",
         lambda text: text.splitlines()[0],
         lambda text: text + '"cut off',
         lambda text: text + "," * 9,

@@ -2,8 +2,9 @@
 
 import pytest
 
+from hearthledger.operators import search
 from hearthledger.plans import catalogue, sql
-from tests.support import assert_same_rows, database, rows_of
+from tests.support import assert_same_rows, by_sql, database, rows_of
 
 QUERIES = {name: query for name, query in catalogue.queries().items() if sql.exists(name)}
 
@@ -16,3 +17,11 @@ def test_query_equals_its_sql(spark, awkward_dir, name):
     assert actual, "the data does not exercise this query"
     assert result.columns == list(expected.columns)
     assert_same_rows(actual, expected.fetchall())
+
+
+@pytest.mark.parametrize(
+    "name", ["transaction_search", "income_source_drilldown", "selection_totals"]
+)
+def test_busy_households_get_the_same_answers(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(search, "MANY_SELECTIONS", 4)
+    assert_same_rows(rows_of(QUERIES[name](spark, awkward_dir)), by_sql(awkward_dir, name))

@@ -29,7 +29,9 @@ def override(override_id, household_id, old, new):
 def test_overrides_chain_in_id_order_only(spark):
     forward = [override(2, 1, "B", "C"), override(1, 1, "A", "B")]
     backward = [override(3, 2, "B", "C"), override(4, 2, "A", "B")]
-    ledger = ledger_of(spark, *(txn(None, None, category="A", household_id=owner) for owner in (1, 2, 3)))
+    ledger = ledger_of(
+        spark, *(txn(None, None, category="A", household_id=owner) for owner in (1, 2, 3))
+    )
     result = audits.overridden_rows(ledger, plain_rules(spark, forward + backward))
     assert sorted(rows_of(result)) == [(1, 1, "A", "C", 2), (2, 2, "A", "B", 1)]
 
@@ -49,7 +51,9 @@ def test_only_a_kept_outflow_of_the_same_household_makes_refunds(spark):
 
 
 def test_policy_sets_years_and_special_categories(spark):
-    policy = replace(POLICY, years=(1999, 2001), transfer_categories=("Moves",), income_transfer_categories=())
+    policy = replace(
+        POLICY, years=(1999, 2001), transfer_categories=("Moves",), income_transfer_categories=()
+    )
     assert flows(
         spark,
         plain_rules(spark, policy=policy),
@@ -60,25 +64,43 @@ def test_policy_sets_years_and_special_categories(spark):
 
 
 def test_a_month_of_outgoing_transfers_is_absent(spark):
-    ledger = ledger_of(spark, txn("2026-01-01", -5, category="Balance Adjustments"), txn("2026-02-01", 0))
+    ledger = ledger_of(
+        spark, txn("2026-01-01", -5, category="Balance Adjustments"), txn("2026-02-01", 0)
+    )
     assert cashflow.monthly_summary(Books.from_ledger(ledger, plain_rules(spark))).isEmpty()
 
 
 def test_a_leader_that_nets_to_zero_divides_by_one(spark):
-    ledger = ledger_of(spark, txn("2026-01-01", -5), txn("2026-01-02", 5), txn("2026-01-03", 2.5, "Other"))
-    overall = rankings.top_merchants(Books.from_ledger(ledger, plain_rules(spark))).where("period = 'all'")
-    assert sorted(rows_of(overall, "rank", "whole_total", "pct_of_leader")) == [(1, 0, 0), (2, -2, -250)]
+    ledger = ledger_of(
+        spark, txn("2026-01-01", -5), txn("2026-01-02", 5), txn("2026-01-03", 2.5, "Other")
+    )
+    overall = rankings.top_merchants(Books.from_ledger(ledger, plain_rules(spark))).where(
+        "period = 'all'"
+    )
+    assert sorted(rows_of(overall, "rank", "whole_total", "pct_of_leader")) == [
+        (1, 0, 0),
+        (2, -2, -250),
+    ]
 
 
 def test_a_page_is_cut_after_the_total_is_taken_and_sorts_like_a_dictionary(spark):
     names = ["b", "A", "a", "Z", "é"] + [None] * 196
-    ledger = ledger_of(spark, *(txn("2026-01-01", -cost, name) for cost, name in enumerate(names, 1)))
+    ledger = ledger_of(
+        spark, *(txn("2026-01-01", -cost, name) for cost, name in enumerate(names, 1))
+    )
     books = Books.from_ledger(ledger, plain_rules(spark))
-    request = {"request_id": 1, "household_id": 1, "request_kind": "search", "sort_column": "Merchant"}
+    request = {
+        "request_id": 1,
+        "household_id": 1,
+        "request_kind": "search",
+        "sort_column": "Merchant",
+    }
     requests = frame(spark, "view_requests", [request, request])
 
     page = search.spend_pages(books, requests).orderBy("position")
-    assert [name for (name,) in rows_of(page, "merchant")] == ["a", "A", "b", "é", "Z"] + [None] * 195
+    assert [
+        name for (name,) in rows_of(page, "merchant")
+    ] == ["a", "A", "b", "é", "Z"] + [None] * 195
     assert rows_of(search.selection_totals(books, requests), "matches", "total") == [(201, 20301)]
 
 

@@ -17,7 +17,9 @@ def test_a_dry_run_writes_nothing_and_tells_whether_it_would_fail(spark, tmp_pat
 
 def test_a_query_is_saved(spark, awkward_dir, tmp_path):
     saved = str(tmp_path / "result")
-    assert main(["query", "deficit_streaks", awkward_dir, "--today", "2026-07-15", "--save", saved], spark) == 0
+    assert main(
+        ["query", "deficit_streaks", awkward_dir, "--today", "2026-07-15", "--save", saved], spark
+    ) == 0
     assert spark.read.parquet(saved).count() == len(by_sql(awkward_dir, "deficit_streaks"))
 
 
@@ -26,3 +28,10 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == list(catalogue.queries())
     assert all(len(line.split()) > 4 for line in lines)
+
+
+def test_a_folder_without_households_is_an_error(spark, tmp_path, capsys):
+    (tmp_path / "transactions.csv").write_text(HEADER)
+    source = ["--export-folder", str(tmp_path), "--output", str(tmp_path / "table")]
+    assert main(["ingest", "load", *source], spark) == 2
+    assert "no files in subfolders named by household id" in capsys.readouterr().err

@@ -26,7 +26,16 @@ def parsed(spark, expression, texts):
 
 def test_dates(spark):
     fourth = ["2026-02-04", " 2/4/2026 ", "02/04/26", "2026/2/4", "20260204", "FEB 4, 2026"]
-    unreadable = ["", " ", "2026", "2026-2-4", "2026-02-30", "13/13/2026", "13/1/26", "Sept 4, 2026"]
+    unreadable = [
+        "",
+        " ",
+        "2026",
+        "2026-2-4",
+        "2026-02-30",
+        "13/13/2026",
+        "13/1/26",
+        "Sept 4, 2026",
+    ]
     unreadable += ["2026-02-04 24:00:00", "2026-02-04T10:00:00Z", "2026-02-04\n", "0000-01-01"]
     expected = {
         **dict.fromkeys([*fourth, "february 04, 2026"], datetime(2026, 2, 4)),
@@ -44,8 +53,22 @@ def test_amounts(spark):
     readable = {"-5": "-5", " +5. ": "5", ".005": "0.01", "-2.675": "-2.68", "-1250e-2": "-12.5"}
     readable |= {"1E3": "1000", "0e400": "0", "1e-999999999": "0", "0." + "1" * 60: "0.11"}
     readable |= {"9999999999999999.99": "9999999999999999.99"}
-    unreadable = ["$5", "1,234.50", "(5)", "inf", "-", ".", "5d", "5\t", "1e16", "1e99999999999", "٥"]
-    expected = {text: Decimal(value) for text, value in readable.items()} | dict.fromkeys(unreadable)
+    unreadable = [
+        "$5",
+        "1,234.50",
+        "(5)",
+        "inf",
+        "-",
+        ".",
+        "5d",
+        "5\t",
+        "1e16",
+        "1e99999999999",
+        "٥",
+    ]
+    expected = {
+        text: Decimal(value) for text, value in readable.items()
+    } | dict.fromkeys(unreadable)
     assert parsed(spark, parse_amount, expected) == expected
 
 
@@ -60,17 +83,26 @@ def test_round_trip_through_the_standard_csv_writer(spark):
         for row_no in range(1, 60):
             values = ["".join(rng.choices(pieces, k=rng.randrange(5))) for _ in range(4)]
             writer.writerow([values[0], "", values[1], "", *values[2:]])
-            expected.append((export_id, row_no, *(None if v in MISSING_MARKERS else v for v in values)))
+            expected.append(
+                (export_id, row_no, *(None if v in MISSING_MARKERS else v for v in values))
+            )
         files.append(export(export_id, text.getvalue()))
     records = exports.parse(frame(spark, "export_files", files), keep_extra_columns=True)
-    columns = ["export_id", "row_seq", "merchant", "category", "account_name", "extra_columns.Notes"]
+    columns = [
+        "export_id",
+        "row_seq",
+        "merchant",
+        "category",
+        "account_name",
+        "extra_columns.Notes",
+    ]
     assert sorted(rows_of(exports.transactions(records), *columns)) == expected
 
 
 def test_statuses_apply_in_order(spark):
     cases = {
         "": ("empty", None),
-        "﻿\r\n\n": ("empty", None),
+        "\ufeff\r\n\n": ("empty", None),
         'Date\n"open': ("malformed", None),
         HEADER + '1/1/26,"ends in a doubled quote""': ("malformed", None),
         HEADER + "junk,,,,,": ("malformed", None),
@@ -81,7 +113,9 @@ def test_statuses_apply_in_order(spark):
         "Date,Merchant,Category,Account,Amount,Tag,Tag,\n1/1/26,,,,,a,b,c": ("ok", 1),
         HEADER + '1/1/26,"' + 'long ""text"",\n' * 50_000 + '"': ("ok", 1),
     }
-    files = frame(spark, "export_files", [export(number, text) for number, text in enumerate(cases, 1)])
+    files = frame(
+        spark, "export_files", [export(number, text) for number, text in enumerate(cases, 1)]
+    )
     records = exports.parse(files, keep_extra_columns=True)
     verdicts = exports.validate(records).orderBy("export_id")
     assert rows_of(verdicts, "status", "records") == list(cases.values())
@@ -105,7 +139,11 @@ def test_folders_include_empty_and_hidden_files(spark, tmp_path):
         (3, "Transactions 100% #1.csv", datetime(1970, 1, 1, 0, 0, 5), 1, 0),
     ]
     verdicts = exports.validate(exports.parse(files))
-    assert sorted(rows_of(verdicts, "household_id", "status")) == [(1, "empty"), (1, "ok"), (3, "ok")]
+    assert sorted(rows_of(verdicts, "household_id", "status")) == [
+        (1, "empty"),
+        (1, "ok"),
+        (3, "ok"),
+    ]
     again = read_export_folders(spark, tmp_path.as_uri())
     assert sorted(rows_of(again, "export_id")) == sorted(rows_of(files, "export_id"))
 

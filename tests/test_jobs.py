@@ -56,7 +56,9 @@ def test_refresh_writes_only_what_changed_and_keeps_failed_households(spark, tmp
     first = [export(owner, purchase(owner), owner) for owner in (1, 2, 3)]
     dashboard.refresh(files_of(spark, *first), rules, tmp_path)
     later = [export(11, purchase("1.00"), 1), export(12, purchase(20), 2), export(13, "", 3)]
-    files = files_of(spark, *first, *later, export(14, HEADER, 4), export(15, "", 5, name="budget.csv"))
+    files = files_of(
+        spark, *first, *later, export(14, HEADER, 4), export(15, "", 5, name="budget.csv")
+    )
 
     with stopped_before_commit():
         dashboard.refresh(files, rules, tmp_path)
@@ -82,7 +84,9 @@ def test_a_damaged_document_is_reported_and_then_repaired(spark, tmp_path, caplo
     dashboard.build(files, plain_rules(spark), tmp_path)
     for path in tmp_path.glob("documents/*/*.json"):
         lines = path.read_text().splitlines()
-        path.write_text("\n".join(line[:-9] if '"household_id":2' in line else line for line in lines))
+        path.write_text(
+            "\n".join(line[:-9] if '"household_id":2' in line else line for line in lines)
+        )
         path.with_name(f".{path.name}.crc").unlink()
 
     assert rows_of(dashboard.open_pages(spark, tmp_path, POLICY), "household_id") == [(1,)]
@@ -123,7 +127,9 @@ def test_upserting_in_several_runs_changes_nothing(spark, awkward_dir, tmp_path,
     log = ingest.upsert(files_of(spark, *files), tmp_path)
 
     assert_same_rows(rows_of(log), by_sql(awkward_dir, "export_upsert"))
-    merged = by_sql(awkward_dir, "merge_exports", f"SELECT {', '.join(TRANSACTION_COLUMNS)} FROM result")
+    merged = by_sql(
+        awkward_dir, "merge_exports", f"SELECT {', '.join(TRANSACTION_COLUMNS)} FROM result"
+    )
     assert_same_rows(rows_of(ingest.upserted_ledger(spark, tmp_path), *TRANSACTION_COLUMNS), merged)
 
 

@@ -59,7 +59,9 @@ def test_similar_names_are_exactly_the_brute_force_pairs(spark):
         return {squeezed[at : at + 3] for at in range(len(squeezed) - 2)}
 
     sets = {name: trigrams(name) for name in sorted(names) if trigrams(name)}
-    scored = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sets, 2)]
+    scored = [
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sets, 2)
+    ]
     ledger = ledger_of(spark, *(txn(None, None, name) for name in [*names, None, "ABC"]))
     expected = [pair for pair in scored if pair[2] >= 0.8]
     assert any(pair[2] == 0.8 for pair in expected)
@@ -75,7 +77,14 @@ def test_lineages_with_twin_accounts_equal_all_pairs_sql(spark, tmp_path):
             shared = [(day, "Shop") for day in rng.choice(histories)]
             own = [(rng.randint(1, 9), f"{account}{n}") for n in range(rng.choice([0, 9, 30, 30]))]
             rows += [
-                txn(f"2026-01-0{day}", -1, merchant, account=account, household_id=owner, original_statement="")
+                txn(
+                    f"2026-01-0{day}",
+                    -1,
+                    merchant,
+                    account=account,
+                    household_id=owner,
+                    original_statement="",
+                )
                 for day, merchant in shared + own
             ]
     data_dir = write_tables(tmp_path, ledger_rows=numbered(*rows))
@@ -112,7 +121,9 @@ def crowded_dir(tmp_path_factory):
         )
         for _ in range(3000)
     ]
-    households = [{"household_id": owner, "tracked_accounts": ["Card", "Debit"]} for owner in range(9)]
+    households = [
+        {"household_id": owner, "tracked_accounts": ["Card", "Debit"]} for owner in range(9)
+    ]
     folder = tmp_path_factory.mktemp("crowded")
     return write_tables(folder, ledger_rows=numbered(*rows), households=households)
 

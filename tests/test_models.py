@@ -48,7 +48,9 @@ def test_categories_are_predicted_at_least_as_well_as_by_merchant(spark, sample_
 
 
 def test_a_stored_model_scores_unseen_and_missing_texts(spark, tmp_path):
-    examples = [txn("2026-01-01", -n, f"{name} Pharmacy", "Health") for n, name in enumerate("ABC", 1)]
+    examples = [
+        txn("2026-01-01", -n, f"{name} Pharmacy", "Health") for n, name in enumerate("ABC", 1)
+    ]
     examples += [txn("2026-01-01", -n, "Grocer", "Food") for n in range(1, 6)]
     categories.train_and_score(ledger_of(spark, *examples), APRIL, tmp_path)
     new = ledger_of(spark, *(txn(None, -1, name, None) for name in ("NEW PHARMACY", None, "", "?")))
@@ -57,7 +59,9 @@ def test_a_stored_model_scores_unseen_and_missing_texts(spark, tmp_path):
 
 
 def test_nothing_is_predicted_without_examples(spark, tmp_path):
-    assert categories.train_and_score(ledger_of(spark, txn("2026-04-01", -1)), APRIL, tmp_path).isEmpty()
+    assert categories.train_and_score(
+        ledger_of(spark, txn("2026-04-01", -1)), APRIL, tmp_path
+    ).isEmpty()
 
 
 def test_forecast_holds_up_against_the_mean(spark, sample_dir):
@@ -70,7 +74,9 @@ def test_forecast_holds_up_against_the_mean(spark, sample_dir):
     forecasts = learning.spend_forecast(spark, sample_dir).collect()
     assert len(forecasts) == len(expected)
     for row in forecasts:
-        assert (row.training_months, pytest.approx(row.baseline), row.actual) == expected[row.household_id]
+        assert (row.training_months, pytest.approx(row.baseline), row.actual) == expected[
+            row.household_id
+        ]
         assert math.isfinite(row.forecast)
     tested = [row for row in forecasts if row.actual is not None]
 
@@ -110,7 +116,9 @@ def test_households_are_nearest_to_their_own_segment(spark, sample_dir):
     assert set(labels) == {1, 2, 3, 4, 5}
     centres = np.array([profiles[labels == segment].mean(axis=0) for segment in range(1, 6)])
     distances = np.linalg.norm(profiles[:, None] - centres, axis=2)
-    assert [row.distance for row in result] == pytest.approx(distances[range(len(result)), labels - 1])
+    assert [row.distance for row in result] == pytest.approx(
+        distances[range(len(result)), labels - 1]
+    )
     assert np.mean(distances.argmin(axis=1) == labels - 1) >= 0.95
 
 
@@ -121,7 +129,9 @@ def test_equal_profiles_share_a_segment(spark):
         for owner, pair in amounts.items()
         for category, amount in zip("AB", pair)
     ]
-    result = segments.household_segments(Books.from_ledger(ledger_of(spark, *rows), plain_rules(spark)))
+    result = segments.household_segments(
+        Books.from_ledger(ledger_of(spark, *rows), plain_rules(spark))
+    )
     found = dict(rows_of(result, "household_id", "segment"))
     assert found[1] == found[2] and {found[1], found[3]} == {1, 2}
 
@@ -148,6 +158,8 @@ def test_withheld_income_rules_are_found_again(spark, sample_dir):
         for row in learned
     ]
     assert fmean(agree) >= 0.8
+    small_change = [row for row in proposals if row.total < 20 * row.deposits]
+    assert small_change and not any(row.source_label.startswith("Paycheck") for row in small_change)
 
 
 def test_a_proposed_fragment_singles_out_its_payer(spark):
@@ -159,7 +171,12 @@ def test_a_proposed_fragment_singles_out_its_payer(spark):
     rows += monthly("Aunt", None, months=(1, 6, 12)) + monthly(None, "CASH")
     rows += [row for owner in (2, 3, 4) for row in monthly(f"Firm {owner}", "WAGE", owner)]
     known = [
-        {"rule_id": owner, "household_id": owner, "merchant_contains": "Firm", "source_label": "Pay"}
+        {
+            "rule_id": owner,
+            "household_id": owner,
+            "merchant_contains": "Firm",
+            "source_label": "Pay",
+        }
         for owner in (2, 3, 4)
     ]
     books = Books.from_ledger(ledger_of(spark, *rows), plain_rules(spark, income_rules=known))

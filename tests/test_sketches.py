@@ -4,6 +4,7 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
+from hearthledger import Books, Policy
 from hearthledger.operators import sketches
 from hearthledger.plans import insights
 from tests.support import by_sql, database, ledger_of, rows_of, txn
@@ -18,7 +19,9 @@ def test_merchant_reach(spark, awkward_dir):
         GROUP BY merchant, ROLLUP (year)
         """
     )
-    assert sorted(rows_of(insights.approx_merchant_reach(spark, awkward_dir))) == sorted(exact.fetchall())
+    assert sorted(rows_of(insights.approx_merchant_reach(spark, awkward_dir))) == sorted(
+        exact.fetchall()
+    )
 
 
 def test_reach_counts_a_household_once_over_many_months(spark):
@@ -51,6 +54,20 @@ def test_quantiles_are_spends_near_their_rank(spark, awkward_dir):
             assert first - slack <= share * len(spends) <= last + slack
 
 
+def test_quantiles_of_a_large_group_of_huge_amounts(spark):
+    rows = spark.range(1, 400_001, numPartitions=9).selectExpr(
+        "'Goods' AS category",
+        "'2026-01' AS month",
+        "'expense' AS flow",
+        "string(NULL) AS income_source",
+        "CAST(-9000000000000000.01 - id AS decimal(18,2)) AS amount",
+    )
+    estimates = sketches.spend_quantiles(Books.from_classified(rows, Policy())).first()
+    for name, share in sketches.QUANTILES.items():
+        rank = estimates[name] - estimates.smallest + 1
+        assert rank == int(rank) == pytest.approx(share * 400_000, abs=2000)
+
+
 def test_frequent_merchants_stand_out_from_a_tail_that_overflows_the_sketch(spark):
     ledger = spark.range(1_000_000, numPartitions=7).selectExpr(
         """CASE WHEN id % 3 = 0 THEN 'Giant' WHEN id % 300 = 1 OR id % 600 = 2 THEN 'Just enough'
@@ -65,4 +82,6 @@ def test_frequent_merchants_stand_out_from_a_tail_that_overflows_the_sketch(spar
 
 
 def test_no_outflows_give_no_frequent_merchants(spark):
-    assert rows_of(sketches.frequent_merchants(ledger_of(spark, txn(None, 5), txn(None, -5, None)))) == []
+    assert rows_of(
+        sketches.frequent_merchants(ledger_of(spark, txn(None, 5), txn(None, -5, None)))
+    ) == []

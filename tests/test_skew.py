@@ -27,7 +27,9 @@ def rows(spark):
 def test_running_total_equals_a_window(rows, rows_per_slice):
     expected = F.sum("weight").over(Window.partitionBy("owner").orderBy("at"))
     blocks = [F.shiftright("at", 8)]
-    actual = skew.running_total(rows, ["owner"], blocks, "at", "sum", F.col("weight"), rows_per_slice)
+    actual = skew.running_total(
+        rows, ["owner"], blocks, "at", "sum", F.col("weight"), rows_per_slice
+    )
     assert sorted(rows_of(actual, "at", "sum")) == sorted(rows_of(rows, "at", expected))
 
 

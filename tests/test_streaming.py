@@ -80,7 +80,9 @@ def test_batches_and_restarts_change_nothing(spark, awkward_dir, tmp_path, name,
 
 def test_a_table_larger_than_a_batch_is_replayed_in_order(spark, awkward_dir, tmp_path):
     size = os.path.getsize(table_path(awkward_dir, "ledger_rows"))
-    query = alerts.start(feeds.replay(spark, awkward_dir, "ledger_rows", "row_seq", size // 2), tmp_path)
+    query = alerts.start(
+        feeds.replay(spark, awkward_dir, "ledger_rows", "row_seq", size // 2), tmp_path
+    )
     query.awaitTermination()
     assert query.lastProgress["batchId"] >= 1
     expected = by_sql(awkward_dir, "stream_overspend_alerts")
@@ -104,8 +106,16 @@ def test_a_late_outflow_turns_an_old_month_s_income_into_refunds(spark, tmp_path
 def test_an_outage_opens_and_closes_with_a_backlog_that_spans_batches(spark, tmp_path):
     start = datetime(2026, 3, 1, 2, 30)
     resumed = start + timedelta(hours=168, microseconds=1)
-    arrivals = [(1, start), (2, start + timedelta(hours=168)), (2, resumed), (1, resumed), (1, resumed)]
-    rows = numbered(*(txn(None, None, household_id=owner, received_at=at) for owner, at in arrivals))
+    arrivals = [
+        (1, start),
+        (2, start + timedelta(hours=168)),
+        (2, resumed),
+        (1, resumed),
+        (1, resumed),
+    ]
+    rows = numbered(
+        *(txn(None, None, household_id=owner, received_at=at) for owner, at in arrivals)
+    )
     landing, output = Landing(spark, tmp_path), tmp_path / "output"
 
     def after(*files):
@@ -129,14 +139,20 @@ def test_exports_may_land_in_any_order(spark, awkward_dir, tmp_path):
         refresh.run(landing.land(parts[1]), rules, site)
     refresh.run(landing.land(*parts[2:], parts[0]), rules, site)
 
-    assert_same_rows(rows_of(refresh.published_months(spark, site)), by_sql(awkward_dir, "stream_refresh"))
+    assert_same_rows(
+        rows_of(refresh.published_months(spark, site)), by_sql(awkward_dir, "stream_refresh")
+    )
     statuses = by_sql(awkward_dir, "export_validation", "SELECT export_id, status FROM result")
     assert_same_rows(rows_of(refresh.receipts(spark, site), "export_id", "status"), statuses)
 
 
 def test_only_affected_households_are_published_again(spark, tmp_path):
-    landing, site, rules = Landing(spark, tmp_path, "export_files"), tmp_path / "site", plain_rules(spark)
-    refresh.run(landing.land([export(owner, HEADER, owner, day=9) for owner in (1, 2, 3)]), rules, site)
+    landing, site, rules = Landing(
+        spark, tmp_path, "export_files"
+    ), tmp_path / "site", plain_rules(spark)
+    refresh.run(
+        landing.land([export(owner, HEADER, owner, day=9) for owner in (1, 2, 3)]), rules, site
+    )
     newer, older, broken = export(11, HEADER, 1), export(12, HEADER, 2, day=1), export(13, "", 3)
     refresh.run(landing.land([newer, older, broken]), rules, site)
     refresh.run(landing.land(), rules, site)

@@ -39,7 +39,9 @@ def books(ledger, rules):
 
 def test_every_row_has_the_outcome_noted_beside_it(ledger, books):
     noted = dict(rows_of(ledger, "row_seq", "extra_columns.Expect"))
-    kept = {number: note for number, note in noted.items() if note not in ("duplicate", "out_of_scope")}
+    kept = {
+        number: note for number, note in noted.items() if note not in ("duplicate", "out_of_scope")
+    }
     assert len(noted) == 30
     assert kept == {
         number: f"{flow}:{source}" if source else flow
@@ -49,7 +51,7 @@ def test_every_row_has_the_outcome_noted_beside_it(ledger, books):
 
 def test_dry_run_counts(files, rules):
     report = dashboard.check(files, rules).drop("export_id")
-    assert rows_of(report) == [(1, "ok", 30, 28, 25, 10, 4, 6, 6, 1, False)]
+    assert rows_of(report) == [(1, "ok", 30, 28, 25, 10, 4, 6, 6, 1, False, ["Closed Card"])]
 
 
 def test_headline_figures_leave_out_the_current_month(books, rules):
@@ -87,7 +89,9 @@ def test_published_file(spark, tmp_path):
     source = ["--export-folder", str(EXAMPLES / "exports"), "--household", "1"]
     target = ["--rules", str(EXAMPLES / "rules.toml"), "--output", str(tmp_path / "site")]
     assert main(["build", *source, *target], spark) == 0
-    assert main(["export-site", str(tmp_path / "site"), "--output", str(tmp_path / "www")], spark) == 0
+    assert main(
+        ["export-site", str(tmp_path / "site"), "--output", str(tmp_path / "www")], spark
+    ) == 0
 
     (path,) = (tmp_path / "www" / "household_id=1").glob("*.json")
     document = json.loads(path.read_text())
@@ -98,7 +102,11 @@ def test_published_file(spark, tmp_path):
         {"month": "2026-03", "expenses": 10, "income": 4, "transfers": 0},
     ]
     assert document["categories"][2] == {"name": "Groceries", "total": 172, "count": 4}
-    assert document["catByMonth"]["Groceries"] == {"2025-12": 200, "2026-01": -25.5, "2026-03": -2.5}
+    assert document["catByMonth"]["Groceries"] == {
+        "2025-12": 200,
+        "2026-01": -25.5,
+        "2026-03": -2.5,
+    }
     assert list(document["catByMonth"]) == [entry["name"] for entry in document["categories"]]
     assert document["incomeCategories"][-1] == {"name": "nan", "total": 7, "count": 1}
     assert sum(document["incByMonth"]["Paycheck A"].values()) == 2004

@@ -42,6 +42,7 @@ _STREAMS_WITHOUT_RULES = {
     "outages": outages.start,
     "alerts": alerts.start,
 }
+_UPSERT_TABLES = {"monthly": monthly.TABLE, "outflow": outflow.TABLE, "outages": outages.TABLE}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -164,6 +165,11 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     query.awaitTermination()
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Snapshot a streamed table, so that readers can skip its older revisions."""
+    _UPSERT_TABLES[args.job].compact(spark, args.output)
+
+
 def _stream_exports(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the documents of households whose exports have landed since the last run."""
     landing = feeds.read_feed(spark, args.landing, "export_files")
@@ -239,6 +245,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("job", choices=["monthly", *_STREAMS_WITHOUT_RULES])
     stream.add_argument("landing")
     stream.add_argument("--every", help='keep running, with a batch every so often: "5 minutes"')
+    command("compact", _compact, writing).add_argument("job", choices=_UPSERT_TABLES)
     command("stream-exports", _stream_exports, ruled, writing).add_argument("landing")
 
     query = command("query", _query, dated)

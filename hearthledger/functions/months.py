@@ -10,6 +10,8 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EPOCH = datetime(1970, 1, 1)
+
 
 def wall_time(moment: datetime) -> Column:
     """A literal that means the same in every session time zone."""
@@ -39,3 +41,14 @@ def in_years(timestamp: str, years: Iterable[int]) -> Column:
         for year in years
     )
     return reduce(or_, ranges, F.lit(False))
+
+
+def microseconds(timestamp: Column) -> Column:
+    """A time as microseconds since 1970. ``unix_micros`` would apply the session's zone."""
+    seconds = (timestamp - wall_time(_EPOCH)).cast("decimal(20,6)")
+    return (seconds * 1_000_000).cast("bigint")
+
+
+def from_microseconds(count: Column) -> Column:
+    """The inverse of :func:`microseconds`."""
+    return wall_time(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * count

@@ -12,6 +12,7 @@ from hearthledger.operators import export_history, exports
 from hearthledger.operators.export_history import SIGHTING_COLUMNS
 from hearthledger.operators.exports import EXPORT_ORDER, FILE_COLUMNS, OK
 from hearthledger.operators.skew import lookup, ranked
+from hearthledger.sources.export_folders import with_text
 from hearthledger.sources.store import Store
 from hearthledger.sources.workspace import materialise
 
@@ -46,7 +47,7 @@ def validate(files: DataFrame, folder: str) -> DataFrame:
     with store.new_version() as version:
         verdicts = _record_verdicts(store, version, exports.parse(files))
         rejected = verdicts.where(F.col("status") != OK).select("export_id", "status")
-        store.write("quarantine", version, files.join(rejected, "export_id"))
+        store.write("quarantine", version, with_text(files.join(rejected, "export_id")))
     return verdicts
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthledger.functions.months import microseconds
 from hearthledger.operators.components import connected_components
 from hearthledger.operators.rulebook import is_tracked
 from hearthledger.operators.skew import lookup
@@ -32,7 +33,7 @@ def account_lineage(ledger: DataFrame, households: DataFrame, min_shared: int =
     members = connected_components(_links(transactions, activity, min_shared))
     members = members.select("node.*", "root")
     last_used = activity.groupBy(*_ACCOUNT).agg(F.max("txn_ts").alias("last_used"))
-    latest_first = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("last_used")
+    latest_first = -microseconds(F.col("last_used"))
     lineages = (
         members.join(last_used, _ACCOUNT)
         .groupBy("root")

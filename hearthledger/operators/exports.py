@@ -9,6 +9,7 @@ from hearthledger.functions import csv_text
 from hearthledger.functions.csv_text import HEADERS, REQUIRED_HEADERS
 from hearthledger.functions.values import parse_amount, parse_timestamp
 from hearthledger.operators.skew import lookup, ranked
+from hearthledger.sources.export_folders import with_text
 
 OK = "ok"
 
@@ -74,7 +75,7 @@ def parse(files: DataFrame, keep_extra_columns: bool = False) -> DataFrame:
     )
     lacking = F.array_except(F.lit(list(REQUIRED_HEADERS)), "header")
     records = (
-        files.where(is_export())
+        with_text(files.where(is_export()))
         .select(*FILE_COLUMNS, csv_text.records(F.col("csv_text")).alias("records"))
         .withColumn("header", header)
         .withColumns(
@@ -88,12 +89,17 @@ def parse(files: DataFrame, keep_extra_columns: bool = False) -> DataFrame:
         .drop("records")
         .repartition("export_id", F.floor(F.col("row_no") / _RECORDS_PER_CHUNK))
     )
-    values = {
-        column: csv_text.field_value(F.get("fields", F.col("places")[column])) for column in HEADERS
-    }
+    values = F.struct(
+        *(
+            csv_text.field_value(F.get("fields", F.col("places")[column])).alias(column)
+            for column in HEADERS
+        )
+    )
+    # Values come out of a generator because filters stop there. Pushed further down, a filter would
+    # cut the record anew for every format that is tried.
     typed = (
         records.withColumn("fields", csv_text.raw_fields(F.col("record")))
-        .withColumns(values)
+        .select("*", F.inline(F.array(values)))
         .withColumns(
             {
                 "txn_ts": parse_timestamp(F.col("date_text")),

@@ -1,4 +1,4 @@
-"""Folders of exported files, read into the shape of the ``export_files`` table.
+"""Real folders of exported files, as a stand-in for the ``export_files`` table.
 
 Spark's own file sources pass over empty files and names that begin with an underscore. Here they
 matter: if the newest export is empty the build must fail, not fall back on an older one. So tasks
@@ -15,41 +15,44 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthledger.sources.tables import COLUMNS
+from hearthledger.session import shuffle_partitions
 from hearthledger.sources.workspace import materialise
 
-_FOLDERS = "household_id bigint, folder string"
-_LISTING = f"{_FOLDERS}, file_name string, modified_at timestamp_ntz, size bigint"
+_LISTING = "household_id bigint, folder string, file_name string, modified_at timestamp_ntz"
 
 
 def read_export_folders(
     spark: SparkSession, root: str, household_id: int | None = None
 ) -> DataFrame:
-    """Read ``<root>/<household id>/...``, or ``root`` itself as the folder of ``household_id``.
+    """List ``<root>/<household id>/...``, or ``root`` itself as the folder of ``household_id``.
 
-    The listing is taken once. A file's text is only read by queries that reach it, so building from
-    the newest export opens no other. A file keeps its ``export_id`` until it is written again.
+    The listing is taken once, and has a ``folder`` in place of ``csv_text``: jobs open only the
+    files that they choose, through :func:`with_text`. A file keeps its ``export_id`` until it is
+    written again.
     """
     root = str(root).rstrip("/") if "://" in str(root) else os.path.abspath(root)
+    filesystem, path = _open(root)
+    entries = filesystem.get_file_info(fs.FileSelector(path))
     if household_id is None:
-        filesystem, path = _open(root)
-        folders = [
-            (int(entry.base_name), f"{root}/{entry.base_name}")
-            for entry in filesystem.get_file_info(fs.FileSelector(path))
-            if entry.type == fs.FileType.Directory and entry.base_name.isdecimal()
-        ]
+        names = (entry.base_name for entry in entries if entry.type == fs.FileType.Directory)
+        folders = [(int(name), f"{root}/{name}") for name in names if name.isdecimal()]
     else:
         folders = [(household_id, root)]
-    owners = spark.createDataFrame(folders, _FOLDERS)
+    owners = spark.createDataFrame(folders, "household_id bigint, folder string")
     listing = materialise(owners.mapInArrow(_list_files, _LISTING), "export-listing")
     if listing.isEmpty():
         where = "subfolders named by household id in " if household_id is None else ""
         raise FileNotFoundError(f"there are no files in {where}{root}")
-    described = {
-        "export_id": F.xxhash64("household_id", "file_name", "modified_at", "size"),
-        "csv_text": F.arrow_udf(_read_texts, "string")("folder", "file_name"),
-    }
-    return listing.withColumns(described).select(*COLUMNS["export_files"])
+    return listing.withColumn("export_id", F.xxhash64("household_id", "file_name", "modified_at"))
+
+
+def with_text(files: DataFrame) -> DataFrame:
+    """``files`` with their ``csv_text``. Listed files are read for it, one at a time per task."""
+    if "csv_text" in files.columns:
+        return files
+    # The count is explicit because a listing is small, and would be coalesced to a few tasks.
+    spread = files.repartition(shuffle_partitions(files.sparkSession), "export_id")
+    return spread.mapInArrow(_read_files, f"{files.schema.toDDL()}, csv_text string")
 
 
 def _open(location: str) -> tuple[fs.FileSystem, str]:
@@ -67,7 +70,6 @@ def _list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     **household,
                     "file_name": entry.path.removeprefix(f"{path}/"),
                     "modified_at": entry.mtime.replace(tzinfo=None),
-                    "size": entry.size,
                 }
                 for entry in filesystem.get_file_info(fs.FileSelector(path, recursive=True))
                 if entry.is_file
@@ -76,10 +78,10 @@ def _list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_pylist(files)
 
 
-def _read_texts(folders: pa.Array, names: pa.Array) -> pa.Array:
-    texts = []
-    for folder, name in zip(folders.to_pylist(), names.to_pylist()):
-        filesystem, path = _open(folder)
-        with filesystem.open_input_stream(f"{path}/{name}", compression=None) as stream:
-            texts.append(stream.read().decode("utf-8", errors="replace"))
-    return pa.array(texts, pa.string())
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for place, file in enumerate(batch.to_pylist()):
+            filesystem, path = _open(file["folder"])
+            with filesystem.open_input_file(f"{path}/{file['file_name']}") as source:
+                text = source.read().decode("utf-8", errors="replace")
+            yield batch.slice(place, 1).append_column("csv_text", pa.array([text]))

@@ -13,7 +13,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hearthledger.functions.money import TOTAL
 from hearthledger.functions.months import month_of
-from hearthledger.streaming import feeds
+from hearthledger.streaming import sinks
 from hearthledger.streaming.batches import first_arrivals
 
 FACTOR = 2
@@ -52,12 +52,12 @@ def start(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQu
         .applyInPandasWithState(_update, _RAISED, _STATE, "append", GroupStateTimeout.NoTimeout)
         .withColumn("month", month_of(F.add_months(year_zero, F.col("month"))))
     )
-    return feeds.start(alerts, folder, every)
+    return sinks.start_appending(alerts, folder, every)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts, each with the row that raised it and both sums at that moment."""
-    return feeds.read_appended(spark, folder, _TABLE)
+    return sinks.read_appended(spark, folder, _TABLE)
 
 
 def _update(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.operators.dedup import TRANSACTION_KEY
+from hearthledger.session import shuffle_partitions
 
 _BUCKETS_PER_TASK = 16
 
@@ -53,7 +54,7 @@ def first_arrivals(feed: DataFrame) -> DataFrame:
     where the rows are, which thins out floods of copies, and then in even hash buckets. There is no
     watermark, because a repeat must be dropped however late it comes.
     """
-    buckets = _BUCKETS_PER_TASK * int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = _BUCKETS_PER_TASK * shuffle_partitions(feed.sparkSession)
     return (
         feed.mapInArrow(_lowest_row_seq_per_batch, feed.schema)
         .groupBy(F.pmod(F.xxhash64(*TRANSACTION_KEY), F.lit(buckets)))

@@ -1,14 +1,11 @@
-"""Reading a folder of Parquet files as a stream, and writing a stream to a table exactly once."""
+"""Reading a landing folder, or a stored table, as a stream."""
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from hearthledger.sources.filesystem import names_in, set_modified_at, size_of
 from hearthledger.sources.tables import read_table, schema_of, table_path
@@ -17,14 +14,6 @@ from hearthledger.sources.workspace import scratch_folder
 BATCH_BYTES = 1 << 30
 
 _FILES_PER_BATCH = 8
-_STATE_SETTINGS = {
-    # State outgrows the heap, as no transaction is ever forgotten.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
 
 def read_feed(
@@ -64,35 +53,3 @@ def replay(
             # A stream takes files by age, and range partitions are numbered in order.
             set_modified_at(spark, f"{folder}/{name}", 1000 * (1 + int(name.split("-")[1])))
     return read_feed(spark, folder, table, batch_bytes)
-
-
-def start(
-    stream: DataFrame, folder: str, every: str | None = None, partition_by: Sequence[str] = ()
-) -> StreamingQuery:
-    """Append ``stream`` to the table in ``folder``, resuming from the checkpoint beside it.
-
-    The query runs a batch ``every`` interval or, by default, ends once it has caught up.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.format("parquet").partitionBy(*partition_by).trigger(**trigger)
-    conf = stream.sparkSession.conf
-    unset = [key for key in _STATE_SETTINGS if conf.get(key, None) is None]
-    for key in unset:
-        conf.set(key, _STATE_SETTINGS[key])
-    try:
-        return writer.start(f"{folder}/table", checkpointLocation=f"{folder}/checkpoint")
-    finally:
-        for key in unset:
-            conf.unset(key)
-
-
-def read_appended(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """All rows that committed batches have appended to the table in ``folder``."""
-    return spark.read.schema(schema).parquet(f"{folder}/table")
-
-
-def read_upserted(spark: SparkSession, folder: str, schema: str, keys: Sequence[str]) -> DataFrame:
-    """The last ``revision`` of each key, in a table to which batches append what they change."""
-    changes = read_appended(spark, folder, schema)
-    values = [column for column in changes.columns if column not in (*keys, "revision")]
-    return changes.groupBy(*keys).agg(*(F.max_by(name, "revision").alias(name) for name in values))

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthledger.sources.tables import schema_of
-from hearthledger.streaming import feeds
+from hearthledger.streaming import sinks
 from hearthledger.streaming.batches import first_arrivals
 
 
 def start(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Store each transaction's first arrival, unclassified, as later rows can change its flow."""
-    return feeds.start(first_arrivals(feed), folder, every)
+    return sinks.start_appending(first_arrivals(feed), folder, every)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
     """The stored ledger."""
-    return feeds.read_appended(spark, folder, schema_of("ledger_rows"))
+    return sinks.read_appended(spark, folder, schema_of("ledger_rows"))

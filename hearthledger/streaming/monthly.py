@@ -31,14 +31,15 @@ from hearthledger.operators.classify import (
 )
 from hearthledger.operators.skew import hot_keys
 from hearthledger.sources.rules import Rules
-from hearthledger.streaming import feeds
 from hearthledger.streaming.batches import combine, first_arrivals
+from hearthledger.streaming.sinks import UpsertTable
 
-_COLUMNS = ["household_id", "month", "expenses", "income", "transfers", "revision"]
-_TABLE = (
-    f"household_id bigint, month string, expenses {TOTAL}, income {TOTAL}, transfers {TOTAL},"
-    " revision bigint"
+TABLE = UpsertTable(
+    keys={"household_id": "bigint", "month": "string"},
+    values={"expenses": TOTAL, "income": TOTAL, "transfers": TOTAL},
 )
+
+_COLUMNS = TABLE.columns
 _STATE = (
     "revision bigint, spent_in array<string>,"
     f" booked array<struct<month:string, flow:string, amount:{TOTAL}>>,"
@@ -62,14 +63,14 @@ def start(feed: DataFrame, rules: Rules, folder: str, every: str | None = None)
         {"amount": "sum"},
     )
     changes = cells.groupBy("household_id").applyInPandasWithState(
-        _update, _TABLE, _STATE, "append", GroupStateTimeout.NoTimeout
+        _update, TABLE.schema(), _STATE, "append", GroupStateTimeout.NoTimeout
     )
-    return feeds.start(changes, folder, every)
+    return TABLE.start(changes, folder, every)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly summary of all rows so far."""
-    return feeds.read_upserted(spark, folder, _TABLE, ["household_id", "month"])
+    return TABLE.read(spark, folder)
 
 
 def _update(

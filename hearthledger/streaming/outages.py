@@ -8,7 +8,6 @@ feed as a whole has moved on that far, so no timers are needed and replays give
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import timedelta
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -16,56 +15,64 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from hearthledger.streaming import feeds
+from hearthledger.functions.months import from_microseconds, microseconds
+from hearthledger.streaming.sinks import UpsertTable
 
-TOLERATED_SILENCE = timedelta(hours=168)
+# Times are handled as microseconds.
+HOUR = 3_600_000_000
+TOLERATED_SILENCE = 168 * HOUR
 
-_COLUMNS = ["household_id", "silence_no", "silent_since", "resumed_at", "backlog_rows", "revision"]
-_RUN = "first_at timestamp_ntz, first_rows bigint, last_at timestamp_ntz"
-_STATE = f"revision bigint, silence_no bigint, silent_since timestamp_ntz, {_RUN}"
-_TABLE = (
-    "household_id bigint, silence_no bigint, silent_since timestamp_ntz, resumed_at timestamp_ntz,"
-    " backlog_rows bigint, revision bigint"
+TABLE = UpsertTable(
+    keys={"household_id": "bigint", "silence_no": "bigint"},
+    values={
+        "silent_since": "timestamp_ntz",
+        "resumed_at": "timestamp_ntz",
+        "backlog_rows": "bigint",
+    },
+)
+
+_TIMES = ("silent_since", "resumed_at")
+_COLUMNS = TABLE.columns
+_RUNS = "household_id bigint, first_at bigint, first_rows bigint, last_at bigint"
+_STATE = (
+    "revision bigint, outages bigint, silent_since bigint, resumed_at bigint, backlog bigint,"
+    " latest bigint"
 )
 
 
 def start(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Watch a feed that arrives in ascending ``received_at``; a delivery may span batches."""
+    emitted = TABLE.schema(**dict.fromkeys(_TIMES, "bigint"))
     changes = (
-        feed.select("household_id", "received_at")
-        .mapInPandas(_unbroken_runs, f"household_id bigint, {_RUN}")
+        feed.select("household_id", microseconds(F.col("received_at")).alias("at"))
+        .mapInPandas(_unbroken_runs, _RUNS)
         .groupBy("household_id")
-        .applyInPandasWithState(_update, _TABLE, _STATE, "append", GroupStateTimeout.NoTimeout)
+        .applyInPandasWithState(_update, emitted, _STATE, "append", GroupStateTimeout.NoTimeout)
+        .withColumns({name: from_microseconds(F.col(name)) for name in _TIMES})
     )
-    return feeds.start(changes, folder, every)
+    return TABLE.start(changes, folder, every)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
     """All outages; those that still last have no ``resumed_at``."""
-    silences = feeds.read_upserted(spark, folder, _TABLE, ["household_id", "silence_no"])
-    now = feeds.read_appended(spark, folder, _TABLE).select(F.max("silent_since")).scalar()
-    return (
-        silences.withColumn("length", F.coalesce("resumed_at", now) - F.col("silent_since"))
-        .where(F.col("length") > F.make_dt_interval(secs=F.lit(TOLERATED_SILENCE.total_seconds())))
-        .select(
-            "household_id",
-            "silent_since",
-            "resumed_at",
-            F.col("length").cast("interval hour").cast("bigint").alias("silent_hours"),
-            "backlog_rows",
-        )
+    silences = TABLE.read(spark, folder)
+    now = silences.select(F.max("silent_since")).scalar()
+    length = microseconds(F.coalesce("resumed_at", now)) - microseconds(F.col("silent_since"))
+    return silences.where(length > TOLERATED_SILENCE).select(
+        "household_id",
+        *_TIMES,
+        F.call_function("div", length, F.lit(HOUR)).alias("silent_hours"),
+        "backlog_rows",
     )
 
 
 def _unbroken_runs(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Shrink rows, before the shuffle, to runs of deliveries inside which no outage can lie."""
     for chunk in chunks:
-        deliveries = chunk.groupby(["household_id", "received_at"]).size().reset_index(name="rows")
-        breaks = (deliveries["received_at"].diff() > TOLERATED_SILENCE).cumsum().rename("run")
+        deliveries = chunk.groupby(["household_id", "at"]).size().reset_index(name="rows")
+        breaks = (deliveries["at"].diff() > TOLERATED_SILENCE).cumsum().rename("run")
         runs = deliveries.groupby(["household_id", breaks]).agg(
-            first_at=("received_at", "first"),
-            first_rows=("rows", "first"),
-            last_at=("received_at", "last"),
+            first_at=("at", "first"), first_rows=("rows", "first"), last_at=("at", "last")
         )
         yield runs.reset_index().drop(columns="run")
 
@@ -73,24 +80,23 @@ def _unbroken_runs(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _update(
     key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Join a batch's runs to the household's current one; a long gap is an outage."""
-    runs = sorted(
-        (run.first_at.to_pydatetime(), run.first_rows, run.last_at.to_pydatetime())
-        for chunk in chunks
-        for run in chunk.itertuples()
-    )
-    stored = state.get if state.exists else (0, 0, None, runs[0][0], 0, runs[0][0])
-    revision, number, silent_since, resumed_at, backlog, latest = stored
+    """Join a batch's runs to the household's current one; a long gap is an outage.
+
+    The state holds the last outage, whose backlog can still grow, and the latest delivery.
+    """
+    runs = sorted(run[1:] for chunk in chunks for run in chunk.to_numpy().tolist())
+    stored = state.get if state.exists else (0, 0, None, None, 0, runs[0][0])
+    revision, outages, silent_since, resumed_at, backlog, latest = stored
     changed = {}
     for first_at, first_rows, last_at in runs:
         if first_at - latest > TOLERATED_SILENCE:
-            number, silent_since, resumed_at, backlog = number + 1, latest, first_at, 0
-        if first_at == resumed_at and silent_since is not None:
+            outages, silent_since, resumed_at, backlog = outages + 1, latest, first_at, 0
+        if first_at == resumed_at:
             backlog += first_rows
-            changed[number] = (silent_since, resumed_at, backlog)
+            changed[outages] = (silent_since, resumed_at, backlog)
         latest = max(latest, last_at)
-    changed[number + 1] = (latest, None, 0)
+    changed[outages + 1] = (latest, None, 0)
     revision += 1
-    state.update((revision, number, silent_since, resumed_at, backlog, latest))
+    state.update((revision, outages, silent_since, resumed_at, backlog, latest))
     rows = [(*key, silence_no, *silence, revision) for silence_no, silence in changed.items()]
-    yield pd.DataFrame(rows, columns=_COLUMNS).astype({"resumed_at": "datetime64[ns]"})
+    yield pd.DataFrame(rows, columns=_COLUMNS, dtype=object)

@@ -17,18 +17,22 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from hearthledger.functions.money import AMOUNT, TOTAL
 from hearthledger.functions.months import day_of
 from hearthledger.operators.dedup import TRANSACTION_KEY
-from hearthledger.streaming import feeds
 from hearthledger.streaming.batches import combine
+from hearthledger.streaming.sinks import UpsertTable
 
 WINDOW_DAYS = 28
 
+TABLE = UpsertTable(
+    keys={"household_id": "bigint", "account_name": "string", "window_start": "date"},
+    values={"txn_count": "bigint", "outflow": TOTAL, "largest": AMOUNT},
+)
+
 _ACCOUNT = ["household_id", "account_name"]
-_COLUMNS = [*_ACCOUNT, "window_start", "txn_count", "outflow", "largest", "revision"]
-_FIGURES = f"txn_count bigint, outflow {TOTAL}, largest {AMOUNT}"
-_OWNER = "household_id bigint, account_name string"
-_CHANGES = f"{_OWNER}, window_start int, {_FIGURES}, revision bigint"
-_TABLE = f"{_OWNER}, window_start date, {_FIGURES}, revision bigint"
-_STATE = f"revision bigint, weeks array<struct<monday int, {_FIGURES}>>"
+_COLUMNS = TABLE.columns
+_STATE = (
+    "revision bigint,"
+    f" weeks array<struct<monday:int, txn_count:bigint, outflow:{TOTAL}, largest:{AMOUNT}>>"
+)
 
 
 def start(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -48,18 +52,19 @@ def start(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQu
         )
     )
     measures = {"txn_count": "sum", "outflow": "sum", "largest": "max"}
+    emitted = TABLE.schema(window_start="int")
     changes = (
         combine(outflows, [*_ACCOUNT, "monday"], measures)
         .groupBy(*_ACCOUNT)
-        .applyInPandasWithState(_update, _CHANGES, _STATE, "append", GroupStateTimeout.NoTimeout)
+        .applyInPandasWithState(_update, emitted, _STATE, "append", GroupStateTimeout.NoTimeout)
         .withColumn("window_start", F.date_from_unix_date("window_start"))
     )
-    return feeds.start(changes, folder, every)
+    return TABLE.start(changes, folder, every)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
     """The totals of every window that has an outflow, unfinished windows included."""
-    return feeds.read_upserted(spark, folder, _TABLE, [*_ACCOUNT, "window_start"])
+    return TABLE.read(spark, folder)
 
 
 def _add_up(figures: list[tuple]) -> tuple:

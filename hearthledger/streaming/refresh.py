@@ -19,7 +19,7 @@ from hearthledger.operators.documents import build_documents
 from hearthledger.sources.rules import Rules
 from hearthledger.sources.tables import schema_of
 from hearthledger.sources.workspace import materialise
-from hearthledger.streaming import feeds
+from hearthledger.streaming import sinks
 
 _INBOX = schema_of("export_files") + ", batch bigint"
 
@@ -34,7 +34,7 @@ def take_in(landing: DataFrame, folder: str) -> None:
     """Append the new exports among the landed files to the inbox, one partition per micro-batch."""
     arrivals = landing.where(exports.is_export()).dropDuplicates(["export_id"])
     arrivals = arrivals.withColumn("batch", F.unix_millis(F.current_timestamp()))
-    feeds.start(arrivals, f"{folder}/inbox", partition_by=["batch"]).awaitTermination()
+    sinks.start_appending(arrivals, f"{folder}/inbox", partition_by=["batch"]).awaitTermination()
 
 
 def publish_pending(spark: SparkSession, rules: Rules, folder: str) -> None:
@@ -43,7 +43,7 @@ def publish_pending(spark: SparkSession, rules: Rules, folder: str) -> None:
     Files may land in any order: a broken or an older export only leaves a receipt.
     """
     site = Site(spark, folder)
-    files = feeds.read_appended(spark, f"{folder}/inbox", _INBOX)
+    files = sinks.read_appended(spark, f"{folder}/inbox", _INBOX)
     issued = receipts(spark, folder) if site.store.versions else None
     if issued is not None:
         unhandled = files.select("batch").subtract(issued.select("batch"))

@@ -1,0 +1,102 @@
+"""Tables that a stream writes exactly once, through Spark's file sink.
+
+A stream's output folder holds its ``table`` and the ``checkpoint`` from which it resumes.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from hearthledger.sources.store import Store
+
+_STATE_SETTINGS = {
+    # State outgrows the heap, as no transaction is ever forgotten.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def start_appending(
+    stream: DataFrame, folder: str, every: str | None = None, partition_by: Sequence[str] = ()
+) -> StreamingQuery:
+    """Append ``stream`` to the table in ``folder``.
+
+    The query runs a batch ``every`` interval or, by default, ends once it has caught up. State
+    settings that the session does not make are made for this query alone.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.format("parquet").partitionBy(*partition_by).trigger(**trigger)
+    conf = stream.sparkSession.conf
+    unset = [key for key in _STATE_SETTINGS if conf.get(key, None) is None]
+    for key in unset:
+        conf.set(key, _STATE_SETTINGS[key])
+    try:
+        return writer.start(f"{folder}/table", checkpointLocation=f"{folder}/checkpoint")
+    finally:
+        for key in unset:
+            conf.unset(key)
+
+
+def read_appended(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """All rows that committed batches have appended to the table in ``folder``."""
+    return spark.read.schema(schema).parquet(f"{folder}/table")
+
+
+@dataclass(frozen=True)
+class UpsertTable:
+    """A table whose rows change: a batch appends those it changed, under a higher ``revision``.
+
+    Attributes:
+        keys: The columns that identify a row, with their types.
+        values: The other columns, with their types.
+    """
+
+    keys: Mapping[str, str]
+    values: Mapping[str, str]
+
+    @property
+    def columns(self) -> list[str]:
+        """The columns of a change."""
+        return [*self.keys, *self.values, "revision"]
+
+    def schema(self, **other_types: str) -> str:
+        """The schema of a change as DDL, optionally with other types for some columns."""
+        types = {**self.keys, **self.values, "revision": "bigint", **other_types}
+        return ", ".join(f"{name} {kind}" for name, kind in types.items())
+
+    def start(self, changes: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+        """Write a stream of changes, partitioned by the day on which they were made."""
+        dated = changes.withColumn("changed_on", F.current_date())
+        return start_appending(dated, folder, every, partition_by=["changed_on"])
+
+    def read(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The current rows."""
+        return self._current(spark, folder).drop("revision", "changed_on")
+
+    def compact(self, spark: SparkSession, folder: str) -> None:
+        """Store the current rows, so that readers skip older days. The stream may be running."""
+        store = Store(spark, folder)
+        with store.new_version() as version:
+            store.write("snapshot", version, self._current(spark, folder))
+
+    def _current(self, spark: SparkSession, folder: str) -> DataFrame:
+        changes = read_appended(spark, folder, self.schema(changed_on="date"))
+        store = Store(spark, folder)
+        if store.versions:
+            snapshot = store.latest("snapshot")
+            (last_day,) = snapshot.select(F.max("changed_on")).first()
+            if last_day is not None:
+                # Reading a change twice is harmless, so a day's overlap absorbs clock differences.
+                recent = changes.where(F.col("changed_on") >= F.date_sub(F.lit(last_day), 1))
+                changes = snapshot.unionByName(recent)
+        others = (*self.values, "revision", "changed_on")
+        latest = (F.max_by(name, "revision").alias(name) for name in others)
+        return changes.groupBy(*self.keys).agg(*latest)

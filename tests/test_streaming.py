@@ -11,6 +11,7 @@ from hearthledger.jobs.site import Site
 from hearthledger.plans import inputs
 from hearthledger.sources.tables import table_path
 from hearthledger.streaming import alerts, feeds, ledger, monthly, outages, outflow, refresh
+from hearthledger.streaming.sinks import UpsertTable
 from tests.support import (
     HEADER,
     arrow_table,
@@ -103,6 +104,22 @@ def test_a_late_outflow_turns_an_old_month_s_income_into_refunds(spark, tmp_path
     ]
 
 
+def test_a_compacted_table_is_read_without_its_old_changes(spark, tmp_path):
+    table = UpsertTable(keys={"name": "string"}, values={"total": "int"})
+
+    def append(day, *changes):
+        rows = spark.createDataFrame(changes, table.schema())
+        rows.write.mode("append").parquet(f"{tmp_path}/table/changed_on={day}")
+
+    append("2026-01-01", ("a", 1, 1), ("b", 1, 1))
+    append("2026-01-09", ("b", 2, 2), ("c", 2, 2))
+    table.compact(spark, tmp_path)
+    append("2026-01-09", ("c", 3, 3))
+    for old in tmp_path.glob("table/changed_on=2026-01-01/*.parquet"):
+        old.write_text("damaged on purpose, so that reading it would fail")
+    assert sorted(rows_of(table.read(spark, tmp_path))) == [("a", 1), ("b", 2), ("c", 3)]
+
+
 def test_an_outage_opens_and_closes_with_a_backlog_that_spans_batches(spark, tmp_path):
     start = datetime(2026, 3, 1, 2, 30)
     resumed = start + timedelta(hours=168, microseconds=1)

@@ -1,7 +1,7 @@
 """Expressions that cut CSV text held in a column into records and fields.
 
 Spark's CSV reader needs files that share one header. Exports each have their own, and may arrive as
-rows of a table, so they are cut with built-in regular expressions. All quantifiers are possessive:
+rows of a table, so they are cut with built-in regular expressions. All repetition is possessive:
 matching takes linear time and constant stack, however long a field is.
 """
 
@@ -25,10 +25,11 @@ REQUIRED_HEADERS = ("Date", "Merchant", "Category", "Account", "Amount")
 MISSING_MARKERS = ("", "N/A", "n/a", "NA", "NULL", "null", "None", "NaN", "nan")
 
 _BYTE_ORDER_MARK = "\ufeff"
-_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
-_RECORD = rf'(?:{_OPEN_QUOTE}"?+[^,\r\n]*+|[^,\r\n]++|,)++'
-_CLOSED_RECORD = rf'\A(?:{_OPEN_QUOTE}"[^,]*+|[^",][^,]*+|,)*+\z'
-_FIELD = rf'({_OPEN_QUOTE}"[^,]*+|[^,]*+),'
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_RECORD = rf'(?:"{_IN_QUOTES}"?+[^,\r\n]*+|[^,\r\n]++|,)++'
+_CLOSED_RECORD = rf'\A(?:"{_IN_QUOTES}"[^,]*+|[^",][^,]*+|,)*+\z'
+# The group is what stands between a field's quotes or, for any other field, all of it.
+_FIELD = rf'"?((?<="){_IN_QUOTES}(?=",)|(?<!")(?:"{_IN_QUOTES}")?+[^,]*+)"?,'
 
 
 def records(text: Column) -> Column:
@@ -42,19 +43,17 @@ def has_unclosed_quote(record: Column) -> Column:
     return record.contains('"') & ~record.rlike(_CLOSED_RECORD)
 
 
-def raw_fields(record: Column) -> Column:
-    """The fields of a record, still in their quotes."""
+def fields(record: Column) -> Column:
+    """The fields of a record without their enclosing quotes; inner quotes are still doubled."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
-def unquote(field: Column) -> Column:
-    """The text of a raw field."""
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+def field_text(field: Column) -> Column:
+    """The text that one of :func:`fields` stands for."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def field_value(field: Column) -> Column:
-    """The text of a raw field, or null if it is a missing marker, quoted or not."""
-    markers = [*MISSING_MARKERS, *(f'"{marker}"' for marker in MISSING_MARKERS)]
-    return F.when(~field.isin(markers), unquote(field))
+    """The text of a field, or null if it is a missing marker."""
+    return F.when(~field.isin(*MISSING_MARKERS), field_text(field))

@@ -50,7 +50,7 @@ class _Intake:
 
 def _take_in(files: DataFrame) -> _Intake:
     folders = exports.latest_exports(files).select("household_id", "export_id")
-    records = materialise(exports.parse(exports.restrict(files, folders)), "export-records")
+    records = exports.parse_once(exports.restrict(files, folders))
     verdicts = exports.validate(records).select("household_id", "status", "records")
     households = folders.join(verdicts, "household_id", "left").fillna({"status": NO_EXPORT})
     households = materialise(households, "export-verdicts")

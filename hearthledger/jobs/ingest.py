@@ -57,7 +57,7 @@ def load(files: DataFrame, folder: str) -> DataFrame:
     Columns that reports do not use are kept as text in the map ``extra_columns``.
     """
     store = Store(files.sparkSession, folder)
-    records = exports.parse(_unseen(files, store), keep_extra_columns=True)
+    records = exports.parse_once(_unseen(files, store), keep_extra_columns=True)
     with store.new_version() as version:
         rows = exports.valid_transactions(records, _record_verdicts(store, version, records))
         rows = rows.withColumnRenamed("row_seq", "row_no").withColumn("month", month_of("txn_ts"))
@@ -68,7 +68,7 @@ def load(files: DataFrame, folder: str) -> DataFrame:
 def merge(files: DataFrame, folder: str) -> DataFrame:
     """Replace the ledger in ``folder`` with the merge of all valid exports, and return it."""
     store = Store(files.sparkSession, folder)
-    records = exports.parse(files)
+    records = exports.parse_once(files)
     with store.new_version() as version:
         rows = exports.valid_transactions(records, _record_verdicts(store, version, records))
         return store.write("ledger", version, export_history.merge(export_history.sightings(rows)))
@@ -86,7 +86,7 @@ def upsert(files: DataFrame, folder: str) -> DataFrame:
     files = files.where(exports.is_export())
     if store.versions:
         files = exports.restrict(files, _due(files, store))
-    records = exports.parse(files)
+    records = exports.parse_once(files)
     with store.new_version() as version:
         verdicts = _record_verdicts(store, version, records)
         applied = exports.accepted(verdicts).select(*FILE_COLUMNS)

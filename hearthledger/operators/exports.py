@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from hearthledger.functions import csv_text
 from hearthledger.functions.csv_text import HEADERS, REQUIRED_HEADERS
 from hearthledger.functions.values import parse_amount, parse_timestamp
+from hearthledger.operators.dedup import IDENTITY
 from hearthledger.operators.skew import lookup, ranked
 from hearthledger.sources.export_folders import with_text
+from hearthledger.sources.workspace import materialise
 
 OK = "ok"
 
@@ -66,74 +68,64 @@ def parse(files: DataFrame, keep_extra_columns: bool = False) -> DataFrame:
     Every file also has a record 0, its header, so that files without data are not lost. Records are
     spread over tasks in chunks, and a very large export is read by many of them.
     """
-    header = F.transform(csv_text.raw_fields(F.get("records", 0)), csv_text.unquote)
-    places = F.struct(
-        *(
-            (F.nullif(F.array_position("header", title), F.lit(0)) - 1).cast("int").alias(column)
-            for column, title in HEADERS.items()
-        )
-    )
-    lacking = F.array_except(F.lit(list(REQUIRED_HEADERS)), "header")
-    records = (
-        with_text(files.where(is_export()))
-        .select(*FILE_COLUMNS, csv_text.records(F.col("csv_text")).alias("records"))
-        .withColumn("header", header)
-        .withColumns(
-            {
-                "places": places,
-                "missing_column": F.array_size(lacking) > 0,
-                "cut_off": csv_text.has_unclosed_quote(F.try_element_at("records", F.lit(-1))),
-            }
-        )
-        .select("*", F.posexplode_outer("records").alias("row_no", "record"))
-        .drop("records")
-        .repartition("export_id", F.floor(F.col("row_no") / _RECORDS_PER_CHUNK))
-    )
-    values = F.struct(
-        *(
-            csv_text.field_value(F.get("fields", F.col("places")[column])).alias(column)
-            for column in HEADERS
-        )
-    )
+
+    def value_at(place: Column) -> Column:
+        return csv_text.field_value(F.get("fields", place))
+
+    values = F.struct(*(value_at(F.col("places")[column]).alias(column) for column in HEADERS))
+    extras = F.transform_values("extra_places", lambda _, place: value_at(place))
     # Values come out of a generator because filters stop there. Pushed further down, a filter would
-    # cut the record anew for every format that is tried.
-    typed = (
-        records.withColumn("fields", csv_text.raw_fields(F.col("record")))
+    # cut the record anew for every date format that is tried.
+    return (
+        _records(with_text(files.where(is_export())))
+        .repartition("export_id", F.floor(F.col("row_no") / _RECORDS_PER_CHUNK))
+        .withColumn("fields", csv_text.fields(F.col("record")))
         .select("*", F.inline(F.array(values)))
-        .withColumns(
-            {
-                "txn_ts": parse_timestamp(F.col("date_text")),
-                "amount": parse_amount(F.col("amount_text")),
-            }
+        .withColumn("txn_ts", parse_timestamp(F.col("date_text")))
+        .withColumn("amount", parse_amount(F.col("amount_text")))
+        .select(
+            *FILE_COLUMNS,
+            F.coalesce("row_no", F.lit(0)).cast("bigint").alias("row_no"),
+            *IDENTITY,
+            "category",
+            *([extras.alias("extra_columns")] if keep_extra_columns else []),
+            F.col("width").isNull().alias("empty"),
+            (F.col("cut_off") | (F.array_size("fields") > F.col("width"))).alias("malformed"),
+            "missing_column",
+            (F.col("places.original_statement") >= 0).alias("has_statement"),
+            (F.col("date_text").isNotNull() & F.col("txn_ts").isNull()).alias("bad_date"),
+            (F.col("amount_text").isNotNull() & F.col("amount").isNull()).alias("bad_amount"),
         )
     )
-    return typed.select(
-        *FILE_COLUMNS,
-        F.coalesce("row_no", F.lit(0)).cast("bigint").alias("row_no"),
-        "txn_ts",
-        "merchant",
-        "category",
-        "account_name",
-        "original_statement",
-        "amount",
-        *([_extra_columns().alias("extra_columns")] if keep_extra_columns else []),
-        F.col("header").isNull().alias("empty"),
-        (F.col("cut_off") | (F.array_size("fields") > F.array_size("header"))).alias("malformed"),
-        "missing_column",
-        F.col("places.original_statement").isNotNull().alias("has_statement"),
-        (F.col("date_text").isNotNull() & F.col("txn_ts").isNull()).alias("bad_date"),
-        (F.col("amount_text").isNotNull() & F.col("amount").isNull()).alias("bad_amount"),
-    )
 
 
-def _extra_columns() -> Column:
-    titles = F.array_except("header", F.lit(list(HEADERS.values())))
+def _records(files: DataFrame) -> DataFrame:
+    """The text of every record, beside what its file's header says about where fields stand."""
+
+    def place(title: Column | str) -> Column:
+        return (F.array_position("header", title) - 1).cast("int")
+
+    lacking = F.array_except(F.lit(list(REQUIRED_HEADERS)), "header")
+    extra = F.array_except("header", F.lit(list(HEADERS.values())))
+    layout = {
+        "width": F.array_size("header"),
+        "places": F.struct(*(place(title).alias(column) for column, title in HEADERS.items())),
+        "extra_places": F.map_from_arrays(extra, F.transform(extra, place)),
+        "missing_column": F.array_size(lacking) > 0,
+        "cut_off": csv_text.has_unclosed_quote(F.try_element_at("records", F.lit(-1))),
+    }
+    return (
+        files.withColumn("records", csv_text.records(F.col("csv_text")))
+        .withColumn("titles", csv_text.fields(F.get("records", 0)))
+        .withColumn("header", F.transform("titles", csv_text.field_text))
+        .withColumns(layout)
+        .select(*FILE_COLUMNS, *layout, F.posexplode_outer("records").alias("row_no", "record"))
+    )
 
-    def value(title: Column) -> Column:
-        place = F.array_position("header", title).cast("int")
-        return csv_text.field_value(F.try_element_at("fields", place))
 
-    return F.map_from_arrays(titles, F.transform(titles, value))
+def parse_once(files: DataFrame, keep_extra_columns: bool = False) -> DataFrame:
+    """A written copy of :func:`parse`, for jobs that first validate records and then use them."""
+    return materialise(parse(files, keep_extra_columns), "export-records")
 
 
 def validate(records: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Each household's rules, attached to its rows and evaluated there.
 
 The three rule tables are folded into one row per household, so a transaction meets all of its rules
-in a single join. That row holds hand-written settings only: it does not grow with the household's
-transactions. The expressions below read the columns that :func:`attach_rules` adds.
+in a single join. A household with more than ``MANY_RULES`` is not folded: its rows are joined to
+just the rules that can apply to them. The expressions further down read the attached columns.
 """
 
 from __future__ import annotations
@@ -11,33 +11,96 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.functions.text import contains_any
-from hearthledger.operators.skew import lookup
+from hearthledger.operators.skew import crowded_keys, lookup, split_by
+from hearthledger.operators.substrings import join_contained
 from hearthledger.policy import Policy
 from hearthledger.sources.rules import Rules
 
+MANY_RULES = 64
+
 _LISTS = ("tracked_accounts", "card_keywords", "transfer_merchants", "transfer_keywords")
+_OVERRIDE = ("override_id", "merchants", "from_category", "to_category")
+_INCOME_RULE = (
+    "rule_id",
+    "source_label",
+    "statement_contains",
+    "merchant_contains",
+    "merchant_exact",
+)
 
 
 def attach_rules(rows: DataFrame, rules: Rules) -> DataFrame:
-    """Add the household's lists, ``overrides`` and ``income_rules``; null where it has none."""
-    override = F.struct("override_id", "merchants", "from_category", "to_category")
-    income_rule = F.struct(
-        "rule_id", "source_label", "statement_contains", "merchant_contains", "merchant_exact"
-    )
+    """Add the household's lists, and its ``overrides`` and ``income_rules`` in their order."""
+    owners = rules.overrides.select("household_id").union(rules.income_rules.select("household_id"))
+    crowded = crowded_keys(owners, "household_id", MANY_RULES)
+    if crowded is None:
+        return _attach_folded(rows, rules, rules.overrides, rules.income_rules)
+    many_overrides, overrides = split_by(rules.overrides, crowded)
+    many_income_rules, income_rules = split_by(rules.income_rules, crowded)
+    if rows.isStreaming:
+        # Finding a text's rules takes an aggregation, which a stream cannot be joined back to.
+        rows = _attach_folded(rows, rules, overrides, rules.income_rules)
+    else:
+        rows = _attach_folded(rows, rules, overrides, income_rules)
+        rows = _attach_by_text(rows, many_income_rules)
+    return _attach_by_merchant(rows, many_overrides, _is_hot(rules))
+
+
+def _is_hot(rules: Rules) -> Column | None:
+    return F.col("household_id").isin(*rules.hot_households) if rules.hot_households else None
+
+
+def _attach_folded(
+    rows: DataFrame, rules: Rules, overrides: DataFrame, income_rules: DataFrame
+) -> DataFrame:
     entries = rules.households.select("household_id", *_LISTS)
     for part in (
-        rules.overrides.select("household_id", override.alias("override")),
-        rules.income_rules.select("household_id", income_rule.alias("income_rule")),
+        overrides.select("household_id", F.struct(*_OVERRIDE).alias("override")),
+        income_rules.select("household_id", F.struct(*_INCOME_RULE).alias("income_rule")),
     ):
         entries = entries.unionByName(part, allowMissingColumns=True)
     rulebook = entries.groupBy("household_id").agg(
         *(F.any_value(name, True).alias(name) for name in _LISTS),
         F.sort_array(F.collect_list("override")).alias("overrides"),
-        F.collect_set("override.from_category").alias("overridden_categories"),
         F.sort_array(F.collect_list("income_rule")).alias("income_rules"),
     )
-    hot = F.col("household_id").isin(*rules.hot_households) if rules.hot_households else None
-    return lookup(rows, rulebook, ["household_id"], hot=hot)
+    return lookup(rows, rulebook, ["household_id"], hot=_is_hot(rules))
+
+
+def _attach_by_merchant(rows: DataFrame, overrides: DataFrame, hot: Column | None) -> DataFrame:
+    """Give each row the overrides that name its merchant."""
+    shop = ["household_id", "merchant"]
+    naming = (
+        overrides.withColumn("merchant", F.explode(F.array_distinct("merchants")))
+        .withColumn("merchants", F.array("merchant"))
+        .groupBy(*shop)
+        .agg(F.sort_array(F.collect_list(F.struct(*_OVERRIDE))).alias("own"))
+    )
+    rows = lookup(rows, naming, shop, hot=hot)
+    return rows.withColumn("overrides", F.coalesce("own", "overrides")).drop("own")
+
+
+def _attach_by_text(rows: DataFrame, income_rules: DataFrame) -> DataFrame:
+    """Give each inflow the income rules that have a pattern in its merchant or statement."""
+    payment = ["household_id", "texts"]
+    texts = F.array("merchant", "original_statement")
+    owners = income_rules.select("household_id").distinct()
+    payments = (
+        lookup(rows.where(F.col("amount") > 0), owners, ["household_id"], "left_semi")
+        .select("household_id", texts.alias("texts"))
+        .distinct()
+        .withColumn("text", F.explode("texts"))
+    )
+    in_statement = F.coalesce("statement_contains", F.array())
+    patterns = F.array_union(in_statement, F.array("merchant_contains", "merchant_exact"))
+    fragments = income_rules.withColumn("fragment", F.explode(patterns))
+    found = (
+        join_contained(payments, fragments, ["household_id"])
+        .groupBy(*payment)
+        .agg(F.sort_array(F.collect_set(F.struct(*_INCOME_RULE))).alias("own"))
+    )
+    rows = lookup(rows.withColumn("texts", texts), found, payment)
+    return rows.withColumn("income_rules", F.coalesce("own", "income_rules")).drop("own", "texts")
 
 
 def is_tracked() -> Column:
@@ -46,7 +109,7 @@ def is_tracked() -> Column:
 
 
 def _may_be_overridden() -> Column:
-    return F.array_contains("overridden_categories", F.col("category"))
+    return F.array_contains("overrides.from_category", F.col("category"))
 
 
 def _hits(override: Column, category: Column) -> Column:

@@ -67,7 +67,6 @@ def override_impact(ledger: DataFrame, rules: Rules) -> DataFrame:
     applied = F.col("scenario")
     scoped = (
         classify.in_scope(drop_reimports(ledger), rules)
-        .where(F.array_size("overrides") > 0)
         .withColumn("scenario", F.explode(F.lit([False, True])))
         .withColumn("overrides", F.when(applied, F.col("overrides")).otherwise(F.array()))
     )

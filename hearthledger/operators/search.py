@@ -17,10 +17,17 @@ from pyspark.sql import functions as F
 
 from hearthledger.functions.money import as_total, total
 from hearthledger.functions.months import day_of
-from hearthledger.functions.text import character_runs
 from hearthledger.operators.books import Books, has_flow
 from hearthledger.operators.classify import INCOME, REFUND, SPEND_FLOWS
-from hearthledger.operators.skew import lookup, ranked, running_total, sequence_block
+from hearthledger.operators.skew import (
+    crowded_keys,
+    lookup,
+    ranked,
+    running_total,
+    sequence_block,
+    split_by,
+)
+from hearthledger.operators.substrings import join_contained
 from hearthledger.policy import Policy
 
 SPEND_KINDS = ("search", "category", "merchant")
@@ -28,7 +35,6 @@ INCOME_KINDS = ("income_source", "income_month")
 MANY_SELECTIONS = 100
 
 _TEXT_SORTS = {"Merchant": "merchant", "Category": "category", "Account": "account_name"}
-_OPENING = 4
 _LISTING = ("household_id", "of_income")
 _FILTERS = (*_LISTING, "only_month", "only_name", "fragment")
 _ORDERING = ("sort_column", "ascending")
@@ -87,15 +93,12 @@ def _select(rows: DataFrame, asked: DataFrame, policy: Policy) -> DataFrame:
     """Pair each distinct selection with the rows that pass its filters."""
     selections = asked.select("selection").distinct()
     selections = selections.withColumns({field: _asked_for(field) for field in _LISTING})
-    busy = selections.groupBy("household_id").count().where(F.col("count") > MANY_SELECTIONS)
-    if busy.isEmpty():
+    busy = crowded_keys(selections, "household_id", MANY_SELECTIONS)
+    if busy is None:
         return _select_by_testing(rows, selections, policy)
-
-    def of_busy(frame: DataFrame, how: str = "left_semi") -> DataFrame:
-        return lookup(frame, busy, ["household_id"], how)
-
-    tested = _select_by_testing(rows, of_busy(selections, "left_anti"), policy)
-    return tested.unionByName(_select_by_key(of_busy(rows), of_busy(selections)))
+    busy_rows, _ = split_by(rows, busy)
+    many, few = split_by(selections, busy)
+    return _select_by_testing(rows, few, policy).unionByName(_select_by_key(busy_rows, many))
 
 
 def _select_by_testing(rows: DataFrame, selections: DataFrame, policy: Policy) -> DataFrame:
@@ -112,23 +115,21 @@ def _select_by_testing(rows: DataFrame, selections: DataFrame, policy: Policy) -
 def _select_by_key(rows: DataFrame, selections: DataFrame) -> DataFrame:
     """Join on month, name and merchant, where null stands for any; a row has eight such keys.
 
-    A fragment is first turned into the merchants that contain it, found by its opening characters.
+    A fragment is first turned into the merchants that contain it.
     """
-    lowered, fragment = F.lower("merchant"), _asked_for("fragment")
-    runs = F.concat(*(character_runs(lowered, length + 1) for length in range(_OPENING)))
-    merchants = rows.select("household_id", "merchant").distinct()
-    merchants = merchants.withColumn("run", F.explode(runs))
-    openings = selections.withColumn("run", F.substring(fragment, 1, _OPENING))
+    selections = selections.withColumn("fragment", _asked_for("fragment"))
+    merchants = rows.select("household_id", "merchant", F.lower("merchant").alias("text"))
     wanted = F.array(_asked_for("only_month"), _asked_for("only_name"), "merchant")
     keyed = (
-        lookup(openings, merchants, ["household_id", "run"])
-        .where(fragment.isNull() | lowered.contains(fragment))
+        join_contained(merchants.distinct(), selections, ["household_id"])
+        .unionByName(selections.where(F.col("fragment").isNull()), allowMissingColumns=True)
         .select(*_LISTING, "selection", wanted.alias("key"))
     )
     choices = [(F.lit(None), value) for value in (F.col("month"), _row_name(), F.col("merchant"))]
     offered = F.array_distinct(F.array(*(F.array(*key) for key in product(*choices))))
     rows = rows.withColumn("key", F.explode(offered))
-    return lookup(rows, keyed, [*_LISTING, "key"], "inner").drop("key")
+    any_merchant = F.col("key")[2].isNull()
+    return lookup(rows, keyed, [*_LISTING, "key"], "inner", hot=any_merchant).drop("key")
 
 
 def _page_order() -> list[Column]:

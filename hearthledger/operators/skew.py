@@ -27,7 +27,8 @@ def lookup(
     from a shuffle, and a side that was just grouped by the keys does not. Joining on the keys'
     hash as well gives both sides a shuffle of their own.
 
-    Stateful streams run without adaptive execution. There, ``hot`` tells which keys to salt.
+    Keys that are known to be ``hot`` are salted outright. Stateful streams need that, because they
+    run without adaptive execution.
     """
     fact_route = table_route = F.xxhash64(*keys)
     if hot is not None:
@@ -44,6 +45,18 @@ def hot_keys(rows: DataFrame, key: str, min_share: float = 0.02) -> tuple:
     return tuple(sorted(rows.stat.freqItems([key], min_share).first()[0]))
 
 
+def crowded_keys(rows: DataFrame, key: str, limit: int) -> DataFrame | None:
+    """The values of a key that have more than ``limit`` rows, or None if there is none."""
+    crowded = rows.groupBy(key).count().where(F.col("count") > limit).select(key)
+    return None if crowded.isEmpty() else crowded
+
+
+def split_by(rows: DataFrame, chosen: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is among the ``chosen``, and all others."""
+    keys = chosen.columns
+    return lookup(rows, chosen, keys, "left_semi"), lookup(rows, chosen, keys, "left_anti")
+
+
 def ranked(
     rows: DataFrame,
     keys: Sequence[str],

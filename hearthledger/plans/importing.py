@@ -10,7 +10,7 @@ from hearthledger.operators.dedup import TRANSACTION_COLUMNS
 from hearthledger.plans import inputs
 from hearthledger.plans.inputs import POLICY
 from hearthledger.policy import Policy
-from hearthledger.sources.workspace import materialise, scratch_folder
+from hearthledger.sources.workspace import scratch_folder
 
 
 def latest_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,15 +57,15 @@ def export_upsert(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def category_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """How transactions were recategorised from one export to the next."""
-    records = exports.parse(inputs.export_files(spark, data_dir))
+    records = exports.parse_once(inputs.export_files(spark, data_dir))
     rows = exports.valid_transactions(records, exports.validate(records))
     return export_history.category_history(export_history.sightings(rows))
 
 
 def export_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months in which the newest valid export lacks transactions that older ones had."""
-    records = exports.parse(inputs.export_files(spark, data_dir))
-    verdicts = materialise(exports.validate(records), "export-verdicts")
+    records = exports.parse_once(inputs.export_files(spark, data_dir))
+    verdicts = exports.validate(records)
     seen = export_history.sightings(exports.valid_transactions(records, verdicts))
     return export_history.export_gaps(seen, verdicts)
 
@@ -73,5 +73,5 @@ def export_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_diff(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """The listing entries that a household's newest valid export adds or removes."""
     files, rules = inputs.export_files(spark, data_dir), inputs.rules(spark, data_dir, policy)
-    records = materialise(exports.parse(files), "export-records")
+    records = exports.parse_once(files)
     return export_history.snapshot_diff(records, exports.validate(records), rules)

@@ -18,7 +18,6 @@ from hearthledger.operators.books import Books
 from hearthledger.operators.documents import build_documents
 from hearthledger.sources.rules import Rules
 from hearthledger.sources.tables import schema_of
-from hearthledger.sources.workspace import materialise
 from hearthledger.streaming import sinks
 
 _INBOX = schema_of("export_files") + ", batch bigint"
@@ -51,7 +50,7 @@ def publish_pending(spark: SparkSession, rules: Rules, folder: str) -> None:
         if not pending:
             return
         files = files.where(F.col("batch").isin(pending))
-    records = materialise(exports.parse(files), "export-records")
+    records = exports.parse_once(files)
     with site.store.new_version() as version:
         verdicts = exports.validate(records).join(files.select("export_id", "batch"), "export_id")
         verdicts = site.store.write("receipts", version, verdicts)

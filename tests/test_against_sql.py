@@ -2,7 +2,7 @@
 
 import pytest
 
-from hearthledger.operators import search
+from hearthledger.operators import rulebook, search
 from hearthledger.plans import catalogue, sql
 from tests.support import assert_same_rows, by_sql, database, rows_of
 
@@ -25,3 +25,19 @@ def test_query_equals_its_sql(spark, awkward_dir, name):
 def test_busy_households_get_the_same_answers(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(search, "MANY_SELECTIONS", 4)
     assert_same_rows(rows_of(QUERIES[name](spark, awkward_dir)), by_sql(awkward_dir, name))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "classify_ledger",
+        "apply_overrides",
+        "income_rule_match",
+        "override_audit",
+        "override_impact",
+        "stream_monthly_summary",
+    ],
+)
+def test_households_with_many_rules_get_the_same_results(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(rulebook, "MANY_RULES", 5)
+    assert_same_rows(rows_of(QUERIES[name](spark, awkward_dir)), by_sql(awkward_dir, name))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hearthledger.jobs import dashboard, ingest, reports
 from hearthledger.jobs.site import Site
+from hearthledger.models import categories
 from hearthledger.operators import search
 from hearthledger.operators.books import Books
 from hearthledger.plans import catalogue
@@ -153,6 +154,13 @@ def _search(spark: SparkSession, args: Namespace) -> None:
     search.selection_totals(books, request).select("matches", "total").show()
 
 
+def _predict(spark: SparkSession, args: Namespace) -> None:
+    """Predict the categories of a ledger's outflows with a model that was trained earlier."""
+    rows = read_as(spark, args.ledger, "ledger_rows")
+    scored = categories.score(rows.where(rows.amount < 0), categories.load_model(spark, args.model))
+    scored.write.parquet(args.output)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from a folder in which the bank feed lands."""
     feed = feeds.read_feed(spark, args.landing)
@@ -241,6 +249,10 @@ def _parser() -> ArgumentParser:
     finder.add_argument("--sort", choices=["Date", "Merchant", "Category", "Account", "Spend"])
     finder.add_argument("--ascending", action=BooleanOptionalAction)
 
+    predict = command("predict", _predict, writing)
+    predict.add_argument("ledger", help="the rows to score, as Parquet")
+    predict.add_argument("--model", required=True, help="the --output of category_prediction")
+
     stream = command("stream", _stream, ruled, writing)
     stream.add_argument("job", choices=["monthly", *_STREAMS_WITHOUT_RULES])
     stream.add_argument("landing")

@@ -68,15 +68,17 @@ def score(rows: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted`` and ``confidence``, and a ``baseline`` by exact merchant alone."""
     kind = F.col("kind")
     strength = F.struct((kind == "merchant").alias("decisive"), "confidence", "predicted")
+    strength = F.when(F.col("predicted").isNotNull(), strength)
     rows = rows.withColumn("texts", _texts())
     clues = rows.select("texts").distinct().select("texts", _clues())
     verdicts = (
-        lookup(clues, model, _CLUE, "inner")
+        lookup(clues, model, _CLUE)
         .groupBy("texts")
         .agg(
             F.max(strength).alias("best"),
             F.max(F.when(kind.isin("merchant", "prior"), strength))["predicted"].alias("baseline"),
         )
+        .where(F.col("best").isNotNull())
         .select("texts", "best.predicted", "best.confidence", "baseline")
     )
     return lookup(rows, verdicts, ["texts"], "inner").drop("texts")

@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame
 from hearthledger.functions.months import day_of
 from hearthledger.operators.books import Books, has_flow
 from hearthledger.operators.classify import REFUND
-from hearthledger.operators.skew import running_total, sequence_block
+from hearthledger.operators.skew import with_position
 
 
 def expense_list(books: Books) -> DataFrame:
     """All expenses in feed order, followed by all refunds as negative spend."""
-    blocks = [has_flow(REFUND), sequence_block("row_seq")]
-    return running_total(books.spend, books.by, blocks, "row_seq", "position").select(
+    return with_position(books.spend, books.by, [has_flow(REFUND)]).select(
         "row_seq",
         *books.by,
         "position",
@@ -28,8 +27,7 @@ def expense_list(books: Books) -> DataFrame:
 
 def income_list(books: Books) -> DataFrame:
     """All true income in feed order, with its source."""
-    blocks = [sequence_block("row_seq")]
-    return running_total(books.income, books.by, blocks, "row_seq", "position").select(
+    return with_position(books.income, books.by).select(
         "row_seq",
         *books.by,
         "position",

@@ -33,7 +33,7 @@ def near_duplicate_charges(ledger: DataFrame, within_days: int = 3) -> DataFrame
     # Banks that give only the day pile rows up on one instant, where feed order splits them.
     time = F.col("txn_ts") - day_of("txn_ts").cast("timestamp_ntz")
     minute = time.cast("interval minute")
-    blocks = [F.col("day"), minute, F.when(time == minute, sequence_block("row_seq"))]
+    blocks = [F.col("day"), minute, F.when(time == minute, sequence_block())]
     return (
         with_previous(
             drop_reimports(charges).withColumn("day", _day_number()),
@@ -159,7 +159,7 @@ def refund_matching(books: Books, within_days: int = 90) -> DataFrame:
 
 
 def _latest_larger(claims: DataFrame, prices: DataFrame, in_time: Column) -> DataFrame:
-    """For each claim, the first larger purchase on the latest day that has one.
+    """For each claim, the first purchase that covers it on the latest day with a larger one.
 
     Daily peaks give the day. The claim is then sorted in among that day's prices, where a running
     minimum from the top finds the purchase.

@@ -70,7 +70,7 @@ def similar_names(ledger: DataFrame, threshold: Fraction = Fraction(4, 5)) -> Da
     postings = postings.select("shape", F.explode("grams").alias("gram"))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
     shapes = materialise(
-        lookup(postings, postings.groupBy("gram").count(), ["gram"], "inner")
+        lookup(postings, postings.groupBy("gram").count(), ["gram"])
         .groupBy("shape")
         .agg(rarest_first.alias("grams")),
         "trigram-sets",

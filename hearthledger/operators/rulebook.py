@@ -83,11 +83,12 @@ def _attach_by_merchant(rows: DataFrame, overrides: DataFrame, hot: Column | Non
 def _attach_by_text(rows: DataFrame, income_rules: DataFrame) -> DataFrame:
     """Give each inflow the income rules that have a pattern in its merchant or statement."""
     payment = ["household_id", "texts"]
-    texts = F.array("merchant", "original_statement")
+    is_inflow = (F.col("amount") > 0).eqNullSafe(True)
+    inflows = rows.where(is_inflow).withColumn("texts", F.array("merchant", "original_statement"))
     owners = income_rules.select("household_id").distinct()
     payments = (
-        lookup(rows.where(F.col("amount") > 0), owners, ["household_id"], "left_semi")
-        .select("household_id", texts.alias("texts"))
+        lookup(inflows, owners, ["household_id"], "left_semi")
+        .select(*payment)
         .distinct()
         .withColumn("text", F.explode("texts"))
     )
@@ -99,8 +100,9 @@ def _attach_by_text(rows: DataFrame, income_rules: DataFrame) -> DataFrame:
         .groupBy(*payment)
         .agg(F.sort_array(F.collect_set(F.struct(*_INCOME_RULE))).alias("own"))
     )
-    rows = lookup(rows.withColumn("texts", texts), found, payment)
-    return rows.withColumn("income_rules", F.coalesce("own", "income_rules")).drop("own", "texts")
+    inflows = lookup(inflows, found, payment)
+    inflows = inflows.withColumn("income_rules", F.coalesce("own", "income_rules"))
+    return rows.where(~is_inflow).unionByName(inflows.drop("own", "texts"))
 
 
 def is_tracked() -> Column:
@@ -119,13 +121,11 @@ def _hits(override: Column, category: Column) -> Column:
 
 def corrected_category() -> Column:
     """The category after the overrides have run in order, each seeing the earlier results."""
-    corrected = F.aggregate(
-        "overrides",
-        F.col("category"),
-        lambda category, rule: F.when(_hits(rule, category), rule["to_category"]).otherwise(
-            category
-        ),
-    )
+
+    def step(category: Column, rule: Column) -> Column:
+        return F.when(_hits(rule, category), rule["to_category"]).otherwise(category)
+
+    corrected = F.aggregate("overrides", F.col("category"), step)
     return F.when(_may_be_overridden(), corrected).otherwise(F.col("category"))
 
 

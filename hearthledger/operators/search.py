@@ -22,10 +22,10 @@ from hearthledger.operators.classify import INCOME, REFUND, SPEND_FLOWS
 from hearthledger.operators.skew import (
     crowded_keys,
     lookup,
+    of_known_size,
     ranked,
-    running_total,
-    sequence_block,
     split_by,
+    with_position,
 )
 from hearthledger.operators.substrings import join_contained
 from hearthledger.policy import Policy
@@ -105,6 +105,7 @@ def _select_by_testing(rows: DataFrame, selections: DataFrame, policy: Policy) -
     month, name, fragment = map(_asked_for, ("only_month", "only_name", "fragment"))
     months = F.when(month.isNull(), F.lit(policy.months)).otherwise(F.array(month))
     by_month = selections.withColumn("month", F.explode(months))
+    by_month = of_known_size(by_month, selections.count() * len(policy.months))
     return (
         lookup(rows, by_month, [*_LISTING, "month"], "inner")
         .where(name.isNull() | (name == _row_name()))
@@ -124,6 +125,7 @@ def _select_by_key(rows: DataFrame, selections: DataFrame) -> DataFrame:
         join_contained(merchants.distinct(), selections, ["household_id"])
         .unionByName(selections.where(F.col("fragment").isNull()), allowMissingColumns=True)
         .select(*_LISTING, "selection", wanted.alias("key"))
+        .hint("merge")
     )
     choices = [(F.lit(None), value) for value in (F.col("month"), _row_name(), F.col("merchant"))]
     offered = F.array_distinct(F.array(*(F.array(*key) for key in product(*choices))))
@@ -179,9 +181,8 @@ def income_listings(
     """All payments, newest first, for every click on an income source or on a month's income."""
     asked = _interpret(requests, kinds, _FILTERS)
     rows = books.income.withColumns({"of_income": F.lit(True), "txn_date": day_of("txn_ts")})
-    newest_first = [-F.unix_date("txn_date"), sequence_block("row_seq")]
     matches = _select(rows, asked, books.policy)
-    listed = running_total(matches, ["selection"], newest_first, "row_seq", "position")
+    listed = with_position(matches, ["selection"], [-F.unix_date("txn_date")])
     return lookup(listed, asked.select("selection", "request_id"), ["selection"], "inner").select(
         "request_id", "position", "row_seq", "txn_date", "income_source", "amount"
     )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_SLICE = 250_000
+BROADCAST_ROWS = 500_000
 
 _SALTS = 64
 _SEQUENCE_BLOCK_BITS = 22
@@ -40,6 +40,14 @@ def lookup(
     return facts.join(table, ["_route", *keys], how).drop("_route")
 
 
+def of_known_size(table: DataFrame, rows_at_most: int) -> DataFrame:
+    """Have a join broadcast ``table`` if it is proven small, and otherwise broadcast neither side.
+
+    This is for sides that come from ``explode``, which Spark's size estimate does not allow for.
+    """
+    return table.hint("broadcast" if rows_at_most <= BROADCAST_ROWS else "merge")
+
+
 def hot_keys(rows: DataFrame, key: str, min_share: float = 0.02) -> tuple:
     """At most ``1 / min_share`` values of a key, among them all with that share of the rows."""
     return tuple(sorted(rows.stat.freqItems([key], min_share).first()[0]))
@@ -67,7 +75,7 @@ def ranked(
     """Number each group's rows from 1, keeping the first ``limit``.
 
     With a limit, Spark cuts every group before the shuffle, so groups may be of any size. Without
-    one, use it on aggregates only, and :func:`running_total` on transactions.
+    one, use it on aggregates only, and :func:`with_position` on transactions.
     """
     rows = rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     if limit is not None:
@@ -75,56 +83,39 @@ def ranked(
     return rows.withColumn(name, F.col(name).cast("bigint"))
 
 
-def sequence_block(column: str) -> Column:
-    """An order-preserving block of a unique integer column: about four million rows at most."""
-    return F.shiftright(column, _SEQUENCE_BLOCK_BITS)
+def sequence_block() -> Column:
+    """An order-preserving block of the unique ``row_seq``: about four million rows at most."""
+    return F.shiftright("row_seq", _SEQUENCE_BLOCK_BITS)
 
 
-def running_total(
+def with_position(
     rows: DataFrame,
     keys: Sequence[str],
-    blocks: Sequence[Column],
-    order: str,
-    name: str,
-    weight: Column | None = None,
-    rows_per_slice: int = ROWS_PER_SLICE,
+    leading_order: Sequence[Column] = (),
+    rows_per_slice: int = 250_000,
 ) -> DataFrame:
-    """Add up a positive ``weight`` along each group; without one, number the rows from 1.
-
-    Keys and blocks must not be null.
+    """Add a ``position`` that counts from 1 per group, by ``leading_order`` and then ``row_seq``.
 
-    Rows are taken in ascending ``blocks``, then ``order``. A first pass sums each block. Blocks
-    that start within a group's first ``rows_per_slice`` rows share one task, and every later block
-    gets its own, seeded with the total before it. Only large groups have such blocks, so the table
-    of seeds stays small and no task sees more than a slice and a block.
+    A first pass counts the rows of each block of the sequence. Blocks that start within a group's
+    first ``rows_per_slice`` rows are numbered together, and every later block on its own, from the
+    count before it. Only large groups have such blocks, so the table of offsets stays small, and no
+    task sees more of a group than a slice and a block. Keys and order must not be null.
     """
-    weight = F.lit(1) if weight is None else weight
-    block_names = [f"_block{level}" for level in range(len(blocks))]
-    rows = rows.withColumns(dict(zip(block_names, blocks)))
-    earlier = (
-        Window.partitionBy(*keys).orderBy(*block_names).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    seeds = (
-        rows.groupBy(*keys, *block_names)
-        .agg(F.count("*").alias("_rows"), F.sum(weight).alias("_weight"))
-        .select(
-            *keys,
-            *block_names,
-            F.sum("_rows").over(earlier).alias("_rows_before"),
-            F.sum("_weight").over(earlier).alias("_seed"),
-        )
-        .where(F.col("_rows_before") >= rows_per_slice)
-        .drop("_rows_before")
-    )
-    so_far = (
-        Window.partitionBy(*keys, "_seed")
-        .orderBy(*block_names, order)
-        .rowsBetween(Window.unboundedPreceding, 0)
+    order = [*leading_order, sequence_block()]
+    blocks = {f"_block{level}": column for level, column in enumerate(order)}
+    rows = rows.withColumns(blocks)
+    earlier = Window.partitionBy(*keys).orderBy(*blocks).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        rows.groupBy(*keys, *blocks)
+        .count()
+        .select(*keys, *blocks, F.sum("count").over(earlier).alias("_offset"))
+        .where(F.col("_offset") >= rows_per_slice)
     )
+    in_slice = F.row_number().over(Window.partitionBy(*keys, "_offset").orderBy(*blocks, "row_seq"))
     return (
-        lookup(rows, seeds, [*keys, *block_names])
-        .withColumn(name, F.coalesce("_seed", F.lit(0)) + F.sum(weight).over(so_far))
-        .drop("_seed", *block_names)
+        lookup(rows, offsets, [*keys, *blocks])
+        .withColumn("position", F.coalesce("_offset", F.lit(0)) + in_slice)
+        .drop("_offset", *blocks)
     )
 
 

@@ -55,16 +55,19 @@ def spend_rollup(books: Books) -> DataFrame:
         F.array(F.lit(""), F.coalesce("category", F.lit("")), "account_name"),
     )
     year, named = F.substring("month", 1, 4), F.col("merchant").isNotNull()
+    sums = [total("spend").alias("spend"), F.sum("txn_count").alias("txn_count")]
     visits = Window.partitionBy(*keys, "merchant").orderBy("month")
     months = (
-        books.spend.select("*", F.explode(breakdowns).alias("breakdown", "name"))
-        .groupBy(*keys, "merchant", "month")
+        books.spend.groupBy(*books.by, "merchant", "month", "category", "account_name")
         .agg(total("spend").alias("spend"), F.count("*").alias("txn_count"))
+        .repartition(*books.by, "merchant")
+        .select("*", F.explode(breakdowns).alias("breakdown", "name"))
+        .groupBy(*keys, "merchant", "month")
+        .agg(*sums)
         .withColumn("last_year", F.lag(year).over(visits))
         .groupBy(*keys, "month")
         .agg(
-            total("spend").alias("spend"),
-            F.sum("txn_count").alias("txn_count"),
+            *sums,
             F.count_if(named).alias("in_month"),
             F.count_if(named & ~year.eqNullSafe(F.col("last_year"))).alias("new_in_year"),
             F.count_if(named & F.col("last_year").isNull()).alias("new_overall"),

@@ -23,8 +23,9 @@ def join_contained(texts: DataFrame, fragments: DataFrame, keys: Sequence[str])
     lengths = fragments.select(F.length("_run")).dropna().distinct().collect()
     runs = [character_runs(F.col("text"), length) for (length,) in lengths or [(_OPENING,)]]
     texts = texts.withColumn("_run", F.explode(F.concat(*runs)))
+    # Spark would underestimate the exploded texts, and might broadcast them.
     return (
-        lookup(texts, fragments, [*keys, "_run"], "inner")
+        lookup(texts, fragments.hint("merge"), [*keys, "_run"], "inner")
         .where(F.col("text").contains(F.col("fragment")))
         .drop("_run")
     )

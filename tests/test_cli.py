@@ -1,10 +1,13 @@
 """The command line. The damaged export is made up for the test."""
 
+from pathlib import Path
+
 import pytest
 
 from hearthledger.cli import main
 from hearthledger.plans import catalogue
-from tests.support import HEADER, by_sql, export, write_tables
+from hearthledger.streaming import outflow
+from tests.support import HEADER, by_sql, export, ledger_of, numbered, rows_of, txn, write_tables
 
 
 @pytest.mark.parametrize(("text", "code"), [(HEADER, 0), (HEADER + "soon", 1)])
@@ -35,3 +38,30 @@ def test_a_folder_without_households_is_an_error(spark, tmp_path, capsys):
     source = ["--export-folder", str(tmp_path), "--output", str(tmp_path / "table")]
     assert main(["ingest", "load", *source], spark) == 2
     assert "no files in subfolders named by household id" in capsys.readouterr().err
+
+
+def test_a_stored_model_scores_another_ledger(spark, awkward_dir, tmp_path):
+    model, scored = str(tmp_path / "model"), str(tmp_path / "scored")
+    assert main(["query", "category_prediction", awkward_dir, "--output", model], spark) == 0
+    data = write_tables(tmp_path, ledger_rows=numbered(txn(None, -1, None), txn(None, 1)))
+    arguments = [f"{data}/ledger_rows.parquet", "--model", model, "--output", scored]
+    assert main(["predict", *arguments], spark) == 0
+    (row,) = spark.read.parquet(scored).collect()
+    assert row.row_seq == 1 and row.predicted is not None
+
+
+def test_a_csv_ledger_is_classified_and_searched(spark, tmp_path, capsys):
+    examples = Path(__file__).parent.parent / "examples"
+    source = [str(examples / "exports" / "transactions.csv"), "--household", "1"]
+    target = ["--rules", str(examples / "rules.toml"), "--output", str(tmp_path)]
+    assert main(["classify", *source, *target], spark) == 0
+    assert main(["search", str(tmp_path), "--household", "1", "--text", "GROCER"], spark) == 0
+    assert "|      4|172.00|" in capsys.readouterr().out
+
+
+def test_a_stream_catches_up_and_is_compacted(spark, tmp_path):
+    landing, output = tmp_path / "landing", str(tmp_path / "output")
+    ledger_of(spark, txn("2026-01-05", -3)).write.parquet(str(landing))
+    assert main(["stream", "outflow", str(landing), "--output", output], spark) == 0
+    assert main(["compact", "outflow", "--output", output], spark) == 0
+    assert rows_of(outflow.read(spark, output), "outflow") == [(3,)] * 4

@@ -24,13 +24,31 @@ def rows(spark):
 
 
 @pytest.mark.parametrize("rows_per_slice", [1, 40, 10_000])
-def test_running_total_equals_a_window(rows, rows_per_slice):
-    expected = F.sum("weight").over(Window.partitionBy("owner").orderBy("at"))
-    blocks = [F.shiftright("at", 8)]
-    actual = skew.running_total(
-        rows, ["owner"], blocks, "at", "sum", F.col("weight"), rows_per_slice
-    )
-    assert sorted(rows_of(actual, "at", "sum")) == sorted(rows_of(rows, "at", expected))
+def test_position_equals_a_window(rows, rows_per_slice):
+    rows = rows.withColumn("row_seq", F.col("at") * 10_000)
+    heavy = F.col("weight") > 6
+    expected = F.row_number().over(Window.partitionBy("owner").orderBy(heavy, "row_seq"))
+    actual = skew.with_position(rows, ["owner"], [heavy], rows_per_slice)
+    assert sorted(rows_of(actual, "at", "position")) == sorted(rows_of(rows, "at", expected))
+
+
+def test_salting_spreads_a_hot_key_and_changes_no_row(spark, rows):
+    names = spark.createDataFrame([(0, "hot"), (1, "warm")], "owner int, name string")
+    with settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
+        hot = F.col("owner").isin(*skew.hot_keys(rows, "owner", 0.3))
+        salted = skew.lookup(rows, names, ["owner"], hot=hot)
+        joined = rows_of(salted, "at", "name", F.spark_partition_id())
+    expected = rows_of(rows.join(names, "owner", "left"), "at", "name")
+    assert sorted(row[:2] for row in joined) == sorted(expected)
+    assert len({task for _, name, task in joined if name == "hot"}) == 8
+
+
+def test_a_side_is_broadcast_only_within_its_proven_bound(rows):
+    def plan(bound):
+        return executed_plan(rows.join(skew.of_known_size(rows.select("at"), bound), "at"))
+
+    assert "Broadcast" in plan(skew.BROADCAST_ROWS)
+    assert "Broadcast" not in plan(skew.BROADCAST_ROWS + 1)
 
 
 @pytest.mark.parametrize("bits", [0, 6, 20])

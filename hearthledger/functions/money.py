@@ -22,6 +22,11 @@ def total(column: str, where: Column | None = None) -> Column:
     return as_total(F.sum(value))
 
 
+def cents(amount: Column) -> Column:
+    """A single amount as a whole number of cents."""
+    return (amount * 100).cast("bigint")
+
+
 def ratio(numerator: Column, denominator: Column) -> Column:
     """The unrounded quotient as a double; null if the denominator is zero."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))

@@ -50,14 +50,7 @@ def household_segments(books: Books, segments: int = 5, seed: int = 1) -> DataFr
         known = F.lit(sorted(distinct)).cast("array<array<double>>")
         members = profiles.withColumn("cluster", F.array_position(known, F.col("profile")))
 
-    centres = _centres(members, len(names) + 1)
-    while len(centres) < min(segments, len(distinct)):
-        # k-means left a cluster empty: the profile that fits worst becomes a segment of its own.
-        outlier = members.orderBy(F.desc(_distance(centres)), "profile").first().profile
-        moved = F.when(F.col("profile") == F.lit(outlier), max(centres) + 1)
-        members = members.withColumn("cluster", F.coalesce(moved, "cluster"))
-        centres = _centres(members, len(names) + 1)
-
+    members, centres = _split_until(members, min(segments, len(distinct)), len(names) + 1)
     clusters = F.lit(sorted(centres)).cast("array<bigint>")
     return members.select(
         "household_id",
@@ -67,6 +60,22 @@ def household_segments(books: Books, segments: int = 5, seed: int = 1) -> DataFr
     )
 
 
+def _split_until(
+    members: DataFrame, wanted: int, dimensions: int
+) -> tuple[DataFrame, dict[int, list[float]]]:
+    """Make up for clusters that k-means left empty: the worst-fitting profile gets its own."""
+    centres = _centres(members, dimensions)
+    while len(centres) < wanted:
+        is_mixed = (F.min("profile") != F.max("profile")).alias("is_mixed")
+        mixed = members.groupBy("cluster").agg(is_mixed).where("is_mixed")
+        divisible = members.join(mixed, "cluster", "left_semi")
+        outlier = divisible.orderBy(F.desc(_distance(centres)), "profile").first().profile
+        moved = F.when(F.col("profile") == F.lit(outlier), max(centres) + 1)
+        members = members.withColumn("cluster", F.coalesce(moved, "cluster"))
+        centres = _centres(members, dimensions)
+    return members, centres
+
+
 def _centres(members: DataFrame, dimensions: int) -> dict[int, list[float]]:
     mean = F.array(*(F.avg(F.col("profile")[place]) for place in range(dimensions)))
     return dict(members.groupBy("cluster").agg(mean).collect())

@@ -12,6 +12,8 @@ from hearthledger.operators.components import connected_components
 from hearthledger.operators.skew import lookup, ranked
 from hearthledger.sources.workspace import materialise
 
+_LONG_NAME_TRIGRAMS = 100
+
 
 def alias_groups(ledger: DataFrame, max_merchants_per_stem: int = 20) -> DataFrame:
     """Group merchant names that are connected through shared bank texts, under the commonest name.
@@ -55,7 +57,7 @@ def similar_names(ledger: DataFrame, threshold: Fraction = Fraction(4, 5)) -> Da
     This is an exact prefix-filter join (Wang, Li and Feng, "Can we beat the prefix filtering?",
     2012). With trigrams ordered from rare to common, similar sets must share two trigrams near
     their front, so sets meet on such pairs and never on a common word like "Market". Names with the
-    same set are compared once, and a bitmap of each set rules out most others as they meet.
+    same set, or *shape*, are compared once, and a bitmap rules out most sets as they meet.
     """
     if not 0.5 < threshold <= 1:
         raise ValueError("the threshold must be above 1/2 and at most 1")
@@ -63,9 +65,9 @@ def similar_names(ledger: DataFrame, threshold: Fraction = Fraction(4, 5)) -> Da
         ledger.select("merchant")
         .distinct()
         .withColumn("grams", trigrams(F.col("merchant")))
-        .withColumn("shape", F.array_join("grams", "")),
+        .withColumn("shape", F.unhex(F.sha2(F.array_join("grams", ""), 224))),
         "merchant-trigrams",
-    ).where(F.col("shape") != "")
+    ).where(F.array_size("grams") > 0)
     postings = names.select("shape", "grams").distinct()
     postings = postings.select("shape", F.explode("grams").alias("gram"))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
@@ -88,27 +90,39 @@ def similar_names(ledger: DataFrame, threshold: Fraction = Fraction(4, 5)) -> Da
     )
 
 
-def _similar_shapes(shapes: DataFrame, threshold: Fraction) -> DataFrame:
-    low, high = threshold.as_integer_ratio()
-
-    def close_enough(different: Column, sizes: Column) -> Column:
-        return different * (high + low) <= sizes * (high - low)
+def _signatures(shapes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The keys under which each set meets others: pairs of trigrams from its front.
 
+    Very long names have too many pairs and use single trigrams. Names that could be similar to one
+    of them get both kinds.
+    """
+    low, high = threshold.as_integer_ratio()
     size = F.size("grams")
     front = F.slice("grams", 1, size - F.ceil(size * low / high).cast("int") + 2)
-    bitmap = F.aggregate(
-        "grams",
-        F.lit(0).cast("bigint"),
-        lambda bits, gram: bits.bitwiseOR(
-            F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(gram), F.lit(64)))
-        ),
-    )
-    signatures = (
+
+    def with_bit(bits: Column, gram: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(gram), F.lit(64)))
+        return bits.bitwiseOR(bit)
+
+    bitmap = F.aggregate("grams", F.lit(0).cast("bigint"), with_bit)
+    later = F.slice("front", F.col("place") + 2, F.size("front"))
+    paired = F.when(F.col("size") <= _LONG_NAME_TRIGRAMS, later).otherwise(F.array())
+    alone = F.when(F.col("size") * high >= _LONG_NAME_TRIGRAMS * low, F.lit([""]))
+    return (
         shapes.withColumns({"size": size, "bitmap": bitmap, "front": front})
         .select("*", F.posexplode("front").alias("place", "first"))
-        .withColumn("second", F.explode(F.slice("front", F.col("place") + 2, F.size("front"))))
+        .withColumn("second", F.explode(F.concat(paired, alone.otherwise(F.array()))))
         .select(F.xxhash64("first", "second"), "shape", "size", "bitmap")
     )
+
+
+def _similar_shapes(shapes: DataFrame, threshold: Fraction) -> DataFrame:
+    low, high = threshold.as_integer_ratio()
+
+    def close_enough(different: Column, sizes: Column) -> Column:
+        return different * (high + low) <= sizes * (high - low)
+
+    signatures = _signatures(shapes, threshold)
     left, right = (
         signatures.toDF("signature", f"shape_{side}", f"size_{side}", f"bitmap_{side}")
         for side in "ab"

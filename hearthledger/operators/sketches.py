@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthledger.functions.money import AMOUNT
+from hearthledger.functions.money import AMOUNT, cents
 from hearthledger.functions.months import month_of
 from hearthledger.operators.books import Books
 from hearthledger.operators.rankings import ALL_MONTHS
@@ -51,7 +51,6 @@ def spend_quantiles(books: Books, sketch_size: int = 4096) -> DataFrame:
 
     Every estimate is a real purchase. At the default size its rank is off by under 0.1%.
     """
-    cents = (F.col("spend") * 100).cast("bigint")
     estimates = F.kll_sketch_get_quantile_bigint("sketch", F.lit(list(QUANTILES.values())))
     dollars = {
         name: (estimates[place].cast("decimal(18,0)") / 100).cast(AMOUNT)
@@ -64,7 +63,7 @@ def spend_quantiles(books: Books, sketch_size: int = 4096) -> DataFrame:
             F.count("*").alias("txn_count"),
             F.min("spend").alias("smallest"),
             F.max("spend").alias("largest"),
-            F.kll_sketch_agg_bigint(cents, sketch_size).alias("sketch"),
+            F.kll_sketch_agg_bigint(cents(F.col("spend")), sketch_size).alias("sketch"),
         )
         .withColumns(dollars)
         .drop("sketch")

@@ -21,6 +21,8 @@ def read_csv_ledger(
 ) -> DataFrame:
     """Read a file of any size with Spark's CSV source; ``row_seq`` follows the file's order.
 
+    A record with a value beyond the header's last column fails the job, as its fields have shifted.
+
     Args:
         spark: The session.
         path: A single CSV file with a header.
@@ -28,10 +30,12 @@ def read_csv_ledger(
         multi_line: Allow line breaks in quoted fields. One task then has to read the whole file.
         strict_dates: Fail on a date that cannot be read, rather than treat it as missing.
     """
-    raw = spark.read.csv(str(path), header=True, escape='"', multiLine=multi_line)
-    if len(raw.inputFiles()) != 1:
+    reader = spark.read.options(header=True, escape='"', multiLine=multi_line)
+    headed = reader.csv(str(path))
+    if len(headed.inputFiles()) != 1:
         raise ValueError(f"{path} must be one file: several could differ in their columns")
-    require_columns(raw, REQUIRED_HEADERS, str(path))
+    require_columns(headed, REQUIRED_HEADERS, str(path))
+    raw = reader.schema(f"{headed.schema.toDDL()}, _surplus string").csv(str(path))
 
     def field(title: str) -> Column:
         value = raw[title] if title in raw.columns else F.lit(None).cast("string")
@@ -43,11 +47,14 @@ def read_csv_ledger(
         (F.col("_metadata.file_block_start") + in_block).alias("row_seq"),
         F.lit(household_id).cast("bigint").alias("household_id"),
         *(field(title).alias(column) for column, title in HEADERS.items()),
+        "_surplus",
     )
+    overlong = F.raise_error(F.concat(F.lit("more fields than the header: "), "_surplus"))
+    texts = texts.where(F.when(F.col("_surplus").isNull(), True).otherwise(overlong))
     date_text = F.col("date_text")
     txn_ts = parse_timestamp(date_text)
     if strict_dates:
         failure = F.raise_error(F.concat(F.lit("unreadable date: "), date_text))
         txn_ts = F.coalesce(txn_ts, F.when(date_text.isNotNull(), failure))
     typed = texts.withColumns({"txn_ts": txn_ts, "amount": parse_amount(F.col("amount_text"))})
-    return typed.drop("date_text", "amount_text")
+    return typed.drop("date_text", "amount_text", "_surplus")

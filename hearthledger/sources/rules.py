@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import tomllib
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Set
+from dataclasses import dataclass, field, fields
 from pathlib import Path
 from typing import Any
 
@@ -13,6 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthledger.policy import Policy
 from hearthledger.sources.tables import COLUMNS, read_table, schema_of
 
+_REQUIRED_KEYS = {
+    "households": {"household_id"},
+    "category_overrides": {"merchants", "from_category", "to_category"},
+    "income_rules": {"source_label"},
+}
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -51,34 +57,39 @@ class Rules:
         in the order written. Keys are named like the columns of the rule tables.
         """
         document = tomllib.loads(Path(path).read_text(encoding="utf-8"))
-        _reject_unknown(document, {"policy", "household"}, "the rules file")
-        households, overrides, income_rules = [], [], []
+        _check_keys(document, "the rules file", {"policy", "household"})
+        households, overrides, income_rules = {}, [], []
         for household in document.get("household", []):
-            owner = {"household_id": household["household_id"]}
+            owner = {"household_id": household.get("household_id")}
             for rule in household.pop("override", []):
                 overrides.append({**rule, **owner, "override_id": len(overrides) + 1})
             for rule in household.pop("income_rule", []):
                 income_rules.append({**rule, **owner, "rule_id": len(income_rules) + 1})
-            households.append(household)
-        conventions = {
-            name: tuple(value) if isinstance(value, list) else value
-            for name, value in document.get("policy", {}).items()
-        }
+            if households.setdefault(owner["household_id"], household) is not household:
+                raise ValueError(f"household {owner['household_id']} has two sections")
         return cls(
-            _frame(spark, "households", households),
+            _frame(spark, "households", list(households.values())),
             _frame(spark, "category_overrides", overrides),
             _frame(spark, "income_rules", income_rules),
-            Policy(**conventions),
+            _policy(document.get("policy", {})),
         )
 
 
-def _reject_unknown(section: Mapping[str, Any], known: set[str], what: str) -> None:
-    unknown = sorted(section.keys() - known)
-    if unknown:
-        raise ValueError(f"unknown keys in {what}: {', '.join(unknown)}")
+def _check_keys(
+    section: Mapping[str, Any], what: str, known: Set[str], required: Set[str] = frozenset()
+) -> None:
+    for problem, keys in (("unknown", set(section) - known), ("missing", required - set(section))):
+        if keys:
+            raise ValueError(f"{problem} keys in {what}: {', '.join(sorted(keys))}")
 
 
 def _frame(spark: SparkSession, table: str, sections: list[dict[str, Any]]) -> DataFrame:
     for section in sections:
-        _reject_unknown(section, set(COLUMNS[table]), table)
+        _check_keys(section, table, set(COLUMNS[table]), _REQUIRED_KEYS[table])
     return spark.createDataFrame(sections, schema_of(table))
+
+
+def _policy(section: Mapping[str, Any]) -> Policy:
+    _check_keys(section, "policy", {setting.name for setting in fields(Policy)})
+    lists = {name: tuple(value) for name, value in section.items() if isinstance(value, list)}
+    return Policy(**{**section, **lists})

@@ -1,8 +1,14 @@
-"""One alert as soon as a category's outflow in a month passes a multiple of the month before."""
+"""One alert as soon as a category's outflow in a month passes a multiple of the month before.
+
+Which row does that depends on the order of a category's rows, so they cannot be summed beforehand.
+A task holds one key's rows of one micro-batch, at about 40 bytes each; the feed's batch limit is
+what bounds that.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -11,13 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from hearthledger.functions.money import TOTAL
+from hearthledger.functions.money import TOTAL, cents
 from hearthledger.functions.months import month_of
 from hearthledger.streaming import sinks
 from hearthledger.streaming.batches import first_arrivals
 
 FACTOR = 2
-MIN_OUTFLOW = 100
+MIN_OUTFLOW_CENTS = 100_00
 
 _COLUMNS = ["household_id", "category", "month", "row_seq", "outflow", "previous_outflow"]
 _FIGURES = f"row_seq bigint, outflow {TOTAL}, previous_outflow {TOTAL}"
@@ -28,6 +34,7 @@ _STATE = f"months array<struct<category:string, month:int, outflow:{TOTAL}, aler
 # A household's categories are spread over this many state keys. Each key costs milliseconds per
 # batch, so a key for every category would take longer than the rows themselves.
 _LANES = 4
+_ROWS_AT_A_TIME = 65_536
 
 
 def start(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -36,7 +43,7 @@ def start(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQu
     The state is one running sum per household, category and month.
     """
     outflows = feed.where((F.col("amount") < 0) & F.col("txn_ts").isNotNull()).drop("received_at")
-    year_zero = F.make_date(F.lit(0), F.lit(1), F.lit(1))
+    month_zero = F.make_date(F.lit(0), F.lit(1), F.lit(1))
     alerts = (
         first_arrivals(outflows)
         .where(F.col("category").isNotNull())
@@ -46,11 +53,11 @@ def start(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQu
             F.pmod(F.xxhash64("category"), F.lit(_LANES)).alias("lane"),
             "row_seq",
             (F.year("txn_ts") * 12 + F.month("txn_ts") - 1).alias("month"),
-            (-F.col("amount")).alias("spent"),
+            cents(-F.col("amount")).alias("spent"),
         )
         .groupBy("household_id", "lane")
         .applyInPandasWithState(_update, _RAISED, _STATE, "append", GroupStateTimeout.NoTimeout)
-        .withColumn("month", month_of(F.add_months(year_zero, F.col("month"))))
+        .withColumn("month", month_of(F.add_months(month_zero, F.col("month"))))
     )
     return sinks.start_appending(alerts, folder, every)
 
@@ -60,25 +67,35 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_appended(spark, folder, _TABLE)
 
 
+def _in_feed_order(chunks: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+    names = ("row_seq", "category", "month", "spent")
+    parts = ([chunk[name].to_numpy() for name in names] for chunk in chunks)
+    columns = [np.concatenate(column) for column in zip(*parts)]
+    order = np.argsort(columns[0])
+    for begin in range(0, len(order), _ROWS_AT_A_TIME):
+        places = order[begin : begin + _ROWS_AT_A_TIME]
+        yield from zip(*(column[places].tolist() for column in columns))
+
+
+def _dollars(amount: int) -> Decimal:
+    return Decimal(amount).scaleb(-2)
+
+
 def _update(
     key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     (stored,) = state.get if state.exists else ([],)
-    sums = {(category, month): outflow for category, month, outflow, _ in stored}
+    sums = {(category, month): int(outflow * 100) for category, month, outflow, _ in stored}
     alerted = {(category, month) for category, month, _, done in stored if done}
-    names = ("row_seq", "category", "month", "spent")
-    parts = [[chunk[name].to_numpy() for name in names] for chunk in chunks]
-    columns = [np.concatenate(column) for column in zip(*parts)]
-    arrival = np.argsort(columns[0])
     raised = []
-    for row_seq, category, month, spent in zip(*(column[arrival].tolist() for column in columns)):
+    for row_seq, category, month, spent in _in_feed_order(chunks):
         cell = (category, month)
         outflow = sums[cell] = sums.get(cell, 0) + spent
         previous = sums.get((category, month - 1))
-        too_much = previous and outflow > FACTOR * previous and outflow >= MIN_OUTFLOW
+        too_much = previous and outflow > FACTOR * previous and outflow >= MIN_OUTFLOW_CENTS
         if too_much and cell not in alerted:
             alerted.add(cell)
-            raised.append((key[0], *cell, row_seq, outflow, previous))
-    state.update(([(*cell, outflow, cell in alerted) for cell, outflow in sums.items()],))
+            raised.append((key[0], *cell, row_seq, _dollars(outflow), _dollars(previous)))
+    state.update(([(*cell, _dollars(sums[cell]), cell in alerted) for cell in sums],))
     if raised:
         yield pd.DataFrame(raised, columns=_COLUMNS)

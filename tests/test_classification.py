@@ -113,8 +113,17 @@ def test_missing_columns_are_named(spark, tmp_path):
         read_table(spark, tmp_path, "ledger_rows")
 
 
-def test_a_misspelt_rule_key_is_refused(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("mistake", "message"),
+    [
+        ('tracked_acounts = ["Card"]', "unknown keys in households: tracked_acounts"),
+        ("[policy]\nyear = 2026", "unknown keys in policy: year"),
+        ("[[household.income_rule]]", "missing keys in income_rules: source_label"),
+        ("[[household]]\nhousehold_id = 1", "household 1 has two sections"),
+    ],
+)
+def test_a_faulty_rules_file_is_refused(spark, tmp_path, mistake, message):
     path = tmp_path / "rules.toml"
-    path.write_text('[[household]]\nhousehold_id = 1\ntracked_acounts = ["Card"]\n')
-    with pytest.raises(ValueError, match="tracked_acounts"):
+    path.write_text(f"[[household]]\nhousehold_id = 1\n{mistake}\n")
+    with pytest.raises(ValueError, match=message):
         Rules.from_toml(spark, path)

@@ -169,3 +169,10 @@ def test_a_large_file_fails_on_an_unreadable_date_unless_told_not_to(spark, tmp_
         read_csv_ledger(spark, path, 1, multi_line=True).collect()
     lenient = read_csv_ledger(spark, path, 1, multi_line=True, strict_dates=False)
     assert rows_of(lenient, "txn_ts", "merchant") == [(None, "Two\nLines"), (None, None)]
+
+
+def test_a_large_file_fails_on_shifted_fields(spark, tmp_path):
+    path = tmp_path / "transactions.csv"
+    path.write_text("\ufeffOriginal Statement," + HEADER + "POS,1/5/26,Shop,Goods,Card,-1,234.50\n")
+    with pytest.raises(PySparkException, match="more fields than the header: 234.50"):
+        read_csv_ledger(spark, path, 1).select("amount").collect()

@@ -53,6 +53,8 @@ def test_similar_names_are_exactly_the_brute_force_pairs(spark):
             cut = rng.randrange(len(name) + 1)
             name = name[:cut] + rng.choice(["", " ", "A", "b"]) + name[cut + rng.randrange(2) :]
             names.add(name)
+    endless = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=20_000))
+    names |= {endless[:length] for length in (*range(70, 135, 2), 19_000, 20_000)}
 
     def trigrams(name):
         squeezed = name.lower().replace(" ", "")

@@ -8,6 +8,7 @@ from statistics import fmean, median
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import functions as F
 
 from hearthledger import Books
@@ -136,6 +137,17 @@ def test_equal_profiles_share_a_segment(spark):
     assert found[1] == found[2] and {found[1], found[3]} == {1, 2}
 
 
+def test_no_segment_is_empty_even_if_k_means_finds_one_cluster(spark, monkeypatch):
+    monkeypatch.setattr(
+        KMeansModel, "transform", lambda _, rows: rows.withColumn("cluster", F.lit(0))
+    )
+    rows = [txn("2026-01-01", -1, "A", "A", household_id=owner) for owner in range(1, 5)]
+    rows += [txn("2026-01-01", -owner, "B", "B", household_id=owner) for owner in range(1, 5)]
+    books = Books.from_ledger(ledger_of(spark, *rows), plain_rules(spark))
+    found = rows_of(segments.household_segments(books, segments=3), "segment")
+    assert sorted(found) == [(1,), (1,), (2,), (3,)]
+
+
 def test_withheld_income_rules_are_found_again(spark, sample_dir):
     ledger, rules = inputs.ledger(spark, sample_dir), inputs.rules(spark, sample_dir, inputs.POLICY)
     withheld = F.col("household_id") % 3 == 0

@@ -11,6 +11,7 @@ from hearthledger.operators import classify, rulebook
 from hearthledger.operators.books import Books, has_flow, rows_in
 from hearthledger.operators.classify import OUTGOING_FLOWS, REFUND
 from hearthledger.operators.dedup import drop_reimports, first_import, per_transaction
+from hearthledger.operators.skew import narrowed
 from hearthledger.sources.rules import Rules
 
 
@@ -86,8 +87,9 @@ def missing_accounts(ledger: DataFrame, households: DataFrame) -> DataFrame:
 
 def override_audit(ledger: DataFrame, rules: Rules) -> DataFrame:
     """The rows and money that each override corrects at its turn; idle rules are left out."""
+    named = rules.overrides.select("household_id", F.explode("merchants").alias("merchant"))
     return (
-        classify.in_scope(drop_reimports(ledger), rules)
+        classify.in_scope(drop_reimports(narrowed(ledger, named)), rules)
         .select("household_id", "amount", F.inline(rulebook.override_trail()))
         .groupBy("override_id", "household_id", "from_category", "to_category")
         .agg(F.count("*").alias("rows_hit"), total("amount").alias("amount_hit"))

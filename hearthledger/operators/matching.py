@@ -61,9 +61,12 @@ def transfer_pairing(ledger: DataFrame, policy: Policy, within_days: int = 5) ->
     Each leg prefers the opposite amount that is fewest days away, then the earliest in the feed.
     Two legs that prefer each other are a pair.
     """
+    is_transfer = F.col("category").isin(policy.transfer_category, policy.card_payment_category)
+    # A leg's first import may have another category, so its copies are found by their amount.
+    moved = ledger.where(is_transfer).select("household_id", "amount").distinct()
     legs = materialise(
-        drop_reimports(ledger.where(F.col("amount") != 0))
-        .where(F.col("category").isin(policy.transfer_category, policy.card_payment_category))
+        drop_reimports(lookup(ledger, moved, moved.columns, "left_semi"))
+        .where(is_transfer)
         .where(F.col("txn_ts").isNotNull() & F.col("account_name").isNotNull())
         .select("row_seq", "household_id", "account_name", "amount", _day_number().alias("day")),
         "transfer-legs",

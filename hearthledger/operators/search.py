@@ -151,15 +151,13 @@ def _page_order() -> list[Column]:
     ]
 
 
-def spend_pages(
-    books: Books, requests: DataFrame, kinds: tuple[str, ...] = SPEND_KINDS
-) -> DataFrame:
+def spend_pages(books: Books, requests: DataFrame) -> DataFrame:
     """The first page of filtered, sorted spend for every search and click.
 
     A category click covers all months, and a merchant click finds every name that contains the
     clicked one. Text sorts as in a dictionary. Pages are cut before rows are shuffled.
     """
-    asked = _interpret(requests, kinds, (*_FILTERS, *_ORDERING))
+    asked = _interpret(requests, SPEND_KINDS, (*_FILTERS, *_ORDERING))
     rows = books.spend.withColumns({"of_income": F.lit(False), "txn_date": day_of("txn_ts")})
     matches = _select(rows, asked, books.policy)
     pages = ranked(matches, ["selection"], _page_order(), books.policy.page_size, "position")
@@ -175,11 +173,9 @@ def spend_pages(
     )
 
 
-def income_listings(
-    books: Books, requests: DataFrame, kinds: tuple[str, ...] = INCOME_KINDS
-) -> DataFrame:
+def income_listings(books: Books, requests: DataFrame) -> DataFrame:
     """All payments, newest first, for every click on an income source or on a month's income."""
-    asked = _interpret(requests, kinds, _FILTERS)
+    asked = _interpret(requests, INCOME_KINDS, _FILTERS)
     rows = books.income.withColumns({"of_income": F.lit(True), "txn_date": day_of("txn_ts")})
     matches = _select(rows, asked, books.policy)
     listed = with_position(matches, ["selection"], [-F.unix_date("txn_date")])

@@ -48,6 +48,18 @@ def of_known_size(table: DataFrame, rows_at_most: int) -> DataFrame:
     return table.hint("broadcast" if rows_at_most <= BROADCAST_ROWS else "merge")
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop the rows whose key is not among ``wanted``, if few enough keys are wanted to broadcast.
+
+    Otherwise all rows are kept, since a shuffle would cost what it saves. So use it only to spare
+    later steps rows that they would ignore anyway.
+    """
+    wanted = wanted.distinct()
+    if wanted.count() > BROADCAST_ROWS:
+        return rows
+    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+
+
 def hot_keys(rows: DataFrame, key: str, min_share: float = 0.02) -> tuple:
     """At most ``1 / min_share`` values of a key, among them all with that share of the rows."""
     return tuple(sorted(rows.stat.freqItems([key], min_share).first()[0]))

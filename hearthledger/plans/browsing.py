@@ -3,45 +3,52 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthledger.operators import search
+from hearthledger.operators.books import Books
+from hearthledger.operators.skew import narrowed
 from hearthledger.plans import inputs
 from hearthledger.plans.inputs import POLICY
 from hearthledger.policy import Policy
 
 
+def _asked(
+    spark: SparkSession, data_dir: str, policy: Policy, kind: str
+) -> tuple[Books, DataFrame]:
+    """The books of the households that made requests of a kind, and those requests."""
+    requests = inputs.requests(spark, data_dir).where(F.col("request_kind") == kind)
+    ledger = narrowed(inputs.ledger(spark, data_dir), requests.select("household_id"))
+    return Books.from_ledger(ledger, inputs.rules(spark, data_dir, policy)), requests
+
+
 def transaction_search(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """The first page of filtered and sorted spend for every search."""
-    books, requests = inputs.books(spark, data_dir, policy), inputs.requests(spark, data_dir)
-    return search.spend_pages(books, requests, ("search",))
+    return search.spend_pages(*_asked(spark, data_dir, policy, "search"))
 
 
 def category_drilldown(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """The first page of a category's spend, over all months, for every click on one."""
-    books, requests = inputs.books(spark, data_dir, policy), inputs.requests(spark, data_dir)
-    return search.spend_pages(books, requests, ("category",))
+    return search.spend_pages(*_asked(spark, data_dir, policy, "category"))
 
 
 def merchant_drilldown(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """The first page of spend at names that contain the merchant, for every click on one."""
-    books, requests = inputs.books(spark, data_dir, policy), inputs.requests(spark, data_dir)
-    return search.spend_pages(books, requests, ("merchant",))
+    return search.spend_pages(*_asked(spark, data_dir, policy, "merchant"))
 
 
 def income_source_drilldown(
     spark: SparkSession, data_dir: str, policy: Policy = POLICY
 ) -> DataFrame:
     """All payments of a source, newest first, for every click on one."""
-    books, requests = inputs.books(spark, data_dir, policy), inputs.requests(spark, data_dir)
-    return search.income_listings(books, requests, ("income_source",))
+    return search.income_listings(*_asked(spark, data_dir, policy, "income_source"))
 
 
 def income_month_drilldown(
     spark: SparkSession, data_dir: str, policy: Policy = POLICY
 ) -> DataFrame:
     """All payments of a month, newest first, for every click on a month's income."""
-    books, requests = inputs.books(spark, data_dir, policy), inputs.requests(spark, data_dir)
-    return search.income_listings(books, requests, ("income_month",))
+    return search.income_listings(*_asked(spark, data_dir, policy, "income_month"))
 
 
 def selection_totals(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:

@@ -61,11 +61,20 @@ class Site:
         index = self.store.write("index", version, index)
         return index.where(F.col("document_version") == version).drop("document_version")
 
+    def _live_versions(self) -> list[int]:
+        """The versions that still hold a current document: at most one per run so far."""
+        if len(self.store.versions) <= 1:
+            return self.store.versions
+        live = self.index().select("document_version").distinct()
+        return [version for (version,) in live.collect()]
+
+    def superseded(self) -> list[str]:
+        """The folders of documents that have all been replaced, and so may be expired."""
+        stale = set(self.store.versions[:-1]) - set(self._live_versions())
+        return [self.store.path("documents", version) for version in sorted(stale)]
+
     def _stored(self, reader: DataFrameReader) -> DataFrame:
-        """Read the versions that still hold a current document: at most one per run so far."""
-        live = self.store.versions
-        if len(live) > 1:
-            live = [row[0] for row in self.index().select("document_version").distinct().collect()]
+        live = self._live_versions() or self.store.versions[-1:]
         stored = self.store.history("documents", reader, live)
         return stored.withColumnRenamed("version", "document_version")
 

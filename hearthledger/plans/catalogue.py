@@ -22,10 +22,11 @@ AREAS = (importing, cleaning, reporting, browsing, publishing, insights, learnin
 
 
 def queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every function that the modules of this package define."""
+    """Every public function that the modules of this package define."""
     return {
         name: member
         for area in AREAS
         for name, member in vars(area).items()
         if inspect.isfunction(member) and member.__module__ == area.__name__
+        if not name.startswith("_")
     }

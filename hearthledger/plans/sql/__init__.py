@@ -1,20 +1,21 @@
 """The queries restated as plain DuckDB SQL over the input tables, to check them against.
 
-The statements favour the obvious formulation over the fast one. A file may begin with a line
-``-- uses: a, b as c`` that names other files of this folder, which can then be read like tables.
+Each module of queries has a folder here; ``shared`` holds steps that several have in common. The
+statements favour the obvious formulation over the fast one. A file may begin with a line
+``-- uses: a, b as c`` that names other files, which it can then read like tables.
 """
 
 from __future__ import annotations
 
 import re
-from importlib.resources import files
+from pathlib import Path
 
-_FOLDER = files(__name__)
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 
 
 def exists(name: str) -> bool:
     """Whether there is SQL for a query."""
-    return (_FOLDER / f"{name}.sql").is_file()
+    return name in _FILES
 
 
 def statement(name: str) -> str:
@@ -24,7 +25,7 @@ def statement(name: str) -> str:
 
 
 def _parts(name: str, alias: str | None = None) -> dict[str, str]:
-    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    text = _FILES[name].read_text(encoding="utf-8")
     uses = re.match(r"-- uses: (.*)", text)
     parts: dict[str, str] = {}
     for used in uses.group(1).split(", ") if uses else []:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -18,8 +19,8 @@ _temporary_parent: ContextVar[str | None] = ContextVar("temporary_parent", defau
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Where that is unset, a session on one machine gets a temporary folder. A cluster is refused,
-    since its executors would each see a different one.
+    Where that is unset, a session on one machine gets a temporary folder for the life of the
+    process. A cluster is refused, since its executors would each see a different one.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -27,7 +28,9 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="hearthledger-"))
+    temporary = tempfile.TemporaryDirectory(prefix="hearthledger-", ignore_cleanup_errors=True)
+    atexit.register(temporary.cleanup)
+    context.setCheckpointDir(temporary.name)
     return context.getCheckpointDir()
 
 

@@ -30,17 +30,15 @@ _FIGURES = f"row_seq bigint, outflow {TOTAL}, previous_outflow {TOTAL}"
 _RAISED = f"household_id bigint, category string, month int, {_FIGURES}"
 _TABLE = f"household_id bigint, category string, month string, {_FIGURES}"
 _STATE = f"months array<struct<category:string, month:int, outflow:{TOTAL}, alerted:boolean>>"
-
-# A household's categories are spread over this many state keys. Each key costs milliseconds per
-# batch, so a key for every category would take longer than the rows themselves.
-_LANES = 4
 _ROWS_AT_A_TIME = 65_536
 
 
-def start(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def start(feed: DataFrame, folder: str, every: str | None = None, lanes: int = 4) -> StreamingQuery:
     """Watch a feed that arrives in ascending ``row_seq``. Later rows never change an alert.
 
-    The state is one running sum per household, category and month.
+    The state is one running sum per household, category and month. A household's categories are
+    spread over ``lanes`` state keys, a number that must not change once the stream has run. More
+    lanes split a large household further, but each key costs milliseconds per batch.
     """
     outflows = feed.where((F.col("amount") < 0) & F.col("txn_ts").isNotNull()).drop("received_at")
     month_zero = F.make_date(F.lit(0), F.lit(1), F.lit(1))
@@ -50,7 +48,7 @@ def start(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQu
         .select(
             "household_id",
             "category",
-            F.pmod(F.xxhash64("category"), F.lit(_LANES)).alias("lane"),
+            F.pmod(F.xxhash64("category"), F.lit(lanes)).alias("lane"),
             "row_seq",
             (F.year("txn_ts") * 12 + F.month("txn_ts") - 1).alias("month"),
             cents(-F.col("amount")).alias("spent"),

@@ -39,7 +39,7 @@ def replay(
     A table that fits one batch, or whose order does not matter, is read where it lies. Any other is
     first laid out in the shared folder as consecutive files.
     """
-    path = table_path(data_dir, table)
+    stored, path = read_table(spark, data_dir, table), table_path(data_dir, table)
     size = size_of(spark, path)
     if order is None or size <= batch_bytes:
         # A stream's path must be a folder or a pattern, and the table may be a single file.
@@ -47,7 +47,7 @@ def replay(
         return read_feed(spark, f"{escaped[:-1]}[{escaped[-1]}]", table, batch_bytes)
     folder = scratch_folder(spark, "replay")
     files = math.ceil(size / batch_bytes * _FILES_PER_BATCH)
-    read_table(spark, data_dir, table).repartitionByRange(files, order).write.parquet(folder)
+    stored.repartitionByRange(files, order).write.parquet(folder)
     for name in names_in(spark, folder):
         if name.startswith("part-"):
             # A stream takes files by age, and range partitions are numbered in order.

@@ -95,6 +95,14 @@ def test_a_damaged_document_is_reported_and_then_repaired(spark, tmp_path, caplo
 
     dashboard.refresh(files, plain_rules(spark), tmp_path)
     assert published_spend(spark, tmp_path) == {1: 1, 2: 2}
+    assert Site(spark, tmp_path).superseded() == []
+
+
+def test_a_full_build_supersedes_the_documents_before_it(spark, tmp_path):
+    for amount in (1, 2):
+        dashboard.build(files_of(spark, export(1, purchase(amount))), plain_rules(spark), tmp_path)
+    assert published_spend(spark, tmp_path) == {1: 2}
+    assert Site(spark, tmp_path).superseded() == [f"{tmp_path}/documents/version=1"]
 
 
 def test_rejected_files_are_quarantined(spark, tmp_path):

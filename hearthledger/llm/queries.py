@@ -5,18 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthledger.llm import packing
-from hearthledger.llm.corpus import read
+from hearthledger.llm import language_id, language_model, packing, quality_classifier
+from hearthledger.llm.corpus import fold, read
+from hearthledger.llm.decontamination import contamination
 from hearthledger.llm.jaccard_join import near_duplicate_groups
+from hearthledger.llm.quality_rules import apply_rules
 from hearthledger.llm.substring_dedup import remove_repeats
+from hearthledger.llm.text_statistics import text_statistics
 from hearthledger.llm.token_counts import count_tokens
 from hearthledger.llm.tokenizer import Tokenizer
-from hearthledger.sources.workspace import scratch_folder
+from hearthledger.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
+from hearthledger.sources.workspace import materialise, scratch_folder
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
+GOOD_FROM = 0.7
+URL_RULES = (
+    UrlRule(ALLOW, "com"),
+    UrlRule(BLOCK, "example.com", "/en/"),
+    UrlRule(ALLOW, "www.example.com", "/en/"),
+    UrlRule(BLOCK, "net", "/es/"),
+    UrlRule(BLOCK, "net", "/fr/"),
+)
 
 
 def token_counts(
@@ -33,11 +45,57 @@ def token_counts(
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "cached")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by a rule or else by its path template."""
+    return filter_urls(read(spark, data_dir, "pages"), URL_RULES)
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates: five-word shingles, 80 percent alike."""
     return near_duplicate_groups(read(spark, data_dir, "documents"))
 
 
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document; a fifth of them is held out from learning."""
+    docs, held_out = read(spark, data_dir, "documents"), fold(5) == 0
+    predicted = language_id.predict(docs, language_id.fit(docs.where(~held_out)))
+    return predicted.select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte"
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of every document; a tenth of them is held out from learning."""
+    docs, held_out = read(spark, data_dir, "documents"), fold(10) == 0
+    scores = language_model.score(docs, language_model.fit(docs.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document gives away an item of the benchmark, and which one most."""
+    docs, benchmark = read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")
+    return contamination(docs, benchmark).drop("tiles")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good. Only good labels are used, and a quarter is held out."""
+    statistics = text_statistics(read(spark, data_dir, "documents"))
+    statistics, held_out = materialise(statistics, "text-statistics"), fold(4) == 2
+    web = statistics.where(~held_out)
+    good = read(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id")
+    score = quality_classifier.fit(web.join(good, "doc_id", "left_semi"), web).score()
+    scored = statistics.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document passes the quality rules of its language and source."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
+    judged = apply_rules(read(spark, data_dir, "documents"))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "scope", failed_rules)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 50-word repeats, and a digest of those it keeps."""
     single_spaced = F.regexp_replace("text", r"[ \x09-\x0D]{2,}|[\x09-\x0D]", " ")

@@ -23,10 +23,10 @@ Encode = Callable[[pa.Array], pa.ListArray]
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 _MAX_FILE_BYTES = 256 << 20
-_REMEMBERED_BYTES = 48 << 20
+_REMEMBERED_BYTES = 32 << 20
 _TEXTS_PER_CALL = 256
 _IDS = pa.list_(pa.uint32())
-_PROBE = "It's  a Test,\n of     spaces: 12 3 é ́ ΟΔΟΣ 中 文 <|endoftext|> 's !! ?\t end "
+_PROBE = "It's  a Test,\n of.\nthe     spaces: 12 3 é ́ ΟΔΟΣ 中 文 <|endoftext|> 's !! ?\t end "
 
 
 class Tokenizer:
@@ -36,9 +36,10 @@ class Tokenizer:
     are encoded whole: no truncation, padding or added tokens, and special strings inside a text are
     handled as the library does by default.
 
-    Set ``wordwise`` if the tokenizer never joins a word with the space after it, as holds for those
-    that split by a GPT-2 or CLIP pattern. A task then encodes each distinct word once, which gives
-    the same ids several times faster. A tokenizer that fails a trial of this is refused.
+    Set ``wordwise`` if the tokenizer never joins a word with the white space, comma or full stop
+    after it, as holds for those that split by a GPT-2 or CLIP pattern. A worker then encodes each
+    distinct word once, which gives the same ids several times faster. A tokenizer that fails a
+    trial of this is refused.
 
     Attributes:
         digest: Changes whenever the file or the version of its library does.
@@ -61,14 +62,17 @@ class Tokenizer:
 
     def loader(self, spark: SparkSession) -> Callable[[], Encode]:
         """What a task calls, once, to get a function from non-null texts to their lists of ids."""
-        content = spark.sparkContext.broadcast(self._content)
+        shared = spark.sparkContext.broadcast({"content": self._content})
         library, wordwise = self._library, self._wordwise
 
         def load() -> Encode:
-            # Spark already runs one task per core.
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            encode = _load(library, content.value)
-            return _WordwiseEncoder(encode) if wordwise else encode
+            # A worker keeps its copy of a broadcast from task to task, and so keeps the encoder.
+            own = shared.value
+            if "encode" not in own:
+                os.environ["TOKENIZERS_PARALLELISM"] = "false"
+                encode = _load(library, own["content"])
+                own["encode"] = _WordwiseEncoder(encode) if wordwise else encode
+            return own["encode"]
 
         return load
 
@@ -93,7 +97,7 @@ def _load(library: str, content: bytes) -> Encode:
 
 
 class _WordwiseEncoder:
-    """Encodes the distinct words of each block, and remembers the first few million of them."""
+    """Encodes the distinct words of each block, and remembers about the first million of them."""
 
     def __init__(self, encode: Encode) -> None:
         self._encode = encode
@@ -114,13 +118,17 @@ class _WordwiseEncoder:
 
 
 def _cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The bounds of texts, and every space after a character that is certainly not white space.
+    """The bounds of texts, and the places at which a word certainly ends.
 
-    Those are printable ASCII and U+00C0 to U+07FF, whose two bytes begin with 0xC3 to 0xDF.
+    It does before a space or line feed that follows printable ASCII or U+00C0 to U+07FF, whose two
+    bytes begin with 0xC3 to 0xDF, and before a comma or full stop that follows an ASCII letter.
     """
-    ends_word = (data > 0x20) & (data < 0x7F)
-    ends_word[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    visible = (data > 0x20) & (data < 0x7F)
+    visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    space = (data == ord(" ")) | (data == ord("\n"))
+    stop = (data == ord(",")) | (data == ord("."))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ends_word[:-1] & (data[1:] == 0x20)
+    is_cut[1:-1] = visible[:-1] & space[1:] | letter[:-1] & stop[1:]
     is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)

@@ -8,6 +8,12 @@ from tests import awkward
 from tests.support import write_tables
 
 
+def sample_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -28,11 +34,16 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(sample_tables("sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def smallest_dir():
+    return str(sample_tables("sf0.001"))
 
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     """The smallest sample tables, with awkward households added to them."""
-    tables = awkward.added_to(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    tables = awkward.added_to(sample_tables("sf0.001"))
     return write_tables(tmp_path_factory.mktemp("awkward"), **tables)

@@ -57,7 +57,7 @@ class Trellis:
             going_on *= backward
             evidence[: len(ahead)] *= backward
             ahead = evidence
-        emitted = np.zeros_like(self._emissions)
+        emitted = np.zeros(self._emissions.shape)
         states = np.arange(len(self._initial))
         for begin in range(0, len(self._symbols), 4096):
             part = slice(begin, begin + 4096)

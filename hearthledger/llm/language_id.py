@@ -59,8 +59,9 @@ def predict(docs: DataFrame, model: DataFrame) -> DataFrame:
     """Per document, ``lang_pred``, its ``score`` and its cross entropy in ``bits_per_byte``.
 
     Only letters count, in lower case. The score is the winner's probability if a language's
-    likelihood is two to the minus its bits; a tie goes to the first name. A text that is null or
-    has no letter is ``und`` with score 0, and so is every text if nothing was learned.
+    likelihood is two to the minus its bits; a tie goes to the first name. Spelling the text out
+    competes too, so a script that was not learned scores near 0. A text that is null or has no
+    letter is ``und`` with score 0, and so is every text if nothing was learned.
     """
     automata = sorted(tuple(row) for row in model.select("lang", "size", "edges").collect())
     shared = docs.sparkSession.sparkContext.broadcast(automata)
@@ -133,14 +134,15 @@ def _identify(block: pa.RecordBatch, automata: list[tuple[str, int, bytes]]) ->
         phrases, literals = cross_parse(columns, np.frombuffer(edges, _EDGE))
         bits[row] = sums(phrases * math.log2(size) + literals * literal_bits, bounds_of(counts))
 
-    known = (lengths > 1) & bool(automata)
+    known, fewest = (lengths > 1) & bool(automata), bits.min(axis=0)
+    rivals = np.vstack([bits, literal_bits + 8 * lengths])
     names = pa.array([*(lang for lang, _, _ in automata), UNDETERMINED])
     return pa.record_batch(
         {
             "doc_id": block["doc_id"],
             "lang_pred": names.take(np.where(known, bits.argmin(axis=0), len(automata))),
-            "score": known / np.exp2(bits.min(axis=0) - bits).sum(axis=0),
-            "bits_per_byte": pa.array(bits.min(axis=0) / lengths, mask=~known),
+            "score": known * np.exp2(-np.logaddexp2.reduce(fewest - rivals)),
+            "bits_per_byte": pa.array(fewest / lengths, mask=~known),
         }
     )
 

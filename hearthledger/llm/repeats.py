@@ -74,6 +74,15 @@ def seen_earlier(texts: DataFrame, width: int, lanes: int) -> DataFrame:
     return _search(texts, width, lanes, as_shingles=False, confirm=True)
 
 
+def with_runs(texts: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """Join texts to the ``runs`` found in them.
+
+    The finds grow with the corpus and are ten times their size on disk, by which Spark would judge
+    them, so they are never broadcast.
+    """
+    return texts.drop("runs").join(found.hint("merge"), "doc_id", how)
+
+
 def flat_runs(runs: pa.ListArray) -> tuple[np.ndarray, ...]:
     """The row, start and stop of every run in a column of ``RUNS``; a null has none."""
     counts = runs.value_lengths().fill_null(0).to_numpy()

@@ -16,7 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.llm.corpus import texts_of, workbench
-from hearthledger.llm.repeats import RUNS, flat_runs, lanes_for, maybe_shared, seen_earlier
+from hearthledger.llm.repeats import (
+    RUNS,
+    flat_runs,
+    lanes_for,
+    maybe_shared,
+    seen_earlier,
+    with_runs,
+)
 from hearthledger.llm.words import Words, binaries, blocks, bounds_of, covered, lists, ranges, sums
 from hearthledger.sources.workspace import materialise
 
@@ -44,7 +51,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, seed: int = 13) -> DataFra
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_without_windows(block, window) for block in blocks(batches))
 
-    return texts.join(repeats, "doc_id", "left").mapInArrow(cut, _RESULT)
+    return with_runs(texts, repeats, "left").mapInArrow(cut, _RESULT)
 
 
 def _repeated_windows(texts: DataFrame, window: int, width: int) -> DataFrame:
@@ -53,7 +60,7 @@ def _repeated_windows(texts: DataFrame, window: int, width: int) -> DataFrame:
         doubled = min(2 * width, window)
         survivors = _extended(maybe_shared(candidates, width, lanes), doubled - width)
         survivors = materialise(survivors, "survivors")
-        candidates = materialise(candidates.drop("runs").join(survivors, "doc_id"), "candidates")
+        candidates = materialise(with_runs(candidates, survivors, "inner"), "candidates")
         width = doubled
     return seen_earlier(candidates, window, lanes)
 

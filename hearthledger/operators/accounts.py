@@ -1,18 +1,22 @@
-"""Renamed accounts, recognised by the transactions that were imported under both names."""
+"""Renamed accounts, recognised by the transactions that were imported under both names.
+
+Shared transactions are summed per *circle*, the set of accounts that they occur under. A circle is
+known by its size and a digest of its accounts, so it is never gathered in one place.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthledger.functions.months import microseconds
-from hearthledger.operators.components import connected_components
+from hearthledger.functions.months import day_of, microseconds
+from hearthledger.operators.list_linking import ListLinking
 from hearthledger.operators.rulebook import is_tracked
-from hearthledger.operators.skew import lookup
+from hearthledger.operators.skew import lookup, with_running_total
 from hearthledger.sources.workspace import materialise
 
 _ACCOUNT = ["household_id", "account_name"]
-_CONTENT = ["household_id", "txn_ts", "merchant", "amount", "original_statement"]
+_CONTENT = ["household_id", "merchant", "amount", "original_statement"]
 
 
 def account_lineage(ledger: DataFrame, households: DataFrame, min_shared: int = 3) -> DataFrame:
@@ -22,15 +26,10 @@ def account_lineage(ledger: DataFrame, households: DataFrame, min_shared: int =
     they share ``min_shared`` transactions, and those are at least half of what one of them did
     during that time.
     """
-    transactions = materialise(
-        ledger.dropna(subset=["account_name", *_CONTENT])
-        .groupBy(F.xxhash64(*_CONTENT), *_CONTENT)
-        .agg(F.sort_array(F.collect_set("account_name")).alias("accounts"))
-        .select("household_id", "txn_ts", "accounts"),
-        "account-transactions",
-    )
-    activity = transactions.withColumn("account_name", F.explode("accounts")).drop("accounts")
-    members = connected_components(_links(transactions, activity, min_shared))
+    content = F.unhex(F.sha2(F.to_json(F.struct(*_CONTENT)), 224)).alias("content")
+    complete = ledger.dropna(subset=["account_name", "txn_ts", *_CONTENT])
+    activity = materialise(complete.select(*_ACCOUNT, "txn_ts", content).distinct(), "activity")
+    members = _linked_accounts(materialise(_memberships(activity), "circles"), min_shared)
     members = members.select("node.*", "root")
     last_used = activity.groupBy(*_ACCOUNT).agg(F.max("txn_ts").alias("last_used"))
     latest_first = -microseconds(F.col("last_used"))
@@ -48,61 +47,73 @@ def account_lineage(ledger: DataFrame, households: DataFrame, min_shared: int =
     )
 
 
-def _links(transactions: DataFrame, activity: DataFrame, min_shared: int) -> DataFrame:
-    """Edges that connect the same accounts as the links do, without listing every link.
+def _memberships(activity: DataFrame) -> DataFrame:
+    """For each account and circle, the transactions ``shared`` there.
 
-    Transactions are summed per *circle*, the set of names they occur under. Accounts that are in
-    the same circles are *twins*: they overlap with any other account alike, so one speaks for all.
-    A history copied to a thousand names thus takes one comparison and a thousand edges.
+    ``before`` and ``through`` count all of the account's transactions before the first of them and
+    up to the last, so that what it did in any shared span is a difference.
     """
+    digests = (F.bit_xor(F.xxhash64(F.lit(name), *_ACCOUNT)).alias(name) for name in "ab")
     circles = (
-        transactions.where(F.size("accounts") > 1)
-        .groupBy("household_id", "accounts")
-        .agg(F.count("*").alias("shared"), *_span("txn_ts", "txn_ts"))
-        .withColumn("circle", _digest(F.struct("household_id", "accounts")))
-        .withColumn("account_name", F.explode("accounts"))
-        .drop("accounts")
+        activity.groupBy("txn_ts", "content")
+        .agg(F.struct(F.count("*").alias("size"), *digests).alias("circle"))
+        .where(F.col("circle.size") > 1)
     )
-    accounts = (
-        circles.groupBy(*_ACCOUNT)
+    shared = materialise(lookup(activity, circles, ["txn_ts", "content"], "inner"), "shared")
+    involved = lookup(activity, shared.select(*_ACCOUNT).distinct(), _ACCOUNT, "left_semi")
+    moments = involved.groupBy(*_ACCOUNT, "txn_ts").count()
+    moments = with_running_total(moments, _ACCOUNT, day_of("txn_ts"), "txn_ts", "count", "through")
+    return (
+        lookup(shared, moments, [*_ACCOUNT, "txn_ts"], "inner")
+        .groupBy(F.struct(*_ACCOUNT).alias("node"), "circle")
         .agg(
-            _digest(F.sort_array(F.collect_list("circle"))).alias("circles"),
-            F.sum("shared").alias("shared"),
+            F.count("*").alias("shared"),
+            F.min(F.col("through") - F.col("count")).alias("before"),
+            F.max("through").alias("through"),
         )
-        .where(F.col("shared") >= min_shared)
     )
-    speakers = accounts.groupBy("circles").agg(F.min("account_name").alias("speaker"))
-    twins = lookup(accounts, speakers, ["circles"]).select(*_ACCOUNT, "speaker")
-    twins = materialise(twins, "twin-accounts")
-
-    spoken = circles.join(twins.where(F.col("account_name") == F.col("speaker")), _ACCOUNT)
-    overlaps = (
-        lookup(spoken, spoken.select("circle", F.col("speaker").alias("partner")), ["circle"])
-        .groupBy("household_id", "speaker", "partner")
-        .agg(F.sum("shared").alias("shared"), *_span("earliest", "latest"))
-        .where(F.col("shared") >= min_shared)
-    )
-    candidates = lookup(twins, overlaps, ["household_id", "speaker"], "inner")
-    dense = materialise(
-        lookup(activity, candidates, _ACCOUNT, "inner")
-        .where(F.col("txn_ts").between(F.col("earliest"), F.col("latest")))
-        .groupBy(*_ACCOUNT, "partner", "shared")
-        .count()
-        .where(F.col("shared") * 2 >= F.col("count"))
-        .select(*_ACCOUNT, F.col("partner").alias("speaker")),
-        "account-links",
+
+
+def _linked_accounts(memberships: DataFrame, min_shared: int) -> DataFrame:
+    """Look for each pair only in the last circle that it shares, with the largest circles first.
+
+    The two then share no more than either has up to that circle. That must reach ``min_shared``
+    for both, and for one of them half of its transactions during the circle's own span.
+    """
+    order = F.col("circle").withField("size", -F.col("circle.size"))
+    block = F.struct("list.size", F.shiftright("list.a", 56).alias("a"))
+    entries = with_running_total(
+        memberships.withColumn("list", order), ["node"], block, "list", "shared", "at_most"
     )
-    # An account that is linked to a speaker is linked to all its twins, which joins them up.
-    reached = dense.select("household_id", "speaker").distinct()
-    return dense.unionByName(lookup(twins, reached, reached.columns, "left_semi")).select(
-        F.struct(*_ACCOUNT).alias("one"),
-        F.struct("household_id", F.col("speaker").alias("account_name")).alias("other"),
+    too_busy = 2 * F.col("at_most") < F.col("through") - F.col("before")
+    linking = ListLinking(
+        demand=too_busy,
+        can_meet=lambda partner_too_busy: ~(too_busy & partner_too_busy),
+        best_pivots=[too_busy, F.col("through") - F.col("before")],
+        verify=lambda pairs: _linked(pairs, memberships, min_shared),
     )
+    return linking.components(entries.where(F.col("at_most") >= min_shared).drop("circle"))
 
 
-def _span(start: str, end: str) -> list[Column]:
-    return [F.min(start).alias("earliest"), F.max(end).alias("latest")]
+def _linked(pairs: DataFrame, memberships: DataFrame, min_shared: int) -> DataFrame:
+    """Test pairs by looking up, for the account with fewer circles, which of them the other has."""
+    ends = memberships.groupBy("node").agg(F.struct(F.count("*"), "node").alias("end"))
+    for side in ("node", "other"):
+        pairs = lookup(pairs, ends.toDF(side, f"{side}_end"), [side], "inner")
+    fewer, more = (pick("node_end", "other_end")["node"] for pick in (F.least, F.greatest))
+    pairs = pairs.select(fewer.alias("node"), more.alias("other"))
+    others = memberships.select("node", "circle", "before", "through")
+    others = others.toDF("other", "circle", "other_before", "other_through")
 
+    def during(prefix: str) -> Column:
+        return F.max(f"{prefix}through") - F.min(f"{prefix}before")
 
-def _digest(value: Column) -> Column:
-    return F.sha2(F.to_json(value), 256)
+    shared = F.sum("shared")
+    is_link = (shared >= min_shared) & (2 * shared >= F.least(during(""), during("other_")))
+    return (
+        lookup(lookup(pairs, memberships, ["node"], "inner"), others, ["other", "circle"], "inner")
+        .groupBy("node", "other")
+        .agg(is_link.alias("is_link"))
+        .where("is_link")
+        .drop("is_link")
+    )

@@ -6,6 +6,8 @@ row has a number of candidates that the calendar bounds.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -140,9 +142,8 @@ def refund_matching(books: Books, within_days: int = 90) -> DataFrame:
         .agg(F.min(F.struct("row_seq", "amount")).alias("purchase"))
     )
     prices = materialise(prices, "prices")
-    in_time = (F.col("day") - F.col("purchase_day")).between(0, within_days)
-    equal = lookup(claims, prices, [*_SHOP, "amount"], "inner").where(in_time)
-    found = equal.unionByName(_latest_larger(claims, prices, in_time))
+    equal = _latest_day(claims, prices, [*_SHOP, "amount"], "purchase", within_days)
+    found = equal.unionByName(_latest_larger(claims, prices, within_days))
     is_equal = F.col("purchase.amount") == F.col("amount")
     best = found.groupBy(*claim).agg(
         F.max(F.struct(is_equal.alias("is_equal"), "purchase_day", "purchase")).alias("best")
@@ -161,22 +162,49 @@ def refund_matching(books: Books, within_days: int = 90) -> DataFrame:
     )
 
 
-def _latest_larger(claims: DataFrame, prices: DataFrame, in_time: Column) -> DataFrame:
+def _latest_day(
+    claims: DataFrame,
+    days: DataFrame,
+    keys: list[str],
+    value: str,
+    within_days: int,
+    suits: Callable[[Column], Column] = lambda value: F.lit(True),
+) -> DataFrame:
+    """Add to each claim the latest ``purchase_day`` in reach whose ``value`` suits it, if any.
+
+    The days are packed in periods as long as the reach, so a claim is joined to two rows at most.
+    """
+
+    def period(day: str) -> Column:
+        return F.floor(F.col(day) / (within_days + 1))
+
+    def fits(entry: Column) -> Column:
+        return (F.col("day") - entry["purchase_day"]).between(0, within_days) & suits(entry[value])
+
+    periods = days.groupBy(*keys, period("purchase_day").alias("period"))
+    periods = periods.agg(F.collect_list(F.struct("purchase_day", value)).alias("days"))
+    reaching = claims.withColumn("period", F.explode(F.array(period("day") - 1, period("day"))))
+    return (
+        lookup(reaching, periods, [*keys, "period"], "inner")
+        .groupBy(*claims.columns)
+        .agg(F.max(F.array_max(F.filter("days", fits))).alias("latest"))
+        .where(F.col("latest").isNotNull())
+        .select(*claims.columns, "latest.*")
+    )
+
+
+def _latest_larger(claims: DataFrame, prices: DataFrame, within_days: int) -> DataFrame:
     """For each claim, the first purchase that covers it on the latest day with a larger one.
 
     Daily peaks give the day. The claim is then sorted in among that day's prices, where a running
     minimum from the top finds the purchase.
     """
     peaks = prices.groupBy(*_SHOP, "purchase_day").agg(F.max("amount").alias("peak"))
-    dated = (
-        lookup(claims, peaks, _SHOP, "inner")
-        .where(in_time & (F.col("peak") > F.col("amount")))
-        .groupBy(*claims.columns)
-        .agg(F.max("purchase_day").alias("purchase_day"))
-    )
+    dated = _latest_day(claims, peaks, _SHOP, "peak", within_days, lambda v: v > F.col("amount"))
     at_least = Window.partitionBy(*_SHOP, "purchase_day").orderBy(F.desc("amount"))
     return (
-        dated.unionByName(prices, allowMissingColumns=True)
+        dated.drop("peak")
+        .unionByName(prices, allowMissingColumns=True)
         .withColumn("purchase", F.min("purchase").over(at_least))
         .where(F.col("day").isNotNull())
     )

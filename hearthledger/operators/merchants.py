@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.functions.text import statement_stem, trigrams
 from hearthledger.operators.components import connected_components
-from hearthledger.operators.skew import lookup, ranked
+from hearthledger.operators.skew import lookup, ranked, split_by
 from hearthledger.sources.workspace import materialise
 
-_LONG_NAME_TRIGRAMS = 100
+_DEALS = 3
+_DEALING = ("shape", "size", "bitmap", "parts", "is_host")
 
 
 def alias_groups(ledger: DataFrame, max_merchants_per_stem: int = 20) -> DataFrame:
@@ -54,10 +56,10 @@ def alias_groups(ledger: DataFrame, max_merchants_per_stem: int = 20) -> DataFra
 def similar_names(ledger: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
     """All pairs of merchant names whose trigram sets have a Jaccard similarity of ``threshold``.
 
-    This is an exact prefix-filter join (Wang, Li and Feng, "Can we beat the prefix filtering?",
-    2012). With trigrams ordered from rare to common, similar sets must share two trigrams near
-    their front, so sets meet on such pairs and never on a common word like "Market". Names with the
-    same set, or *shape*, are compared once, and a bitmap rules out most sets as they meet.
+    The join is exact, by the pigeonhole principle (Deng et al., "An Efficient Partition Based
+    Method for Exact Set Similarity Joins", 2015). If trigrams are dealt into more parts than two
+    similar sets can differ in, the two agree in a whole part, and they meet on its digest. Names
+    with the same set, or *shape*, are compared once, and a bitmap rules out most sets as they meet.
     """
     if not 0.5 < threshold <= 1:
         raise ValueError("the threshold must be above 1/2 and at most 1")
@@ -68,15 +70,7 @@ def similar_names(ledger: DataFrame, threshold: Fraction = Fraction(4, 5)) -> Da
         .withColumn("shape", F.unhex(F.sha2(F.array_join("grams", ""), 224))),
         "merchant-trigrams",
     ).where(F.array_size("grams") > 0)
-    postings = names.select("shape", "grams").distinct()
-    postings = postings.select("shape", F.explode("grams").alias("gram"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
-    shapes = materialise(
-        lookup(postings, postings.groupBy("gram").count(), ["gram"])
-        .groupBy("shape")
-        .agg(rarest_first.alias("grams")),
-        "trigram-sets",
-    )
+    shapes = materialise(names.select("shape", "grams").distinct(), "trigram-sets")
     same = shapes.select("shape", "shape", F.lit(1.0)).toDF("shape_a", "shape_b", "similarity")
     pairs = _similar_shapes(shapes, threshold).unionByName(same)
     for side in "ab":
@@ -90,32 +84,74 @@ def similar_names(ledger: DataFrame, threshold: Fraction = Fraction(4, 5)) -> Da
     )
 
 
-def _signatures(shapes: DataFrame, threshold: Fraction) -> DataFrame:
-    """The keys under which each set meets others: pairs of trigrams from its front.
+def _dealings(shapes: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set with every number of ``parts`` under which it has to meet others.
 
-    Very long names have too many pairs and use single trigrams. Names that could be similar to one
-    of them get both kinds.
+    Two sets meet under the number that the larger one needs, where that one ``is_host``. Numbers
+    are rounded up to three leading bits, so a set has only a few of them.
     """
     low, high = threshold.as_integer_ratio()
     size = F.size("grams")
-    front = F.slice("grams", 1, size - F.ceil(size * low / high).cast("int") + 2)
+
+    def parts_for(larger_size: Column) -> Column:
+        return F.floor(2 * (high - low) * larger_size / (high + low)) + 1
+
+    def rounded_up(parts: Column) -> Column:
+        step = F.pow(2, F.greatest(F.length(F.bin(parts)) - 3, F.lit(0)))
+        return (F.ceil(parts / step) * step).cast("int")
 
     def with_bit(bits: Column, gram: Column) -> Column:
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(gram), F.lit(64)))
         return bits.bitwiseOR(bit)
 
+    needed = F.sequence(parts_for(size), parts_for(F.floor(size * high / low)))
     bitmap = F.aggregate("grams", F.lit(0).cast("bigint"), with_bit)
-    later = F.slice("front", F.col("place") + 2, F.size("front"))
-    paired = F.when(F.col("size") <= _LONG_NAME_TRIGRAMS, later).otherwise(F.array())
-    alone = F.when(F.col("size") * high >= _LONG_NAME_TRIGRAMS * low, F.lit([""]))
     return (
-        shapes.withColumns({"size": size, "bitmap": bitmap, "front": front})
-        .select("*", F.posexplode("front").alias("place", "first"))
-        .withColumn("second", F.explode(F.concat(paired, alone.otherwise(F.array()))))
-        .select(F.xxhash64("first", "second"), "shape", "size", "bitmap")
+        shapes.withColumns({"size": size, "bitmap": bitmap})
+        .withColumn("parts", F.explode(F.array_distinct(F.transform(needed, rounded_up))))
+        .withColumn("is_host", F.col("parts") == rounded_up(parts_for(size)))
+    )
+
+
+def _part_digests(dealings: DataFrame, deal: int) -> DataFrame:
+    """A ``digest`` for each part of each set, empty ones too. Every ``deal`` parts them anew."""
+
+    def card(gram: Column) -> Column:
+        code = F.xxhash64(F.lit(deal), gram)
+        return F.struct(F.pmod(code, "parts").alias("part"), code.alias("code"))
+
+    def blank(part: Column) -> Column:
+        return F.struct(part.alias("part"), F.lit(0).alias("code"))
+
+    blanks = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), blank)
+    return (
+        dealings.select(*_DEALING, F.inline(F.concat(F.transform("grams", card), blanks)))
+        .groupBy(*_DEALING, "part")
+        .agg(F.xxhash64("parts", "part", F.bit_xor("code")).alias("digest"))
+        .drop("part")
     )
 
 
+def _signatures(shapes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The keys under which sets meet.
+
+    A key is crowded if it would make more pairs than splitting it makes rows. Its sets are then
+    dealt again, and must agree in a part of that deal too.
+    """
+    dealings = _dealings(shapes, threshold)
+    entries, settled = _part_digests(dealings, 0).withColumnRenamed("digest", "signature"), []
+    is_crowded = F.count_if("is_host") * (F.count("*") - 1) > F.sum("parts")
+    for deal in range(1, _DEALS):
+        entries = materialise(entries, "signatures")
+        crowded = entries.groupBy("signature").agg(is_crowded.alias("crowded")).where("crowded")
+        entries, fine = split_by(entries, crowded.select("signature"))
+        settled.append(fine)
+        again = _part_digests(dealings.join(entries, ["shape", "parts"], "left_semi"), deal)
+        signature = F.xxhash64("signature", "digest").alias("signature")
+        entries = entries.join(again.hint("merge"), list(_DEALING)).select(*_DEALING, signature)
+    return materialise(reduce(DataFrame.unionByName, settled, entries), "signatures")
+
+
 def _similar_shapes(shapes: DataFrame, threshold: Fraction) -> DataFrame:
     low, high = threshold.as_integer_ratio()
 
@@ -123,17 +159,18 @@ def _similar_shapes(shapes: DataFrame, threshold: Fraction) -> DataFrame:
         return different * (high + low) <= sizes * (high - low)
 
     signatures = _signatures(shapes, threshold)
-    left, right = (
-        signatures.toDF("signature", f"shape_{side}", f"size_{side}", f"bitmap_{side}")
-        for side in "ab"
+    hosts, guests = (
+        rows.select("signature", F.struct("shape", "size", "bitmap").alias(side))
+        for rows, side in ((signatures.where("is_host"), "a"), (signatures, "b"))
     )
     # Every bit in which two bitmaps differ stands for a trigram that only one of the sets has.
-    surely_different = F.bit_count(F.col("bitmap_a").bitwiseXOR(F.col("bitmap_b")))
+    surely_different = F.bit_count(F.col("a.bitmap").bitwiseXOR(F.col("b.bitmap")))
     candidates = (
-        left.join(right.hint("merge"), "signature")
-        .where(close_enough(surely_different, F.col("size_a") + F.col("size_b")))
-        .where(F.col("shape_a") < F.col("shape_b"))
-        .select("shape_a", "shape_b")
+        hosts.join(guests, "signature")
+        .where(close_enough(surely_different, F.col("a.size") + F.col("b.size")))
+        .where(F.col("a.shape") != F.col("b.shape"))
+        .select(F.least("a.shape", "b.shape"), F.greatest("a.shape", "b.shape"))
+        .toDF("shape_a", "shape_b")
         .distinct()
     )
     for side in "ab":

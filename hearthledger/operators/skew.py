@@ -9,60 +9,33 @@ from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 500_000
 
-_SALTS = 64
 _SEQUENCE_BLOCK_BITS = 22
 
 
-def lookup(
-    facts: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    hot: Column | None = None,
-) -> DataFrame:
+def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join rows, among which a key may be hot, to a table that grows with the data.
 
     Nothing is forced: Spark broadcasts the table while its size allows, and otherwise adaptive
     execution splits the partitions of hot keys. It can only do that if both sides come straight
     from a shuffle, and a side that was just grouped by the keys does not. Joining on the keys'
     hash as well gives both sides a shuffle of their own.
-
-    Keys that are known to be ``hot`` are salted outright. Stateful streams need that, because they
-    run without adaptive execution.
     """
-    fact_route = table_route = F.xxhash64(*keys)
-    if hot is not None:
-        salts = F.when(hot, _SALTS).otherwise(1).cast("bigint")
-        fact_route = F.xxhash64(*keys, F.pmod(F.xxhash64(*facts.columns), salts))
-        every_salt = F.sequence(F.lit(0), salts - 1)
-        table_route = F.explode(F.transform(every_salt, lambda salt: F.xxhash64(*keys, salt)))
-    facts, table = facts.withColumn("_route", fact_route), table.withColumn("_route", table_route)
+    facts, table = (side.withColumn("_route", F.xxhash64(*keys)) for side in (facts, table))
     return facts.join(table, ["_route", *keys], how).drop("_route")
 
 
-def of_known_size(table: DataFrame, rows_at_most: int) -> DataFrame:
-    """Have a join broadcast ``table`` if it is proven small, and otherwise broadcast neither side.
-
-    This is for sides that come from ``explode``, which Spark's size estimate does not allow for.
-    """
-    return table.hint("broadcast" if rows_at_most <= BROADCAST_ROWS else "merge")
-
-
 def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop the rows whose key is not among ``wanted``, if few enough keys are wanted to broadcast.
+    """Drop rows whose key is not among ``wanted``, if few enough keys are wanted to broadcast.
 
-    Otherwise all rows are kept, since a shuffle would cost what it saves. So use it only to spare
-    later steps rows that they would ignore anyway.
+    Only the keys' hashes are sent, so their number bounds the bytes. Beyond that all rows are kept,
+    since a shuffle would cost what it saves. So use it only to spare later steps rows that they
+    would ignore anyway.
     """
-    wanted = wanted.distinct()
-    if wanted.count() > BROADCAST_ROWS:
+    key = F.xxhash64(*wanted.columns).alias("_hash")
+    hashes = wanted.select(key).distinct()
+    if hashes.count() > BROADCAST_ROWS:
         return rows
-    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
-
-
-def hot_keys(rows: DataFrame, key: str, min_share: float = 0.02) -> tuple:
-    """At most ``1 / min_share`` values of a key, among them all with that share of the rows."""
-    return tuple(sorted(rows.stat.freqItems([key], min_share).first()[0]))
+    return rows.select("*", key).join(F.broadcast(hashes), "_hash", "left_semi").drop("_hash")
 
 
 def crowded_keys(rows: DataFrame, key: str, limit: int) -> DataFrame | None:
@@ -131,6 +104,23 @@ def with_position(
     )
 
 
+def with_running_total(
+    rows: DataFrame, keys: Sequence[str], block: Column, order: str, value: str, name: str
+) -> DataFrame:
+    """Add the sum of ``value`` over a group's rows up to each one, in an ``order`` that is unique.
+
+    Rows are summed within their ``block``, which must rise with the order. Only the blocks' totals
+    meet in one task per group.
+    """
+    rows = rows.withColumn("_block", block)
+    earlier = F.sum("_sum").over(Window.partitionBy(*keys).orderBy("_block")) - F.col("_sum")
+    sums = rows.groupBy(*keys, "_block").agg(F.sum(value).alias("_sum"))
+    offsets = sums.select(*keys, "_block", earlier.alias("_offset"))
+    inside = F.sum(value).over(Window.partitionBy(*keys, "_block").orderBy(order))
+    joined = lookup(rows, offsets, [*keys, "_block"], "inner")
+    return joined.withColumn(name, F.col("_offset") + inside).drop("_block", "_offset")
+
+
 def with_previous(
     rows: DataFrame,
     keys: Sequence[str],

@@ -2,11 +2,14 @@
 
 import random
 from datetime import date, timedelta
+from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from hearthledger.operators import merchants
+from hearthledger.functions.text import trigrams
+from hearthledger.operators import accounts, merchants
 from hearthledger.operators.accounts import account_lineage
 from hearthledger.operators.components import connected_components
 from hearthledger.plans import catalogue
@@ -56,11 +59,11 @@ def test_similar_names_are_exactly_the_brute_force_pairs(spark):
     endless = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=20_000))
     names |= {endless[:length] for length in (*range(70, 135, 2), 19_000, 20_000)}
 
-    def trigrams(name):
+    def grams(name):
         squeezed = name.lower().replace(" ", "")
         return {squeezed[at : at + 3] for at in range(len(squeezed) - 2)}
 
-    sets = {name: trigrams(name) for name in sorted(names) if trigrams(name)}
+    sets = {name: grams(name) for name in sorted(names) if grams(name)}
     scored = [
         (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sets, 2)
     ]
@@ -70,6 +73,17 @@ def test_similar_names_are_exactly_the_brute_force_pairs(spark):
     assert_same_rows(rows_of(merchants.similar_names(ledger)), expected)
 
 
+def test_names_with_common_words_meet_few_others_however_many_there_are(spark):
+    def meetings_per_name(count):
+        name = F.expr("concat(left(md5(string(id)), 8), ' Market Online')")
+        shapes = spark.range(count).select("id", trigrams(name)).toDF("shape", "grams")
+        keys = merchants._signatures(shapes, Fraction(4, 5)).groupBy("signature")
+        pairs = keys.agg((F.count_if("is_host") * (F.count("*") - 1)).alias("pairs"))
+        return pairs.select(F.sum("pairs")).first()[0] / count
+
+    assert meetings_per_name(8000) < 4 * meetings_per_name(1000)
+
+
 def test_lineages_with_twin_accounts_equal_all_pairs_sql(spark, tmp_path):
     rng = random.Random(6)
     rows = []
@@ -107,6 +121,28 @@ def test_a_history_copied_to_very_many_accounts_is_one_lineage(spark):
     assert set(rows_of(lineages, "current_name", "lineage_size")) == {("0", 50_000)}
 
 
+@pytest.mark.parametrize(("own_rows", "linked"), [(0, 2000), (9, 0)])
+def test_a_large_circle_of_unlike_accounts_is_not_paired_up(spark, monkeypatch, own_rows, linked):
+    # Every account has three transactions that all have, and one with each of its neighbours.
+    ledger = spark.sql(f"""
+        SELECT 1L AS household_id, string(id) AS account_name, timestamp_ntz '2026-01-01' AS txn_ts,
+               'Shop' AS merchant, 1 AS amount, text AS original_statement
+        FROM range(2000) LATERAL VIEW explode(concat(
+            array('a', 'b', 'c', string(id), string(id + 1)),
+            transform(array_repeat(id, {own_rows}), (own, n) -> concat(own, '/', n)))) AS text
+    """)
+    compared, test_pairs = [], accounts._linked
+
+    def counting(pairs, *others):
+        compared.append(pairs.count())
+        return test_pairs(pairs, *others)
+
+    monkeypatch.setattr(accounts, "_linked", counting)
+    lineages = account_lineage(ledger, plain_rules(spark).households)
+    assert rows_of(lineages, "lineage_size") == [(linked,)] * linked
+    assert sum(compared) <= 2 * 2000
+
+
 @pytest.fixture(scope="module")
 def crowded_dir(tmp_path_factory):
     """Few merchants, days and amounts, so that every row has many candidates."""

@@ -16,10 +16,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthledger.jobs import dashboard, ingest, reports
+from hearthledger.jobs import classified, dashboard, hosting, ingest, reports
 from hearthledger.jobs.site import Site
 from hearthledger.models import categories
-from hearthledger.operators import search
+from hearthledger.operators import build_report, documents, search
 from hearthledger.operators.books import Books
 from hearthledger.plans import catalogue
 from hearthledger.policy import Policy
@@ -29,7 +29,8 @@ from hearthledger.sources.large_csv import read_csv_ledger
 from hearthledger.sources.rules import Rules
 from hearthledger.sources.tables import read_as, schema_of
 from hearthledger.sources.workspace import temporary_scratch
-from hearthledger.streaming import alerts, feeds, ledger, monthly, outages, outflow, refresh
+from hearthledger.streaming import alerts, feeds, ledger, monthly, outages, outflow, refresh, watch
+from hearthledger.streaming.passes import compact
 
 _INGEST_JOBS = {
     "validate": ingest.validate,
@@ -37,13 +38,13 @@ _INGEST_JOBS = {
     "merge": ingest.merge,
     "upsert": ingest.upsert,
 }
-_STREAMS_WITHOUT_RULES = {
-    "ledger": ledger.start,
-    "outflow": outflow.start,
-    "outages": outages.start,
-    "alerts": alerts.start,
+_STREAMS = {
+    "ledger": ledger,
+    "monthly": monthly,
+    "outflow": outflow,
+    "outages": outages,
+    "alerts": alerts,
 }
-_UPSERT_TABLES = {"monthly": monthly.TABLE, "outflow": outflow.TABLE, "outages": outages.TABLE}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -91,13 +92,14 @@ def _build(spark: SparkSession, args: Namespace) -> int:
         report = dashboard.check(files, rules)
     else:
         report = dashboard.build(files, rules, args.output)
-    report.show()
+    report.drop(*build_report.DETAILS).show()
+    build_report.findings(report).drop("export_id").show(truncate=False)
     return int(dashboard.has_failures(report))
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> int:
     """Build, and publish only the documents that changed."""
-    report = dashboard.refresh(_exports(spark, args), _rules(spark, args), args.output)
+    report = dashboard.refresh(_exports(spark, args), _rules(spark, args), args.output, args.repair)
     report.groupBy("outcome").count().show()
     return int(dashboard.has_failures(report))
 
@@ -108,8 +110,19 @@ def _open(spark: SparkSession, args: Namespace) -> None:
 
 
 def _export_site(spark: SparkSession, args: Namespace) -> None:
-    """Copy the published documents to a new folder, one file per household."""
-    Site(spark, args.site).export(args.output)
+    """Copy the published documents to <household id>/data.json in a folder."""
+    hosting.write_documents(documents.rendered(Site(spark, args.site).documents()), args.output)
+
+
+def _host(spark: SparkSession, args: Namespace) -> None:
+    """Keep <household id>/data.json current from new exports, with a history of its versions."""
+    hosting.publish(_exports(spark, args), _rules(spark, args), args.output)
+    hosting.versions(spark, args.output).drop("text").show()
+
+
+def _build_history(spark: SparkSession, args: Namespace) -> None:
+    """Publish each household's document from all its exports, pieced together."""
+    dashboard.build_full_history(_exports(spark, args), _rules(spark, args), args.output).show()
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -117,30 +130,34 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     _INGEST_JOBS[args.job](_exports(spark, args), args.output).show()
 
 
-def _books(spark: SparkSession, args: Namespace) -> Books:
+def _ledger(spark: SparkSession, args: Namespace) -> DataFrame:
     if not args.ledger.endswith(".csv"):
-        rows = read_as(spark, args.ledger, "ledger_rows")
-    elif args.household is None:
+        return read_as(spark, args.ledger, "ledger_rows")
+    if args.household is None:
         raise ValueError("a CSV ledger needs --household")
-    else:
-        rows = read_csv_ledger(spark, args.ledger, args.household, args.multi_line)
-    return Books.from_ledger(rows, _rules(spark, args))
+    return read_csv_ledger(spark, args.ledger, args.household, args.multi_line)
 
 
 def _classify(spark: SparkSession, args: Namespace) -> None:
     """Store the classified ledger, partitioned by month."""
-    reports.write_classified(_books(spark, args), args.output)
+    classified.write(_ledger(spark, args), _rules(spark, args), args.output)
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Update a stored classified ledger for the households whose rules were edited."""
+    changes = classified.backfill(_ledger(spark, args), _rules(spark, args), args.output)
+    changes.groupBy("change").count().show()
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the seven report datasets of a ledger as folders of JSON records."""
-    reports.publish(_books(spark, args), args.output)
+    reports.publish(Books.from_ledger(_ledger(spark, args), _rules(spark, args)), args.output)
 
 
 def _search(spark: SparkSession, args: Namespace) -> None:
     """Show one page of a household's spend from a stored classified ledger."""
     policy = _policy(args, Policy())
-    rows = reports.read_classified(spark, args.classified)
+    rows = classified.read(spark, args.classified)
     rows = rows.where(rows.household_id == args.household)
     if args.month:
         rows = rows.where(rows.month == args.month)
@@ -163,25 +180,31 @@ def _predict(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from a folder in which the bank feed lands."""
-    feed = feeds.read_feed(spark, args.landing)
-    if args.job == "monthly":
-        landed = spark.read.schema(feed.schema).parquet(args.landing)
-        rules = monthly.salted_for(_rules(spark, args), landed)
-        query = monthly.start(feed, rules, args.output, args.every)
-    else:
-        query = _STREAMS_WITHOUT_RULES[args.job](feed, args.output, args.every)
-    query.awaitTermination()
+    feed = feeds.read_feed(spark, args.landing, batch_bytes=args.batch_bytes)
+    rules = [_rules(spark, args)] if args.job == "monthly" else []
+    _STREAMS[args.job].run(feed, *rules, args.output, args.every)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Snapshot a streamed table, so that readers can skip its older revisions."""
-    _UPSERT_TABLES[args.job].compact(spark, args.output)
+    """Rewrite the tables of a stopped stream as one version, so that reading them stays cheap."""
+    compact(spark, args.output, _STREAMS[args.job].TABLES)
 
 
 def _stream_exports(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the documents of households whose exports have landed since the last run."""
-    landing = feeds.read_feed(spark, args.landing, "export_files")
-    refresh.run(landing, _rules(spark, args), args.output)
+    """Rebuild the documents of households whose exports have landed as rows of a table."""
+    landing = feeds.read_feed(spark, args.landing, "export_files", args.batch_bytes)
+    refresh.run(landing, _rules(spark, args), args.output, args.every)
+
+
+def _watch(spark: SparkSession, args: Namespace) -> int:
+    """Rebuild the documents of households in whose folder a CSV export has landed."""
+    root, rules = args.export_folder, _rules(spark, args)
+    if args.pause is not None:
+        watch.run(spark, root, rules, args.output, args.pause, args.household)
+    version = watch.catch_up(spark, root, rules, args.output, args.household)
+    refreshes = watch.refresh_log(spark, args.output).where(F.col("version") == version)
+    refreshes.show()
+    return int(dashboard.has_failures(refreshes))
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -233,11 +256,15 @@ def _parser() -> ArgumentParser:
     build = command("build", _build, exported, ruled)
     build.add_argument("--output", help="the folder to publish in")
     build.add_argument("--check", action="store_true", help="dry run: report and publish nothing")
-    command("refresh", _refresh, exported, ruled, writing)
+    daily = command("refresh", _refresh, exported, ruled, writing)
+    daily.add_argument("--repair", action="store_true", help="also rewrite damaged documents")
+    command("build-history", _build_history, exported, ruled, writing)
+    command("host", _host, exported, ruled, writing)
     command("open", _open, dated).add_argument("site")
     command("export-site", _export_site, writing).add_argument("site")
     command("ingest", _ingest, exported, writing).add_argument("job", choices=_INGEST_JOBS)
     command("classify", _classify, from_ledger, ruled, writing)
+    command("backfill", _backfill, from_ledger, ruled, writing)
     command("publish", _publish, from_ledger, ruled, writing)
 
     finder = command("search", _search, dated)
@@ -253,12 +280,19 @@ def _parser() -> ArgumentParser:
     predict.add_argument("ledger", help="the rows to score, as Parquet")
     predict.add_argument("--model", required=True, help="the --output of category_prediction")
 
-    stream = command("stream", _stream, ruled, writing)
-    stream.add_argument("job", choices=["monthly", *_STREAMS_WITHOUT_RULES])
+    streamed = ArgumentParser(add_help=False, parents=[ruled, writing])
+    streamed.add_argument("--every", help='keep running, with a batch every so often: "5 minutes"')
+    streamed.add_argument("--batch-bytes", type=int, help="the most input that a batch takes")
+    stream = command("stream", _stream, streamed)
+    stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("landing")
-    stream.add_argument("--every", help='keep running, with a batch every so often: "5 minutes"')
-    command("compact", _compact, writing).add_argument("job", choices=_UPSERT_TABLES)
-    command("stream-exports", _stream_exports, ruled, writing).add_argument("landing")
+    command("compact", _compact, writing).add_argument("job", choices=_STREAMS)
+    command("stream-exports", _stream_exports, streamed).add_argument("landing")
+
+    watcher = command("watch", _watch, ruled, writing)
+    watcher.add_argument("--export-folder", required=True, help="one subfolder per household id")
+    watcher.add_argument("--household", type=int, help="the export folder is this household's own")
+    watcher.add_argument("--pause", type=float, help="keep running, so many seconds between passes")
 
     query = command("query", _query, dated)
     query.add_argument("name", choices=catalogue.queries(), metavar="name")

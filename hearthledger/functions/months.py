@@ -47,8 +47,3 @@ def microseconds(timestamp: Column) -> Column:
     """A time as microseconds since 1970. ``unix_micros`` would apply the session's zone."""
     seconds = (timestamp - wall_time(_EPOCH)).cast("decimal(20,6)")
     return (seconds * 1_000_000).cast("bigint")
-
-
-def from_microseconds(count: Column) -> Column:
-    """The inverse of :func:`microseconds`."""
-    return wall_time(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * count

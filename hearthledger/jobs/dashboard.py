@@ -9,15 +9,18 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthledger.functions.months import month_of
+from hearthledger.jobs.ingest import record_verdicts
 from hearthledger.jobs.site import Site
-from hearthledger.operators import audits, documents, exports
-from hearthledger.operators.books import Books, has_flow, rows_in
-from hearthledger.operators.classify import INCOME, REPORTED_FLOWS, SPEND_FLOWS
-from hearthledger.operators.dedup import TRANSACTION_KEY
+from hearthledger.operators import build_report, documents, export_history, exports
+from hearthledger.operators.books import Books
+from hearthledger.operators.build_report import NO_EXPORT
+from hearthledger.operators.documents import TOTALS
 from hearthledger.operators.exports import OK
+from hearthledger.operators.rulebook import rule_digests
 from hearthledger.policy import Policy
 from hearthledger.session import concurrently
 from hearthledger.sources.rules import Rules
@@ -25,141 +28,105 @@ from hearthledger.sources.workspace import materialise
 
 log = logging.getLogger(__name__)
 
-NO_EXPORT = "no_export"
-COUNTS = (
-    "rows_read",
-    "rows_after_dedup",
-    "rows_in_scope",
-    "spend_rows",
-    "months",
-    "categories",
-    "income_sources",
-    "missing_accounts",
-)
-
 _LOGGED_HOUSEHOLDS = 20
 
 
 @dataclass(frozen=True)
 class _Intake:
-    """The status of every household's newest export, and the rows of the valid ones."""
+    """The status of every household's newest export, and the transactions of the valid ones."""
 
     households: DataFrame
-    rows: DataFrame
-
-
-def _take_in(files: DataFrame) -> _Intake:
-    folders = exports.latest_exports(files).select("household_id", "export_id")
-    records = exports.parse_once(exports.restrict(files, folders))
-    verdicts = exports.validate(records).select("household_id", "status", "records")
-    households = folders.join(verdicts, "household_id", "left").fillna({"status": NO_EXPORT})
-    households = materialise(households, "export-verdicts")
-    return _Intake(households, exports.valid_transactions(records, households))
-
-
-def _report(intake: _Intake, books: Books, rules: Rules) -> DataFrame:
-    def distinct(column: str, *flows: str) -> Column:
-        return F.size(F.collect_set(F.when(has_flow(*flows), F.col(column))))
-
-    top_categories = F.lit(rules.policy.top_categories)
-    transactions = intake.rows.select(*TRANSACTION_KEY).distinct()
-    unseen = audits.unseen_accounts(intake.rows, rules.households)
-    parts = [
-        transactions.groupBy("household_id").agg(F.count("*").alias("rows_after_dedup")),
-        books.cells.groupBy("household_id").agg(
-            F.sum("txn_count").alias("rows_in_scope"),
-            rows_in(has_flow(*SPEND_FLOWS)).alias("spend_rows"),
-            distinct("month", *REPORTED_FLOWS).alias("months"),
-            F.least(distinct("category", *SPEND_FLOWS), top_categories).alias("categories"),
-            distinct("income_source", INCOME).alias("income_sources"),
-        ),
-        unseen.groupBy("household_id").agg(
-            F.count("*").alias("missing_accounts"),
-            F.sort_array(F.collect_list("account_name")).alias("missing_names"),
-        ),
-    ]
-    report = intake.households.withColumnRenamed("records", "rows_read")
-    for part in parts:
-        report = report.join(part, "household_id", "left")
-    built = F.col("status") == OK
-    report = report.fillna(0, list(COUNTS)).select(
-        "household_id",
-        "export_id",
-        "status",
-        *(F.when(built, F.col(name).cast("bigint")).alias(name) for name in COUNTS),
-        F.when(built, F.col("rows_in_scope") == 0).alias("empty_warning"),
-        F.when(built, F.col("missing_names")).alias("missing_names"),
-    )
-    report = materialise(report, "build-report")
-    _log_problems(report)
-    return report
-
+    transactions: DataFrame
+    books: Books
 
-def _log_problems(report: DataFrame) -> None:
-    """Log one line per kind of failure or warning; the report itself names every household."""
-    status = F.col("status")
-    problems = F.array(
-        F.when(status != OK, F.concat(F.lit("no new document: "), status)),
-        F.when(F.col("missing_accounts") > 0, "a tracked account is missing; was it renamed?"),
-        F.when(F.col("empty_warning"), "no rows in scope, so the report is empty"),
-    )
-    example = F.concat_ws(" without ", "household_id", F.array_join("missing_names", ", "))
-    kinds = (
-        report.withColumn("problem", F.explode(F.array_compact(problems)))
-        .groupBy("problem")
-        .agg(F.count("*").alias("households"), F.min_by(example, "household_id").alias("example"))
-    )
-    for kind in sorted(kinds.collect()):
-        log.warning("%d household(s), such as %s: %s", kind.households, kind.example, kind.problem)
+    def report(self, rules: Rules) -> DataFrame:
+        report = build_report.report(self.households, self.transactions, self.books, rules)
+        report = materialise(report, "build-report")
+        _log_problems(report)
+        return report
 
 
 def check(files: DataFrame, rules: Rules) -> DataFrame:
-    """Dry run: each household's status and, if that is ok, its counts and warnings."""
-    intake = _take_in(files)
-    return _report(intake, Books.from_ledger(intake.rows, rules), rules)
+    """Dry run: the :func:`~hearthledger.operators.build_report.report` of a build."""
+    return _take_in(files, rules).report(rules)
 
 
-def has_failures(report: DataFrame) -> bool:
-    """Whether any household in a report has no export, or a broken one."""
-    return not report.where(F.col("status") != OK).isEmpty()
+def build(files: DataFrame, rules: Rules, folder: str) -> DataFrame:
+    """Write every household's document anew, and return the run's report, which is stored too."""
+    site = Site(files.sparkSession, folder)
+    with site.store.new_version() as version:
+        report = publish(files, rules, site, version, rewrite=files.select("household_id"))
+        return site.store.write("runs", version, report)
 
 
-def build(files: DataFrame, rules: Rules, folder: str, only_changed: bool = False) -> DataFrame:
-    """Publish the documents in ``folder`` and return the report of the run, which is stored too.
+def refresh(files: DataFrame, rules: Rules, folder: str, repair: bool = False) -> DataFrame:
+    """The daily job: as :func:`build`, but only documents that changed are written.
 
-    The report is that of :func:`check` with an ``outcome``. With ``only_changed``, a document that
-    equals the published one is not written again.
+    A household whose newest export and rules are those of the last refresh is not even built, and
+    its line of the report is carried over. With ``repair``, all published documents are read, and
+    the damaged ones are written again.
     """
-    spark = files.sparkSession
-    site = Site(spark, folder)
-    intake = _take_in(files)
-    books = Books.from_ledger(intake.rows, rules).stored
-
-    def publish(version: int) -> DataFrame:
-        built = documents.build_documents(books, exports.accepted(intake.households))
-        return site.write(site.changed(built) if only_changed else built, version)
-
+    site = Site(files.sparkSession, folder)
+    damaged = materialise(site.unreadable(), "damaged") if repair and site.store.versions else None
+    sources = exports.latest_exports(files).join(rule_digests(rules), "household_id", "left")
+    source = F.to_json(F.struct(*exports.EXPORT_ORDER, "rules_digest")).alias("source")
+    with site.store.new_version() as version:
+        sources = site.store.write("sources", version, sources.select("household_id", source))
+        carried = _carried_over(site, sources, damaged)
+        if carried is not None:
+            files = files.join(carried, "household_id", "left_anti")
+        report = publish(files, rules, site, version, rewrite=damaged)
+        report = report if carried is None else report.unionByName(carried)
+        return site.store.write("runs", version, report)
+
+
+def publish(
+    files: DataFrame, rules: Rules, site: Site, version: int, rewrite: DataFrame | None = None
+) -> DataFrame:
+    """Build the households of ``files`` into an open version, as :meth:`Site.write` does.
+
+    Returns the report of :func:`check`, with each ``outcome`` and, as ``standing``, the totals of
+    the document that is then published.
+    """
+    log.info("run %d of %s started", version, site.store.root)
+    intake = _take_in(files, rules)
+    built = documents.build_documents(intake.books, exports.accepted(intake.households))
+    index, report = concurrently(
+        site.spark, lambda: site.write(built, version, rewrite), lambda: intake.report(rules)
+    )
     outcome = (
         F.when(F.col("status") == NO_EXPORT, NO_EXPORT)
         .when(F.col("status") != OK, "failed")
-        .when(F.col("is_first"), "created")
-        .when(~F.col("is_first"), "replaced")
+        .when(F.col("first_version") == version, "created")
+        .when(F.col("document_version") == version, "replaced")
         .otherwise("unchanged")
     )
+    index = index.withColumn("standing", F.struct(*TOTALS)).drop(*TOTALS)
+    joined = report.join(index, "household_id", "left")
+    return joined.select(*report.columns, outcome.alias("outcome"), "standing")
+
+
+def build_full_history(files: DataFrame, rules: Rules, folder: str) -> DataFrame:
+    """Publish documents from all valid exports, so that a short one loses no earlier months.
+
+    Each day is taken from the newest export that covers it. Broken exports are reported and passed
+    over. Returns how many exports were used for each household and month, which is stored too.
+    """
+    site, records = Site(files.sparkSession, folder), exports.parse_once(files)
     with site.store.new_version() as version:
-        log.info("run %d of %s started", version, folder)
-        written, report = concurrently(
-            spark, lambda: publish(version), lambda: _report(intake, books, rules)
-        )
-        report = report.join(written, "household_id", "left").withColumn("outcome", outcome)
-        report = site.store.write("runs", version, report.drop("is_first"))
-    log.info("run %d of %s finished", version, folder)
-    return report
+        accepted = exports.accepted(record_verdicts(site.store, version, records))
+        rows = exports.restrict(exports.transactions(records), accepted)
+        rows = materialise(export_history.pieced_together(rows), "pieced-history")
+        books = Books.from_ledger(rows, rules).for_many_reports()
+        site.write(documents.build_documents(books, accepted), version)
+        months = rows.groupBy("household_id", month_of("txn_ts").alias("month"))
+        used = months.agg(F.count_distinct("export_id").alias("exports_used"))
+        return site.store.write("coverage", version, used)
 
 
-def refresh(files: DataFrame, rules: Rules, folder: str) -> DataFrame:
-    """The daily job: build everything, and publish only the documents that changed."""
-    return build(files, rules, folder, only_changed=True)
+def has_failures(report: DataFrame) -> bool:
+    """Whether any household in a report has no export, or a broken one."""
+    return not report.where(F.col("status") != OK).isEmpty()
 
 
 def open_pages(spark: SparkSession, folder: str, policy: Policy) -> DataFrame:
@@ -171,3 +138,50 @@ def open_pages(spark: SparkSession, folder: str, policy: Policy) -> DataFrame:
     if examples:
         log.warning("%d unreadable document(s), such as those of %s", unreadable.count(), examples)
     return pages
+
+
+def _take_in(files: DataFrame, rules: Rules) -> _Intake:
+    folders = exports.latest_exports(files).select("household_id", "export_id")
+    records = exports.parse_once(exports.restrict(files, folders))
+    verdicts = exports.validate(records).select("household_id", "status", "records")
+    households = folders.join(verdicts, "household_id", "left").fillna({"status": NO_EXPORT})
+    # A household has one export here, so those of failed ones need not be taken out first.
+    households, transactions = concurrently(
+        files.sparkSession,
+        lambda: materialise(households, "export-verdicts"),
+        lambda: materialise(build_report.traced(exports.transactions(records), rules), "traced"),
+    )
+    books = Books(transactions.where("in_scope"), rules.policy, is_stored=True)
+    return _Intake(households, transactions, books.for_many_reports())
+
+
+def _carried_over(site: Site, sources: DataFrame, damaged: DataFrame | None) -> DataFrame | None:
+    """The lines of the last report that still hold, if the last run was a refresh."""
+    store = site.store
+    if not store.versions or store.versions[-1] not in store.versions_of("sources"):
+        return None
+    same = sources.join(store.latest("sources"), sources.columns, "left_semi")
+    if damaged is not None:
+        same = same.join(damaged, "household_id", "left_anti")
+    outcome = F.when(F.col("status") == OK, "unchanged").otherwise(F.col("outcome"))
+    lines = store.latest("runs").join(same, "household_id", "left_semi")
+    return materialise(lines.withColumn("outcome", outcome), "carried-over")
+
+
+def _log_problems(report: DataFrame) -> None:
+    """Log one line per kind of failure or warning; the report itself names every household."""
+    status = F.col("status")
+    problems = F.array(
+        F.when(status != OK, F.concat(F.lit("no new document: "), status)),
+        F.when(F.col("missing_accounts") > 0, "a tracked account is missing; was it renamed?"),
+        F.when(F.col("empty_warning"), "no rows in scope, so the report is empty"),
+    )
+    missing = F.nullif(F.array_join("missing_names", ", "), F.lit(""))
+    example = F.concat_ws(" without ", "household_id", missing)
+    kinds = (
+        report.withColumn("problem", F.explode(F.array_compact(problems)))
+        .groupBy("problem")
+        .agg(F.count("*").alias("households"), F.min_by(example, "household_id").alias("example"))
+    )
+    for kind in sorted(kinds.collect()):
+        log.warning("%d household(s), such as %s: %s", kind.households, kind.example, kind.problem)

@@ -14,7 +14,6 @@ from hearthledger.operators.exports import EXPORT_ORDER, FILE_COLUMNS, OK
 from hearthledger.operators.skew import lookup, ranked
 from hearthledger.sources.export_folders import with_text
 from hearthledger.sources.store import Store
-from hearthledger.sources.workspace import materialise
 
 log = logging.getLogger(__name__)
 
@@ -29,13 +28,15 @@ def log_rejected(verdicts: DataFrame) -> None:
         log.warning("skipped %d export(s), such as %d: %s", row.files, row.example, row.status)
 
 
-def _record_verdicts(store: Store, version: int, records: DataFrame) -> DataFrame:
+def record_verdicts(store: Store, version: int, records: DataFrame) -> DataFrame:
+    """Validate parsed exports, store the verdicts in an open version, and log the rejections."""
     verdicts = store.write("verdicts", version, exports.validate(records))
     log_rejected(verdicts)
     return verdicts
 
 
-def _unseen(files: DataFrame, store: Store) -> DataFrame:
+def unseen(files: DataFrame, store: Store) -> DataFrame:
+    """The files on which a store has no verdict yet."""
     if not store.versions:
         return files
     return files.join(store.history("verdicts").select("export_id"), "export_id", "left_anti")
@@ -45,7 +46,7 @@ def validate(files: DataFrame, folder: str) -> DataFrame:
     """Store a verdict on every export, and a copy of each rejected one in ``quarantine``."""
     store = Store(files.sparkSession, folder)
     with store.new_version() as version:
-        verdicts = _record_verdicts(store, version, exports.parse(files))
+        verdicts = record_verdicts(store, version, exports.parse(files))
         rejected = verdicts.where(F.col("status") != OK).select("export_id", "status")
         store.write("quarantine", version, with_text(files.join(rejected, "export_id")))
     return verdicts
@@ -57,9 +58,9 @@ def load(files: DataFrame, folder: str) -> DataFrame:
     Columns that reports do not use are kept as text in the map ``extra_columns``.
     """
     store = Store(files.sparkSession, folder)
-    records = exports.parse_once(_unseen(files, store), keep_extra_columns=True)
+    records = exports.parse_once(unseen(files, store), keep_extra_columns=True)
     with store.new_version() as version:
-        rows = exports.valid_transactions(records, _record_verdicts(store, version, records))
+        rows = exports.valid_transactions(records, record_verdicts(store, version, records))
         rows = rows.withColumnRenamed("row_seq", "row_no").withColumn("month", month_of("txn_ts"))
         store.write("transactions", version, rows)
     return store.history("transactions").drop("version")
@@ -70,33 +71,36 @@ def merge(files: DataFrame, folder: str) -> DataFrame:
     store = Store(files.sparkSession, folder)
     records = exports.parse_once(files)
     with store.new_version() as version:
-        rows = exports.valid_transactions(records, _record_verdicts(store, version, records))
+        rows = exports.valid_transactions(records, record_verdicts(store, version, records))
         return store.write("ledger", version, export_history.merge(export_history.sightings(rows)))
 
 
 def upsert(files: DataFrame, folder: str) -> DataFrame:
     """Apply new exports to the ledger in ``folder``, and return what every file so far has done.
 
-    Unknown transactions are inserted, known ones take the newer category, and none is deleted. A
-    run stores only the rows that it changes, together with its log, so a stopped run has applied
-    nothing. If an export lands after a newer one, those of its household's exports that are still
-    among ``files`` are applied again in their true order.
+    Unknown transactions are inserted, known ones take the newer category, and none is deleted.
+    Every sighting of a transaction is stored, and a household with a new export is replayed from
+    those. So files may come in any order and runs, and none needs to be passed twice. A run commits
+    its rows together with its log, so a stopped run has applied nothing.
     """
     store = Store(files.sparkSession, folder)
-    files = files.where(exports.is_export())
-    if store.versions:
-        files = exports.restrict(files, _due(files, store))
-    records = exports.parse_once(files)
+    records = exports.parse_once(unseen(files, store))
     with store.new_version() as version:
-        verdicts = _record_verdicts(store, version, records)
-        applied = exports.accepted(verdicts).select(*FILE_COLUMNS)
-        seen = export_history.sightings(exports.valid_transactions(records, verdicts))
+        new = applied = exports.accepted(record_verdicts(store, version, records))
+        seen = export_history.sightings(exports.valid_transactions(records, new))
+        seen = store.write("sightings", version, seen)
         if store.versions:
-            seen = seen.unionByName(_stored_before(store, applied), allowMissingColumns=True)
-        effects = materialise(export_history.with_effects(seen), "upsert-effects")
-        changes = effects.where(F.col("copies").isNotNull() & (F.col("effect") != "unchanged"))
-        store.write("ledger", version, export_history.merge(changes).select(*SIGHTING_COLUMNS))
-        store.write("log", version, _upsert_log(effects, applied))
+            households = new.select("household_id").distinct()
+
+            def earlier(dataset: str) -> DataFrame:
+                stored = store.history(dataset).drop("version")
+                return lookup(stored, households, ["household_id"], "left_semi")
+
+            seen = seen.unionByName(earlier("sightings"))
+            applied = new.unionByName(exports.accepted(earlier("verdicts")))
+        newest = export_history.merge(seen).select(*SIGHTING_COLUMNS)
+        store.write("ledger", version, exports.restrict(newest, new))
+        store.write("log", version, _upsert_log(export_history.with_effects(seen), applied))
     entries = ranked(store.history("log"), ["export_id"], [F.desc("version")], limit=1)
     return entries.select("export_id", "household_id", *EFFECTS, "repeats", "stored_rows")
 
@@ -106,38 +110,15 @@ def upserted_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return export_history.merge(Store(spark, folder).history("ledger")).select(*SIGHTING_COLUMNS)
 
 
-def _due(files: DataFrame, store: Store) -> DataFrame:
-    """The new exports, and all exports of households in which a new one is out of order."""
-    order = F.struct(*EXPORT_ORDER)
-    listing = files.select(*FILE_COLUMNS)
-    new = _unseen(listing, store)
-    reached = store.history("log").groupBy("household_id").agg(F.max(order).alias("reached"))
-    overtaken = lookup(new, reached, ["household_id"], "inner").where(order < F.col("reached"))
-    disordered = overtaken.select("household_id").distinct()
-    again = lookup(listing, disordered, ["household_id"], "left_semi")
-    return materialise(new.unionByName(again), "due-exports")
-
-
-def _stored_before(store: Store, applied: DataFrame) -> DataFrame:
-    """The stored rows of the affected households, less those of files that are applied again."""
-    households = applied.select("household_id").distinct()
-    stored = lookup(store.history("ledger"), households, ["household_id"], "left_semi")
-    stored = lookup(stored, applied.select("export_id"), ["export_id"], "left_anti")
-    return export_history.merge(stored).select(*SIGHTING_COLUMNS)
-
-
 def _upsert_log(effects: DataFrame, applied: DataFrame) -> DataFrame:
-    """Count each applied file's effects. Stored rows only add to the size of the ledger."""
+    """Count the effects of each applied file, also of one without records."""
     so_far = Window.partitionBy("household_id").orderBy(*EXPORT_ORDER)
     return (
-        effects.unionByName(applied.withColumn("applied", F.lit(True)), allowMissingColumns=True)
+        effects.unionByName(applied.select(*FILE_COLUMNS), allowMissingColumns=True)
         .groupBy(*FILE_COLUMNS)
         .agg(
             *(F.count_if(F.col("effect") == effect).alias(effect) for effect in EFFECTS),
             F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("repeats"),
-            F.bool_or("applied").alias("applied"),
         )
         .withColumn("stored_rows", F.sum("inserted").over(so_far))
-        .where("applied")
-        .drop("applied")
     )

@@ -1,4 +1,4 @@
-"""Tables and reports written from the bank feed."""
+"""Reports written from the bank feed."""
 
 from __future__ import annotations
 
@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthledger.functions.money import TOTAL, total
-from hearthledger.jobs.site import JSON_OPTIONS
 from hearthledger.operators import cashflow, listings, rankings, sketches, trends
 from hearthledger.operators.books import Books
+from hearthledger.operators.documents import JSON_OPTIONS
 from hearthledger.session import concurrently
 from hearthledger.sources.store import Store
 
@@ -26,22 +26,6 @@ DATASETS = {
 }
 
 
-def write_classified(books: Books, folder: str) -> DataFrame:
-    """Replace the classified ledger in ``folder``, partitioned by month, and return it."""
-    rows = books.rows
-    store = Store(rows.sparkSession, folder)
-    with store.new_version() as version:
-        # Rebalancing gives few files per month, and splits the months that are too large for one.
-        writer = rows.hint("rebalance", "month").write.partitionBy("month")
-        writer.parquet(store.path("classified", version))
-    return store.latest("classified", store.spark.read.schema(rows.schema)).select(rows.columns)
-
-
-def read_classified(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored classified ledger; a filter on ``month`` reads only those months."""
-    return Store(spark, folder).latest("classified")
-
-
 def publish(books: Books, folder: str) -> None:
     """Replace the seven report datasets in ``folder`` with folders of JSON records, all at once."""
     books = books.for_many_reports()

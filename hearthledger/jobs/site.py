@@ -1,20 +1,23 @@
 """The published report documents.
 
 Documents are JSON, one per line and household. A run writes only the documents that it replaces,
-and an index that says which version holds each household's current one.
+and an index that says which version holds each household's current one. The index has its digest
+too, so telling what has changed reads no published document.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from hearthledger.operators.documents import DATASETS, SCHEMA
+from hearthledger.functions.money import TOTAL
+from hearthledger.operators.documents import DATASETS, JSON_OPTIONS, SCHEMA, TOTALS, rendered
 from hearthledger.sources.store import Store
 
-JSON_OPTIONS = {"ignoreNullFields": "false"}
-
-_INDEX = "household_id bigint, document_version int"
+_INDEX = (
+    "household_id bigint, first_version int, document_version int, digest string,"
+    f" spend_rows bigint, total_spend {TOTAL}, total_income {TOTAL}"
+)
 
 
 class Site:
@@ -26,40 +29,39 @@ class Site:
 
     def index(self) -> DataFrame:
         """The households that have a document, and the version that holds it."""
-        return self.store.latest("index", self.spark.read.schema(_INDEX))
+        index = self.store.latest("index", self.spark.read.schema(_INDEX))
+        return index.select("household_id", "document_version")
 
-    def changed(self, documents: DataFrame) -> DataFrame:
-        """Those of the built ``documents`` whose text is not what stands published.
+    def write(
+        self, documents: DataFrame, version: int, rewrite: DataFrame | None = None
+    ) -> DataFrame:
+        """Write the new and changed ones of ``documents`` into an open version.
 
-        Digests are taken from the stored text itself, so a damaged document counts as changed.
-        """
-        if not self.store.versions:
-            return documents
-        lines = self._stored(self.spark.read.format("text"))
-        digests = self._current(
-            lines.select(_owner_of_line(), "document_version", F.sha2("value", 256).alias("digest"))
-        )
-        text = F.to_json(F.struct("household_id", *DATASETS), JSON_OPTIONS)
-        documents = documents.withColumn("digest", F.sha2(text, 256))
-        return documents.join(digests, ["household_id", "digest"], "left_anti").drop("digest")
-
-    def write(self, documents: DataFrame, version: int) -> DataFrame:
-        """Write documents and the new index into an open version.
-
-        Returns the households whose document was written, and whether it ``is_first`` of theirs.
+        Those of the households in ``rewrite`` are written even if they are unchanged. Returns the
+        new index, which also has each document's ``first_version``, ``digest`` and totals.
         """
-        path = self.store.path("documents", version)
-        documents.write.options(**JSON_OPTIONS).json(path)
-        lines = self.spark.read.text(path)
-        index = lines.select(_owner_of_line(), F.lit(version).alias("document_version"))
+        standing = self.spark.createDataFrame([], _INDEX).limit(0)
         if self.store.versions:
-            index = index.unionByName(self.index())
-        index = index.groupBy("household_id").agg(
-            F.max("document_version").alias("document_version"),
-            (F.min("document_version") == version).alias("is_first"),
-        )
-        index = self.store.write("index", version, index)
-        return index.where(F.col("document_version") == version).drop("document_version")
+            standing = self.store.latest("index", self.spark.read.schema(_INDEX))
+        sound = standing if rewrite is None else standing.join(rewrite, "household_id", "left_anti")
+        built = rendered(documents).drop("text").persist()
+        try:
+            changed = built.join(sound, ["household_id", "digest"], "left_anti")
+            writer = changed.select("household_id", *DATASETS).write.options(**JSON_OPTIONS)
+            writer.json(self.store.path("documents", version))
+            entries = changed.drop(*DATASETS).withColumns(
+                dict.fromkeys(["document_version", "first_version"], F.lit(version))
+            )
+            newest = F.max(F.struct("document_version", "digest", *TOTALS)).alias("newest")
+            index = (
+                entries.unionByName(standing)
+                .groupBy("household_id")
+                .agg(F.min("first_version").alias("first_version"), newest)
+                .select("household_id", "first_version", "newest.*")
+            )
+            return self.store.write("index", version, index)
+        finally:
+            built.unpersist()
 
     def _live_versions(self) -> list[int]:
         """The versions that still hold a current document: at most one per run so far."""
@@ -91,13 +93,3 @@ class Site:
     def unreadable(self) -> DataFrame:
         """The households whose current document is damaged or gone."""
         return self.index().join(self.documents(), "household_id", "left_anti")
-
-    def export(self, folder: str) -> None:
-        """Copy the current documents to a new folder, one file per household, for hosting."""
-        documents = self.documents().repartition("household_id")
-        documents.write.partitionBy("household_id").options(**JSON_OPTIONS).json(str(folder))
-
-
-def _owner_of_line() -> Column:
-    digits = F.regexp_extract(F.substring_index("value", ",", 1), r'"household_id":(-?\d+)', 1)
-    return digits.try_cast("bigint").alias("household_id")

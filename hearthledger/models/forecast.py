@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hearthledger.functions.money import ratio
 from hearthledger.functions.months import month_number
+from hearthledger.sources.store import Store
 from hearthledger.sources.workspace import materialise
 
 log = logging.getLogger(__name__)
@@ -51,7 +52,7 @@ def forecast_spend(monthly: DataFrame, month: str, min_months: int = 3) -> DataF
     """Forecast ``month`` for households with ``min_months`` earlier ones.
 
     Absent months are unknown, not zero. The result also holds the plain mean as a ``baseline`` and
-    the ``actual`` spend where there is one. The errors of forecast and baseline are logged.
+    the ``actual`` spend where there is one.
     """
     training = F.col("month") < month
     last = F.max(F.when(training, month_number("month"))).over(Window.partitionBy("household_id"))
@@ -70,15 +71,23 @@ def forecast_spend(monthly: DataFrame, month: str, min_months: int = 3) -> DataF
         "spend-histories",
     )
     weights = _best_blend(histories)
-    forecasts = histories.select(
+    log.info("forecast of %s with weights %s", month, weights)
+    return histories.select(
         "household_id",
         "training_months",
         F.col("estimates")[0].alias("baseline"),
         _blend("estimates", weights).alias("forecast"),
         "actual",
     )
-    errors = forecast_errors(forecasts).first()
-    log.info("forecast of %s with weights %s: %s", month, weights, errors)
+
+
+def forecast_and_test(monthly: DataFrame, month: str, folder: str) -> DataFrame:
+    """Store the forecasts of a completed month in ``folder``, with their ``errors``."""
+    store = Store(monthly.sparkSession, folder)
+    with store.new_version() as version:
+        forecasts = store.write("forecasts", version, forecast_spend(monthly, month))
+        errors = store.write("errors", version, forecast_errors(forecasts))
+        log.info("forecast of %s: %s", month, errors.first())
     return forecasts
 
 

@@ -61,7 +61,7 @@ def _accounts_in(ledger: DataFrame) -> DataFrame:
     return ledger.select("household_id", "account_name").dropna().distinct()
 
 
-def unseen_accounts(ledger: DataFrame, households: DataFrame) -> DataFrame:
+def _unseen_accounts(ledger: DataFrame, households: DataFrame) -> DataFrame:
     """The tracked accounts that occur on none of their household's rows."""
     named = F.explode(F.array_distinct(F.array_compact("tracked_accounts")))
     tracked = households.select("household_id", named.alias("account_name"))
@@ -79,7 +79,7 @@ def missing_accounts(ledger: DataFrame, households: DataFrame) -> DataFrame:
         )
     )
     return (
-        unseen_accounts(ledger, households)
+        _unseen_accounts(ledger, households)
         .join(present, "household_id", "left")
         .fillna({"available_count": 0, "available": ""})
     )

@@ -85,7 +85,7 @@ class Books:
 
     @cached_property
     def _outflows(self) -> DataFrame:
-        return _settle(self.labelled.where(F.col("amount") < 0), F.lit(False))
+        return settle(self.labelled.where(F.col("amount") < 0), F.lit(False))
 
     @property
     def expenses(self) -> DataFrame:
@@ -98,7 +98,7 @@ class Books:
         keys = [*self.by, "category"]
         spent = self._outflows.select(*keys).distinct().withColumn("spent", F.lit(True))
         rows = self.labelled.where(F.col("amount").isNull() | (F.col("amount") >= 0))
-        return _settle(lookup(rows, spent, keys), F.col("spent")).drop("spent")
+        return settle(lookup(rows, spent, keys), F.col("spent")).drop("spent")
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -111,10 +111,12 @@ class Books:
         """Expenses, and refunds as negative spend."""
         return self.rows.where(has_flow(*SPEND_FLOWS))
 
-    @property
+    @cached_property
     def income(self) -> DataFrame:
-        """Inflows that are neither refunds nor transfers."""
-        return self.stored.inflows.where(has_flow(INCOME))
+        """Inflows that are neither refunds nor transfers. Only these rows are copied."""
+        income = self.inflows.where(has_flow(INCOME))
+        income = income.select("row_seq", *self.by, *_DESCRIPTION, "flow", "income_source")
+        return income if self.is_stored else materialise(income, "income-rows")
 
     @cached_property
     def cells(self) -> DataFrame:
@@ -126,8 +128,12 @@ class Books:
         """
         if self.stored_cells is not None:
             return self.stored_cells.repartition("household_id")
+        return self.cells_by()
+
+    def cells_by(self, *details: str) -> DataFrame:
+        """As :attr:`cells`, but also kept apart by further columns of the labelled rows."""
         cells = self.labelled.groupBy(
-            *self.by, "month", "category", "flow", "income_source", "refundable"
+            *self.by, *details, "month", "category", "flow", "income_source", "refundable"
         ).agg(
             total("amount").alias("amount"),
             F.count("*").alias("txn_count"),
@@ -135,7 +141,19 @@ class Books:
             F.min("row_seq").alias("first_row_seq"),
         )
         spent = F.max(has_flow(*OUTGOING_FLOWS)).over(Window.partitionBy(*self.by, "category"))
-        return _settle(cells.repartition("household_id"), spent)
+        return settle(cells.repartition("household_id"), spent)
+
+    @cached_property
+    def merchant_cells(self) -> DataFrame:
+        """Sums and counts per month, merchant, category, flow and income source.
+
+        A household may have very many merchants, so these cells are written and settled like rows.
+        """
+        keys = (*self.by, "month", "merchant", "category", "flow", "income_source", "refundable")
+        figures = total("amount").alias("amount"), F.count("*").alias("txn_count")
+        cells = materialise(self.labelled.groupBy(*keys).agg(*figures), "merchant-cells")
+        summed = replace(self, labelled=cells)
+        return summed._outflows.unionByName(summed.inflows)
 
     @property
     def category_cells(self) -> DataFrame:
@@ -143,7 +161,7 @@ class Books:
         return self.cells.where(has_flow(*SPEND_FLOWS) & F.col("category").isNotNull())
 
 
-def _settle(labelled: DataFrame, spent_in_category: Column) -> DataFrame:
+def settle(labelled: DataFrame, spent_in_category: Column) -> DataFrame:
     """Make refunds of unlabelled inflows in categories that have an outflow, in whatever month."""
     flow = F.when(F.col("refundable") & spent_in_category, REFUND).otherwise(F.col("flow"))
     return labelled.withColumn("flow", flow).withColumns(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.functions.months import in_years, month_of
@@ -40,6 +40,12 @@ def in_scope(rows: DataFrame, rules: Rules) -> DataFrame:
     return rulebook.attach_rules(dated, rules).where(rulebook.is_tracked())
 
 
+def flow_from(source: Column) -> Column:
+    """The flow of an inflow that has this source."""
+    special = F.when(source == TRANSFER_LABEL, TRANSFER_IN).when(source == REFUND_LABEL, REFUND)
+    return special.otherwise(INCOME)
+
+
 def label(scoped: DataFrame, policy: Policy, by: Sequence[str] = HOUSEHOLD) -> DataFrame:
     """Correct the category of each row, and give it the flow it has unless it proves a refund."""
     amount, category, source = F.col("amount"), F.col("category"), F.col("source")
@@ -50,9 +56,7 @@ def label(scoped: DataFrame, policy: Policy, by: Sequence[str] = HOUSEHOLD) -> D
         F.when((amount < 0) & F.col("stays_within"), TRANSFER_OUT)
         .when(amount < 0, EXPENSE)
         .when(amount.isNull() | (amount == 0), IGNORED)
-        .when(source == TRANSFER_LABEL, TRANSFER_IN)
-        .when(source == REFUND_LABEL, REFUND)
-        .otherwise(INCOME)
+        .otherwise(flow_from(source))
     )
     return (
         scoped.withColumn("rule_label", F.when(amount > 0, rule_label))

@@ -7,6 +7,8 @@ unbounded bank feed are published as folders of records instead; see ``jobs.repo
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,15 +18,18 @@ from hearthledger.operators.books import Books, has_flow
 from hearthledger.operators.classify import INCOME, REFUND, SPEND_FLOWS
 from hearthledger.policy import Policy
 
-_TOTALS = f"array<struct<name:string, total:{TOTAL}, count:bigint>>"
+JSON_OPTIONS = {"ignoreNullFields": "false"}
+TOTALS = ("spend_rows", "total_spend", "total_income")
+
+_RANKING = f"array<struct<name:string, total:{TOTAL}, count:bigint>>"
 _BY_MONTH = f"map<string, map<string, {TOTAL}>>"
 
 # The seven datasets of a document, under the names and in the order in which they are published.
 DATASETS = {
     "monthly": f"array<struct<month:string, expenses:{TOTAL}, income:{TOTAL}, transfers:{TOTAL}>>",
-    "categories": _TOTALS,
+    "categories": _RANKING,
     "catByMonth": _BY_MONTH,
-    "incomeCategories": _TOTALS,
+    "incomeCategories": _RANKING,
     "incByMonth": _BY_MONTH,
     "transactions": (
         "array<struct<Date:string, Merchant:string, Category:string, Account:string,"
@@ -38,60 +43,80 @@ DATASETS = {
 SCHEMA = ", ".join(["household_id bigint", *(f"{name} {kind}" for name, kind in DATASETS.items())])
 
 
-def build_documents(books: Books, households: DataFrame) -> DataFrame:
-    """One nested document for each of ``households``; datasets without entries are empty."""
-    monthly = F.sort_array(F.collect_list(F.struct("month", *cashflow.MONTHLY_FIGURES)))
+def build_documents(books: Books, owners: DataFrame) -> DataFrame:
+    """One nested document for each of ``owners``; datasets without entries are empty.
+
+    The entries of all datasets are gathered side by side, and nested in one aggregation.
+    """
+
+    def entries(rows: DataFrame, name: str, *fields: Column | str) -> DataFrame:
+        return rows.select(*books.by, F.struct(*fields).alias(name))
+
+    total_entry = F.struct("name", "total", F.col("txn_count").alias("count")).alias("entry")
+    series = ("rank", "name", total_entry, F.map_entries("by_month").alias("points"))
     parts = [
-        cashflow.monthly_summary(books).groupBy("household_id").agg(monthly.alias("monthly")),
-        _nest_series(trends.category_series(books), "categories", "catByMonth"),
-        _nest_series(trends.income_series(books), "incomeCategories", "incByMonth"),
-        _nest_listings(books.rows),
+        owners.select(*books.by, F.lit(True).alias("wanted")),
+        entries(cashflow.monthly_summary(books), "monthly", "month", *cashflow.MONTHLY_FIGURES),
+        entries(trends.category_series(books), "spent_on", *series),
+        entries(trends.income_series(books), "earned_from", *series),
+        books.rows.select(*books.by, *_listing_entries()),
     ]
-    documents = households.select("household_id")
-    for part in parts:
-        documents = documents.join(part.hint("merge"), "household_id", "left")
-    return documents.select(
-        "household_id",
-        *(
-            F.coalesce(name, F.create_map() if kind == _BY_MONTH else F.array()).alias(name)
-            for name, kind in DATASETS.items()
-        ),
+    lists = ("monthly", "spent_on", "earned_from", "spend", "income")
+    datasets = (
+        F.col("monthly"),
+        F.col("spent_on.entry"),
+        _by_month("spent_on"),
+        F.col("earned_from.entry"),
+        _by_month("earned_from"),
+        F.col("spend.entry"),
+        F.col("income.entry"),
+    )
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        .groupBy(*books.by)
+        .agg(
+            F.bool_or("wanted").alias("wanted"),
+            *(F.sort_array(F.collect_list(name)).alias(name) for name in lists),
+        )
+        .where("wanted")
+        .select(*books.by, *(dataset.alias(name) for name, dataset in zip(DATASETS, datasets)))
     )
 
 
-def _nest_series(series: DataFrame, totals: str, by_month: str) -> DataFrame:
-    entry = F.struct("name", "total", F.col("txn_count").alias("count")).alias("entry")
-    points = F.map_entries("by_month").alias("points")
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "name", entry, points)))
-    maps = F.transform(in_order["points"], lambda entries: F.map_from_entries(entries))
-    return series.groupBy("household_id").agg(
-        in_order["entry"].alias(totals), F.map_from_arrays(in_order["name"], maps).alias(by_month)
-    )
+def rendered(documents: DataFrame) -> DataFrame:
+    """Add each document's JSON ``text``, a ``digest`` of that, and its totals."""
+    text = F.to_json(F.struct("household_id", *DATASETS), JSON_OPTIONS)
+    documents = documents.withColumns({"text": text, **totals()})
+    return documents.withColumn("digest", F.sha2("text", 256))
+
+
+def _by_month(series: str) -> Column:
+    maps = F.transform(f"{series}.points", lambda points: F.map_from_entries(points))
+    return F.map_from_arrays(f"{series}.name", maps)
 
 
-def _nest_listings(rows: DataFrame) -> DataFrame:
-    def listing(wanted: Column, **fields: str) -> Column:
+def _listing_entries() -> list[Column]:
+    """A row's entry in the spend or the income listing, behind what orders it there."""
+
+    def listed(wanted: Column, **fields: str) -> Column:
         entry = F.struct(
             F.date_format("txn_ts", "yyyy-MM-dd").alias("Date"),
             *(F.col(column).alias(title) for title, column in fields.items()),
             F.col("month").alias("Month"),
         )
-        keyed = F.struct(has_flow(REFUND), "row_seq", entry.alias("entry"))
-        return F.sort_array(F.collect_list(F.when(wanted, keyed)))["entry"]
+        return F.when(wanted, F.struct(has_flow(REFUND), "row_seq", entry.alias("entry")))
 
-    spend = listing(
+    spend = listed(
         has_flow(*SPEND_FLOWS),
         Merchant="merchant",
         Category="category",
         Account="account_name",
         Spend="spend",
     )
-    income = listing(
+    income = listed(
         has_flow(INCOME), IncomeSource="income_source", Amount="amount", Account="account_name"
     )
-    return rows.groupBy("household_id").agg(
-        spend.alias("transactions"), income.alias("incomeTransactions")
-    )
+    return [spend.alias("spend"), income.alias("income")]
 
 
 def document_entries(documents: DataFrame) -> DataFrame:
@@ -102,7 +127,7 @@ def document_entries(documents: DataFrame) -> DataFrame:
         amount = amount.cast(TOTAL)
         return F.struct(name.alias("name"), month.alias("month"), amount.alias("amount"))
 
-    def totals(dataset: str) -> Column:
+    def ranking(dataset: str) -> Column:
         return F.transform(dataset, lambda item: entry(item["name"], blank, item["total"]))
 
     def cells(dataset: str) -> Column:
@@ -117,9 +142,9 @@ def document_entries(documents: DataFrame) -> DataFrame:
 
     flattened = F.array(
         F.transform("monthly", lambda item: entry(blank, item["month"], item["expenses"])),
-        totals("categories"),
+        ranking("categories"),
         cells("catByMonth"),
-        totals("incomeCategories"),
+        ranking("incomeCategories"),
         cells("incByMonth"),
         listing("transactions", "Merchant", "Spend"),
         listing("incomeTransactions", "IncomeSource", "Amount"),
@@ -139,14 +164,19 @@ def _sum_of(amounts: Column) -> Column:
     )
 
 
-def document_totals(documents: DataFrame) -> DataFrame:
-    """The length and sum of each document's spend listing, and the sum of its income listing."""
-    return documents.select(
-        "household_id",
-        F.array_size("transactions").cast("bigint").alias("spend_rows"),
-        _sum_of(F.col("transactions.Spend")).alias("total_spend"),
-        _sum_of(F.col("incomeTransactions.Amount")).alias("total_income"),
+def totals() -> dict[str, Column]:
+    """The length and sum of a document's spend listing, and the sum of its income listing."""
+    figures = (
+        F.array_size("transactions").cast("bigint"),
+        _sum_of(F.col("transactions.Spend")),
+        _sum_of(F.col("incomeTransactions.Amount")),
     )
+    return dict(zip(TOTALS, figures))
+
+
+def document_totals(documents: DataFrame) -> DataFrame:
+    """The :func:`totals` of each household's document."""
+    return documents.withColumns(totals()).select("household_id", *TOTALS)
 
 
 def opening_view(documents: DataFrame, policy: Policy) -> DataFrame:

@@ -17,7 +17,7 @@ from hearthledger.operators.dedup import (
     per_transaction,
 )
 from hearthledger.operators.exports import EXPORT_ORDER, FILE_COLUMNS
-from hearthledger.operators.skew import lookup
+from hearthledger.operators.skew import lookup, ranked
 from hearthledger.sources.rules import Rules
 
 SIGHTING_COLUMNS = (*EXPORT_ORDER, "row_no", *TRANSACTION_COLUMNS)
@@ -93,24 +93,64 @@ def export_gaps(seen: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The months in which a household's newest valid export lacks transactions of older ones.
 
     A document is built from one export, so an export of the last weeks only drops whole months from
-    the report. A month has ``kept`` 0 if that has happened to it.
+    the report. A month has ``kept`` 0 if that has happened to it. The bank's statement is an
+    optional column, and tells transactions apart only between files that both have it.
     """
-    newest = exports.newest(exports.accepted(verdicts)).select("household_id", "export_id")
-    merged = merge(seen.dropna(subset=["txn_ts"])).withColumnRenamed("export_id", "last_in")
-    dropped = F.col("last_in") != F.col("export_id")
+    accepted = exports.accepted(verdicts)
+    newest = exports.newest(accepted).select(
+        "household_id", F.struct("export_id", "has_statement").alias("newest")
+    )
+    files = lookup(accepted, newest, ["household_id"])
+    files = files.select("export_id", "has_statement", "newest")
+    kept, told_apart = F.col("kept"), F.col("told_apart")
+    dropped = (
+        F.when(kept == 0, F.greatest(told_apart, F.lit(1)))
+        .when(F.col("newest.has_statement"), told_apart)
+        .otherwise(0)
+    )
     return (
-        lookup(merged, newest, ["household_id"], "inner")
-        .groupBy("household_id", month_of("txn_ts").alias("month"), "export_id")
+        per_transaction(
+            lookup(seen.dropna(subset=["txn_ts"]), files, ["export_id"], "inner"),
+            F.bool_or(F.col("export_id") == F.col("newest.export_id")).alias("in_newest"),
+            F.bool_or("has_statement").alias("has_statement"),
+            by=("household_id", "newest"),
+        )
+        .groupBy("household_id", "newest", "txn_ts", "merchant", "amount", "account_name")
+        .agg(
+            F.count_if("in_newest").alias("kept"),
+            F.count_if(~F.col("in_newest") & F.col("has_statement")).alias("told_apart"),
+        )
+        .withColumns({"dropped": dropped, "lost": dropped * F.col("amount")})
+        .groupBy("household_id", month_of("txn_ts").alias("month"), "newest.export_id")
         .agg(
-            F.count_if(~dropped).alias("kept"),
-            F.count_if(dropped).alias("dropped"),
-            (-total("amount", dropped & (F.col("amount") < 0))).alias("dropped_outflow"),
-            total("amount", dropped & (F.col("amount") > 0)).alias("dropped_inflow"),
+            F.sum("kept").alias("kept"),
+            F.sum("dropped").alias("dropped"),
+            (-total("lost", F.col("amount") < 0)).alias("dropped_outflow"),
+            total("lost", F.col("amount") > 0).alias("dropped_inflow"),
         )
         .where(F.col("dropped") > 0)
     )
 
 
+def pieced_together(rows: DataFrame) -> DataFrame:
+    """One history per household, in which each day comes from the newest export that covers it.
+
+    An export covers the days from its first record to its last, so what a newer export has
+    withdrawn is gone, and so are undated records. ``row_seq`` puts the newest export first.
+    """
+    rows = rows.dropna(subset=["txn_ts"]).withColumn("day", day_of("txn_ts"))
+    spans = rows.groupBy(*FILE_COLUMNS).agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    spans = ranked(spans, ["household_id"], [F.desc(name) for name in EXPORT_ORDER], name="age")
+    owners = (
+        lookup(spans, rows.select("household_id", "day").distinct(), ["household_id"], "inner")
+        .where(F.col("day").between(F.col("first"), F.col("last")))
+        .groupBy("household_id", "day")
+        .agg(F.min("age").alias("age"), F.min_by("export_id", "age").alias("export_id"))
+    )
+    taken = lookup(rows, owners, ["household_id", "day", "export_id"], "inner")
+    return taken.withColumn("row_seq", F.shiftleft("age", 32) + F.col("row_seq")).drop("age", "day")
+
+
 def snapshot_diff(records: DataFrame, verdicts: DataFrame, rules: Rules) -> DataFrame:
     """The listing entries that a household's newest valid export adds to the one before, or drops.
 

@@ -19,7 +19,7 @@ OK = "ok"
 EXPORT_ORDER = ("modified_at", "file_name", "export_id")
 FILE_COLUMNS = ("export_id", "household_id", "file_name", "modified_at")
 
-_DEFECTS = ("empty", "malformed", "missing_column")
+_DEFECTS = ("not_utf8", "empty", "malformed", "missing_column")
 _FINDINGS = (*_DEFECTS, "has_statement", "bad_date", "bad_amount")
 _RECORDS_PER_CHUNK = 1024
 
@@ -89,6 +89,7 @@ def parse(files: DataFrame, keep_extra_columns: bool = False) -> DataFrame:
             *IDENTITY,
             "category",
             *([extras.alias("extra_columns")] if keep_extra_columns else []),
+            "not_utf8",
             F.col("width").isNull().alias("empty"),
             (F.col("cut_off") | (F.array_size("fields") > F.col("width"))).alias("malformed"),
             "missing_column",
@@ -108,6 +109,7 @@ def _records(files: DataFrame) -> DataFrame:
     lacking = F.array_except(F.lit(list(REQUIRED_HEADERS)), "header")
     extra = F.array_except("header", F.lit(list(HEADERS.values())))
     layout = {
+        "not_utf8": F.col("csv_text").isNull(),
         "width": F.array_size("header"),
         "places": F.struct(*(place(title).alias(column) for column, title in HEADERS.items())),
         "extra_places": F.map_from_arrays(extra, F.transform(extra, place)),

@@ -1,12 +1,15 @@
 """Each household's rules, attached to its rows and evaluated there.
 
 The three rule tables are folded into one row per household, so a transaction meets all of its rules
-in a single join. A household with more than ``MANY_RULES`` is not folded: its rows are joined to
-just the rules that can apply to them. The expressions further down read the attached columns.
+in a single join. A household with more than ``MANY_RULES`` is not folded: its rows, and no others,
+go on to be joined to just the rules that can apply to them. The expressions further down read the
+attached columns.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,75 +37,85 @@ def attach_rules(rows: DataFrame, rules: Rules) -> DataFrame:
     owners = rules.overrides.select("household_id").union(rules.income_rules.select("household_id"))
     crowded = crowded_keys(owners, "household_id", MANY_RULES)
     if crowded is None:
-        return _attach_folded(rows, rules, rules.overrides, rules.income_rules)
+        return _attach_folded(rows, rules)
     many_overrides, overrides = split_by(rules.overrides, crowded)
     many_income_rules, income_rules = split_by(rules.income_rules, crowded)
-    if rows.isStreaming:
-        # Finding a text's rules takes an aggregation, which a stream cannot be joined back to.
-        rows = _attach_folded(rows, rules, overrides, rules.income_rules)
-    else:
-        rows = _attach_folded(rows, rules, overrides, income_rules)
-        rows = _attach_by_text(rows, many_income_rules)
-    return _attach_by_merchant(rows, many_overrides, _is_hot(rules))
+    marks = crowded.withColumn("crowded_id", F.col("household_id"))
+    households = rules.households.join(marks, "household_id", "full")
+    rows = _attach_folded(rows, Rules(households, overrides, income_rules), "crowded_id")
+
+    # The test needs both sides of the join, and the spreading needs every column. So nothing is
+    # pushed below this point for one branch alone, and all branches share one scan of the rows.
+    is_crowded = F.col("crowded_id").eqNullSafe(F.col("household_id"))
+    keyed = rows.where(is_crowded).repartition(*rows.columns)
+    keyed = _attach_by_merchant(_attach_by_text(keyed, many_income_rules), many_overrides)
+    return rows.where(~is_crowded).unionByName(keyed).drop("crowded_id")
 
 
-def _is_hot(rules: Rules) -> Column | None:
-    return F.col("household_id").isin(*rules.hot_households) if rules.hot_households else None
+def rule_digests(rules: Rules) -> DataFrame:
+    """For each household, a ``rules_digest`` that changes with its rules and with the policy."""
+    policy = F.lit(repr(replace(rules.policy, today=None)))
+    entry = F.sha2(F.concat(policy, F.to_json(F.struct(*_LISTS, "override", "income_rule"))), 256)
+    # A sum does not depend on the order of the entries, and needs no list of them.
+    digest = F.sum(F.conv(F.substring(entry, 1, 16), 16, 10).cast("decimal(20,0)"))
+    return _entries(rules).groupBy("household_id").agg(digest.alias("rules_digest"))
 
 
-def _attach_folded(
-    rows: DataFrame, rules: Rules, overrides: DataFrame, income_rules: DataFrame
-) -> DataFrame:
-    entries = rules.households.select("household_id", *_LISTS)
+def _entries(rules: Rules, *marks: str) -> DataFrame:
+    entries = rules.households.select("household_id", *_LISTS, *marks)
     for part in (
-        overrides.select("household_id", F.struct(*_OVERRIDE).alias("override")),
-        income_rules.select("household_id", F.struct(*_INCOME_RULE).alias("income_rule")),
+        rules.overrides.select("household_id", F.struct(*_OVERRIDE).alias("override")),
+        rules.income_rules.select("household_id", F.struct(*_INCOME_RULE).alias("income_rule")),
     ):
         entries = entries.unionByName(part, allowMissingColumns=True)
-    rulebook = entries.groupBy("household_id").agg(
-        *(F.any_value(name, True).alias(name) for name in _LISTS),
+    return entries
+
+
+def _attach_folded(rows: DataFrame, rules: Rules, *marks: str) -> DataFrame:
+    entries = _entries(rules, *marks).groupBy("household_id")
+    rulebook = entries.agg(
+        *(F.any_value(name, True).alias(name) for name in (*_LISTS, *marks)),
         F.sort_array(F.collect_list("override")).alias("overrides"),
         F.sort_array(F.collect_list("income_rule")).alias("income_rules"),
     )
-    return lookup(rows, rulebook, ["household_id"], hot=_is_hot(rules))
+    return lookup(rows, rulebook, ["household_id"])
 
 
-def _attach_by_merchant(rows: DataFrame, overrides: DataFrame, hot: Column | None) -> DataFrame:
+def _attach_by_merchant(rows: DataFrame, overrides: DataFrame) -> DataFrame:
     """Give each row the overrides that name its merchant."""
-    shop = ["household_id", "merchant"]
+    shop = F.struct("household_id", "merchant")
     naming = (
         overrides.withColumn("merchant", F.explode(F.array_distinct("merchants")))
         .withColumn("merchants", F.array("merchant"))
-        .groupBy(*shop)
+        .groupBy(shop.alias("shop"))
         .agg(F.sort_array(F.collect_list(F.struct(*_OVERRIDE))).alias("own"))
     )
-    rows = lookup(rows, naming, shop, hot=hot)
-    return rows.withColumn("overrides", F.coalesce("own", "overrides")).drop("own")
+    rows = lookup(rows.withColumn("shop", shop), naming, ["shop"])
+    return rows.withColumn("overrides", F.coalesce("own", "overrides")).drop("own", "shop")
 
 
 def _attach_by_text(rows: DataFrame, income_rules: DataFrame) -> DataFrame:
     """Give each inflow the income rules that have a pattern in its merchant or statement."""
-    payment = ["household_id", "texts"]
-    is_inflow = (F.col("amount") > 0).eqNullSafe(True)
-    inflows = rows.where(is_inflow).withColumn("texts", F.array("merchant", "original_statement"))
-    owners = income_rules.select("household_id").distinct()
+    texts = F.when(F.col("amount") > 0, F.array("merchant", "original_statement"))
+    rows = rows.withColumn("payment", F.struct("household_id", texts.alias("texts")))
     payments = (
-        lookup(inflows, owners, ["household_id"], "left_semi")
-        .select(*payment)
+        rows.select("payment")
         .distinct()
-        .withColumn("text", F.explode("texts"))
+        .select("payment", F.struct("payment.household_id").alias("owner"))
+        .withColumn("text", F.explode_outer("payment.texts"))
     )
     in_statement = F.coalesce("statement_contains", F.array())
     patterns = F.array_union(in_statement, F.array("merchant_contains", "merchant_exact"))
-    fragments = income_rules.withColumn("fragment", F.explode(patterns))
+    owner = F.struct("household_id").alias("owner")
+    fragments = income_rules.select(*_INCOME_RULE, owner, F.explode(patterns).alias("fragment"))
+    # Spark would underestimate the exploded rules, and might broadcast them.
     found = (
-        join_contained(payments, fragments, ["household_id"])
-        .groupBy(*payment)
+        join_contained(payments, fragments.hint("merge"), ["owner"])
+        .groupBy("payment")
         .agg(F.sort_array(F.collect_set(F.struct(*_INCOME_RULE))).alias("own"))
     )
-    inflows = lookup(inflows, found, payment)
-    inflows = inflows.withColumn("income_rules", F.coalesce("own", "income_rules"))
-    return rows.where(~is_inflow).unionByName(inflows.drop("own", "texts"))
+    rows = lookup(rows, found, ["payment"])
+    return rows.withColumn("income_rules", F.coalesce("own", "income_rules")).drop("own", "payment")
 
 
 def is_tracked() -> Column:

@@ -8,17 +8,20 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.functions.money import as_total, total
-from hearthledger.functions.months import wall_time
-from hearthledger.operators import classify
-from hearthledger.operators.books import Books, rows_in
+from hearthledger.functions.months import day_of, in_years, wall_time
+from hearthledger.operators import classify, rulebook
+from hearthledger.operators.books import Books, has_flow, rows_in
 from hearthledger.operators.cashflow import MONTHLY_FIGURES, monthly_summary
+from hearthledger.operators.classify import INCOME, OUTGOING_FLOWS, REFUND, SPEND_FLOWS
 from hearthledger.operators.dedup import drop_reimports, first_import, per_transaction
+from hearthledger.operators.skew import lookup
 from hearthledger.policy import Policy
 from hearthledger.sources.rules import Rules
+from hearthledger.sources.workspace import materialise
 
 
 def _books_per_scenario(scoped: DataFrame, policy: Policy) -> Books:
@@ -82,3 +85,82 @@ def override_impact(ledger: DataFrame, rules: Rules) -> DataFrame:
         .withColumn("change", as_total(F.col("spend_with") - F.col("spend_without")))
         .where((F.col("change") != 0) | (F.col("rows_with") != F.col("rows_without")))
     )
+
+
+def income_rule_impact(ledger: DataFrame, rules: Rules) -> DataFrame:
+    """The inflows that income rules move between income, refunds and transfers.
+
+    A rule's label settles a row's flow, so only the books without rules have to be worked out.
+    """
+    scoped = (
+        classify.in_scope(drop_reimports(ledger), rules)
+        .withColumn("rule", F.when(F.col("amount") > 0, F.get(rulebook.matching_income_rules(), 0)))
+        .withColumns(
+            {
+                "rule_id": F.col("rule.rule_id"),
+                "flow_with": classify.flow_from(F.col("rule.source_label")),
+                "income_rules": F.slice("income_rules", 1, 0),
+            }
+        )
+    )
+    labelled = classify.label(scoped, rules.policy, ("household_id", "rule_id", "flow_with"))
+    return (
+        Books(labelled, rules.policy)
+        .cells_by("rule_id", "flow_with")
+        .where(F.col("rule_id").isNotNull() & (F.col("flow") != F.col("flow_with")))
+        .groupBy("household_id", F.col("flow").alias("flow_without"), "flow_with")
+        .agg(
+            F.sum("txn_count").alias("rows_moved"),
+            total("amount").alias("amount_moved"),
+            F.count_distinct("rule_id").alias("rule_count"),
+        )
+    )
+
+
+def untracked_accounts(ledger: DataFrame, rules: Rules) -> DataFrame:
+    """The active accounts that a household does not track, and what tracking each one would add.
+
+    Accounts affect each other only through refunds: an outflow on one turns the other's unlabelled
+    inflows in that category. So each account's sums per category are set against those of all
+    tracked accounts together, and nothing is classified twice.
+    """
+    dated = ledger.where(in_years("txn_ts", rules.policy.years) & F.col("account_name").isNotNull())
+    untracked = F.when(~rulebook.is_tracked(), F.col("account_name"))
+    rows = rulebook.attach_rules(drop_reimports(dated), rules).withColumn("untracked", untracked)
+    turns = F.col("refundable") & ~has_flow(REFUND)
+    sums = F.struct(
+        F.bool_or(has_flow(*OUTGOING_FLOWS)).alias("spent"),
+        (-total("amount", has_flow(*SPEND_FLOWS))).alias("spend"),
+        total("amount", has_flow(INCOME)).alias("income"),
+        total("amount", turns).alias("spend_if_turned"),
+        total("amount", turns & has_flow(INCOME)).alias("income_if_turned"),
+    )
+    cells = materialise(
+        classify.label(rows, rules.policy, ("household_id", "untracked"))
+        .groupBy("household_id", "untracked", "category")
+        .agg(sums.alias("own"), F.count("*").alias("rows"), F.max("txn_ts").alias("txn_ts")),
+        "account-cells",
+    )
+    keys = ["household_id", "category"]
+    tracked = cells.where(F.col("untracked").isNull()).select(*keys, F.col("own").alias("tracked"))
+    spent_before = F.coalesce("tracked.spent", F.lit(False))
+
+    def own(figure: str) -> Column:
+        turned = total(f"own.{figure}_if_turned", F.col("own.spent") | spent_before)
+        return as_total(total(f"own.{figure}") - turned)
+
+    def added(figure: str) -> Column:
+        turned = total(f"tracked.{figure}_if_turned", F.col("own.spent") & ~spent_before)
+        return as_total(own(figure) - turned)
+
+    return (
+        lookup(cells.where(F.col("untracked").isNotNull()), tracked, keys)
+        .groupBy("household_id", F.col("untracked").alias("account_name"))
+        .agg(
+            F.sum("rows").alias("txn_count"),
+            F.max(day_of("txn_ts")).alias("last_date"),
+            own("spend").alias("own_spend"),
+            added("spend").alias("added_spend"),
+            added("income").alias("added_income"),
+        )
+    )

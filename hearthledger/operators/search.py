@@ -3,15 +3,13 @@
 Every kind of request reduces to a *selection*: a household, and optionally a month, a category or
 source, and a merchant fragment. Requests that mean the same selection are answered once.
 
-Most households have few selections, and each of their rows is tested against those for its month.
-The rows of a household with many are looked up by key instead, so that work follows the number of
-matches and not the number of rows times selections.
+A fragment is first turned into the merchants that contain it. A selection is then a key of month,
+name and merchant, in which null stands for any. Each row is offered under the combinations of those
+three that its household asks by, so work follows the matches and not rows times selections.
 """
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,24 +17,17 @@ from hearthledger.functions.money import as_total, total
 from hearthledger.functions.months import day_of
 from hearthledger.operators.books import Books, has_flow
 from hearthledger.operators.classify import INCOME, REFUND, SPEND_FLOWS
-from hearthledger.operators.skew import (
-    crowded_keys,
-    lookup,
-    of_known_size,
-    ranked,
-    split_by,
-    with_position,
-)
+from hearthledger.operators.skew import lookup, ranked, with_position
 from hearthledger.operators.substrings import join_contained
-from hearthledger.policy import Policy
+from hearthledger.sources.workspace import materialise
 
 SPEND_KINDS = ("search", "category", "merchant")
 INCOME_KINDS = ("income_source", "income_month")
-MANY_SELECTIONS = 100
 
 _TEXT_SORTS = {"Merchant": "merchant", "Category": "category", "Account": "account_name"}
 _LISTING = ("household_id", "of_income")
 _FILTERS = (*_LISTING, "only_month", "only_name", "fragment")
+_INCOME_FIELDS = ("row_seq", "txn_date", "income_source", "amount")
 _ORDERING = ("sort_column", "ascending")
 
 
@@ -89,49 +80,31 @@ def _row_name() -> Column:
     return F.coalesce("income_source", "category")
 
 
-def _select(rows: DataFrame, asked: DataFrame, policy: Policy) -> DataFrame:
+def _select(rows: DataFrame, asked: DataFrame) -> DataFrame:
     """Pair each distinct selection with the rows that pass its filters."""
     selections = asked.select("selection").distinct()
-    selections = selections.withColumns({field: _asked_for(field) for field in _LISTING})
-    busy = crowded_keys(selections, "household_id", MANY_SELECTIONS)
-    if busy is None:
-        return _select_by_testing(rows, selections, policy)
-    busy_rows, _ = split_by(rows, busy)
-    many, few = split_by(selections, busy)
-    return _select_by_testing(rows, few, policy).unionByName(_select_by_key(busy_rows, many))
-
-
-def _select_by_testing(rows: DataFrame, selections: DataFrame, policy: Policy) -> DataFrame:
-    month, name, fragment = map(_asked_for, ("only_month", "only_name", "fragment"))
-    months = F.when(month.isNull(), F.lit(policy.months)).otherwise(F.array(month))
-    by_month = selections.withColumn("month", F.explode(months))
-    by_month = of_known_size(by_month, selections.count() * len(policy.months))
-    return (
-        lookup(rows, by_month, [*_LISTING, "month"], "inner")
-        .where(name.isNull() | (name == _row_name()))
-        .where(fragment.isNull() | F.lower("merchant").contains(fragment))
-    )
-
+    selections = selections.withColumns({key: _asked_for(key) for key in (*_LISTING, "fragment")})
+    filters = [_asked_for("only_month"), _asked_for("only_name"), F.col("fragment")]
+    in_use = F.collect_set(F.array(*(value.isNotNull() for value in filters))).alias("masks")
+    masks = selections.groupBy(*_LISTING).agg(in_use)
 
-def _select_by_key(rows: DataFrame, selections: DataFrame) -> DataFrame:
-    """Join on month, name and merchant, where null stands for any; a row has eight such keys.
-
-    A fragment is first turned into the merchants that contain it.
-    """
-    selections = selections.withColumn("fragment", _asked_for("fragment"))
-    merchants = rows.select("household_id", "merchant", F.lower("merchant").alias("text"))
-    wanted = F.array(_asked_for("only_month"), _asked_for("only_name"), "merchant")
+    merchants = rows.select(*_LISTING, "merchant").distinct()
+    merchants = merchants.withColumn("text", F.lower("merchant"))
     keyed = (
-        join_contained(merchants.distinct(), selections, ["household_id"])
+        join_contained(merchants, selections.where(F.col("fragment").isNotNull()), _LISTING)
         .unionByName(selections.where(F.col("fragment").isNull()), allowMissingColumns=True)
-        .select(*_LISTING, "selection", wanted.alias("key"))
-        .hint("merge")
+        .select(*_LISTING, "selection", F.array(*filters[:2], "merchant").alias("key"))
+    )
+
+    values = (F.col("month"), _row_name(), F.col("merchant"))
+    key = [F.when(F.col("mask")[place], value) for place, value in enumerate(values)]
+    offered = (
+        lookup(rows, masks, _LISTING, "inner")
+        .withColumn("mask", F.explode("masks"))
+        .where(F.array(*(value.isNotNull() for value in key)) == F.col("mask"))
+        .select(*rows.columns, F.array(*key).alias("key"))
     )
-    choices = [(F.lit(None), value) for value in (F.col("month"), _row_name(), F.col("merchant"))]
-    offered = F.array_distinct(F.array(*(F.array(*key) for key in product(*choices))))
-    rows = rows.withColumn("key", F.explode(offered))
-    any_merchant = F.col("key")[2].isNull()
-    return lookup(rows, keyed, [*_LISTING, "key"], "inner", hot=any_merchant).drop("key")
+    return lookup(offered, keyed, [*_LISTING, "key"], "inner").drop("key")
 
 
 def _page_order() -> list[Column]:
@@ -159,7 +132,7 @@ def spend_pages(books: Books, requests: DataFrame) -> DataFrame:
     """
     asked = _interpret(requests, SPEND_KINDS, (*_FILTERS, *_ORDERING))
     rows = books.spend.withColumns({"of_income": F.lit(False), "txn_date": day_of("txn_ts")})
-    matches = _select(rows, asked, books.policy)
+    matches = _select(rows, asked)
     pages = ranked(matches, ["selection"], _page_order(), books.policy.page_size, "position")
     return lookup(pages, asked.select("selection", "request_id"), ["selection"], "inner").select(
         "request_id",
@@ -177,23 +150,24 @@ def income_listings(books: Books, requests: DataFrame) -> DataFrame:
     """All payments, newest first, for every click on an income source or on a month's income."""
     asked = _interpret(requests, INCOME_KINDS, _FILTERS)
     rows = books.income.withColumns({"of_income": F.lit(True), "txn_date": day_of("txn_ts")})
-    matches = _select(rows, asked, books.policy)
+    matches = _select(rows, asked).select("selection", *_INCOME_FIELDS)
+    matches = materialise(matches, "selected-income")
     listed = with_position(matches, ["selection"], [-F.unix_date("txn_date")])
     return lookup(listed, asked.select("selection", "request_id"), ["selection"], "inner").select(
-        "request_id", "position", "row_seq", "txn_date", "income_source", "amount"
+        "request_id", "position", *_INCOME_FIELDS
     )
 
 
 def selection_totals(books: Books, requests: DataFrame) -> DataFrame:
     """The count and sum under each requested listing, over all its rows and not just one page."""
     asked = _interpret(requests, (*SPEND_KINDS, *INCOME_KINDS), _FILTERS)
-    rows = books.rows.where(has_flow(*SPEND_FLOWS, INCOME)).withColumns(
+    cells = books.merchant_cells.where(has_flow(*SPEND_FLOWS, INCOME)).withColumns(
         {"of_income": has_flow(INCOME), "value": F.coalesce("spend", "amount")}
     )
     sums = (
-        _select(rows, asked, books.policy)
+        _select(cells, asked)
         .groupBy("selection")
-        .agg(F.count("*").alias("matches"), total("value").alias("total"))
+        .agg(F.sum("txn_count").alias("matches"), total("value").alias("total"))
     )
     return lookup(asked, sums, ["selection"]).select(
         "request_id",

@@ -20,12 +20,15 @@ def join_contained(texts: DataFrame, fragments: DataFrame, keys: Sequence[str])
     length. Only those that meet there are compared.
     """
     fragments = fragments.withColumn("_run", F.substring("fragment", 1, _OPENING))
-    lengths = fragments.select(F.length("_run")).dropna().distinct().collect()
-    runs = [character_runs(F.col("text"), length) for (length,) in lengths or [(_OPENING,)]]
-    texts = texts.withColumn("_run", F.explode(F.concat(*runs)))
-    # Spark would underestimate the exploded texts, and might broadcast them.
+    lengths = fragments.groupBy(*keys).agg(F.collect_set(F.length("_run")).alias("_lengths"))
+    runs = [
+        F.when(F.array_contains("_lengths", length), character_runs(F.col("text"), length))
+        for length in range(_OPENING + 1)
+    ]
+    texts = lookup(texts, lengths, keys, "inner")
+    texts = texts.withColumn("_run", F.explode(F.flatten(F.array_compact(F.array(*runs)))))
     return (
-        lookup(texts, fragments.hint("merge"), [*keys, "_run"], "inner")
-        .where(F.col("text").contains(F.col("fragment")))
+        lookup(texts.drop("_lengths"), fragments, [*keys, "_run"], "inner")
+        .where(F.coalesce(F.col("text").contains(F.col("fragment")), F.lit(False)))
         .drop("_run")
     )

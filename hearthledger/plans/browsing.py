@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from hearthledger.operators import search
 from hearthledger.operators.books import Books
-from hearthledger.operators.skew import narrowed
 from hearthledger.plans import inputs
 from hearthledger.plans.inputs import POLICY
 from hearthledger.policy import Policy
@@ -16,10 +15,9 @@ from hearthledger.policy import Policy
 def _asked(
     spark: SparkSession, data_dir: str, policy: Policy, kind: str
 ) -> tuple[Books, DataFrame]:
-    """The books of the households that made requests of a kind, and those requests."""
+    """The books, and the requests of one kind."""
     requests = inputs.requests(spark, data_dir).where(F.col("request_kind") == kind)
-    ledger = narrowed(inputs.ledger(spark, data_dir), requests.select("household_id"))
-    return Books.from_ledger(ledger, inputs.rules(spark, data_dir, policy)), requests
+    return inputs.books(spark, data_dir, policy), requests
 
 
 def transaction_search(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthledger.jobs import reports
+from hearthledger.jobs import classified
 from hearthledger.operators import audits, dedup, scenarios
 from hearthledger.plans import inputs
 from hearthledger.plans.inputs import POLICY
@@ -17,7 +17,8 @@ def classify_ledger(
 ) -> DataFrame:
     """Store the feed as expenses, refunds, income and transfers, partitioned by month."""
     output = output or scratch_folder(spark, "classified")
-    return reports.write_classified(inputs.books(spark, data_dir, policy), output)
+    classified.write(inputs.ledger(spark, data_dir), inputs.rules(spark, data_dir, policy), output)
+    return classified.read(spark, output)
 
 
 def ledger_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +89,15 @@ def override_impact(spark: SparkSession, data_dir: str, policy: Policy = POLICY)
     """How a household's overrides change its spend per category."""
     ledger, rules = inputs.ledger(spark, data_dir), inputs.rules(spark, data_dir, policy)
     return scenarios.override_impact(ledger, rules)
+
+
+def income_rule_impact(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
+    """How a household's income rules move money between income, refunds and transfers."""
+    ledger, rules = inputs.ledger(spark, data_dir), inputs.rules(spark, data_dir, policy)
+    return scenarios.income_rule_impact(ledger, rules)
+
+
+def untracked_accounts(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
+    """The active accounts that a household does not track, and what tracking each would add."""
+    ledger, rules = inputs.ledger(spark, data_dir), inputs.rules(spark, data_dir, policy)
+    return scenarios.untracked_accounts(ledger, rules)

@@ -20,9 +20,13 @@ def category_prediction(
     return categories.train_and_score(ledger, policy.previous_quarter_start, output)
 
 
-def spend_forecast(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
+def spend_forecast(
+    spark: SparkSession, data_dir: str, policy: Policy = POLICY, output: str | None = None
+) -> DataFrame:
     """Each household's spend forecast for the last completed month, beside the actual figure."""
-    return forecast.forecast_spend(inputs.monthly(spark, data_dir, policy), policy.previous_month)
+    output = output or scratch_folder(spark, "forecast")
+    monthly = inputs.monthly(spark, data_dir, policy)
+    return forecast.forecast_and_test(monthly, policy.previous_month, output)
 
 
 def household_segments(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthledger.functions.months import wall_time
-from hearthledger.jobs import dashboard, reports
+from hearthledger.jobs import dashboard, hosting, reports
 from hearthledger.jobs.site import Site
-from hearthledger.operators import documents
+from hearthledger.operators import build_report, documents
 from hearthledger.plans import inputs
 from hearthledger.plans.inputs import POLICY
 from hearthledger.policy import Policy
@@ -30,7 +30,34 @@ def dashboard_build(
 def build_check(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """Each household's counts and warnings in a dry run of the build."""
     files, rules = inputs.export_files(spark, data_dir), inputs.rules(spark, data_dir, policy)
-    return dashboard.check(files, rules).drop("missing_names")
+    return dashboard.check(files, rules).drop(*build_report.DETAILS)
+
+
+def build_diagnostics(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
+    """Why a build fails, which accounts it misses and has, and what each override changes."""
+    files, rules = inputs.export_files(spark, data_dir), inputs.rules(spark, data_dir, policy)
+    return build_report.findings(dashboard.check(files, rules))
+
+
+def full_history_build(
+    spark: SparkSession, data_dir: str, policy: Policy = POLICY, output: str | None = None
+) -> DataFrame:
+    """Publish documents pieced together from all exports, and list their months."""
+    output = output or scratch_folder(spark, "site")
+    files, rules = inputs.export_files(spark, data_dir), inputs.rules(spark, data_dir, policy)
+    coverage = dashboard.build_full_history(files, rules, output)
+    months = Site(spark, output).documents().select("household_id", F.inline("monthly"))
+    return months.join(coverage, ["household_id", "month"])
+
+
+def site_publish(
+    spark: SparkSession, data_dir: str, policy: Policy = POLICY, output: str | None = None
+) -> DataFrame:
+    """Keep each household's document at a stable path, and list all its published versions."""
+    output = output or scratch_folder(spark, "hosted")
+    files, rules = inputs.export_files(spark, data_dir), inputs.rules(spark, data_dir, policy)
+    hosting.publish(files, rules, output)
+    return hosting.as_served(spark, output)
 
 
 def dashboard_open(

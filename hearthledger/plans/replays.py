@@ -1,4 +1,7 @@
-"""The streaming jobs, run over a stored table until they have caught up."""
+"""The streaming jobs, run over a stored table until they have caught up.
+
+``batch_bytes`` bounds a micro-batch, and so the work that a restart repeats. It changes no result.
+"""
 
 from __future__ import annotations
 
@@ -11,58 +14,65 @@ from hearthledger.sources.workspace import scratch_folder
 from hearthledger.streaming import alerts, feeds, ledger, monthly, outages, outflow, refresh
 
 
-def stream_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_dedup(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int | None = None
+) -> DataFrame:
     """The ledger that results from appending the feed without its re-imports."""
     output = output or scratch_folder(spark, "ledger-stream")
-    feed = feeds.replay(spark, data_dir, "ledger_rows", "row_seq")
-    ledger.start(feed, output).awaitTermination()
+    ledger.run(feeds.replay(spark, data_dir, batch_bytes=batch_bytes), output)
     return ledger.read(spark, output)
 
 
 def stream_monthly_summary(
-    spark: SparkSession, data_dir: str, policy: Policy = POLICY, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = POLICY,
+    output: str | None = None,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """The monthly cash-flow table as the feed keeps it current."""
     output = output or scratch_folder(spark, "monthly-stream")
-    feed = feeds.replay(spark, data_dir, "ledger_rows", "row_seq")
-    rules = inputs.rules(spark, data_dir, policy)
-    rules = monthly.salted_for(rules, inputs.ledger(spark, data_dir))
-    monthly.start(feed, rules, output).awaitTermination()
+    feed = feeds.replay(spark, data_dir, batch_bytes=batch_bytes)
+    monthly.run(feed, inputs.rules(spark, data_dir, policy), output)
     return monthly.read(spark, output)
 
 
 def stream_rolling_outflow(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int | None = None
 ) -> DataFrame:
     """Each account's outflow over sliding four-week windows."""
     output = output or scratch_folder(spark, "outflow-stream")
-    outflow.start(feeds.replay(spark, data_dir, "ledger_rows"), output).awaitTermination()
+    outflow.run(feeds.replay(spark, data_dir, batch_bytes=batch_bytes), output)
     return outflow.read(spark, output)
 
 
-def stream_feed_outages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_feed_outages(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int | None = None
+) -> DataFrame:
     """The times at which a feed went silent, and the backlog when it resumed."""
     output = output or scratch_folder(spark, "outage-stream")
-    feed = feeds.replay(spark, data_dir, "ledger_rows", "received_at")
-    outages.start(feed, output).awaitTermination()
+    outages.run(feeds.replay(spark, data_dir, batch_bytes=batch_bytes), output)
     return outages.read(spark, output)
 
 
 def stream_overspend_alerts(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int | None = None
 ) -> DataFrame:
     """Alerts for months in which a category's outflow passed twice that of the month before."""
     output = output or scratch_folder(spark, "alert-stream")
-    feed = feeds.replay(spark, data_dir, "ledger_rows", "row_seq")
-    alerts.start(feed, output).awaitTermination()
+    alerts.run(feeds.replay(spark, data_dir, batch_bytes=batch_bytes), output)
     return alerts.read(spark, output)
 
 
 def stream_refresh(
-    spark: SparkSession, data_dir: str, policy: Policy = POLICY, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = POLICY,
+    output: str | None = None,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """The published months of every household, after all export files have landed."""
     output = output or scratch_folder(spark, "site")
-    landing = feeds.replay(spark, data_dir, "export_files")
+    landing = feeds.replay(spark, data_dir, "export_files", batch_bytes)
     refresh.run(landing, inputs.rules(spark, data_dir, policy), output)
     return refresh.published_months(spark, output)

@@ -18,14 +18,14 @@ def exists(name: str) -> bool:
     return name in _FILES
 
 
-def statement(name: str) -> str:
-    """A self-contained statement for a query, with everything that it uses."""
-    parts = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in _parts(name).items())
-    return f"WITH {parts}\nSELECT * FROM {name}"
+def statement(name: str, text: str | None = None) -> str:
+    """A self-contained statement for a query, or for a ``text``, with everything that it uses."""
+    parts = (f"{part} AS MATERIALIZED (\n{sql})" for part, sql in _parts(name, text=text).items())
+    return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
 
 
-def _parts(name: str, alias: str | None = None) -> dict[str, str]:
-    text = _FILES[name].read_text(encoding="utf-8")
+def _parts(name: str, alias: str | None = None, text: str | None = None) -> dict[str, str]:
+    text = text or _FILES[name].read_text(encoding="utf-8")
     uses = re.match(r"-- uses: (.*)", text)
     parts: dict[str, str] = {}
     for used in uses.group(1).split(", ") if uses else []:

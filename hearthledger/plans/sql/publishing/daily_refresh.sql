@@ -1,22 +1,5 @@
--- uses: latest_export, valid_exports, export_listings, export_months
-WITH documents AS (
-  SELECT export_id, months, entries, coalesce(spend_rows, 0) AS spend_rows,
-         coalesce(total_spend, 0) AS total_spend, coalesce(total_income, 0) AS total_income
-  FROM valid_exports
-  LEFT JOIN (
-    SELECT export_id, list((month, expenses, income, transfers) ORDER BY month) AS months
-    FROM export_months GROUP BY 1
-  ) USING (export_id)
-  LEFT JOIN (
-    SELECT export_id,
-           list((dataset, txn_date, name, category, account_name, amount) ORDER BY flow, row_seq)
-             AS entries,
-           count(*) FILTER (flow <> 'income') AS spend_rows,
-           sum(amount) FILTER (flow <> 'income') AS total_spend,
-           sum(amount) FILTER (flow = 'income') AS total_income
-    FROM export_listings GROUP BY 1
-  ) USING (export_id)
-), first_run AS (
+-- uses: latest_export, export_documents
+WITH first_run AS (
   SELECT household_id, arg_max(export_id, export_no) AS export_id
   FROM ordered_exports
   WHERE modified_at < TIMESTAMP '2026-07-01'
@@ -26,13 +9,12 @@ SELECT household_id, l.export_id,
        CASE WHEN l.export_id IS NULL THEN 'no_export'
             WHEN later.export_id IS NULL THEN 'failed'
             WHEN earlier.export_id IS NULL THEN 'created'
-            WHEN later.months IS NOT DISTINCT FROM earlier.months
-             AND later.entries IS NOT DISTINCT FROM earlier.entries THEN 'unchanged'
+            WHEN later.content = earlier.content THEN 'unchanged'
             ELSE 'replaced' END AS outcome,
        coalesce(later.spend_rows, earlier.spend_rows) AS spend_rows,
        coalesce(later.total_spend, earlier.total_spend) AS total_spend,
        coalesce(later.total_income, earlier.total_income) AS total_income
 FROM latest_export l
 LEFT JOIN first_run f USING (household_id)
-LEFT JOIN documents later ON later.export_id = l.export_id
-LEFT JOIN documents earlier ON earlier.export_id = f.export_id
+LEFT JOIN export_documents later ON later.export_id = l.export_id
+LEFT JOIN export_documents earlier ON earlier.export_id = f.export_id

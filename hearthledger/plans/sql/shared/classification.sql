@@ -6,8 +6,9 @@ WITH RECURSIVE scoped AS (
     QUALIFY row_number() OVER (
       PARTITION BY book, household_id, txn_ts, merchant, amount, account_name, original_statement
       ORDER BY row_seq) = 1
-  ) JOIN households USING (household_id)
-  WHERE year(txn_ts) IN (2025, 2026) AND list_contains(tracked_accounts, account_name)
+  ) LEFT JOIN households USING (household_id)
+  WHERE year(txn_ts) IN (2025, 2026)
+    AND (list_contains(tracked_accounts, account_name) OR book = 'tracking ' || account_name)
 ), steps AS (
   SELECT book, household_id, row_seq, merchant, category, NULL::BIGINT AS last_hit, 0 AS hits
   FROM scoped
@@ -25,7 +26,7 @@ WITH RECURSIVE scoped AS (
 ), sourced AS (
   SELECT *, coalesce(
     (SELECT arg_min(source_label, rule_id) FROM income_rules r
-     WHERE r.household_id = c.household_id
+     WHERE r.household_id = c.household_id AND c.book <> 'without income rules'
        AND (list_bool_or([contains(c.original_statement, part) FOR part IN r.statement_contains])
             OR contains(c.merchant, r.merchant_contains) OR c.merchant = r.merchant_exact)),
     CASE WHEN category IN ('Transfer', 'Credit Card Payment', 'Balance Adjustments')

@@ -61,9 +61,3 @@ class Policy:
         """The moment at which the last completed quarter began, and the one before it closed."""
         year, quarter = divmod(self.today.year * 4 + (self.today.month - 1) // 3 - 1, 4)
         return datetime(year, quarter * 3 + 1, 1)
-
-    @property
-    def months(self) -> list[str]:
-        """Every month of the reported years, as ``yyyy-MM``."""
-        years = sorted(set(self.years))
-        return [f"{year:04d}-{month:02d}" for year in years for month in range(1, 13)]

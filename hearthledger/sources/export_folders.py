@@ -2,12 +2,12 @@
 
 Spark's own file sources pass over empty files and names that begin with an underscore. Here they
 matter: if the newest export is empty the build must fail, not fall back on an older one. So tasks
-list and read the folders themselves, and only the folder names pass through one process.
+list and read the folders themselves: one lists the root, and all share the households' folders.
 """
 
 from __future__ import annotations
 
-import os
+import logging
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -16,55 +16,75 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthledger.session import shuffle_partitions
+from hearthledger.sources.filesystem import full_uri, require_path
+from hearthledger.sources.task_files import read_files
 from hearthledger.sources.workspace import materialise
 
+log = logging.getLogger(__name__)
+
 _LISTING = "household_id bigint, folder string, file_name string, modified_at timestamp_ntz"
 
 
 def read_export_folders(
     spark: SparkSession, root: str, household_id: int | None = None
+) -> DataFrame:
+    """As :func:`list_export_folders`, but it is an error if there is no file at all."""
+    listing = list_export_folders(spark, root, household_id)
+    if listing.isEmpty():
+        where = "subfolders named by household id in " if household_id is None else ""
+        raise FileNotFoundError(f"there are no files in {where}{root}")
+    return listing
+
+
+def list_export_folders(
+    spark: SparkSession, root: str, household_id: int | None = None
 ) -> DataFrame:
     """List ``<root>/<household id>/...``, or ``root`` itself as the folder of ``household_id``.
 
     The listing is taken once, and has a ``folder`` in place of ``csv_text``: jobs open only the
     files that they choose, through :func:`with_text`. A file keeps its ``export_id`` until it is
-    written again.
+    written again. Subfolders that are not named by an id are reported and left out.
     """
-    root = str(root).rstrip("/") if "://" in str(root) else os.path.abspath(root)
-    filesystem, path = _open(root)
-    entries = filesystem.get_file_info(fs.FileSelector(path))
+    require_path(spark, root)
+    root = full_uri(spark, root)
     if household_id is None:
-        names = (entry.base_name for entry in entries if entry.type == fs.FileType.Directory)
-        folders = [(int(name), f"{root}/{name}") for name in names if name.isdecimal()]
+        owners = _household_folders(spark, root)
     else:
-        folders = [(household_id, root)]
-    owners = spark.createDataFrame(folders, "household_id bigint, folder string")
+        owners = spark.range(1).select(
+            F.lit(household_id).cast("bigint").alias("household_id"), F.lit(root).alias("folder")
+        )
     listing = materialise(owners.mapInArrow(_list_files, _LISTING), "export-listing")
-    if listing.isEmpty():
-        where = "subfolders named by household id in " if household_id is None else ""
-        raise FileNotFoundError(f"there are no files in {where}{root}")
     return listing.withColumn("export_id", F.xxhash64("household_id", "file_name", "modified_at"))
 
 
 def with_text(files: DataFrame) -> DataFrame:
-    """``files`` with their ``csv_text``. Listed files are read for it, one at a time per task."""
-    if "csv_text" in files.columns:
-        return files
-    # The count is explicit because a listing is small, and would be coalesced to a few tasks.
-    spread = files.repartition(shuffle_partitions(files.sparkSession), "export_id")
-    return spread.mapInArrow(_read_files, f"{files.schema.toDDL()}, csv_text string")
+    """``files`` with their ``csv_text``, which is null for a listed file that is not UTF-8."""
+    return files if "csv_text" in files.columns else read_files(files, "csv_text")
+
 
+def _household_folders(spark: SparkSession, root: str) -> DataFrame:
+    def list_root(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, path = fs.FileSystem.from_uri(root)
+        entries = filesystem.get_file_info(fs.FileSelector(path))
+        names = [entry.base_name for entry in entries if entry.type == fs.FileType.Directory]
+        yield pa.record_batch({"name": pa.array(names, pa.string())})
 
-def _open(location: str) -> tuple[fs.FileSystem, str]:
-    if "://" in location:
-        return fs.FileSystem.from_uri(location)
-    return fs.LocalFileSystem(), location
+    names = materialise(spark.range(1).coalesce(1).mapInArrow(list_root, "name string"), "folders")
+    owner = F.when(F.col("name").rlike(r"^-?[0-9]+\z"), F.col("name").try_cast("bigint"))
+    count, example = names.where(owner.isNull()).select(F.count("*"), F.min("name")).first()
+    if count:
+        log.warning("skipped %d folder(s), such as %s: not named by a household id", count, example)
+    return (
+        names.where(owner.isNotNull())
+        .select(owner.alias("household_id"), F.concat(F.lit(f"{root}/"), "name").alias("folder"))
+        .repartition(shuffle_partitions(spark), "folder")
+    )
 
 
 def _list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for household in batch.to_pylist():
-            filesystem, path = _open(household["folder"])
+            filesystem, path = fs.FileSystem.from_uri(household["folder"])
             files = [
                 {
                     **household,
@@ -76,12 +96,3 @@ def _list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ]
             if files:
                 yield pa.RecordBatch.from_pylist(files)
-
-
-def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for place, file in enumerate(batch.to_pylist()):
-            filesystem, path = _open(file["folder"])
-            with filesystem.open_input_file(f"{path}/{file['file_name']}") as source:
-                text = source.read().decode("utf-8", errors="replace")
-            yield batch.slice(place, 1).append_column("csv_text", pa.array([text]))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import uuid
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -21,29 +24,62 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if it exists."""
-    filesystem, location = locate(spark, path)
-    filesystem.create(location, False).close()
+def paths_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths below a folder that match a glob pattern."""
+    filesystem, location = locate(spark, f"{glob_escaped(folder)}/{pattern}")
+    return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
+
+
+def glob_escaped(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A location as a URI. Without a scheme it lies on the session's default file system."""
+    filesystem, location = locate(spark, str(path))
+    return filesystem.makeQualified(location).toUri().toASCIIString()
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    """The bytes in a file or below a folder."""
+def claim(spark: SparkSession, path: str, name: str) -> bool:
+    """Try to make the folder ``path`` with a file ``name`` in it; of all who try, one succeeds.
+
+    The folder is prepared aside and renamed, so it never exists without the winner's name. A late
+    rename fails or lands inside it, where it does not count. This is as safe as the storage's
+    rename: atomic on HDFS and local disks, but a copy on some object stores.
+    """
+    filesystem, target = locate(spark, path)
+    draft = f"{path}-{uuid.uuid4().hex}"
+    filesystem.create(locate(spark, f"{draft}/{name}")[1], False).close()
+    renamed = filesystem.rename(locate(spark, draft)[1], target)
+    return renamed and name in names_in(spark, path)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
     filesystem, location = locate(spark, path)
-    return filesystem.getContentSummary(location).getLength()
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(text.encode())
 
 
-def modified_at(spark: SparkSession, path: str) -> int:
-    """When a file or folder last changed, in milliseconds."""
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file, or None if it does not exist."""
     filesystem, location = locate(spark, path)
+    if not filesystem.exists(location):
+        return None
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def require_path(spark: SparkSession, path: str) -> None:
+    """Fail before any work is done if a file or folder does not exist."""
+    filesystem, location = locate(spark, str(path))
     if not filesystem.exists(location):
         raise FileNotFoundError(f"{path} does not exist")
-    return filesystem.getFileStatus(location).getModificationTime()
 
 
-def set_modified_at(spark: SparkSession, path: str, milliseconds: int) -> None:
-    """Set a file's modification time, failing on storage that ignores the request."""
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file or folder last changed, in milliseconds."""
+    require_path(spark, path)
     filesystem, location = locate(spark, path)
-    filesystem.setTimes(location, milliseconds, -1)
-    if modified_at(spark, path) != milliseconds:
-        raise OSError(f"the storage of {path} does not let modification times be set")
+    return filesystem.getFileStatus(location).getModificationTime()

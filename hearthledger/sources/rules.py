@@ -29,15 +29,12 @@ class Rules:
         overrides: Category corrections, run in ascending ``override_id``.
         income_rules: Names for income sources, tried in ascending ``rule_id``.
         policy: The conventions that all households share.
-        hot_households: Households so large that their rows are salted when they meet their rules.
-            Only streams need this, and it never changes a result.
     """
 
     households: DataFrame
     overrides: DataFrame
     income_rules: DataFrame
     policy: Policy = field(default_factory=Policy)
-    hot_households: tuple[int, ...] = ()
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str, policy: Policy | None = None) -> Rules:

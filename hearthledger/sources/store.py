@@ -2,17 +2,21 @@
 
 A run writes its datasets to ``<root>/<dataset>/version=<n>`` and then leaves a marker in
 ``<root>/_log``. Readers only look at marked versions, so a run that fails or is stopped leaves the
-earlier output standing. Nothing is renamed, overwritten or deleted, which also suits object stores.
+earlier output standing. No data is renamed, overwritten or deleted. Markers are numbered, and runs
+that began from the same state race to make the same one, so only one of them can commit.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
-from hearthledger.sources.filesystem import create_marker, names_in
+from hearthledger.sources.filesystem import claim, names_in, paths_matching
 from hearthledger.sources.workspace import write_parquet
 
 
@@ -26,14 +30,19 @@ class Store:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.versions = self._marked("committed")
+        self.versions = self._numbers("*.commit/*.version")
 
-    def _marked(self, state: str) -> list[int]:
-        markers = (name.partition(".") for name in names_in(self.spark, f"{self.root}/_log"))
-        return sorted(int(number) for number, _, suffix in markers if suffix == state)
+    def _numbers(self, pattern: str) -> list[int]:
+        markers = paths_matching(self.spark, f"{self.root}/_log", pattern)
+        return [int(PurePosixPath(marker).stem) for marker in markers]
 
-    def _mark(self, version: int, state: str) -> None:
-        create_marker(self.spark, f"{self.root}/_log/{version:08d}.{state}")
+    def _claim(self, number: int, kind: str, name: str) -> bool:
+        return claim(self.spark, f"{self.root}/_log/{number:010d}.{kind}", name)
+
+    def versions_of(self, dataset: str) -> list[int]:
+        """The committed versions that have a dataset."""
+        names = set(names_in(self.spark, f"{self.root}/{dataset}"))
+        return [version for version in self.versions if f"version={version}" in names]
 
     def path(self, dataset: str, version: int) -> str:
         """The folder of one version of a dataset."""
@@ -42,15 +51,15 @@ class Store:
     @contextmanager
     def new_version(self) -> Iterator[int]:
         """Reserve a version number, and commit it if the block ends without an error."""
-        version = max(self._marked("started"), default=0) + 1
-        self._mark(version, "started")
+        version = max(self._numbers("*.start"), default=0) + 1
+        while not self._claim(version, "start", uuid.uuid4().hex):
+            version += 1
         yield version
         self._commit(version)
 
     def _commit(self, version: int) -> None:
-        if self._marked("committed") != self.versions:
+        if not self._claim(len(self.versions) + 1, "commit", f"{version}.version"):
             raise ConcurrentRunError(f"{self.root} changed during this run; run it again")
-        self._mark(version, "committed")
         self.versions = [*self.versions, version]
 
     def write(self, dataset: str, version: int, frame: DataFrame) -> DataFrame:
@@ -72,4 +81,6 @@ class Store:
             raise FileNotFoundError(f"nothing has been committed to {self.root}")
         paths = [self.path(dataset, version) for version in versions or self.versions]
         reader = reader or self.spark.read.format("parquet")
-        return reader.option("basePath", f"{self.root}/{dataset}").load(paths)
+        rows = reader.option("basePath", f"{self.root}/{dataset}").load(paths)
+        # The column comes from the paths of files, and a partitioned dataset may have none.
+        return rows if "version" in rows.columns else rows.withColumn("version", F.lit(0))

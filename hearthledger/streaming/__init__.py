@@ -1 +1 @@
-"""Structured Streaming jobs that keep tables current as data arrives."""
+"""Jobs that keep tables and documents current as data arrives."""

@@ -1,99 +1,96 @@
 """One alert as soon as a category's outflow in a month passes a multiple of the month before.
 
-Which row does that depends on the order of a category's rows, so they cannot be summed beforehand.
-A task holds one key's rows of one micro-batch, at about 40 bytes each; the feed's batch limit is
-what bounds that.
+Which row does that depends on the order of the feed. Rows are summed per block of ``row_seq``, and
+the running sums within a block start from the totals of the blocks and passes before it. So a hot
+category is spread over as many tasks as it has blocks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import Decimal
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from hearthledger.functions.money import TOTAL, cents
-from hearthledger.functions.months import month_of
-from hearthledger.streaming import sinks
-from hearthledger.streaming.batches import first_arrivals
+from hearthledger.functions.money import TOTAL, as_total, total
+from hearthledger.functions.months import day_of, month_of
+from hearthledger.operators.skew import lookup, sequence_block
+from hearthledger.streaming.ledger import LEDGER, append_first_arrivals
+from hearthledger.streaming.passes import Pass, State, Table, follow
 
 FACTOR = 2
-MIN_OUTFLOW_CENTS = 100_00
-
-_COLUMNS = ["household_id", "category", "month", "row_seq", "outflow", "previous_outflow"]
-_FIGURES = f"row_seq bigint, outflow {TOTAL}, previous_outflow {TOTAL}"
-_RAISED = f"household_id bigint, category string, month int, {_FIGURES}"
-_TABLE = f"household_id bigint, category string, month string, {_FIGURES}"
-_STATE = f"months array<struct<category:string, month:int, outflow:{TOTAL}, alerted:boolean>>"
-_ROWS_AT_A_TIME = 65_536
-
-
-def start(feed: DataFrame, folder: str, every: str | None = None, lanes: int = 4) -> StreamingQuery:
-    """Watch a feed that arrives in ascending ``row_seq``. Later rows never change an alert.
-
-    The state is one running sum per household, category and month. A household's categories are
-    spread over ``lanes`` state keys, a number that must not change once the stream has run. More
-    lanes split a large household further, but each key costs milliseconds per batch.
-    """
-    outflows = feed.where((F.col("amount") < 0) & F.col("txn_ts").isNotNull()).drop("received_at")
-    month_zero = F.make_date(F.lit(0), F.lit(1), F.lit(1))
-    alerts = (
-        first_arrivals(outflows)
-        .where(F.col("category").isNotNull())
-        .select(
-            "household_id",
-            "category",
-            F.pmod(F.xxhash64("category"), F.lit(lanes)).alias("lane"),
-            "row_seq",
-            (F.year("txn_ts") * 12 + F.month("txn_ts") - 1).alias("month"),
-            cents(-F.col("amount")).alias("spent"),
-        )
-        .groupBy("household_id", "lane")
-        .applyInPandasWithState(_update, _RAISED, _STATE, "append", GroupStateTimeout.NoTimeout)
-        .withColumn("month", month_of(F.add_months(month_zero, F.col("month"))))
-    )
-    return sinks.start_appending(alerts, folder, every)
+MIN_OUTFLOW = 100
+
+_CELL = ("household_id", "category", "month")
+_FIGURES = ("outflow", "previous_outflow")
+_CELL_COLUMNS = "household_id bigint, category string, month string"
+_FIGURE_COLUMNS = f"outflow {TOTAL}, previous_outflow {TOTAL}"
+
+SUMS = Table("sums", f"{_CELL_COLUMNS}, {_FIGURE_COLUMNS}", keys=_CELL)
+ALERTS = Table("alerts", f"{_CELL_COLUMNS}, row_seq bigint, {_FIGURE_COLUMNS}")
+TABLES = (LEDGER, SUMS, ALERTS)
+
+
+def run(feed: DataFrame, folder: str, every: str | None = None) -> None:
+    """Watch a feed whose ``row_seq`` rises from pass to pass. Later rows never change an alert."""
+    follow(feed.where((F.col("amount") < 0) & F.col("txn_ts").isNotNull()), folder, _update, every)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts, each with the row that raised it and both sums at that moment."""
-    return sinks.read_appended(spark, folder, _TABLE)
-
-
-def _in_feed_order(chunks: Iterator[pd.DataFrame]) -> Iterator[tuple]:
-    names = ("row_seq", "category", "month", "spent")
-    parts = ([chunk[name].to_numpy() for name in names] for chunk in chunks)
-    columns = [np.concatenate(column) for column in zip(*parts)]
-    order = np.argsort(columns[0])
-    for begin in range(0, len(order), _ROWS_AT_A_TIME):
-        places = order[begin : begin + _ROWS_AT_A_TIME]
-        yield from zip(*(column[places].tolist() for column in columns))
-
-
-def _dollars(amount: int) -> Decimal:
-    return Decimal(amount).scaleb(-2)
-
-
-def _update(
-    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    (stored,) = state.get if state.exists else ([],)
-    sums = {(category, month): int(outflow * 100) for category, month, outflow, _ in stored}
-    alerted = {(category, month) for category, month, _, done in stored if done}
-    raised = []
-    for row_seq, category, month, spent in _in_feed_order(chunks):
-        cell = (category, month)
-        outflow = sums[cell] = sums.get(cell, 0) + spent
-        previous = sums.get((category, month - 1))
-        too_much = previous and outflow > FACTOR * previous and outflow >= MIN_OUTFLOW_CENTS
-        if too_much and cell not in alerted:
-            alerted.add(cell)
-            raised.append((key[0], *cell, row_seq, _dollars(outflow), _dollars(previous)))
-    state.update(([(*cell, _dollars(sums[cell]), cell in alerted) for cell in sums],))
-    if raised:
-        yield pd.DataFrame(raised, columns=_COLUMNS)
+    return State(spark, folder).read(ALERTS)
+
+
+def contributions(outflows: DataFrame) -> DataFrame:
+    """Each outflow twice: for the ``outflow`` of its month, and as the next month's previous."""
+    spent, day = -F.col("amount"), day_of("txn_ts")
+    return outflows.withColumn("lag", F.explode(F.lit([0, 1]))).select(
+        "household_id",
+        "category",
+        month_of(F.add_months(day, "lag")).alias("month"),
+        "row_seq",
+        sequence_block().alias("block"),
+        F.when(F.col("lag") == 0, spent).alias("outflow"),
+        F.when(F.col("lag") == 1, spent).alias("previous_outflow"),
+    )
+
+
+def running_sums(parts: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Both sums at each outflow, starting from ``earlier``, in blocks that could raise an alert."""
+    blocks = _summed(parts, "block").unionByName(earlier, allowMissingColumns=True)
+    before = Window.partitionBy(*_CELL).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.struct(*(as_total(F.sum(name).over(before)).alias(name) for name in _FIGURES))
+    at_most = F.col("start.outflow") + F.col("outflow")
+    starts = (
+        blocks.withColumn("start", start)
+        .where(_exceeds(at_most, F.col("start.previous_outflow")))
+        .select(*_CELL, "block", "start")
+    )
+    so_far = Window.partitionBy(*_CELL, "block").orderBy("row_seq")
+    sums = {name: F.col("start")[name] + as_total(F.sum(name).over(so_far)) for name in _FIGURES}
+    return (
+        lookup(parts, starts, [*_CELL, "block"], "inner")
+        .withColumns({"is_own": F.col("outflow").isNotNull(), **sums})
+        .where("is_own")
+        .select(*_CELL, "row_seq", *_FIGURES)
+    )
+
+
+def _update(rows: DataFrame, step: Pass) -> None:
+    parts = contributions(append_first_arrivals(rows, step).dropna(subset=["category"]))
+    cells = step.write(SUMS, _summed(step.with_earlier(SUMS, _summed(parts)))).select(*_CELL)
+    outflow, previous = map(F.col, _FIGURES)
+    raised = (
+        running_sums(parts, step.before.read(SUMS, like=cells))
+        .where((previous > 0) & _exceeds(outflow, previous))
+        .groupBy(*_CELL)
+        .agg(F.min(F.struct("row_seq", *_FIGURES)).alias("first"))
+        .join(step.before.read(ALERTS), list(_CELL), "left_anti")
+    )
+    step.write(ALERTS, raised.select(*_CELL, "first.*"))
+
+
+def _exceeds(outflow: Column, previous: Column) -> Column:
+    return (outflow >= MIN_OUTFLOW) & (outflow > FACTOR * previous)
+
+
+def _summed(parts: DataFrame, *keys: str) -> DataFrame:
+    return parts.groupBy(*_CELL, *keys).agg(*(total(name).alias(name) for name in _FIGURES))

@@ -2,54 +2,33 @@
 
 from __future__ import annotations
 
-import math
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthledger.sources.filesystem import names_in, set_modified_at, size_of
+from hearthledger.sources.filesystem import glob_escaped
 from hearthledger.sources.tables import read_table, schema_of, table_path
-from hearthledger.sources.workspace import scratch_folder
-
-BATCH_BYTES = 1 << 30
 
-_FILES_PER_BATCH = 8
+# By default Spark passes over files dated a week before the newest, as a backfill's may be.
+_ANY_FILE_AGE = "3650000d"
 
 
 def read_feed(
-    spark: SparkSession, folder: str, table: str = "ledger_rows", batch_bytes: int = BATCH_BYTES
+    spark: SparkSession, folder: str, table: str = "ledger_rows", batch_bytes: int | None = None
 ) -> DataFrame:
-    """Stream the files that land in ``folder``, oldest first, with the schema of ``table``.
+    """Stream the files that land in ``folder``, whatever their date, with the schema of ``table``.
 
-    ``batch_bytes`` bounds a micro-batch, and with it the work that one key can put on one task.
+    A micro-batch takes all new files, or as many as fit ``batch_bytes``.
     """
-    reader = spark.readStream.schema(schema_of(table)).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(schema_of(table)).option("maxFileAge", _ANY_FILE_AGE)
+    if batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(str(folder))
 
 
 def replay(
-    spark: SparkSession,
-    data_dir: str,
-    table: str,
-    order: str | None = None,
-    batch_bytes: int = BATCH_BYTES,
+    spark: SparkSession, data_dir: str, table: str = "ledger_rows", batch_bytes: int | None = None
 ) -> DataFrame:
-    """Stream a stored table as if it were arriving in ascending ``order``, for a backfill.
-
-    A table that fits one batch, or whose order does not matter, is read where it lies. Any other is
-    first laid out in the shared folder as consecutive files.
-    """
-    stored, path = read_table(spark, data_dir, table), table_path(data_dir, table)
-    size = size_of(spark, path)
-    if order is None or size <= batch_bytes:
-        # A stream's path must be a folder or a pattern, and the table may be a single file.
-        escaped = re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-        return read_feed(spark, f"{escaped[:-1]}[{escaped[-1]}]", table, batch_bytes)
-    folder = scratch_folder(spark, "replay")
-    files = math.ceil(size / batch_bytes * _FILES_PER_BATCH)
-    stored.repartitionByRange(files, order).write.parquet(folder)
-    for name in names_in(spark, folder):
-        if name.startswith("part-"):
-            # A stream takes files by age, and range partitions are numbered in order.
-            set_modified_at(spark, f"{folder}/{name}", 1000 * (1 + int(name.split("-")[1])))
-    return read_feed(spark, folder, table, batch_bytes)
+    """Stream a stored table from where it lies, for a backfill, once its columns are checked."""
+    read_table(spark, data_dir, table)
+    # A stream's path must be a folder or a pattern, and the table may be a single file.
+    path = glob_escaped(table_path(data_dir, table))
+    return read_feed(spark, f"{path[:-1]}[{path[-1]}]", table, batch_bytes)

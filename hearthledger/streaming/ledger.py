@@ -3,18 +3,35 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
-from hearthledger.sources.tables import schema_of
-from hearthledger.streaming import sinks
-from hearthledger.streaming.batches import first_arrivals
+from hearthledger.functions.months import month_of
+from hearthledger.operators.dedup import TRANSACTION_KEY, per_transaction
+from hearthledger.sources.tables import COLUMNS, schema_of
+from hearthledger.streaming.passes import Pass, State, Table, follow
 
+LEDGER = Table("ledger", f"{schema_of('ledger_rows')}, month string", by_month=True)
+TABLES = (LEDGER,)
 
-def start(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+
+def run(feed: DataFrame, folder: str, every: str | None = None) -> None:
     """Store each transaction's first arrival, unclassified, as later rows can change its flow."""
-    return sinks.start_appending(first_arrivals(feed), folder, every)
+    follow(feed, folder, append_first_arrivals, every)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
     """The stored ledger."""
-    return sinks.read_appended(spark, folder, schema_of("ledger_rows"))
+    return State(spark, folder).read(LEDGER).select(*COLUMNS["ledger_rows"])
+
+
+def append_first_arrivals(rows: DataFrame, step: Pass) -> DataFrame:
+    """Store and return the lowest ``row_seq`` of each transaction that no earlier pass had.
+
+    A repeat is dropped however late it comes. Only the months that ``rows`` have are searched.
+    """
+    rows = rows.withColumn("month", month_of("txn_ts"))
+    first = F.min(F.struct("row_seq", "category", "received_at")).alias("first")
+    firsts = per_transaction(rows, first).select("*", "first.*", month_of("txn_ts").alias("month"))
+    known = step.before.read(LEDGER, like=rows.select("month"))
+    key = F.struct(*TRANSACTION_KEY).alias("key")
+    return step.write(LEDGER, firsts.select("*", key).join(known.select(key), "key", "left_anti"))

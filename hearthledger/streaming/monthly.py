@@ -1,116 +1,62 @@
 """Keep the monthly cash-flow table current from the bank feed.
 
-Rows are labelled and summed as they arrive. A household's state is its monthly figures, the
-categories it has spent in, and the inflows that a first outflow in their category would still turn
-into refunds. It grows with months and categories, not with rows, and no batch reads earlier ones.
+New transactions are labelled and added to their household's sums per month, category and flow.
+Refunds are settled on those sums, so a first outflow in a category corrects every earlier month
+without a look at earlier rows.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import replace
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from hearthledger.functions.money import TOTAL
+from hearthledger.functions.money import TOTAL, total
 from hearthledger.functions.months import in_years
 from hearthledger.operators import classify
-from hearthledger.operators.classify import (
-    EXPENSE,
-    INCOME,
-    OUTGOING_FLOWS,
-    REFUND,
-    TRANSFER_IN,
-    TRANSFER_OUT,
-)
-from hearthledger.operators.skew import hot_keys
+from hearthledger.operators.books import Books
+from hearthledger.operators.cashflow import monthly_summary
 from hearthledger.sources.rules import Rules
-from hearthledger.streaming.batches import combine, first_arrivals
-from hearthledger.streaming.sinks import UpsertTable
-
-TABLE = UpsertTable(
-    keys={"household_id": "bigint", "month": "string"},
-    values={"expenses": TOTAL, "income": TOTAL, "transfers": TOTAL},
+from hearthledger.streaming.ledger import LEDGER, append_first_arrivals
+from hearthledger.streaming.passes import Pass, State, Table, follow
+
+SUMS = Table(
+    "sums",
+    "household_id bigint, month string, category string, flow string, income_source string,"
+    f" refundable boolean, amount {TOTAL}, row_seq bigint",
+    keys=("household_id", "month", "category", "flow", "income_source", "refundable"),
 )
-
-_COLUMNS = TABLE.columns
-_STATE = (
-    "revision bigint, spent_in array<string>,"
-    f" booked array<struct<month:string, flow:string, amount:{TOTAL}>>,"
-    f" unsettled array<struct<category:string, month:string, flow:string, amount:{TOTAL}>>"
+MONTHS = Table(
+    "months",
+    f"household_id bigint, month string, expenses {TOTAL}, income {TOTAL}, transfers {TOTAL}",
+    keys=("household_id", "month"),
 )
+TABLES = (LEDGER, SUMS, MONTHS)
 
 
-def salted_for(rules: Rules, recent_rows: DataFrame) -> Rules:
-    """The same rules, set to salt the households that dominate ``recent_rows``."""
-    return replace(rules, hot_households=hot_keys(recent_rows, "household_id"))
+def run(feed: DataFrame, rules: Rules, folder: str, every: str | None = None) -> None:
+    """After each pass, store the months whose figures it changed, however old they are."""
 
+    def update(rows: DataFrame, step: Pass) -> None:
+        scoped = classify.in_scope(append_first_arrivals(rows, step), rules)
+        added = _summed(classify.label(scoped, rules.policy))
+        changed = step.write(SUMS, _summed(step.with_earlier(SUMS, added)))
+        households = changed.select("household_id")
+        key = F.struct(*SUMS.keys).alias("key")
+        unchanged = step.before.read(SUMS, like=households).select("*", key)
+        unchanged = unchanged.join(changed.select(key), "key", "left_anti").drop("key")
+        months = monthly_summary(Books(changed.unionByName(unchanged), rules.policy))
+        stored = step.before.read(MONTHS, like=households)
+        step.write(MONTHS, months.join(stored, stored.columns, "left_anti"))
 
-def start(feed: DataFrame, rules: Rules, folder: str, every: str | None = None) -> StreamingQuery:
-    """After each batch, store the months whose figures it changed, however old they are."""
-    relevant = feed.where(in_years("txn_ts", rules.policy.years) & (F.col("amount") != 0))
-    firsts = first_arrivals(relevant.drop("received_at"))
-    labelled = classify.label(classify.in_scope(firsts, rules), rules.policy)
-    cells = combine(
-        labelled.withColumn("amount", F.col("amount").cast(TOTAL)),
-        ["household_id", "month", "category", "flow", "refundable"],
-        {"amount": "sum"},
-    )
-    changes = cells.groupBy("household_id").applyInPandasWithState(
-        _update, TABLE.schema(), _STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return TABLE.start(changes, folder, every)
+    relevant = in_years("txn_ts", rules.policy.years) & (F.col("amount") != 0)
+    follow(feed.where(relevant), folder, update, every)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly summary of all rows so far."""
-    return TABLE.read(spark, folder)
-
-
-def _update(
-    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    revision, spent_in, booked, unsettled = state.get if state.exists else (0, [], [], [])
-    spent_in = set(spent_in)
-    booked = defaultdict(Decimal, {entry[:-1]: entry[-1] for entry in booked})
-    unsettled = defaultdict(Decimal, {entry[:-1]: entry[-1] for entry in unsettled})
-    changed = set()
-
-    for chunk in chunks:
-        for cell in chunk.itertuples():
-            if cell.flow in OUTGOING_FLOWS:
-                spent_in.add(cell.category)
-            if cell.refundable:
-                unsettled[cell.category, cell.month, cell.flow] += cell.amount
-            if cell.flow != TRANSFER_OUT:
-                booked[cell.month, cell.flow] += cell.amount
-                changed.add(cell.month)
-
-    for category, month, flow in [entry for entry in unsettled if entry[0] in spent_in]:
-        amount = unsettled.pop((category, month, flow))
-        booked[month, flow] -= amount
-        booked[month, REFUND] += amount
-        changed.add(month)
-
-    revision += 1
-    state.update(
-        (
-            revision,
-            list(spent_in),
-            [(*entry, amount) for entry, amount in booked.items()],
-            [(*entry, amount) for entry, amount in unsettled.items()],
-        )
-    )
+    return State(spark, folder).read(MONTHS)
 
-    def figures(month: str) -> tuple:
-        expenses = -booked[month, EXPENSE] - booked[month, REFUND]
-        return (*key, month, expenses, booked[month, INCOME], booked[month, TRANSFER_IN], revision)
 
-    if changed:
-        yield pd.DataFrame([figures(month) for month in changed], columns=_COLUMNS)
+def _summed(labelled: DataFrame) -> DataFrame:
+    figures = total("amount").alias("amount"), F.min("row_seq").alias("row_seq")
+    return labelled.groupBy(*SUMS.keys).agg(*figures)

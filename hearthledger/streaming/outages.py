@@ -3,100 +3,89 @@
 Every household has one open silence, which began with its latest delivery. The next delivery closes
 it, and it is kept as an outage if it lasted too long. An open silence counts as an outage once the
 feed as a whole has moved on that far, so no timers are needed and replays give the same result.
+
+No outage fits within a day, so deliveries are kept per day, and the calendar bounds a household.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from hearthledger.functions.months import from_microseconds, microseconds
-from hearthledger.streaming.sinks import UpsertTable
+from hearthledger.functions.months import day_of, microseconds
+from hearthledger.streaming.passes import Pass, State, Table, follow
 
-# Times are handled as microseconds.
+# Lengths of time are in microseconds.
 HOUR = 3_600_000_000
 TOLERATED_SILENCE = 168 * HOUR
 
-TABLE = UpsertTable(
-    keys={"household_id": "bigint", "silence_no": "bigint"},
-    values={
-        "silent_since": "timestamp_ntz",
-        "resumed_at": "timestamp_ntz",
-        "backlog_rows": "bigint",
-    },
+DAYS = Table(
+    "days",
+    "household_id bigint, day date, first_at timestamp_ntz, first_rows bigint,"
+    " last_at timestamp_ntz",
+    keys=("household_id", "day"),
 )
-
-_TIMES = ("silent_since", "resumed_at")
-_COLUMNS = TABLE.columns
-_RUNS = "household_id bigint, first_at bigint, first_rows bigint, last_at bigint"
-_STATE = (
-    "revision bigint, outages bigint, silent_since bigint, resumed_at bigint, backlog bigint,"
-    " latest bigint"
+SILENCES = Table(
+    "silences",
+    "household_id bigint, silences"
+    " array<struct<silent_since:timestamp_ntz, resumed_at:timestamp_ntz, backlog_rows:bigint>>",
+    keys=("household_id",),
 )
+TABLES = (DAYS, SILENCES)
 
 
-def start(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Watch a feed that arrives in ascending ``received_at``; a delivery may span batches."""
-    emitted = TABLE.schema(**dict.fromkeys(_TIMES, "bigint"))
-    changes = (
-        feed.select("household_id", microseconds(F.col("received_at")).alias("at"))
-        .mapInPandas(_unbroken_runs, _RUNS)
-        .groupBy("household_id")
-        .applyInPandasWithState(_update, emitted, _STATE, "append", GroupStateTimeout.NoTimeout)
-        .withColumns({name: from_microseconds(F.col(name)) for name in _TIMES})
-    )
-    return TABLE.start(changes, folder, every)
+def run(feed: DataFrame, folder: str, every: str | None = None) -> None:
+    """Watch the feed's deliveries, which may span batches and be read in any order."""
+    follow(feed.select("household_id", "received_at"), folder, _update, every)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
     """All outages; those that still last have no ``resumed_at``."""
-    silences = TABLE.read(spark, folder)
+    silences = State(spark, folder).read(SILENCES).select("household_id", F.inline("silences"))
     now = silences.select(F.max("silent_since")).scalar()
-    length = microseconds(F.coalesce("resumed_at", now)) - microseconds(F.col("silent_since"))
+    length = _silent_until(F.coalesce("resumed_at", now))
     return silences.where(length > TOLERATED_SILENCE).select(
         "household_id",
-        *_TIMES,
+        "silent_since",
+        "resumed_at",
         F.call_function("div", length, F.lit(HOUR)).alias("silent_hours"),
         "backlog_rows",
     )
 
 
-def _unbroken_runs(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Shrink rows, before the shuffle, to runs of deliveries inside which no outage can lie."""
-    for chunk in chunks:
-        deliveries = chunk.groupby(["household_id", "at"]).size().reset_index(name="rows")
-        breaks = (deliveries["at"].diff() > TOLERATED_SILENCE).cumsum().rename("run")
-        runs = deliveries.groupby(["household_id", breaks]).agg(
-            first_at=("at", "first"), first_rows=("rows", "first"), last_at=("at", "last")
-        )
-        yield runs.reset_index().drop(columns="run")
-
-
-def _update(
-    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Join a batch's runs to the household's current one; a long gap is an outage.
-
-    The state holds the last outage, whose backlog can still grow, and the latest delivery.
-    """
-    runs = sorted(run[1:] for chunk in chunks for run in chunk.to_numpy().tolist())
-    stored = state.get if state.exists else (0, 0, None, None, 0, runs[0][0])
-    revision, outages, silent_since, resumed_at, backlog, latest = stored
-    changed = {}
-    for first_at, first_rows, last_at in runs:
-        if first_at - latest > TOLERATED_SILENCE:
-            outages, silent_since, resumed_at, backlog = outages + 1, latest, first_at, 0
-        if first_at == resumed_at:
-            backlog += first_rows
-            changed[outages] = (silent_since, resumed_at, backlog)
-        latest = max(latest, last_at)
-    changed[outages + 1] = (latest, None, 0)
-    revision += 1
-    state.update((revision, outages, silent_since, resumed_at, backlog, latest))
-    rows = [(*key, silence_no, *silence, revision) for silence_no, silence in changed.items()]
-    yield pd.DataFrame(rows, columns=_COLUMNS, dtype=object)
+def _update(rows: DataFrame, step: Pass) -> None:
+    at = F.col("received_at")
+    times = {"day": day_of("received_at"), "first_at": at, "first_rows": F.lit(1), "last_at": at}
+    changed = step.write(DAYS, _per_day(step.with_earlier(DAYS, _per_day(rows.withColumns(times)))))
+    stored = step.before.read(DAYS, like=changed.select("household_id"))
+    days = changed.unionByName(stored.join(changed, list(DAYS.keys), "left_anti"))
+
+    in_order = Window.partitionBy("household_id").orderBy("day")
+    silence = {
+        "silent_since": F.col("last_at"),
+        "resumed_at": F.lead("first_at").over(in_order),
+        "backlog_rows": F.lead("first_rows", default=0).over(in_order),
+    }
+    resumed_at = F.col("resumed_at")
+    step.write(
+        SILENCES,
+        days.withColumns(silence)
+        .where(resumed_at.isNull() | (_silent_until(resumed_at) > TOLERATED_SILENCE))
+        .groupBy("household_id")
+        .agg(F.sort_array(F.collect_list(F.struct(*silence))).alias("silences")),
+    )
+
+
+def _per_day(deliveries: DataFrame) -> DataFrame:
+    last = F.max("last_at").alias("last_at")
+    first_rows = F.min_by("rows", "first_at").alias("first_rows")
+    return (
+        deliveries.groupBy(*DAYS.keys, "first_at")
+        .agg(F.sum("first_rows").alias("rows"), last)
+        .groupBy(*DAYS.keys)
+        .agg(F.min("first_at").alias("first_at"), first_rows, last)
+    )
+
+
+def _silent_until(end: Column) -> Column:
+    return microseconds(end) - microseconds(F.col("silent_since"))

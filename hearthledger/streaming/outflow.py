@@ -1,94 +1,54 @@
 """Each account's outflow over sliding four-week windows that start on Mondays.
 
-Windows never close, so a late row counts however late it is. An account's state is one entry per
-week, and every batch stores the windows that it touched.
+Windows never close, so a late row counts however late it is. A pass rewrites the windows that it
+touches and no others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from hearthledger.functions.money import AMOUNT, TOTAL
+from hearthledger.functions.money import AMOUNT, TOTAL, total
 from hearthledger.functions.months import day_of
-from hearthledger.operators.dedup import TRANSACTION_KEY
-from hearthledger.streaming.batches import combine
-from hearthledger.streaming.sinks import UpsertTable
-
-WINDOW_DAYS = 28
+from hearthledger.streaming.ledger import LEDGER, append_first_arrivals
+from hearthledger.streaming.passes import Pass, State, Table, follow
 
-TABLE = UpsertTable(
-    keys={"household_id": "bigint", "account_name": "string", "window_start": "date"},
-    values={"txn_count": "bigint", "outflow": TOTAL, "largest": AMOUNT},
-)
+WINDOW_WEEKS = 4
 
-_ACCOUNT = ["household_id", "account_name"]
-_COLUMNS = TABLE.columns
-_STATE = (
-    "revision bigint,"
-    f" weeks array<struct<monday:int, txn_count:bigint, outflow:{TOTAL}, largest:{AMOUNT}>>"
+WINDOWS = Table(
+    "windows",
+    "household_id bigint, account_name string, window_start date, txn_count bigint,"
+    f" outflow {TOTAL}, largest {AMOUNT}",
+    keys=("household_id", "account_name", "window_start"),
 )
+TABLES = (LEDGER, WINDOWS)
 
 
-def start(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def run(feed: DataFrame, folder: str, every: str | None = None) -> None:
     """Count each outflow once, in whatever order its copies arrive."""
-    day, spent = day_of("txn_ts"), -F.col("amount")
-    outflows = (
-        feed.where((spent > 0) & F.col("txn_ts").isNotNull() & F.col("account_name").isNotNull())
-        .select(*TRANSACTION_KEY)
-        .dropDuplicates()
-        .withColumns(
-            {
-                "monday": F.unix_date(day) - F.weekday(day),
-                "txn_count": F.lit(1).cast("bigint"),
-                "outflow": spent.cast(TOTAL),
-                "largest": spent,
-            }
-        )
-    )
-    measures = {"txn_count": "sum", "outflow": "sum", "largest": "max"}
-    emitted = TABLE.schema(window_start="int")
-    changes = (
-        combine(outflows, [*_ACCOUNT, "monday"], measures)
-        .groupBy(*_ACCOUNT)
-        .applyInPandasWithState(_update, emitted, _STATE, "append", GroupStateTimeout.NoTimeout)
-        .withColumn("window_start", F.date_from_unix_date("window_start"))
-    )
-    return TABLE.start(changes, folder, every)
+    outflows = feed.where(F.col("amount") < 0).dropna(subset=["txn_ts", "account_name"])
+    follow(outflows, folder, _update, every)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
     """The totals of every window that has an outflow, unfinished windows included."""
-    return TABLE.read(spark, folder)
+    return State(spark, folder).read(WINDOWS)
 
 
-def _add_up(figures: list[tuple]) -> tuple:
-    counts, outflows, largest = zip(*figures)
-    return sum(counts), sum(outflows), max(largest)
-
-
-def _update(
-    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    revision, stored = state.get if state.exists else (0, [])
-    weeks = {entry[0]: entry[1:] for entry in stored}
-    offsets = range(0, WINDOW_DAYS, 7)
-    touched = set()
-    for chunk in chunks:
-        columns = (chunk[name].tolist() for name in ("monday", "txn_count", "outflow", "largest"))
-        for monday, *figures in zip(*columns):
-            weeks[monday] = _add_up([figures, weeks[monday]]) if monday in weeks else figures
-            touched.update(monday - offset for offset in offsets)
-    revision += 1
-    state.update((revision, [(monday, *figures) for monday, figures in weeks.items()]))
-
-    def window(first: int) -> tuple:
-        inside = [weeks[first + offset] for offset in offsets if first + offset in weeks]
-        return (*key, first, *_add_up(inside), revision)
-
-    yield pd.DataFrame([window(first) for first in touched], columns=_COLUMNS)
+def _update(rows: DataFrame, step: Pass) -> None:
+    day, spent = day_of("txn_ts"), -F.col("amount")
+    monday = F.date_sub(day, F.weekday(day))
+    figures = {"window_start": monday, "txn_count": F.lit(1), "outflow": spent, "largest": spent}
+    weeks = _summed(append_first_arrivals(rows, step).withColumns(figures))
+    starts = F.array(*(F.date_sub("window_start", 7 * week) for week in range(WINDOW_WEEKS)))
+    added = weeks.withColumn("window_start", F.explode(starts))
+    step.write(WINDOWS, _summed(step.with_earlier(WINDOWS, added)))
+
+
+def _summed(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*WINDOWS.keys).agg(
+        F.sum("txn_count").alias("txn_count"),
+        total("outflow").alias("outflow"),
+        F.max("largest").alias("largest"),
+    )

@@ -1,10 +1,4 @@
-"""Keep the published documents current as export files land.
-
-A stream takes each landing export into an inbox, exactly once. Publishing is a batch step, because
-a document is classified as a whole. It takes the micro-batches that have no receipts yet and
-commits their receipts together with the new documents, so a stop between or within the two steps
-neither loses a file nor applies one twice.
-"""
+"""Keep the published documents current as rows of export files land."""
 
 from __future__ import annotations
 
@@ -17,53 +11,37 @@ from hearthledger.operators import exports
 from hearthledger.operators.books import Books
 from hearthledger.operators.documents import build_documents
 from hearthledger.sources.rules import Rules
-from hearthledger.sources.tables import schema_of
-from hearthledger.streaming import sinks
-
-_INBOX = schema_of("export_files") + ", batch bigint"
-
-
-def run(landing: DataFrame, rules: Rules, folder: str) -> None:
-    """Take in all files that have landed, then rebuild the households that they affect."""
-    take_in(landing, folder)
-    publish_pending(landing.sparkSession, rules, folder)
+from hearthledger.streaming.passes import Pass, follow
 
 
-def take_in(landing: DataFrame, folder: str) -> None:
-    """Append the new exports among the landed files to the inbox, one partition per micro-batch."""
-    arrivals = landing.where(exports.is_export()).dropDuplicates(["export_id"])
-    arrivals = arrivals.withColumn("batch", F.unix_millis(F.current_timestamp()))
-    sinks.start_appending(arrivals, f"{folder}/inbox", partition_by=["batch"]).awaitTermination()
+def run(landing: DataFrame, rules: Rules, folder: str, every: str | None = None) -> None:
+    """Replace the documents of the households whose newest valid export has just landed.
 
-
-def publish_pending(spark: SparkSession, rules: Rules, folder: str) -> None:
-    """Replace the documents of households whose newest valid export is among the pending ones.
-
-    Files may land in any order: a broken or an older export only leaves a receipt.
+    Files may land in any order, and more than once: a broken or an older export only leaves a
+    receipt. Receipts are committed together with the new documents.
     """
-    site = Site(spark, folder)
-    files = sinks.read_appended(spark, f"{folder}/inbox", _INBOX)
-    issued = receipts(spark, folder) if site.store.versions else None
-    if issued is not None:
-        unhandled = files.select("batch").subtract(issued.select("batch"))
-        pending = [row.batch for row in unhandled.collect()]
-        if not pending:
-            return
-        files = files.where(F.col("batch").isin(pending))
-    records = exports.parse_once(files)
-    with site.store.new_version() as version:
-        verdicts = exports.validate(records).join(files.select("export_id", "batch"), "export_id")
-        verdicts = site.store.write("receipts", version, verdicts)
+    spark = landing.sparkSession
+
+    def publish(files: DataFrame, step: Pass) -> None:
+        site, files = Site(spark, folder), files.dropDuplicates(["export_id"])
+        issued = receipts(spark, folder) if site.store.versions_of("receipts") else None
+        if issued is not None:
+            files = files.join(issued, "export_id", "left_anti")
+        records = exports.parse_once(files)
+        verdicts = site.store.write("receipts", step.version, exports.validate(records))
         log_rejected(verdicts)
         known = verdicts if issued is None else verdicts.unionByName(issued)
         winners = exports.restrict(exports.newest(exports.accepted(known)), verdicts)
         books = Books.from_ledger(exports.restrict(exports.transactions(records), winners), rules)
-        site.write(build_documents(books.stored, winners), version)
+        site.write(build_documents(books.for_many_reports(), winners), step.version)
+
+    follow(landing.where(exports.is_export()), folder, publish, every)
 
 
 def receipts(spark: SparkSession, folder: str) -> DataFrame:
     """Every export that has been handled, with its validation status."""
-    return Site(spark, folder).store.history("receipts").drop("version")
+    store = Site(spark, folder).store
+    return store.history("receipts", versions=store.versions_of("receipts")).drop("version")
 
 
 def published_months(spark: SparkSession, folder: str) -> DataFrame:

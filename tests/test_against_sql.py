@@ -2,7 +2,7 @@
 
 import pytest
 
-from hearthledger.operators import rulebook, search
+from hearthledger.operators import rulebook
 from hearthledger.plans import catalogue, sql
 from tests.support import assert_same_rows, by_sql, database, rows_of
 
@@ -19,14 +19,6 @@ def test_query_equals_its_sql(spark, awkward_dir, name):
     assert_same_rows(actual, expected.fetchall())
 
 
-@pytest.mark.parametrize(
-    "name", ["transaction_search", "income_source_drilldown", "selection_totals"]
-)
-def test_busy_households_get_the_same_answers(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(search, "MANY_SELECTIONS", 4)
-    assert_same_rows(rows_of(QUERIES[name](spark, awkward_dir)), by_sql(awkward_dir, name))
-
-
 @pytest.mark.parametrize(
     "name",
     [
@@ -35,6 +27,7 @@ def test_busy_households_get_the_same_answers(spark, awkward_dir, monkeypatch, n
         "income_rule_match",
         "override_audit",
         "override_impact",
+        "build_diagnostics",
         "stream_monthly_summary",
     ],
 )

@@ -65,3 +65,13 @@ def test_a_stream_catches_up_and_is_compacted(spark, tmp_path):
     assert main(["stream", "outflow", str(landing), "--output", output], spark) == 0
     assert main(["compact", "outflow", "--output", output], spark) == 0
     assert rows_of(outflow.read(spark, output), "outflow") == [(3,)] * 4
+
+
+def test_the_example_folder_is_watched_and_hosted(spark, tmp_path, capsys):
+    examples = Path(__file__).parent.parent / "examples"
+    source = ["--export-folder", str(examples / "exports"), "--household", "1"]
+    source += ["--rules", str(examples / "rules.toml")]
+    assert main(["watch", *source, "--output", str(tmp_path / "site")], spark) == 0
+    assert "created" in capsys.readouterr().out
+    assert main(["host", *source, "--output", str(tmp_path / "www")], spark) == 0
+    assert (tmp_path / "www" / "1" / "data.json").exists()

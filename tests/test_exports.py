@@ -148,6 +148,15 @@ def test_folders_include_empty_and_hidden_files(spark, tmp_path):
     assert sorted(rows_of(again, "export_id")) == sorted(rows_of(files, "export_id"))
 
 
+def test_other_encodings_and_stray_folders_are_reported(spark, tmp_path, caplog):
+    for name, encoding in (("-7", "utf-8"), ("8", "latin-1"), ("notes", "utf-8")):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "transactions.csv").write_text(f"{HEADER}1/5/26,Café", encoding)
+    verdicts = exports.validate(exports.parse(read_export_folders(spark, tmp_path)))
+    assert dict(rows_of(verdicts, "household_id", "status")) == {-7: "ok", 8: "not_utf8"}
+    assert "skipped 1 folder(s), such as notes" in caplog.text
+
+
 def test_a_large_file_is_read_by_many_tasks_in_its_own_order(spark, tmp_path):
     path = tmp_path / "transactions.csv"
     path.write_text(HEADER + "".join(f'1/5/26,"A ""B""",N/A,Card,{n}\n' for n in range(3000)))

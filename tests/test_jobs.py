@@ -5,13 +5,17 @@ All files, damaged or not, are made up for the tests.
 
 import json
 import random
+import re
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
 
 from hearthledger import Books
-from hearthledger.jobs import dashboard, ingest, reports
+from hearthledger.jobs import classified, dashboard, hosting, ingest, reports
 from hearthledger.jobs.site import Site
 from hearthledger.operators import cashflow, documents
 from hearthledger.operators.dedup import TRANSACTION_COLUMNS
@@ -29,6 +33,7 @@ from tests.support import (
     plain_rules,
     read_rows,
     rows_of,
+    settings,
     stopped_before_commit,
     txn,
 )
@@ -38,6 +43,11 @@ def purchase(amount):
     return f"{HEADER}2026-01-05,Shop,Goods,Card,-{amount}\n"
 
 
+def to_gifts(owner):
+    change = {"from_category": "Goods", "to_category": "Gifts"}
+    return {"override_id": owner, "household_id": owner, "merchants": ["Shop"], **change}
+
+
 def files_of(spark, *files):
     return frame(spark, "export_files", files)
 
@@ -79,6 +89,58 @@ def test_refresh_writes_only_what_changed_and_keeps_failed_households(spark, tmp
     assert lines_in(tmp_path / "documents" / "version=4") == []
 
 
+def test_refresh_builds_only_households_with_a_new_export_or_edited_rules(spark, tmp_path):
+    first = [export(owner, purchase(owner), owner) for owner in (1, 2)]
+    dashboard.refresh(files_of(spark, *first), plain_rules(spark), tmp_path)
+    # The same file with another text would fail the build, if it were opened again.
+    files = files_of(spark, export(1, "", 1), first[1])
+    report = dashboard.refresh(files, plain_rules(spark, [to_gifts(2)]), tmp_path)
+    assert dict(rows_of(report, "household_id", "outcome")) == {1: "unchanged", 2: "replaced"}
+
+
+def test_hosted_files_keep_their_path_and_every_version(spark, tmp_path, monkeypatch):
+    rules = plain_rules(spark)
+
+    def served(owner):
+        document = json.loads((tmp_path / f"{owner}/data.json").read_text())
+        return document["transactions"][0]["Spend"]
+
+    first = files_of(spark, export(2, purchase(1)), export(3, purchase(7), 2))
+    hosting.publish(first, rules, tmp_path)
+    untouched = (tmp_path / "2/data.json").stat().st_mtime_ns
+    later = [export(4, purchase(2)), export(5, ""), export(6, purchase(1)), export(7, purchase(3))]
+    later = files_of(spark, *later, export(8, purchase("7.00"), 2), export(1, purchase(9), 2))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(hosting, "replace_files", None)
+        hosting.publish(later, rules, tmp_path)
+    assert served(1) == 1
+
+    hosting.publish(later, rules, tmp_path)
+    assert (served(1), served(2)) == (3, 7)
+    assert (tmp_path / "2/data.json").stat().st_mtime_ns == untouched
+    assert [path.name for path in (tmp_path / "1").iterdir()] == ["data.json"]
+    versions = hosting.versions(spark, tmp_path).where("household_id = 1")
+    assert sorted(rows_of(versions, "version_no", "export_id", "total_spend", "path")) == [
+        (1, 2, 1, None),
+        (2, 4, 2, None),
+        (3, 6, 1, None),
+        (4, 7, 3, "1/data.json"),
+    ]
+
+
+def test_a_full_history_keeps_early_months_and_loses_withdrawn_rows(spark, tmp_path):
+    def text(*days):
+        return HEADER + "".join(f"2026-{day},Shop,Goods,Card,-1\n" for day in days)
+
+    files = [export(1, text("01-05", "02-01", "02-10")), export(2, text("02-02", "03-01"))]
+    files = files_of(spark, *files, export(3, text("04-01", "junk")))
+    coverage = dashboard.build_full_history(files, plain_rules(spark), tmp_path)
+    assert rows_of(Site(spark, tmp_path).documents(), "transactions.Date") == [
+        (["2026-02-02", "2026-03-01", "2026-01-05", "2026-02-01"],)
+    ]
+    assert sorted(rows_of(coverage)) == [(1, "2026-01", 1), (1, "2026-02", 2), (1, "2026-03", 1)]
+
+
 def test_a_damaged_document_is_reported_and_then_repaired(spark, tmp_path, caplog):
     files = files_of(spark, export(1, purchase(1), 1), export(2, purchase(2), 2))
     dashboard.build(files, plain_rules(spark), tmp_path)
@@ -93,7 +155,7 @@ def test_a_damaged_document_is_reported_and_then_repaired(spark, tmp_path, caplo
     assert "1 unreadable document(s), such as those of [2]" in caplog.text
     assert rows_of(Site(spark, tmp_path).unreadable(), "household_id") == [(2,)]
 
-    dashboard.refresh(files, plain_rules(spark), tmp_path)
+    dashboard.refresh(files, plain_rules(spark), tmp_path, repair=True)
     assert published_spend(spark, tmp_path) == {1: 1, 2: 2}
     assert Site(spark, tmp_path).superseded() == []
 
@@ -131,8 +193,8 @@ def test_upserting_in_several_runs_changes_nothing(spark, awkward_dir, tmp_path,
     ingest.upsert(files_of(spark, *files[:third]), tmp_path)
     with stopped_before_commit():
         ingest.upsert(files_of(spark, *files), tmp_path)
-    ingest.upsert(files_of(spark, *files[third if in_order else 0 : 2 * third]), tmp_path)
-    log = ingest.upsert(files_of(spark, *files), tmp_path)
+    ingest.upsert(files_of(spark, *files[third : 2 * third]), tmp_path)
+    log = ingest.upsert(files_of(spark, *files[0 if in_order else 2 * third :]), tmp_path)
 
     assert_same_rows(rows_of(log), by_sql(awkward_dir, "export_upsert"))
     merged = by_sql(
@@ -141,16 +203,56 @@ def test_upserting_in_several_runs_changes_nothing(spark, awkward_dir, tmp_path,
     assert_same_rows(rows_of(ingest.upserted_ledger(spark, tmp_path), *TRANSACTION_COLUMNS), merged)
 
 
+def test_a_late_export_is_applied_between_those_that_are_no_longer_passed(spark, tmp_path):
+    first, late, last = (
+        export(number, purchase(5).replace("Goods", category))
+        for number, category in enumerate("XYX", 1)
+    )
+    ingest.upsert(files_of(spark, first, last), tmp_path)
+    log = ingest.upsert(files_of(spark, late), tmp_path)
+    assert sorted(rows_of(log, "export_id", *ingest.EFFECTS)) == [
+        (1, 1, 0, 0),
+        (2, 0, 1, 0),
+        (3, 0, 1, 0),
+    ]
+    assert rows_of(ingest.upserted_ledger(spark, tmp_path), "category") == [("X",)]
+
+
+def test_a_backfill_redoes_only_edited_households(spark, tmp_path):
+    rows = [txn("2026-01-01", -5, household_id=owner) for owner in (1, 2, 3)]
+    ledger = ledger_of(spark, *rows, txn("2026-02-01", 2, "Other"))
+    classified.write(ledger, plain_rules(spark), tmp_path)
+    rules = plain_rules(spark, [to_gifts(1)])
+    with stopped_before_commit():
+        classified.backfill(ledger, rules, tmp_path)
+    changes = classified.backfill(ledger, rules, tmp_path).drop("household_id", "month", "amount")
+    assert sorted(rows_of(changes)) == [
+        (1, "updated", "Goods", "Gifts", "expense", "expense", None, None),
+        (4, "updated", "Goods", "Goods", "refund", "income", None, "Goods"),
+    ]
+    written = spark.read.parquet(f"{tmp_path}/classified/version=3")
+    assert set(rows_of(written, "household_id")) == {(1,)}
+
+    rules = replace(rules, households=rules.households.where("household_id <> 2"))
+    changes = classified.backfill(ledger, rules, tmp_path)
+    assert rows_of(changes, "row_seq", "change", "new_flow") == [(2, "removed", None)]
+    assert classified.backfill(ledger, rules, tmp_path).isEmpty()
+    expected = rows_of(Books.from_ledger(ledger, rules).rows)
+    assert_same_rows(rows_of(classified.read(spark, tmp_path)), expected)
+
+
 def test_the_classified_table_is_replaced_and_read_by_month(spark, tmp_path):
     ledger = ledger_of(spark, txn("2026-01-01", -5), txn("2026-02-01", 2))
     for _ in range(2):
-        reports.write_classified(Books.from_ledger(ledger, plain_rules(spark)), tmp_path)
-    table = reports.read_classified(spark, tmp_path)
+        classified.write(ledger, plain_rules(spark), tmp_path)
+    table = classified.read(spark, tmp_path)
     assert table.count() == 2
     february = Books.from_classified(table.where("month = '2026-02'"), POLICY)
     assert rows_of(cashflow.monthly_summary(february)) == [(1, "2026-02", -2, 0, 0)]
     assert rows_of(february.spend, "flow") == [("refund",)]
-    assert "PartitionFilters: [isnotnull(month" in executed_plan(february.spend)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = executed_plan(february.spend)
+    assert re.search(r"PartitionFilters: [^]]*month#\d+ = 2026-02", plan)
 
 
 def test_a_stopped_publication_leaves_the_earlier_one(spark, tmp_path):
@@ -174,6 +276,20 @@ def test_of_two_overlapping_runs_the_later_commit_is_refused(spark, tmp_path):
     assert Store(spark, tmp_path).versions == [2]
 
 
+def test_of_runs_that_commit_at_the_same_moment_exactly_one_wins(spark, tmp_path):
+    stores, together = [Store(spark, tmp_path) for _ in range(8)], Barrier(8, timeout=60)
+
+    def run(store):
+        with store.new_version() as version:
+            together.wait()
+        return version
+
+    with ThreadPoolExecutor(8) as pool:
+        runs = [pool.submit(run, store) for store in stores]
+    (winner,) = [run for run in runs if not isinstance(run.exception(), ConcurrentRunError)]
+    assert Store(spark, tmp_path).versions == [winner.result()]
+
+
 def test_temporary_scratch_removes_only_its_own_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     kept = workspace.materialise(spark.range(3), "kept")

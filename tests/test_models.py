@@ -65,14 +65,14 @@ def test_nothing_is_predicted_without_examples(spark, tmp_path):
     ).isEmpty()
 
 
-def test_forecast_holds_up_against_the_mean(spark, sample_dir):
+def test_forecast_holds_up_against_the_mean(spark, sample_dir, tmp_path):
     select = """
         SELECT household_id, count(*) FILTER (month < '2026-06') AS months,
                avg(expenses) FILTER (month < '2026-06'), max(expenses) FILTER (month = '2026-06')
         FROM result GROUP BY 1 HAVING months >= 3
     """
     expected = {row[0]: row[1:] for row in by_sql(sample_dir, "monthly_summary", select)}
-    forecasts = learning.spend_forecast(spark, sample_dir).collect()
+    forecasts = learning.spend_forecast(spark, sample_dir, output=tmp_path).collect()
     assert len(forecasts) == len(expected)
     for row in forecasts:
         assert (row.training_months, pytest.approx(row.baseline), row.actual) == expected[
@@ -85,6 +85,8 @@ def test_forecast_holds_up_against_the_mean(spark, sample_dir):
         return median(abs(row[column] - float(row.actual)) for row in tested)
 
     assert error("forecast") <= 1.25 * error("baseline")
+    stored = Store(spark, tmp_path).latest("errors").first()
+    assert stored == pytest.approx((len(tested), error("forecast"), error("baseline")), rel=0.1)
 
 
 def test_forecast_does_not_see_the_month_it_predicts(spark, awkward_dir):

@@ -2,15 +2,19 @@
 
 import random
 import statistics
+from dataclasses import replace
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from hearthledger import Books
-from hearthledger.operators import cashflow, listings, skew
-from hearthledger.plans import browsing, importing, reporting
-from tests.support import executed_plan, plain_rules, rows_of, settings
+from hearthledger import Books, Policy
+from hearthledger.operators import cashflow, listings, rulebook, search, skew
+from hearthledger.plans import browsing, importing, inputs, reporting
+from hearthledger.sources.workspace import temporary_scratch
+from tests.support import executed_plan, frame, ledger_of, plain_rules, rows_of, settings, txn
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -32,23 +36,18 @@ def test_position_equals_a_window(rows, rows_per_slice):
     assert sorted(rows_of(actual, "at", "position")) == sorted(rows_of(rows, "at", expected))
 
 
-def test_salting_spreads_a_hot_key_and_changes_no_row(spark, rows):
-    names = spark.createDataFrame([(0, "hot"), (1, "warm")], "owner int, name string")
-    with settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
-        hot = F.col("owner").isin(*skew.hot_keys(rows, "owner", 0.3))
-        salted = skew.lookup(rows, names, ["owner"], hot=hot)
-        joined = rows_of(salted, "at", "name", F.spark_partition_id())
-    expected = rows_of(rows.join(names, "owner", "left"), "at", "name")
-    assert sorted(row[:2] for row in joined) == sorted(expected)
-    assert len({task for _, name, task in joined if name == "hot"}) == 8
+def test_running_total_equals_a_window(rows):
+    expected = F.sum("weight").over(Window.partitionBy("owner").orderBy("at"))
+    actual = skew.with_running_total(rows, ["owner"], F.shiftright("at", 9), "at", "weight", "sum")
+    assert sorted(rows_of(actual, "at", "sum")) == sorted(rows_of(rows, "at", expected))
 
 
-def test_a_side_is_broadcast_only_within_its_proven_bound(rows):
-    def plan(bound):
-        return executed_plan(rows.join(skew.of_known_size(rows.select("at"), bound), "at"))
-
-    assert "Broadcast" in plan(skew.BROADCAST_ROWS)
-    assert "Broadcast" not in plan(skew.BROADCAST_ROWS + 1)
+def test_wanted_keys_are_broadcast_only_within_their_proven_bound(rows, monkeypatch):
+    wanted = rows.where("owner < 2").select("owner")
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 2)
+    assert sorted(rows_of(skew.narrowed(rows, wanted))) == sorted(rows_of(rows.where("owner < 2")))
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 1)
+    assert skew.narrowed(rows, wanted) is rows
 
 
 @pytest.mark.parametrize("bits", [0, 6, 20])
@@ -114,6 +113,41 @@ def test_the_monthly_summary_scans_once_and_stays_in_the_jvm(spark, sample_dir):
         assert unwanted not in plan
 
 
+def test_a_household_with_many_rules_costs_no_second_scan(spark, sample_dir):
+    rules = inputs.rules(spark, sample_dir, inputs.POLICY)
+    many = [
+        {"rule_id": -number, "household_id": 1, "merchant_contains": "a", "source_label": "A"}
+        for number in range(1, rulebook.MANY_RULES + 2)
+    ]
+    many = rules.income_rules.union(frame(spark, "income_rules", many))
+    books = Books.from_ledger(inputs.ledger(spark, sample_dir), replace(rules, income_rules=many))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = executed_plan(cashflow.monthly_summary(books))
+    assert plan.count("ledger_rows") == 1
+
+
+def test_the_income_list_writes_no_other_rows(spark, smallest_dir):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    with temporary_scratch(spark):
+        listed = reporting.income_list(spark, smallest_dir).count()
+        (scratch,) = set(shared.iterdir()) - before
+        assert sum(pq.read_metadata(file).num_rows for file in scratch.rglob("*.parquet")) == listed
+
+
+@pytest.mark.parametrize("others", [0, 200])
+def test_a_search_without_a_month_covers_every_stored_year(spark, others):
+    ledger = ledger_of(spark, txn("2026-01-01", -5), txn("2027-01-01", -7))
+    stored = Books.from_ledger(ledger, plain_rules(spark, policy=Policy(years=(2026, 2027)))).rows
+    requests = [
+        {"request_id": number, "household_id": 1, "request_kind": "search", "search_text": text}
+        for number, text in enumerate([None, *map(str, range(others))])
+    ]
+    books = Books.from_classified(stored, Policy())
+    totals = search.selection_totals(books, frame(spark, "view_requests", requests))
+    assert rows_of(totals.where("matches > 0"), "request_id", "matches", "total") == [(0, 2, 12)]
+
+
 def test_pages_are_cut_before_the_shuffle(spark, sample_dir):
     assert "200, Partial" in executed_plan(browsing.transaction_search(spark, sample_dir))
 

@@ -6,12 +6,21 @@ from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from hearthledger.jobs.site import Site
-from hearthledger.plans import inputs
-from hearthledger.sources.tables import table_path
-from hearthledger.streaming import alerts, feeds, ledger, monthly, outages, outflow, refresh
-from hearthledger.streaming.sinks import UpsertTable
+from hearthledger.plans import inputs, replays
+from hearthledger.streaming import (
+    alerts,
+    feeds,
+    ledger,
+    monthly,
+    outages,
+    outflow,
+    passes,
+    refresh,
+    watch,
+)
 from tests.support import (
     HEADER,
     arrow_table,
@@ -22,17 +31,20 @@ from tests.support import (
     plain_rules,
     read_rows,
     rows_of,
+    settings,
     stopped_before_commit,
     txn,
 )
 
+YEAR = 365 * 24 * 3600
+
 
 class Landing:
-    """A folder in which files land one after the other; each is a micro-batch of its own."""
+    """A folder in which each file is a micro-batch, and is dated a year before the last one."""
 
     def __init__(self, spark, parent, table="ledger_rows"):
         self.spark, self.table, self.landed = spark, table, 0
-        self.folder = parent / "landing"
+        self.folder = parent / f"{table}.parquet"
         self.folder.mkdir()
 
     def land(self, *files):
@@ -40,7 +52,7 @@ class Landing:
             self.landed += 1
             path = self.folder / f"{self.landed}.parquet"
             pq.write_table(arrow_table(self.table, rows), path)
-            os.utime(path, (self.landed, self.landed))
+            os.utime(path, ((50 - self.landed) * YEAR,) * 2)
         return feeds.read_feed(self.spark, self.folder, self.table, batch_bytes=1)
 
 
@@ -73,21 +85,55 @@ def test_batches_and_restarts_change_nothing(spark, awkward_dir, tmp_path, name,
     rules = [inputs.rules(spark, awkward_dir, inputs.POLICY)] if job is monthly else []
     landing, output = Landing(spark, tmp_path), tmp_path / "output"
 
-    job.start(landing.land(parts[0]), *rules, output).awaitTermination()
+    job.run(landing.land(parts[0]), *rules, output)
     forget_last_commit(output)
-    job.start(landing.land(*parts[1:]), *rules, output).awaitTermination()
+    with stopped_before_commit():
+        job.run(landing.land(parts[1]), *rules, output)
+    job.run(landing.land(parts[2]), *rules, output)
+    job.run(landing.land(parts[3]), *rules, output)
     assert_same_rows(rows_of(job.read(spark, output)), by_sql(awkward_dir, name))
 
 
-def test_a_table_larger_than_a_batch_is_replayed_in_order(spark, awkward_dir, tmp_path):
-    size = os.path.getsize(table_path(awkward_dir, "ledger_rows"))
-    query = alerts.start(
-        feeds.replay(spark, awkward_dir, "ledger_rows", "row_seq", size // 2), tmp_path
+def test_a_table_is_replayed_in_several_batches_whatever_its_order(spark, awkward_dir, tmp_path):
+    rows = read_rows(awkward_dir, "ledger_rows")
+    random.Random(3).shuffle(rows)
+    Landing(spark, tmp_path).land(*quarters(rows))
+    raised = replays.stream_overspend_alerts(spark, tmp_path, tmp_path / "output", batch_bytes=1)
+    assert len(passes.State(spark, tmp_path / "output").batches) == 4
+    assert_same_rows(rows_of(raised), by_sql(awkward_dir, "stream_overspend_alerts"))
+
+
+def test_a_running_stream_makes_a_pass_after_each_batch(spark, tmp_path):
+    rows, landing, seen = numbered(txn(None, 1), txn(None, 2)), Landing(spark, tmp_path), []
+
+    def update(arrived, _):
+        seen.append(rows_of(arrived, "row_seq"))
+        if len(seen) == 2:
+            raise InterruptedError
+        landing.land(rows[1:])
+
+    with pytest.raises(InterruptedError):
+        passes.follow(landing.land(rows[:1]), tmp_path / "output", update, every="1 second")
+    assert seen == [[(1,)], [(2,)]] and not spark.streams.active
+
+
+def test_a_hot_category_is_summed_by_several_tasks(spark):
+    outflows = spark.range(4000).selectExpr(
+        "id * 100000 AS row_seq",
+        "1L AS household_id",
+        "'Goods' AS category",
+        "timestamp_ntz '2026-01-31' AS txn_ts",
+        "CAST(-100 AS decimal(18,2)) AS amount",
     )
-    query.awaitTermination()
-    assert query.lastProgress["batchId"] >= 1
-    expected = by_sql(awkward_dir, "stream_overspend_alerts")
-    assert_same_rows(rows_of(alerts.read(spark, tmp_path)), expected)
+    earlier = spark.sql(
+        "SELECT 1L household_id, 'Goods' category, '2026-01' month, 5 outflow, 7 previous_outflow"
+    )
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sums = alerts.running_sums(alerts.contributions(outflows), earlier)
+        task = F.spark_partition_id()
+        sums = sorted(rows_of(sums, "row_seq", "outflow", "previous_outflow", task))
+    assert [row[1:3] for row in sums] == [(105 + 100 * number, 7) for number in range(4000)]
+    assert len({row[3] for row in sums}) == 8
 
 
 def test_a_late_outflow_turns_an_old_month_s_income_into_refunds(spark, tmp_path):
@@ -95,29 +141,25 @@ def test_a_late_outflow_turns_an_old_month_s_income_into_refunds(spark, tmp_path
         txn("2025-01-05", 30), txn("2025-01-05", 30, category="Other"), txn("2026-06-01", -80)
     )
     landing, output, rules = Landing(spark, tmp_path), tmp_path / "output", plain_rules(spark)
-    monthly.start(landing.land([income]), rules, output).awaitTermination()
+    monthly.run(landing.land([income]), rules, output)
     assert rows_of(monthly.read(spark, output)) == [(1, "2025-01", 0, 30, 0)]
-    monthly.start(landing.land([repeat, late]), rules, output).awaitTermination()
+    monthly.run(landing.land([repeat, late]), rules, output)
     assert sorted(rows_of(monthly.read(spark, output))) == [
         (1, "2025-01", -30, 0, 0),
         (1, "2026-06", 80, 0, 0),
     ]
 
 
-def test_a_compacted_table_is_read_without_its_old_changes(spark, tmp_path):
-    table = UpsertTable(keys={"name": "string"}, values={"total": "int"})
-
-    def append(day, *changes):
-        rows = spark.createDataFrame(changes, table.schema())
-        rows.write.mode("append").parquet(f"{tmp_path}/table/changed_on={day}")
-
-    append("2026-01-01", ("a", 1, 1), ("b", 1, 1))
-    append("2026-01-09", ("b", 2, 2), ("c", 2, 2))
-    table.compact(spark, tmp_path)
-    append("2026-01-09", ("c", 3, 3))
-    for old in tmp_path.glob("table/changed_on=2026-01-01/*.parquet"):
+def test_a_stream_goes_on_from_compacted_tables_without_their_old_versions(spark, tmp_path):
+    rows = numbered(txn("2026-01-05", -1), txn("2026-01-05", -2), txn("2026-01-05", -4))
+    landing, output = Landing(spark, tmp_path), tmp_path / "output"
+    for arrived in ([], [rows[:1]], [rows[1:2]]):
+        outflow.run(landing.land(*arrived), output)
+    passes.compact(spark, output, outflow.TABLES)
+    for old in output.glob("*/version=[123]/**/*.parquet"):
         old.write_text("damaged on purpose, so that reading it would fail")
-    assert sorted(rows_of(table.read(spark, tmp_path))) == [("a", 1), ("b", 2), ("c", 3)]
+    outflow.run(landing.land(rows), output)
+    assert rows_of(outflow.read(spark, output), "txn_count", "outflow") == [(3, 7)] * 4
 
 
 def test_an_outage_opens_and_closes_with_a_backlog_that_spans_batches(spark, tmp_path):
@@ -136,7 +178,7 @@ def test_an_outage_opens_and_closes_with_a_backlog_that_spans_batches(spark, tmp
     landing, output = Landing(spark, tmp_path), tmp_path / "output"
 
     def after(*files):
-        outages.start(landing.land(*files), output).awaitTermination()
+        outages.run(landing.land(*files), output)
         return rows_of(outages.read(spark, output))
 
     assert after(rows[:2]) == []
@@ -170,8 +212,37 @@ def test_only_affected_households_are_published_again(spark, tmp_path):
     refresh.run(
         landing.land([export(owner, HEADER, owner, day=9) for owner in (1, 2, 3)]), rules, site
     )
-    newer, older, broken = export(11, HEADER, 1), export(12, HEADER, 2, day=1), export(13, "", 3)
+    text = f"{HEADER}2026-01-05,Shop,Goods,Card,-1"
+    newer, older, broken = export(11, text, 1), export(12, text, 2, day=1), export(13, "", 3)
     refresh.run(landing.land([newer, older, broken]), rules, site)
     refresh.run(landing.land(), rules, site)
     assert dict(rows_of(Site(spark, site).index())) == {1: 2, 2: 1, 3: 1}
     assert Site(spark, site).store.versions == [1, 2]
+
+
+def test_a_csv_dropped_in_a_folder_refreshes_only_its_household(spark, tmp_path):
+    root, site, rules = tmp_path / "exports", tmp_path / "site", plain_rules(spark)
+
+    def drop(name, amount):
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text(f"{HEADER}2026-01-05,Shop,Goods,Card,-{amount}" if amount else "")
+
+    for owner in (1, 2, 3, 4):
+        drop(f"{owner}/transactions.csv", owner)
+    assert watch.catch_up(spark, root, rules, site) == 1
+    drop("1/budget.csv", 9)
+    assert watch.catch_up(spark, root, rules, site) is None
+
+    drop("1/transactions.csv", 10)
+    drop("2/transactions (1).csv", "2.00")
+    drop("3/transactions.csv", None)
+    drop("4/transactions.csv", 4)
+    with stopped_before_commit():
+        watch.catch_up(spark, root, rules, site)
+    assert watch.catch_up(spark, root, rules, site) == 3
+    assert sorted(rows_of(watch.refresh_log(spark, site).where("version > 1"))) == [
+        (1, 3, "ok", "replaced", 1, 10, 0),
+        (2, 3, "ok", "unchanged", 1, 2, 0),
+        (3, 3, "empty", "failed", 1, 3, 0),
+    ]
+    assert dict(rows_of(Site(spark, site).index())) == {1: 3, 2: 1, 3: 1, 4: 1}

@@ -50,8 +50,10 @@ def test_every_row_has_the_outcome_noted_beside_it(ledger, books):
 
 
 def test_dry_run_counts(files, rules):
-    report = dashboard.check(files, rules).drop("export_id")
-    assert rows_of(report) == [(1, "ok", 30, 28, 25, 10, 4, 6, 6, 1, False, ["Closed Card"])]
+    (report,) = dashboard.check(files, rules).drop("export_id").collect()
+    assert report[:12] == (1, "ok", 30, 28, 25, 10, 4, 6, 6, 1, False, ["Closed Card"])
+    assert {"Card", "Debit"} < set(report.available_names)
+    assert [hit.rows_hit for hit in report.override_hits] == [1]
 
 
 def test_headline_figures_leave_out_the_current_month(books, rules):
@@ -93,8 +95,7 @@ def test_published_file(spark, tmp_path):
         ["export-site", str(tmp_path / "site"), "--output", str(tmp_path / "www")], spark
     ) == 0
 
-    (path,) = (tmp_path / "www" / "household_id=1").glob("*.json")
-    document = json.loads(path.read_text())
+    document = json.loads((tmp_path / "www" / "1" / "data.json").read_text())
     assert document["monthly"] == [
         {"month": "2025-12", "expenses": 200, "income": 2000, "transfers": 0},
         {"month": "2026-01", "expenses": 1164.5, "income": 807, "transfers": 500},

@@ -81,7 +81,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak()) -> DataFra
     needed = F.greatest(F.ceil(size * leak.percent / 100), F.least(size, F.lit(leak.min_tokens)))
     with workbench(docs.sparkSession, "leaks") as keep:
         items = _excerpts(items, leak.min_tile, np.full(1, 0xFF, np.uint8))
-        items = items.select(F.col("doc_id").alias("item_id"), F.col("tokens").alias("item"), "seeds")
+        items = items.select("doc_id", "tokens", "seeds").toDF("item_id", "item", "seeds")
         items = materialise(items.withColumn("needed", needed), "items")
         excerpts = _excerpts(texts_of(docs), leak.min_tile, _seed_filter(items))
         excerpts = materialise(excerpts, "excerpts")

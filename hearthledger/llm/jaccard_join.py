@@ -25,14 +25,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthledger.llm.corpus import texts_of, workbench
-from hearthledger.llm.repeats import flat_runs, lanes_for, maybe_shared
+from hearthledger.llm.repeats import flat_runs, lanes_for, maybe_shared, with_runs
 from hearthledger.llm.words import RollingHash, Words, blocks, covered, lists, mix, run_starts
-from hearthledger.operators.components import connected_components
-from hearthledger.operators.skew import lookup, ranked
+from hearthledger.operators.list_linking import ListLinking
+from hearthledger.operators.skew import lookup
 from hearthledger.sources.workspace import materialise
 
 _SETS = "doc_id bigint, size bigint, stored bigint, segments array<array<bigint>>"
-_PIVOT_GROWTH = 64
 
 
 @dataclass(frozen=True)
@@ -66,10 +65,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """
     with workbench(docs.sparkSession, "near-duplicates") as keep:
         members, segments, index = _prepare(texts_of(docs), similarity)
-        _, groups = _join(index, segments, similarity, connect=True)
-        groups = groups.withColumnRenamed("doc_id", "representative")
-        component = F.coalesce("group", "representative").alias("component_id")
-        labelled = lookup(members, groups, ["representative"])
+        roots = _linking(segments, similarity).components(index).toDF("representative", "root")
+        component = F.coalesce("root", "representative").alias("component_id")
+        labelled = lookup(members, roots, ["representative"])
         return keep(labelled.select("doc_id", "n_shingles", component))
 
 
@@ -85,8 +83,8 @@ def similar_pairs(
     """
     with workbench(docs.sparkSession, "similar-pairs") as keep:
         members, segments, index = _prepare(texts_of(docs), similarity)
-        links, _ = _join(index, segments, similarity, connect=False)
-        return keep(links.distinct()), keep(members)
+        links = _linking(segments, similarity).links(index)
+        return keep(links.toDF("doc_id", "other_id", "overlap", "jaccard")), keep(members)
 
 
 def _prepare(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -113,7 +111,7 @@ def _shingle_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_segments(block, similarity) for block in blocks(batches))
 
-    return texts.join(materialise(shared, "shared"), "doc_id", "left").mapInArrow(cut, _SETS)
+    return with_runs(texts, materialise(shared, "shared"), "left").mapInArrow(cut, _SETS)
 
 
 def _segments(block: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
@@ -157,7 +155,7 @@ def _representatives(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _prefix_index(segments: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each ``shingle``, the list of documents that have it among their rarest.
+    """For each shingle, the ``list`` of documents that have it among their rarest.
 
     ``rest`` counts a document's shingles from that one on, in the order of rising frequency. Of
     lists with the same documents only the first is kept, as it has the greatest rests.
@@ -182,82 +180,33 @@ def _prefix_index(segments: DataFrame, similarity: Similarity) -> DataFrame:
         .groupBy("least", "greatest", "digest")
         .agg(F.min(F.struct("count", "shingle"))["shingle"].alias("shingle"))
     )
-    return lookup(prefixes.drop("count"), firsts, ["shingle"], "left_semi")
+    entries = lookup(prefixes.drop("count"), firsts, ["shingle"], "left_semi")
+    return entries.withColumnsRenamed({"shingle": "list", "doc_id": "node"})
 
 
-def _join(
-    index: DataFrame, segments: DataFrame, similarity: Similarity, connect: bool
-) -> tuple[DataFrame, DataFrame]:
-    """Empty the lists of the index; returns the links found and the ``group`` of linked documents.
+def _linking(segments: DataFrame, similarity: Similarity) -> ListLinking:
+    """Two sets that first meet in a list overlap in no more than the ``rest`` of either.
 
-    In each pass a few pivots of every list are compared with its other documents, and leave it.
-    With ``connect``, linked documents become one group, within which nothing more is compared. The
-    pivots grow in number from pass to pass, so the passes are logarithmic in the longest list.
+    The best pivot is the one that could link with the largest set: of near copies, the original.
     """
-    groups = index.select("doc_id", F.col("doc_id").alias("group")).limit(0)
-    links = _linked(groups.toDF("doc_id", "other_id"), segments, similarity)
-    entries, at_once = index.withColumn("group", F.col("doc_id")), 1
-    slack = (100 + similarity.percent) * F.col("rest") - similarity.percent * F.col("size")
-    while not (entries := materialise(_undecided(entries, similarity), "entries")).isEmpty():
-        outsiders = entries.where(~F.col("in_main_group"))
-        pivots = ranked(outsiders, ["shingle"], [slack.desc(), "doc_id"], at_once)
-        pairs = _candidates(entries, pivots, similarity)
-        found = materialise(_linked(pairs, segments, similarity), "links")
-        links = links.union(found)
-        done = pivots.select("shingle", "doc_id")
-        entries = entries.drop("in_main_group").join(done, done.columns, "left_anti")
-        if connect and not found.isEmpty():
-            edges = groups.union(found.select("doc_id", "other_id"))
-            groups = connected_components(edges).toDF("doc_id", "group")
-            entries = entries.drop("group").join(groups, "doc_id", "left")
-            entries = entries.withColumn("group", F.coalesce("group", "doc_id"))
-        at_once *= _PIVOT_GROWTH
-    return links, groups
-
-
-def _undecided(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """The entries of lists with several groups that could link with the list's smallest set."""
-    main = F.max(F.struct("members", "group"))
-    open_lists = (
-        entries.groupBy("shingle", "group")
-        .agg(F.count("*").alias("members"), F.min("size").alias("smallest"))
-        .groupBy("shingle")
-        .agg(F.count("*").alias("groups"), F.min("smallest").alias("smallest"), main.alias("main"))
-        .where(F.col("groups") > 1)
-    )
-    in_main = (F.col("main.members") > 1) & (F.col("main.group") == F.col("group"))
-    return (
-        lookup(entries, open_lists, ["shingle"], "inner")
-        .where(similarity.reached(F.col("rest"), F.col("size"), F.col("smallest")))
-        .select(*entries.columns, in_main.alias("in_main_group"))
-    )
-
-
-def _candidates(entries: DataFrame, pivots: DataFrame, similarity: Similarity) -> DataFrame:
-    pivots = pivots.select("shingle", F.struct("doc_id", "size", "rest", "group").alias("pivot"))
-    at_most = F.least("rest", "pivot.rest")
-    return (
-        lookup(entries, pivots, ["shingle"], "inner")
-        .where(F.col("group") != F.col("pivot.group"))
-        .where(similarity.reached(at_most, F.col("size"), F.col("pivot.size")))
-        .select(
-            F.least("doc_id", "pivot.doc_id").alias("doc_id"),
-            F.greatest("doc_id", "pivot.doc_id").alias("other_id"),
-        )
-        .distinct()
+    rest, size = F.col("rest"), F.col("size")
+    return ListLinking(
+        demand=size,
+        can_meet=lambda other_size: similarity.reached(rest, size, other_size),
+        best_pivots=[similarity.percent * size - (100 + similarity.percent) * rest],
+        verify=lambda pairs: _linked(pairs, segments, similarity),
     )
 
 
 def _linked(pairs: DataFrame, segments: DataFrame, similarity: Similarity) -> DataFrame:
     """Count each pair's overlap fragment by fragment, and keep the pairs whose sum is enough."""
-    others = segments.withColumnsRenamed(
-        {"doc_id": "other_id", "size": "other_size", "segment": "other_segment"}
-    )
-    halves = lookup(pairs, segments.hint("merge"), ["doc_id"], "inner")
+    # Spark takes a list to be one value, and might broadcast the segments.
+    ones = segments.toDF("node", "size", "fragment", "segment").hint("merge")
+    others = segments.toDF("other", "other_size", "fragment", "other_segment").hint("merge")
     overlap, size, other_size = F.col("overlap"), F.col("size"), F.col("other_size")
     return (
-        lookup(halves, others.hint("merge"), ["other_id", "fragment"], "inner")
-        .groupBy("doc_id", "other_id", "size", "other_size")
+        lookup(lookup(pairs, ones, ["node"], "inner"), others, ["other", "fragment"], "inner")
+        .groupBy("node", "other", "size", "other_size")
         .agg(F.sum(F.size(F.array_intersect("segment", "other_segment"))).alias("overlap"))
         .where(similarity.reached(overlap, size, other_size))
         .withColumn("jaccard", overlap / (size + other_size - overlap))

@@ -188,7 +188,7 @@ def _sequences(texts: DataFrame, frequent: pa.Array) -> DataFrame:
 
 
 def _initial_guess(shares: np.ndarray, states: int) -> Parameters:
-    """States that differ at random and tend to last, so that they soon find languages and topics."""
+    """States that differ at random and tend to last, so they soon find languages and topics."""
     emissions = shares[:, None] * np.random.default_rng(0).gamma(4.0, size=(len(shares), states))
     transitions = 0.98 * np.eye(states) + 0.02 / states
     return np.full(states, 1 / states), transitions, emissions / emissions.sum(axis=0)

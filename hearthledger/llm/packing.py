@@ -2,8 +2,8 @@
 
 :func:`cut_documents` makes pieces, :func:`pack` gives each its place, and :func:`assemble` joins
 them into padded sequences. Only a histogram of lengths leaves the cluster to be solved. A document
-that fits the window is never cut to fill a gap, so pieces of over half a window need shorter ones to
-go with them.
+that fits the window is never cut to fill a gap, so pieces of over half a window need shorter ones
+to go with them.
 """
 
 from __future__ import annotations

@@ -92,9 +92,8 @@ def quantiles(sketches: DataFrame, keys: Sequence[str], **shares: float) -> Data
     """Merge the sketches with equal ``keys``, and read off their ``docs`` and named quantiles."""
     merged = sketches.groupBy(*keys, "rule", "bucket").agg(F.sum("count").alias("count"))
     group = Window.partitionBy(*keys, "rule")
-    merged = merged.withColumns(
-        {"through": F.sum("count").over(group.orderBy("bucket")), "docs": F.sum("count").over(group)}
-    )
+    through = F.sum("count").over(group.orderBy("bucket"))
+    merged = merged.withColumns({"through": through, "docs": F.sum("count").over(group)})
     value = 2 * F.pow(F.lit(_GROWTH), "bucket") / (1 + _GROWTH)
     reached = {name: F.col("through") >= q * F.col("docs") for name, q in shares.items()}
     found = (F.min(F.when(condition, value)).alias(name) for name, condition in reached.items())

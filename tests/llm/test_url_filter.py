@@ -38,6 +38,7 @@ def test_labels_spread_to_unlabelled_pages_of_the_same_template(spark):
         # Two bad pages are too few for one game, but three games together have six.
         "a.test/poker/99": ("block", "/{bingo+2}/{n}"),
         "a.test/slots/99": ("block", "/{bingo+2}/{n}"),
+        "a.test/bingo/99": ("block", "/{bingo+2}/{n}"),
         "a.test/news/99": ("allow", "/news/{n}"),
         "b.test/once/2": ("allow", "/once/{n}"),
         "b.test/once/3": ("allow", "/once/{n}"),

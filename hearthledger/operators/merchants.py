@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from hearthledger.functions.text import statement_stem, trigrams
 from hearthledger.operators.components import connected_components
-from hearthledger.operators.skew import lookup, ranked, split_by
+from hearthledger.operators.skew import lookup, ranked
 from hearthledger.sources.workspace import materialise
 
-_DEALS = 3
 _DEALING = ("shape", "size", "bitmap", "parts", "is_host")
 
 
@@ -136,20 +135,27 @@ def _signatures(shapes: DataFrame, threshold: Fraction) -> DataFrame:
     """The keys under which sets meet.
 
     A key is crowded if it would make more pairs than splitting it makes rows. Its sets are then
-    dealt again, and must agree in a part of that deal too.
+    dealt again, and must agree in a part of that deal too. This goes on while it halves the crowd;
+    sets that it does not part are much alike, and have to be compared.
     """
-    dealings = _dealings(shapes, threshold)
-    entries, settled = _part_digests(dealings, 0).withColumnRenamed("digest", "signature"), []
-    is_crowded = F.count_if("is_host") * (F.count("*") - 1) > F.sum("parts")
-    for deal in range(1, _DEALS):
+    dealings, settled = _dealings(shapes, threshold), []
+    entries = _part_digests(dealings, 0).withColumnRenamed("digest", "signature")
+    entries = entries.withColumn("crowd", F.lit(None).cast("bigint"))
+    members = F.count("*")
+    is_crowded = F.count_if("is_host") * (members - 1) > F.sum("parts")
+    was_halved = F.coalesce(2 * members <= F.max("crowd"), F.lit(True))
+    while True:
         entries = materialise(entries, "signatures")
-        crowded = entries.groupBy("signature").agg(is_crowded.alias("crowded")).where("crowded")
-        entries, fine = split_by(entries, crowded.select("signature"))
-        settled.append(fine)
-        again = _part_digests(dealings.join(entries, ["shape", "parts"], "left_semi"), deal)
-        signature = F.xxhash64("signature", "digest").alias("signature")
-        entries = entries.join(again.hint("merge"), list(_DEALING)).select(*_DEALING, signature)
-    return materialise(reduce(DataFrame.unionByName, settled, entries), "signatures")
+        crowds = entries.groupBy("signature").agg(F.when(is_crowded & was_halved, members))
+        crowds = materialise(crowds.toDF("signature", "crowd").dropna(), "crowds")
+        entries = lookup(entries.drop("crowd"), crowds, ["signature"])
+        settled.append(entries.where(F.col("crowd").isNull()))
+        if crowds.isEmpty():
+            return reduce(DataFrame.unionByName, settled)
+        entries = entries.where(F.col("crowd").isNotNull())
+        again = _part_digests(dealings.join(entries, ["shape", "parts"], "left_semi"), len(settled))
+        entries = entries.join(again.hint("merge"), list(_DEALING))
+        entries = entries.withColumn("signature", F.xxhash64("signature", "digest")).drop("digest")
 
 
 def _similar_shapes(shapes: DataFrame, threshold: Fraction) -> DataFrame:

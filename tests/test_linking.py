@@ -81,7 +81,7 @@ def test_names_with_common_words_meet_few_others_however_many_there_are(spark):
         pairs = keys.agg((F.count_if("is_host") * (F.count("*") - 1)).alias("pairs"))
         return pairs.select(F.sum("pairs")).first()[0] / count
 
-    assert meetings_per_name(8000) < 4 * meetings_per_name(1000)
+    assert meetings_per_name(8000) < min(4 * meetings_per_name(1000), 12)
 
 
 def test_lineages_with_twin_accounts_equal_all_pairs_sql(spark, tmp_path):

@@ -46,7 +46,7 @@ def test_likelihoods_and_expected_counts_equal_sums_over_all_paths():
 def trained(spark):
     rng = random.Random(2)
     training = with_ids([prose(rng, 200, lang) for lang in ["aa", "dd"] * 100])
-    model = language_model.fit(corpus(spark, training), states=4, iterations=4, frequent_words=100)
+    model = language_model.fit(corpus(spark, training), states=4, frequent_words=100)
     first, second = prose(rng, 100, "aa"), prose(rng, 100, "dd")
     mixed = [word for pair in zip(first, second) for word in pair]
     texts = with_ids([first + second, mixed, prose(rng, 20_000)], seed=1)

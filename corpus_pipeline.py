@@ -15,7 +15,8 @@ from hearthledger.llm import language_id
 from hearthledger.llm.corpus import one_row_per_id, read, workbench
 from hearthledger.llm.decontamination import leaks
 from hearthledger.llm.jaccard_join import near_duplicate_groups
-from hearthledger.llm.queries import packing_layout
+from hearthledger.llm.packing import pack
+from hearthledger.llm.queries import token_pieces
 from hearthledger.llm.substring_dedup import remove_repeats
 from hearthledger.sources.workspace import materialise
 
@@ -62,8 +63,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of 2,048; an empty text is its end token."""
-    return packing_layout(docs)
+    """Place every document's tokens in sequences of 2,048; an empty text is its end token.
+
+    Returns the pieces with their ids and places, from which ``packing.assemble`` makes padded rows.
+    """
+    return pack(token_pieces(docs))
 
 
 STAGES = [

@@ -25,6 +25,7 @@ from hearthledger.sources.workspace import materialise
 WINDOW = 2048
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
+_PIECE = ("doc_id", "start", "length")
 _SLOTS = ("size", "first_rank", "end_rank", "per_sequence", "first_sequence")
 
 
@@ -65,7 +66,7 @@ def pack(
 ) -> DataFrame:
     """Add to each piece its ``sequence_id``, from 0, and its ``offset`` there, without gaps.
 
-    Pieces are told apart by ``doc_id`` and ``start``; their other columns are carried along, so
+    Pieces are told apart by ``doc_id`` and ``start``; their other columns are shuffled once, so
     drop the ids first if only the layout is wanted. For planning, each ``length`` is rounded up to
     a multiple of ``step``, and the solver combines at most ``depth`` of them. Pieces of one size
     are numbered in ``lanes`` parts, since a third of them may be full windows or copies. The result
@@ -75,7 +76,7 @@ def pack(
         raise ValueError("step must divide the window")
     pieces = materialise(pieces.drop("sequence_id", "offset"), "pieces")
     sized = pieces.select(
-        F.struct("*").alias("piece"),
+        *_PIECE,
         F.ceil(F.col("length") / step).alias("size"),
         F.pmod(F.xxhash64("doc_id", "start"), F.lit(lanes)).alias("lane"),
     )
@@ -94,11 +95,12 @@ def pack(
         _ranked_by_size(sized)
         .join(slots, "size")
         .where((rank >= first_rank) & (rank < F.col("end_rank")))
-        .select("piece.*", (F.col("first_sequence") + repeat).alias("sequence_id"))
+        .select(*_PIECE, (F.col("first_sequence") + repeat).alias("sequence_id"))
     )
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start")
     so_far = F.sum("length").over(in_sequence.rowsBetween(Window.unboundedPreceding, 0))
-    return placed.withColumn("offset", so_far - F.col("length"))
+    layout = placed.withColumn("offset", so_far - F.col("length"))
+    return pieces.join(layout.hint("merge"), list(_PIECE))
 
 
 def assemble(placed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
@@ -124,9 +126,9 @@ def _ranked_by_size(sized: DataFrame) -> DataFrame:
     through_lane = F.sum("count").over(Window.partitionBy("size").orderBy("lane"))
     before = (through_lane - F.col("count")).alias("before")
     lanes = sized.groupBy("size", "lane").count().select("size", "lane", before)
-    in_lane = Window.partitionBy("size", "lane").orderBy("piece.doc_id", "piece.start")
+    in_lane = Window.partitionBy("size", "lane").orderBy("doc_id", "start")
     rank = F.col("before") + F.row_number().over(in_lane) - 1
-    return sized.join(lanes, ["size", "lane"]).select("piece", "size", rank.alias("rank"))
+    return sized.join(lanes, ["size", "lane"]).select(*_PIECE, "size", rank.alias("rank"))
 
 
 def _slots(spark: SparkSession, patterns: list[tuple[Pattern, int]]) -> DataFrame:

@@ -10,9 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hearthledger.llm import packing, packing_plan
-from hearthledger.llm.queries import packing_layout
+from hearthledger.llm.queries import sequence_packing
 from hearthledger.llm.tokenizer import Tokenizer
-from tests.llm.support import corpus, prose, with_ids
+from tests.llm.support import corpus, prose, with_ids, write_folder
 from tests.llm.test_token_counts import library_ids
 from tests.support import rows_of
 
@@ -76,11 +76,11 @@ def test_sequences_give_back_every_document(spark):
     assert sorted(rows_of(again)) == sorted(rows_of(placed))
 
 
-def test_the_layout_has_a_checksum_of_each_piece(spark):
+def test_the_layout_has_a_checksum_of_each_piece(spark, tmp_path):
     text = "word " * 2048
     ids = np.array([*library_ids("word_bpe_49k.json")(text), 1], "<u4")
-    layout = packing_layout(corpus(spark, {7: text})).drop("sequence_id")
-    assert sorted(rows_of(layout)) == [
+    layout = sequence_packing(spark, write_folder(tmp_path, documents=[(7, text)]))
+    assert sorted(rows_of(layout.drop("sequence_id"))) == [
         (7, 0, 2048, zlib.crc32(ids[:2048]), 2049, 0),
         (7, 2048, 1, zlib.crc32(ids[2048:]), 2049, 0),
     ]

@@ -18,6 +18,8 @@ def statement_stem(statement: Column | str) -> Column:
 
 def character_runs(text: Column, length: int) -> Column:
     """The sorted set of all runs of ``length`` consecutive characters."""
+    if length == 0:
+        return F.lit([""])
     # The guard keeps a run from starting halfway through a character outside the basic plane.
     pattern = rf"(?s)(?![\uDC00-\uDFFF])(?=(.{{{length}}}))"
     return F.sort_array(F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 1)))

@@ -83,6 +83,13 @@ class Books:
         """The same books with both rows and cells written, so that neither is computed twice."""
         return replace(self.stored, stored_cells=materialise(self.stored.cells, "cells"))
 
+    def summed_by_merchant(self) -> Books:
+        """Written books with one row and ``txn_count`` for a month's like rows at a merchant."""
+        keys = (*self.by, "month", "merchant", "category", "flow", "income_source", "refundable")
+        figures = total("amount").alias("amount"), F.count("*").alias("txn_count")
+        sums = materialise(self.labelled.groupBy(*keys).agg(*figures), "merchant-sums")
+        return Books(sums, self.policy, self.by, is_stored=True)
+
     @cached_property
     def _outflows(self) -> DataFrame:
         return settle(self.labelled.where(F.col("amount") < 0), F.lit(False))
@@ -100,11 +107,16 @@ class Books:
         rows = self.labelled.where(F.col("amount").isNull() | (F.col("amount") >= 0))
         return settle(lookup(rows, spent, keys), F.col("spent")).drop("spent")
 
+    @cached_property
+    def settled(self) -> DataFrame:
+        """The labelled rows with all their stored columns, and with refunds told from income."""
+        return self.stored._outflows.unionByName(self.stored.inflows)
+
     @cached_property
     def rows(self) -> DataFrame:
         """Every transaction in scope, with its ``flow``, ``spend`` and ``income_source``."""
-        rows = self.stored._outflows.unionByName(self.stored.inflows)
-        return rows.select("row_seq", *self.by, *_DESCRIPTION, "flow", "spend", "income_source")
+        figures = ("flow", "spend", "income_source")
+        return self.settled.select("row_seq", *self.by, *_DESCRIPTION, *figures)
 
     @property
     def spend(self) -> DataFrame:
@@ -143,18 +155,6 @@ class Books:
         spent = F.max(has_flow(*OUTGOING_FLOWS)).over(Window.partitionBy(*self.by, "category"))
         return settle(cells.repartition("household_id"), spent)
 
-    @cached_property
-    def merchant_cells(self) -> DataFrame:
-        """Sums and counts per month, merchant, category, flow and income source.
-
-        A household may have very many merchants, so these cells are written and settled like rows.
-        """
-        keys = (*self.by, "month", "merchant", "category", "flow", "income_source", "refundable")
-        figures = total("amount").alias("amount"), F.count("*").alias("txn_count")
-        cells = materialise(self.labelled.groupBy(*keys).agg(*figures), "merchant-cells")
-        summed = replace(self, labelled=cells)
-        return summed._outflows.unionByName(summed.inflows)
-
     @property
     def category_cells(self) -> DataFrame:
         """The cells of spend that has a category."""

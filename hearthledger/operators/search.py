@@ -4,7 +4,7 @@ Every kind of request reduces to a *selection*: a household, and optionally a mo
 source, and a merchant fragment. Requests that mean the same selection are answered once.
 
 A fragment is first turned into the merchants that contain it. A selection is then a key of month,
-name and merchant, in which null stands for any. Each row is offered under the combinations of those
+name and merchant, any of which may be open. Each row is offered under the combinations of those
 three that its household asks by, so work follows the matches and not rows times selections.
 """
 
@@ -27,6 +27,7 @@ INCOME_KINDS = ("income_source", "income_month")
 _TEXT_SORTS = {"Merchant": "merchant", "Category": "category", "Account": "account_name"}
 _LISTING = ("household_id", "of_income")
 _FILTERS = (*_LISTING, "only_month", "only_name", "fragment")
+_KEY = ("month_key", "name_key", "merchant_key")
 _INCOME_FIELDS = ("row_seq", "txn_date", "income_source", "amount")
 _ORDERING = ("sort_column", "ascending")
 
@@ -72,39 +73,39 @@ def _interpret(requests: DataFrame, kinds: tuple[str, ...], fields: tuple[str, .
     )
 
 
-def _asked_for(field: str) -> Column:
-    return F.col("selection")[field]
-
-
 def _row_name() -> Column:
     return F.coalesce("income_source", "category")
 
 
-def _select(rows: DataFrame, asked: DataFrame) -> DataFrame:
-    """Pair each distinct selection with the rows that pass its filters."""
-    selections = asked.select("selection").distinct()
-    selections = selections.withColumns({key: _asked_for(key) for key in (*_LISTING, "fragment")})
-    filters = [_asked_for("only_month"), _asked_for("only_name"), F.col("fragment")]
-    in_use = F.collect_set(F.array(*(value.isNotNull() for value in filters))).alias("masks")
-    masks = selections.groupBy(*_LISTING).agg(in_use)
-
-    merchants = rows.select(*_LISTING, "merchant").distinct()
-    merchants = merchants.withColumn("text", F.lower("merchant"))
-    keyed = (
-        join_contained(merchants, selections.where(F.col("fragment").isNotNull()), _LISTING)
-        .unionByName(selections.where(F.col("fragment").isNull()), allowMissingColumns=True)
-        .select(*_LISTING, "selection", F.array(*filters[:2], "merchant").alias("key"))
-    )
+def _select(rows: DataFrame, asked: DataFrame, merchants: DataFrame | None = None) -> DataFrame:
+    """Pair each distinct selection with the rows that pass its filters.
 
-    values = (F.col("month"), _row_name(), F.col("merchant"))
-    key = [F.when(F.col("mask")[place], value) for place, value in enumerate(values)]
-    offered = (
-        lookup(rows, masks, _LISTING, "inner")
-        .withColumn("mask", F.explode("masks"))
-        .where(F.array(*(value.isNotNull() for value in key)) == F.col("mask"))
-        .select(*rows.columns, F.array(*key).alias("key"))
-    )
-    return lookup(offered, keyed, [*_LISTING, "key"], "inner").drop("key")
+    Fragments are looked for in ``merchants``. A ``mask`` has a bit for each filter that is set.
+    """
+    selections = asked.select("selection").distinct().select("*", "selection.*")
+    filters = [F.col(name) for name in ("only_month", "only_name", "fragment")]
+    bits = (value.isNotNull().cast("int") * (1 << bit) for bit, value in enumerate(filters))
+    selections = selections.withColumn("mask", sum(bits))
+    masks = selections.groupBy(*_LISTING).agg(F.collect_set("mask").alias("masks"))
+
+    def key(*values: Column) -> list[Column]:
+        return [
+            F.when(F.getbit("mask", F.lit(bit)) == 1, value).otherwise("").alias(_KEY[bit])
+            for bit, value in enumerate(values)
+        ]
+
+    wanted = selections.where(F.col("fragment").isNull()).withColumn("merchant", F.lit(""))
+    if merchants is not None:
+        names = merchants.select("household_id", "merchant").distinct()
+        texts = names.withColumn("text", F.lower("merchant"))
+        searches = selections.where(F.col("fragment").isNotNull())
+        found = join_contained(texts, searches, ["household_id"])
+        wanted = wanted.unionByName(found.drop("text"))
+    wanted = wanted.select(*_LISTING, "mask", "selection", *key(*filters[:2], F.col("merchant")))
+    offered = lookup(rows, masks, _LISTING, "inner").withColumn("mask", F.explode("masks"))
+    offered = offered.select("*", *key(F.col("month"), _row_name(), F.col("merchant")))
+    matches = lookup(offered, wanted, [*_LISTING, "mask", *_KEY], "inner")
+    return matches.select(*rows.columns, "selection")
 
 
 def _page_order() -> list[Column]:
@@ -132,7 +133,7 @@ def spend_pages(books: Books, requests: DataFrame) -> DataFrame:
     """
     asked = _interpret(requests, SPEND_KINDS, (*_FILTERS, *_ORDERING))
     rows = books.spend.withColumns({"of_income": F.lit(False), "txn_date": day_of("txn_ts")})
-    matches = _select(rows, asked)
+    matches = _select(rows, asked, books.stored.labelled)
     pages = ranked(matches, ["selection"], _page_order(), books.policy.page_size, "position")
     return lookup(pages, asked.select("selection", "request_id"), ["selection"], "inner").select(
         "request_id",
@@ -161,11 +162,12 @@ def income_listings(books: Books, requests: DataFrame) -> DataFrame:
 def selection_totals(books: Books, requests: DataFrame) -> DataFrame:
     """The count and sum under each requested listing, over all its rows and not just one page."""
     asked = _interpret(requests, (*SPEND_KINDS, *INCOME_KINDS), _FILTERS)
-    cells = books.merchant_cells.where(has_flow(*SPEND_FLOWS, INCOME)).withColumns(
+    summed = books.summed_by_merchant()
+    cells = summed.settled.where(has_flow(*SPEND_FLOWS, INCOME)).withColumns(
         {"of_income": has_flow(INCOME), "value": F.coalesce("spend", "amount")}
     )
     sums = (
-        _select(cells, asked)
+        _select(cells, asked, summed.labelled)
         .groupBy("selection")
         .agg(F.sum("txn_count").alias("matches"), total("value").alias("total"))
     )

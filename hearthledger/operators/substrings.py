@@ -11,21 +11,26 @@ from hearthledger.functions.text import character_runs
 from hearthledger.operators.skew import lookup
 
 _OPENING = 4
+_FEW_FRAGMENTS = 64
 
 
 def join_contained(texts: DataFrame, fragments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join rows with equal ``keys`` in which the ``text`` of one holds the other's ``fragment``.
 
     A fragment is filed under its opening characters, and a text under each of its runs of that
-    length. Only those that meet there are compared.
+    length. Only those that meet there are compared. Where a key has few fragments, cutting its
+    texts would cost more than testing them, so its fragments are all filed under the empty run.
     """
-    fragments = fragments.withColumn("_run", F.substring("fragment", 1, _OPENING))
-    lengths = fragments.groupBy(*keys).agg(F.collect_set(F.length("_run")).alias("_lengths"))
+    length = F.least(F.length("fragment"), F.lit(_OPENING))
+    lengths = F.when(F.count("*") > _FEW_FRAGMENTS, F.collect_set(length)).otherwise(F.lit([0]))
+    filing = fragments.groupBy(*keys).agg(lengths.alias("_lengths"))
+    opening = F.left("fragment", F.array_max("_lengths"))
+    fragments = lookup(fragments, filing, keys).withColumn("_run", opening).drop("_lengths")
     runs = [
-        F.when(F.array_contains("_lengths", length), character_runs(F.col("text"), length))
-        for length in range(_OPENING + 1)
+        F.when(F.array_contains("_lengths", size), character_runs(F.col("text"), size))
+        for size in range(_OPENING + 1)
     ]
-    texts = lookup(texts, lengths, keys, "inner")
+    texts = lookup(texts, filing, keys, "inner")
     texts = texts.withColumn("_run", F.explode(F.flatten(F.array_compact(F.array(*runs)))))
     return (
         lookup(texts.drop("_lengths"), fragments, [*keys, "_run"], "inner")

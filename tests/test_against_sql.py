@@ -2,7 +2,7 @@
 
 import pytest
 
-from hearthledger.operators import rulebook
+from hearthledger.operators import rulebook, substrings
 from hearthledger.plans import catalogue, sql
 from tests.support import assert_same_rows, by_sql, database, rows_of
 
@@ -19,6 +19,12 @@ def test_query_equals_its_sql(spark, awkward_dir, name):
     assert_same_rows(actual, expected.fetchall())
 
 
+@pytest.mark.parametrize("name", ["transaction_search", "selection_totals"])
+def test_busy_households_get_the_same_answers(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(substrings, "_FEW_FRAGMENTS", 2)
+    assert_same_rows(rows_of(QUERIES[name](spark, awkward_dir)), by_sql(awkward_dir, name))
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -33,4 +39,5 @@ def test_query_equals_its_sql(spark, awkward_dir, name):
 )
 def test_households_with_many_rules_get_the_same_results(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(rulebook, "MANY_RULES", 5)
+    monkeypatch.setattr(substrings, "_FEW_FRAGMENTS", 2)
     assert_same_rows(rows_of(QUERIES[name](spark, awkward_dir)), by_sql(awkward_dir, name))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from hearthledger.llm.corpus import texts_of, workbench
 from hearthledger.llm.hidden_markov import Parameters, Trellis
-from hearthledger.llm.words import binaries, blocks, bounds_of, flat_bytes, lists, mix, sums
+from hearthledger.llm.words import binaries, blocks, bounds_of, flat_bytes, lists, mix, ranges, sums
 from hearthledger.sources.workspace import materialise
 
 SMOOTHING = 0.1
@@ -31,10 +31,13 @@ _END = "end of text"
 _CLASSES = 1024
 _MAX_SYMBOLS = 1 << 16
 _SYMBOL = np.dtype("<u2")
+_SEQUENCE_TOKENS = 512
 _SHARD_CELLS = 4096
 _TASKS_PER_SUM = 2048
 # Every state sees this many made-up tokens, spread like all tokens, so that none is impossible.
 _PRIOR_TOKENS = 500.0
+# The weight that the counts of earlier folds keep at each step.
+_MEMORY = 0.2
 _PARTS = (
     "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, log_path double,"
     " rare array<string>"
@@ -64,20 +67,25 @@ class LanguageModel:
 def fit(
     docs: DataFrame,
     states: int = 12,
-    iterations: int = 6,
+    folds: int = 5,
+    iterations: int = 1,
     frequent_words: int = 30_000,
     min_count: int = 20,
 ) -> LanguageModel:
     """Count all tokens, and run Baum-Welch over all documents from a fixed random start.
 
+    The first pass is stepwise (Liang and Klein, 2009): the model is updated after each of ``folds``
+    parts of the corpus, which gets as far as that many passes. Then come ``iterations`` updates
+    from the whole corpus. For training only, long texts count as several sequences of 512 tokens.
+
     The commonest ``frequent_words`` that occur ``min_count`` times and have at most 64 bytes are
     symbols. Without any document, the result is a model in which every word is unseen.
     """
     if frequent_words + _CLASSES > _MAX_SYMBOLS:
         raise ValueError(f"frequent_words must be at most {_MAX_SYMBOLS - _CLASSES}")
-    texts = texts_of(docs).select("text")
+    texts = texts_of(docs)
     with workbench(docs.sparkSession, "language-model") as keep:
-        counts = texts.mapInArrow(_count_words, "word string, count bigint")
+        counts = texts.select("text").mapInArrow(_count_words, "word string, count bigint")
         counts = keep(counts.groupBy("word").agg(F.sum("count").alias("count")))
         common = counts.where((F.col("count") >= min_count) & (F.octet_length("word") <= 64))
         common = common.orderBy(F.desc("count"), "word").limit(frequent_words)
@@ -85,10 +93,8 @@ def fit(
         tokens, distinct = _symbol_counts(counts, frequent)
         masses = tokens + SMOOTHING * (distinct + (np.arange(len(tokens)) < _CLASSES))
 
-        parameters = _initial_guess(masses / masses.sum(), states)
         sequences = materialise(_sequences(texts, frequent), "sequences")
-        for _ in range(iterations):
-            parameters = _maximised(_expected_counts(sequences, parameters), masses / masses.sum())
+        parameters = _baum_welch(sequences, masses / masses.sum(), states, folds, iterations)
     return LanguageModel(
         counts, int(tokens.sum()), int(distinct.sum()), frequent, masses, parameters
     )
@@ -109,8 +115,9 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return (_score_symbols(block, *shared.value) for block in blocks(batches))
 
     with workbench(docs.sparkSession, "language-model-scores") as keep:
-        parts = _similar_lengths_together(texts_of(docs)).mapInArrow(run_forward, _PARTS)
-        parts = materialise(parts, "parts")
+        # A block takes as many steps as its longest text has words, so like lengths go together.
+        texts = texts_of(docs).sortWithinPartitions(F.octet_length("text"))
+        parts = materialise(texts.mapInArrow(run_forward, _PARTS), "parts")
         log_count = F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)
         rare = (
             parts.select("doc_id", F.explode("rare").alias("word"))
@@ -172,19 +179,29 @@ def _symbol_counts(counts: DataFrame, frequent: pa.Array) -> np.ndarray:
     return totals
 
 
-def _similar_lengths_together(texts: DataFrame) -> DataFrame:
-    """A block takes as many steps as its longest text has words."""
-    return texts.sortWithinPartitions(F.octet_length("text"))
-
-
 def _sequences(texts: DataFrame, frequent: pa.Array) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, 4 << 20):
             words, codes, lengths = _tokens(block["text"])
             symbols = _symbols(words, frequent).astype(_SYMBOL)[codes]
-            yield pa.record_batch({"symbols": binaries(symbols, bounds_of(lengths))})
+            starts = np.flatnonzero(ranges(0, lengths) % _SEQUENCE_TOKENS == 0)
+            yield pa.record_batch({"symbols": binaries(symbols, np.append(starts, len(symbols)))})
+
+    sequences = texts.select("text").mapInArrow(encode, "symbols binary")
+    return sequences.withColumn("lot", F.hash("symbols"))
+
 
-    return _similar_lengths_together(texts).mapInArrow(encode, "symbols binary")
+def _baum_welch(
+    sequences: DataFrame, shares: np.ndarray, states: int, folds: int, iterations: int
+) -> Parameters:
+    parameters, remembered = _initial_guess(shares, states), (0, 0, 0)
+    for fold in range(folds):
+        counts = _expected_counts(sequences.where(F.pmod("lot", F.lit(folds)) == fold), parameters)
+        remembered = tuple(new + _MEMORY * old for new, old in zip(counts, remembered))
+        parameters = _maximised(remembered, shares)
+    for _ in range(iterations):
+        parameters = _maximised(_expected_counts(sequences, parameters), shares)
+    return parameters
 
 
 def _initial_guess(shares: np.ndarray, states: int) -> Parameters:
@@ -202,7 +219,7 @@ def _expected_counts(sequences: DataFrame, parameters: Parameters) -> Parameters
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(bounds[-1])
-        for block in blocks(batches, 1 << 19, "symbols"):
+        for block in blocks(batches, 1 << 18, "symbols"):
             data, ends = flat_bytes(block["symbols"])
             trellis = Trellis(shared.value, data.view(_SYMBOL), np.diff(ends) // _SYMBOL.itemsize)
             total += np.concatenate([part.ravel() for part in trellis.expected_counts()])

@@ -57,10 +57,7 @@ class Trellis:
             going_on *= backward
             evidence[: len(ahead)] *= backward
             ahead = evidence
-        emitted = np.zeros(self._emissions.shape)
-        states = np.arange(len(self._initial))
-        for begin in range(0, len(self._symbols), 4096):
-            part = slice(begin, begin + 4096)
-            cells = self._symbols[part, None] * len(states) + states
-            np.add.at(emitted.reshape(-1), cells.ravel(), self._beliefs[part].ravel())
+        emitted = np.column_stack(
+            [np.bincount(self._symbols, state, len(self._emissions)) for state in self._beliefs.T]
+        )
         return self._beliefs[self._steps[0]].sum(axis=0), moves * self._transitions, emitted

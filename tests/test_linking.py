@@ -8,8 +8,9 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from hearthledger import Books
 from hearthledger.functions.text import trigrams
-from hearthledger.operators import accounts, merchants
+from hearthledger.operators import accounts, matching, merchants
 from hearthledger.operators.accounts import account_lineage
 from hearthledger.operators.components import connected_components
 from hearthledger.plans import catalogue
@@ -143,6 +144,21 @@ def test_a_large_circle_of_unlike_accounts_is_not_paired_up(spark, monkeypatch,
     assert sum(compared) <= 2 * 2000
 
 
+def test_a_refund_is_not_joined_to_every_day_with_a_purchase(spark, monkeypatch):
+    days = [str(date(2025, 1, 1) + timedelta(number)) for number in range(700)]
+    ledger = ledger_of(spark, *(txn(day, amount) for day in days for amount in (-5, 5)))
+    joined, lookup = [], matching.lookup
+
+    def counting(*sides):
+        joined.append(lookup(*sides).count())
+        return lookup(*sides)
+
+    monkeypatch.setattr(matching, "lookup", counting)
+    matches = matching.refund_matching(Books.from_ledger(ledger, plain_rules(spark)))
+    assert rows_of(matches, "days_apart", "match_kind") == [(0, "full")] * len(days)
+    assert max(joined) <= 2 * len(days)
+
+
 @pytest.fixture(scope="module")
 def crowded_dir(tmp_path_factory):
     """Few merchants, days and amounts, so that every row has many candidates."""

@@ -39,8 +39,8 @@ ODD_TEXTS = [
     "one",
     "ONE",
     " two  words\n",
-    "no break em\x85next \x1cfile\x00nul",
-    "😀 中文 É é İ ΟΔΟΣ é",
+    "no\xa0break\u2003em\x85next \x1cfile\x00nul",
+    "😀 中文 É é İ ΟΔΟΣ e\u0301",
     "12345 !!! ###",
     "before<|endoftext|> after <s> it's",
     "x" * 3000,

@@ -57,6 +57,6 @@ def test_empty_tables_give_an_empty_result(spark, tmp_path, name):
 
 def test_broken_utf8_is_replaced_and_a_missing_column_is_named(spark):
     docs = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF' AS string) AS text")
-    assert rows_of(texts_of(docs)) == [(1, "a�")]
+    assert rows_of(texts_of(docs)) == [(1, "a\ufffd")]
     with pytest.raises(ValueError, match="lacks the columns: lang"):
         texts_of(docs, "lang")

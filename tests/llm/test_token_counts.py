@@ -54,7 +54,7 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
 def test_wordwise_encoding_gives_the_same_ids(spark, monkeypatch, name):
     monkeypatch.setattr(tokenizer_module, "_REMEMBERED_BYTES", 100_000)
     rng = random.Random(2)
-    parts = [*"aBs1é×́   \n\n\t  \x1c\x85,.'!中Σİ", "'ll", "<|endoftext|>"]
+    parts = [*"aBs1é×\u0301   \n\n\t\xa0\u2003\x1c\x85,.'!中Σİ", "'ll", "<|endoftext|>"]
     encode, expected = Tokenizer(name, wordwise=True).loader(spark)(), library_ids(name)
     for _ in range(6):
         texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(400)]

@@ -46,7 +46,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     cuts = remove_repeats(docs).where(F.col("n_removed") > 0)
     emptied = (F.col("n_removed") == F.col("n_words")).alias("emptied")
-    cuts = materialise(cuts.select("doc_id", "text", emptied), "cuts")
+    with workbench(spark, "cuts") as keep:
+        cuts = keep(cuts.select("doc_id", "text", emptied))
     boxed = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
     changed = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -90,6 +91,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The ids are stored first, so that Spark knows their size before it shuffles any text."""
-    ids = materialise(rejected.select("doc_id"), "rejected")
+    with workbench(docs.sparkSession, "rejected") as keep:
+        ids = keep(rejected.select("doc_id"))
     docs = one_row_per_id(docs)
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")

@@ -13,7 +13,11 @@ from hearthledger.operators.skew import ranked
 from hearthledger.sources.tables import require_columns, table_path
 from hearthledger.sources.workspace import scratch_folder, temporary_scratch, write_parquet
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over, outside the heap and in the Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+}
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -53,16 +57,18 @@ def texts_of(docs: DataFrame, *others: str) -> DataFrame:
 
 @contextmanager
 def workbench(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Run a job of many steps in the disk space of its largest step.
+    """Run a job of many steps in little memory, and in the disk space of its largest step.
 
     Within the block, each step's shuffle files go as soon as it has written its table, and those
     tables go when the block ends. Yields a function that stores a result so that it outlives them.
     """
     results, numbers = scratch_folder(spark, purpose), count()
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    before = {key: spark.conf.get(key) for key in _SETTINGS}
+    for key, value in _SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         with temporary_scratch(spark):
             yield lambda result: write_parquet(result, f"{results}/{next(numbers)}")
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)

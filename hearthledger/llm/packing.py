@@ -16,11 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearthledger.llm.corpus import texts_of
+from hearthledger.llm.corpus import texts_of, workbench
 from hearthledger.llm.packing_plan import Pattern, plan
 from hearthledger.llm.tokenizer import BLOCK_BYTES, Tokenizer
 from hearthledger.llm.words import binaries, blocks, bounds_of, ranges
-from hearthledger.sources.workspace import materialise
 
 WINDOW = 2048
 
@@ -74,7 +73,8 @@ def pack(
     """
     if window % step:
         raise ValueError("step must divide the window")
-    pieces = materialise(pieces.drop("sequence_id", "offset"), "pieces")
+    with workbench(pieces.sparkSession, "pieces") as keep:
+        pieces = keep(pieces.drop("sequence_id", "offset"))
     sized = pieces.select(
         *_PIECE,
         F.ceil(F.col("length") / step).alias("size"),

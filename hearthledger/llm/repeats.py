@@ -36,9 +36,9 @@ from hearthledger.session import shuffle_partitions
 
 RUNS = "array<struct<start:int, stop:int>>"
 
-_BLOCK_BYTES = 4 << 20
-_LANE_BYTES = 8 << 20
-_RECORDS_AT_A_TIME = 2_000_000
+_BLOCK_BYTES = 2 << 20
+_LANE_BYTES = 4 << 20
+_RECORDS_AT_A_TIME = 1_000_000
 _PACKED = "lane int, records binary"
 _PLACE = np.dtype([("position", "<i4"), ("doc_id", "<i8")])
 
@@ -57,7 +57,7 @@ def maybe_shared(texts: DataFrame, width: int, lanes: int, as_shingles: bool = F
     """The ``runs`` of positions at which windows start that another document may have too.
 
     None is missed. To shrink the shuffle, windows are told apart within a lane by 32 bits, so about
-    one in 3,000 is reported without being shared. If ``texts`` has ``runs`` itself, only windows
+    one in 5,000 is reported without being shared. If ``texts`` has ``runs`` itself, only windows
     that start in them take part. Documents without a find have no row.
 
     ``as_shingles`` lower-cases A to Z, and takes a text with fewer words as one window.

@@ -15,9 +15,9 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import SparkSession
 
-from hearthledger.llm.words import binaries, flat_bytes
+from hearthledger.llm.words import binaries, flat_bytes, span_hashes
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 
 Encode = Callable[[pa.Array], pa.ListArray]
 
@@ -26,7 +26,7 @@ _MAX_FILE_BYTES = 256 << 20
 _REMEMBERED_BYTES = 32 << 20
 _TEXTS_PER_CALL = 256
 _IDS = pa.list_(pa.uint32())
-_PROBE = "It's  a Test,\n of.\nthe     spaces: 12 3 é ́ ΟΔΟΣ 中 文 <|endoftext|> 's !! ?\t end "
+_PROBE = "It's  a Test,\n of.\nthe   \u00a0 x: 12 3 é \u0301 ΟΔΟΣ 中 文 <|endoftext|> 's !! ?\t end "
 
 
 class Tokenizer:
@@ -101,21 +101,37 @@ class _WordwiseEncoder:
 
     def __init__(self, encode: Encode) -> None:
         self._encode = encode
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], _IDS)
+        self._words, self._ids = pa.array([b""]), pa.array([[]], _IDS)
+        # The words' hashes in order, with their rows. The last one ends every search.
+        self._hashes, self._rows = np.full(1, 2**64 - 1, np.uint64), np.zeros(1, np.int32)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         data, text_bounds = flat_bytes(texts)
         cuts = _cuts(data, text_bounds)
-        known = len(self._words)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._words, binaries(data, cuts)]))
-        new_words = coded.dictionary.slice(known).cast(pa.string())
-        table = pa.concat_arrays([self._ids, self._encode(new_words)])
-        if coded.dictionary.nbytes + table.nbytes <= _REMEMBERED_BYTES:
-            self._words, self._ids = coded.dictionary, table
-        ids = table.take(coded.indices.slice(known))
+        coded = pc.dictionary_encode(binaries(data, cuts))
+        ids = self._ids_of(coded.dictionary).take(coded.indices)
         offsets = ids.offsets.take(np.searchsorted(cuts, text_bounds))
         return pa.ListArray.from_arrays(offsets, ids.values)
 
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        data, bounds = flat_bytes(words)
+        hashes = span_hashes(data, bounds[:-1], bounds[1:])
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
+        rows = self._rows[places]
+        known = pc.equal(self._words.take(rows), words.take(order)).to_numpy(zero_copy_only=False)
+        new = order[~known]
+        new_ids = self._encode(words.take(new).cast(pa.string()))
+        ids = pa.concat_arrays([self._ids.take(rows[known]), new_ids])
+        if self._words.nbytes + self._ids.nbytes < _REMEMBERED_BYTES:
+            new_rows = len(self._words) + np.arange(len(new))
+            self._hashes = np.insert(self._hashes, places[~known], hashes[new])
+            self._rows = np.insert(self._rows, places[~known], new_rows)
+            self._words = pa.concat_arrays([self._words, words.take(new)])
+            self._ids = pa.concat_arrays([self._ids, new_ids])
+            pa.default_memory_pool().release_unused()
+        return ids.take(np.argsort(np.concatenate([order[known], new])))
+
 
 def _cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """The bounds of texts, and the places at which a word certainly ends.

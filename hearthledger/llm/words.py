@@ -19,10 +19,15 @@ BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 def blocks(
     batches: Iterable[pa.RecordBatch], size: int = 1 << 20, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, into blocks that have about ``size`` bytes in ``column``."""
+    """Cut batches between rows, into blocks that have about ``size`` bytes in ``column``.
+
+    Workers are reused, so the memory that earlier tasks have freed is first given back.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy())
-        for begin, end in pairwise([*run_starts(ends // size), len(batch)]):
+        starts = bounds_of(pc.binary_length(batch[column]).to_numpy())[:-1]
+        for begin, end in pairwise([*run_starts(starts // size), len(batch)]):
             yield batch.slice(begin, end - begin)
 
 

@@ -8,6 +8,9 @@ stays empty.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +18,11 @@ from hearthledger.llm import language_id
 from hearthledger.llm.corpus import one_row_per_id, read, workbench
 from hearthledger.llm.decontamination import leaks
 from hearthledger.llm.jaccard_join import near_duplicate_groups
-from hearthledger.llm.packing import pack
+from hearthledger.llm.packing import assemble, pack
 from hearthledger.llm.queries import token_pieces
 from hearthledger.llm.substring_dedup import remove_repeats
-from hearthledger.sources.workspace import materialise
+from hearthledger.session import build_session
+from hearthledger.sources.workspace import materialise, temporary_scratch
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -89,9 +93,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return keep(STAGES[-1][1](spark, docs, sf_dir))
 
 
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Write a data folder's documents as padded training sequences."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    parser.add_argument("--pad-id", type=int, default=0, help="the id that fills sequences up")
+    args = parser.parse_args(argv)
+    spark = spark or build_session()
+    with temporary_scratch(spark):
+        assemble(run(spark, args.data), args.pad_id).write.parquet(args.output)
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The ids are stored first, so that Spark knows their size before it shuffles any text."""
     with workbench(docs.sparkSession, "rejected") as keep:
         ids = keep(rejected.select("doc_id"))
     docs = one_row_per_id(docs)
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+
+
+if __name__ == "__main__":
+    main()

@@ -48,7 +48,12 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, planted):
     assert [kept[key][:5] for key in range(20)] == rows[:20]
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
     assert {piece.doc_id for piece in pieces} == ids
-    assert sorted(corpus_pipeline.run(spark, folder).collect()) == sorted(pieces)
+
+    corpus_pipeline.main([folder, "--output", f"{folder}/sequences"], spark)
+    sequences = by_id(spark.read.parquet(f"{folder}/sequences"), "sequence_id")
+    assert sum(len(sequence.pieces) for sequence in sequences.values()) == len(pieces)
+    for piece in pieces:
+        assert sequences[piece.sequence_id].ids[4 * piece.offset :].startswith(piece.ids)
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hearthledger.llm.corpus import texts_of, workbench
 from hearthledger.llm.tokenizer import BLOCK_BYTES, Tokenizer
 from hearthledger.llm.words import blocks
-from hearthledger.operators.skew import lookup
+from hearthledger.operators.skew import lookup, narrowed
 from hearthledger.sources.store import Store
 from hearthledger.sources.workspace import materialise
 
@@ -40,7 +40,9 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache_dir: str) -> DataF
         misses = distinct.join(counts, "content_digest", "left_anti").select("doc_id")
         misses = materialise(misses, "misses")
         if not misses.isEmpty():
-            encoded = _encode(texts.join(misses, "doc_id", "left_semi"), tokenizer)
+            # Misses tend to lie in a few new files; the join's shuffle spreads them over all tasks.
+            wanted = narrowed(texts, misses).join(misses.hint("merge"), "doc_id", "left_semi")
+            encoded = _encode(wanted, tokenizer)
             with cache.new_version() as version:
                 added = cache.write("counts", version, encoded)
             counts = counts.unionByName(added.withColumn("cached", F.lit(False)))

@@ -38,19 +38,18 @@ def fit(labelled: DataFrame, sample_docs: int = 1024, passages: int = 512) -> Da
     characters, of which at most ``passages`` distinct ones are learned. With the defaults that
     bounds an automaton at 7 MB. More than ``MAX_LANGUAGES`` languages are refused.
     """
-    texts = texts_of(labelled, "lang").where(F.col("lang") != UNDETERMINED)
-    languages = texts.select("lang").distinct().count()
-    if languages > MAX_LANGUAGES:
-        raise ValueError(f"lang has {languages} values; at most {MAX_LANGUAGES} can be learned")
-    usable = texts.where(F.col("text").rlike(r"\p{L}")).select("doc_id", "lang")
-    drawn = ranked(usable, ["lang"], [F.xxhash64("doc_id")], sample_docs).select("doc_id")
+    has_letter = F.col("text").rlike(r"\p{L}")
+    texts = texts_of(labelled, "lang").withColumn("lang", F.col("lang").cast("string"))
+    texts = texts.where((F.col("lang") != UNDETERMINED) & has_letter)
+    sizes = dict(texts.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than the {MAX_LANGUAGES} values that can be learned")
+    # Each language is thinned to about twice its sample before the shuffle, however common it is.
+    size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))
+    lot = F.pmod(F.xxhash64("doc_id"), size.cast("map<string, bigint>")[F.col("lang")])
+    drawn = ranked(texts.where(lot < 2 * sample_docs), ["lang"], [lot, "doc_id"], sample_docs)
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PASSAGE_CHARS}}}"), 0)
-    distinct = (
-        texts.join(F.broadcast(drawn), "doc_id", "left_semi")
-        .select(F.col("lang").cast("string"), F.explode(cut).alias("text"))
-        .where(F.col("text").rlike(r"\p{L}"))
-        .distinct()
-    )
+    distinct = drawn.select("lang", F.explode(cut).alias("text")).where(has_letter).distinct()
     sample = ranked(distinct, ["lang"], [F.xxhash64("text"), "text"], passages)
     return sample.groupBy("lang").applyInArrow(_learn, _MODEL)
 

@@ -25,7 +25,10 @@ MAX_LANGUAGES = 256
 
 _PASSAGE_CHARS = 128
 _STRETCH_BYTES = 256
+_RUN_UP_BYTES = 64
+# The byte that fills a last stretch up, and the symbol of all bytes that a language never has.
 _PADDING = 0
+_UNKNOWN = 0
 _MODEL = "lang string, size bigint, edges binary"
 _EDGE = np.dtype([("source", "<i4"), ("byte", "u1"), ("target", "<i4")])
 _RESULT = "doc_id bigint, lang_pred string, score double, bits_per_byte double"
@@ -118,19 +121,19 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _identify(block: pa.RecordBatch, automata: list[tuple[str, int, bytes]]) -> pa.RecordBatch:
-    """Parse all texts side by side, in stretches of equal length that each begin a new phrase."""
+    """Parse all texts side by side, in stretches of equal length."""
     letters, lengths = _letters(block["text"])
     counts = -(-lengths // _STRETCH_BYTES)
     filled = np.repeat(lengths, counts) - ranges(0, counts) * _STRETCH_BYTES
     stretches = np.full((len(filled), _STRETCH_BYTES), _PADDING, np.uint8)
     stretches[np.arange(_STRETCH_BYTES) < filled[:, None]] = letters
-    columns = np.ascontiguousarray(stretches.T)
+    columns, continued = np.ascontiguousarray(stretches.T), ranges(0, counts) > 0
 
     # A byte that a language never has costs the same in all, and more than any phrase.
     literal_bits = 8 + math.log2(max((size for _, size, _ in automata), default=1))
     bits = np.zeros((max(len(automata), 1), len(block)))
     for row, (_, size, edges) in enumerate(automata):
-        phrases, literals = cross_parse(columns, np.frombuffer(edges, _EDGE))
+        phrases, literals = cross_parse(columns, np.frombuffer(edges, _EDGE), continued)
         bits[row] = sums(phrases * math.log2(size) + literals * literal_bits, bounds_of(counts))
 
     known, fewest = (lengths > 1) & bool(automata), bits.min(axis=0)
@@ -146,16 +149,58 @@ def _identify(block: pa.RecordBatch, automata: list[tuple[str, int, bytes]]) ->
     )
 
 
-def cross_parse(columns: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each column of bytes, how many longest matches and unknown bytes it falls into.
+def cross_parse(
+    columns: np.ndarray, edges: np.ndarray, continued: np.ndarray | bool = False
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each column of bytes, how many longest matches and unknown bytes begin in it.
+
+    A column that is ``continued`` goes on from the one before, and the counts are exactly those of
+    the whole text. Parses that start at different places soon fall into step, so the state at such
+    a seam is guessed from the last bytes before it. The few columns for which that proves wrong are
+    then parsed again, in order.
+    """
+    symbols, table = _transitions(edges)
+    steps, roots = symbols[columns], np.zeros(columns.shape[1], np.int32)
+    continued = np.broadcast_to(continued, roots.shape)
+    entries = np.roll(_walk_all(table, roots, steps[-_RUN_UP_BYTES:])[0], 1) * continued
+    exits, phrases = _walk_all(table, entries, steps)
+    for at in np.flatnonzero(continued & (entries != np.roll(exits, 1))):
+        while at < len(exits) and continued[at] and entries[at] != exits[at - 1]:
+            entries[at] = exits[at - 1]
+            exits[at], phrases[at] = _walk_one(table.data, int(entries[at]), steps[:, at].tobytes())
+            at += 1
+    return phrases, (steps == _UNKNOWN).sum(axis=0, dtype=np.int32)
+
+
+def _walk_all(table: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Where each column of symbols leads from its row of the table, and in how many phrases."""
+    phrases = np.zeros_like(rows)
+    for step in steps:
+        cells = table.take(rows + step)
+        rows = cells >> 1
+        phrases += cells & 1
+    return rows, phrases
+
+
+def _walk_one(table: memoryview, row: int, steps: bytes) -> tuple[int, int]:
+    phrases = 0
+    for step in steps:
+        cell = table[row + step]
+        row = cell >> 1
+        phrases += cell & 1
+    return row, phrases
+
+
+def _transitions(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The symbol of each byte, and a flat table with a row of symbols for each state.
 
     A cell of the table holds where the next state's row begins, doubled, plus 1 if a phrase begins.
     That is so at the root and where a state has no edge, which leads on as the root would.
     """
     alphabet = np.unique(edges["byte"])
-    unknown, padding, width = len(alphabet), len(alphabet) + 1, len(alphabet) + 2
-    symbols = np.full(256, unknown, np.uint8)
-    symbols[alphabet], symbols[_PADDING] = np.arange(len(alphabet)), padding
+    padding, width = len(alphabet) + 1, len(alphabet) + 2
+    symbols = np.full(256, _UNKNOWN, np.uint8)
+    symbols[alphabet], symbols[_PADDING] = np.arange(1, padding), padding
 
     table = np.ones((edges["target"].max() + 1, width), np.int32)
     first, further = edges[edges["source"] == 0], edges[edges["source"] > 0]
@@ -163,11 +208,4 @@ def cross_parse(columns: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.
     table[1:] = table[0]
     table[further["source"], symbols[further["byte"]]] = further["target"] * width * 2
     table[:, padding] = np.arange(len(table)) * width * 2
-
-    cells, phrases, literals = np.zeros((3, columns.shape[1]), np.int32)
-    for step in columns:
-        step = symbols.take(step)
-        cells = table.take((cells >> 1) + step)
-        phrases += cells & 1
-        literals += step == unknown
-    return phrases, literals
+    return symbols, table.ravel()

@@ -3,7 +3,7 @@
 import random
 
 import numpy as np
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from hearthledger.llm import language_id
@@ -11,8 +11,10 @@ from tests.llm.support import SYLLABLES, awkward_frame, by_id, corpus, prose
 
 
 @settings(deadline=None, max_examples=300, database=None)
-@given(st.text("abc", min_size=1, max_size=40), st.text("abcd", max_size=40))
-def test_the_automaton_finds_the_longest_matches(known, text):
+@given(st.text("abc", min_size=1, max_size=40), st.text("abcd", max_size=40), st.integers(1, 9))
+@example("aaaaaaa", "a" * 5000, 256)
+@example("abcabcabcab", "abc" * 900 + "d" + "cab" * 900, 256)
+def test_the_automaton_finds_the_longest_matches(known, text, stretch):
     at = phrases = literals = 0
     while at < len(text):
         length = max(n for n in range(len(text) - at + 1) if text[at : at + n] in known)
@@ -23,6 +25,12 @@ def test_the_automaton_finds_the_longest_matches(known, text):
     found = language_id.cross_parse(column, np.array(edges, language_id._EDGE))
     assert [counts[0] for counts in found] == [phrases, literals]
 
+    padded = np.append(column, np.zeros(-len(column) % stretch, np.uint8))
+    columns = padded.reshape(-1, stretch).T
+    continued = np.arange(columns.shape[1]) > 0
+    found = language_id.cross_parse(columns, np.array(edges, language_id._EDGE), continued)
+    assert [counts.sum() for counts in found] == [phrases, literals]
+
 
 def test_unseen_texts_and_texts_without_letters(spark):
     rng = random.Random(1)

@@ -10,14 +10,16 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthledger.llm.corpus import one_row_per_id, workbench
 from hearthledger.operators.skew import lookup
+from hearthledger.sources.tables import require_columns
 from hearthledger.sources.workspace import materialise
 
 ALLOW, BLOCK = "allow", "block"
@@ -26,6 +28,7 @@ _URL = r"(?s)://([^/?#]*)([^?#]*)"
 _IDENTIFIER = r"^(?=.*[0-9])(?=.*[a-fA-F])[0-9a-fA-F-]{16,}$"
 _LABELS = ("labelled", "blocked")
 _RATE_BANDS = 10
+_RULE = pa.schema(dict.fromkeys(["verdict", "host", "path"], pa.string()))
 
 
 @dataclass(frozen=True)
@@ -36,11 +39,6 @@ class UrlRule:
     host: str
     path: str = "/"
 
-    @property
-    def name(self) -> str:
-        """The host and the path."""
-        return self.host + self.path
-
 
 @dataclass(frozen=True)
 class Templates:
@@ -61,7 +59,7 @@ class Templates:
 
 def filter_urls(
     pages: DataFrame,
-    rules: Sequence[UrlRule] = (),
+    rules: Sequence[UrlRule] | DataFrame = (),
     is_bad: Column | None = None,
     templates: Templates = Templates(),
 ) -> DataFrame:
@@ -72,6 +70,10 @@ def filter_urls(
     ``is_bad``, a boolean over the columns of ``pages`` that is null where nothing is known. A
     template without labels is allowed.
 
+    ``rules`` may be a table of any size with the fields of :class:`UrlRule`. Its hosts are
+    lower-cased, a null path is ``/``, a rule without a host fits nothing, and a verdict other than
+    allow or block is refused.
+
     The host has A to Z lower-cased and keeps any port. A null ``url``, or one without ``://``, has
     an empty host and path. Rows without a ``page_id`` are left out, and of rows that share one, the
     greatest URL counts.
@@ -79,16 +81,15 @@ def filter_urls(
     is_bad = F.lit(None) if is_bad is None else is_bad
     pages = pages.select("page_id", "url", is_bad.cast("boolean").alias("is_bad"))
     url = F.coalesce("url", F.lit(""))
-    host = F.regexp_extract(url, _URL, 1)
     parsed = one_row_per_id(pages, "page_id", "url").select(
         "page_id",
-        F.translate(host, string.ascii_uppercase, string.ascii_lowercase).alias("host"),
+        _lower_ascii(F.regexp_extract(url, _URL, 1)).alias("host"),
         F.regexp_extract(url, _URL, 2).alias("path"),
         "is_bad",
     )
     with workbench(pages.sparkSession, "url-verdicts") as keep:
-        ruled = parsed.withColumns({"rule": _longest_fit(rules), "shape": _shape(F.col("path"))})
-        ruled = materialise(ruled, "urls")
+        ruled = _with_longest_fit(parsed, _rule_table(pages.sparkSession, rules))
+        ruled = materialise(ruled.withColumn("shape", _shape(F.col("path"))), "urls")
         label = F.coalesce(F.col("rule.verdict") == BLOCK, "is_bad")
         shapes = ruled.groupBy("host", "shape").agg(
             F.count("*").alias("pages"),
@@ -111,14 +112,38 @@ def filter_urls(
         )
 
 
-def _longest_fit(rules: Sequence[UrlRule]) -> Column:
-    def fit(rule: UrlRule) -> Column:
-        in_domain = F.concat(F.lit("."), "host").endswith(f".{rule.host}")
-        found = F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict"))
-        return F.when(in_domain & F.col("path").startswith(rule.path), found)
+def _lower_ascii(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def _rule_table(spark: SparkSession, rules: Sequence[UrlRule] | DataFrame) -> DataFrame:
+    """The ``verdict`` for each ``domain`` and path ``prefix``."""
+    if not isinstance(rules, DataFrame):
+        rules = spark.createDataFrame(pa.Table.from_pylist(list(map(asdict, rules)), _RULE))
+    require_columns(rules, _RULE.names, "the table of rules")
+    if odd := rules.where(~F.col("verdict").isin(ALLOW, BLOCK).eqNullSafe(True)).first():
+        raise ValueError(f"the rule for {odd['host']} is neither to {ALLOW} nor to {BLOCK}")
+    domain, prefix = _lower_ascii(F.col("host")), F.coalesce("path", F.lit("/"))
+    return rules.select("verdict", domain.alias("domain"), prefix.alias("prefix"))
 
-    in_order = sorted(rules, key=lambda r: (len(r.name), len(r.host), r.verdict), reverse=True)
-    return F.coalesce(*map(fit, in_order), F.lit(None).cast("struct<name:string,verdict:string>"))
+
+def _with_longest_fit(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the ``rule`` that decides each URL, if there is one.
+
+    A URL looks up the domains that it lies in, and there its path cut to each length that a rule
+    has. So it is never compared with all the rules of a domain, however many those are.
+    """
+    (levels,) = rules.select(F.max(F.size(F.split("domain", r"\.")))).first()
+    domains = F.array(*(F.substring_index("host", ".", -1 - n) for n in range(max(levels or 1, 1))))
+    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    prefixes = F.array_distinct(F.transform("lengths", lambda length: F.left("path", length)))
+    probes = urls.select("page_id", "path", F.explode(F.array_distinct(domains)).alias("domain"))
+    probes = lookup(probes, lengths, ["domain"], "inner")
+    probes = probes.select("page_id", "domain", F.explode(prefixes).alias("prefix"))
+    name = F.concat("domain", "prefix")
+    precedence = F.struct(F.length(name), F.length("domain"), "verdict", name.alias("name"))
+    fits = lookup(probes, rules, ["domain", "prefix"], "inner").groupBy("page_id")
+    return urls.join(fits.agg(F.max(precedence).alias("rule")), "page_id", "left")
 
 
 def _shape(path: Column) -> Column:

@@ -1,5 +1,6 @@
 """URL rules and path templates. All addresses are made up."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from hearthledger.llm.queries import URL_RULES
@@ -26,6 +27,35 @@ def test_parsing_and_the_longest_rule(spark):
     assert [found[number][1:5] for number in sorted(found)] == list(cases.values())
 
 
+def test_a_large_table_of_rules_with_many_for_one_host(spark):
+    rules = spark.sql(
+        """
+        SELECT 'block' AS verdict, 'Site' || id || '.test' AS host, NULL AS path FROM range(100000)
+        UNION ALL SELECT 'block', 'hot.test', '/u/' || id || '/' FROM range(100000)
+        UNION ALL VALUES ('allow', 'hot.test', '/u/'), ('allow', 'hot.test', '/u/7/'),
+            ('allow', 'hot.test', '/u/7/cv'), ('block', NULL, '/')
+        """
+    )
+    cases = {
+        "https://www.site99999.test/a": ("site99999.test/", "block"),
+        "https://site100000.test/a": (None, "allow"),
+        "https://hot.test/u/100000/": ("hot.test/u/", "allow"),
+        "https://hot.test/u/7/x": ("hot.test/u/7/", "block"),
+        "https://" + "a." * 5000 + "hot.test/u/7/cv.pdf": ("hot.test/u/7/cv", "allow"),
+        None: (None, "allow"),
+    }
+    pages = awkward_frame(spark, "pages", enumerate(cases))
+    found = by_id(filter_urls(pages, rules), "page_id")
+    assert [found[number][3:5] for number in sorted(found)] == list(cases.values())
+    with pytest.raises(ValueError, match="rule for a.test"):
+        filter_urls(pages, [UrlRule("deny", "a.test")])
+
+
+def test_without_rules_or_labels_every_page_is_allowed(spark):
+    pages = awkward_frame(spark, "pages", [(1, "https://a.test/b")])
+    assert by_id(filter_urls(pages), "page_id")[1][1:5] == ("a.test", "/b", None, "allow")
+
+
 def test_labels_spread_to_unlabelled_pages_of_the_same_template(spark):
     bad = [f"a.test/user/{name}/spam" for name in "abcdefyz"]
     bad += [f"a.test/{game}/{n}" for game in ("poker", "slots", "bingo") for n in (1, 2)]

@@ -1,9 +1,9 @@
 """Pack documents into training sequences of a fixed window, with little padding.
 
 :func:`cut_documents` makes pieces, :func:`pack` gives each its place, and :func:`assemble` joins
-them into padded sequences. Only a histogram of lengths leaves the cluster to be solved. A document
-that fits the window is never cut to fill a gap, so pieces of over half a window need shorter ones
-to go with them.
+them into padded sequences. Only a histogram of lengths leaves the cluster to be solved. Pieces stay
+whole if their lengths go together well enough. If not, as when most are just over half a window,
+those of the emptiest sequences are laid end to end and cut where a sequence is full.
 """
 
 from __future__ import annotations
@@ -13,19 +13,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthledger.llm.corpus import texts_of, workbench
-from hearthledger.llm.packing_plan import Pattern, plan
+from hearthledger.llm.packing_plan import Pattern, dissolve_emptiest, plan
 from hearthledger.llm.tokenizer import BLOCK_BYTES, Tokenizer
 from hearthledger.llm.words import binaries, blocks, bounds_of, ranges
+from hearthledger.operators.skew import narrowed
 
 WINDOW = 2048
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 _PIECE = ("doc_id", "start", "length")
-_SLOTS = ("size", "first_rank", "end_rank", "per_sequence", "first_sequence")
+_PLACE = ("_skipped", "_taken", "sequence_id", "offset")
+_SLOTS = ("length", "first_rank", "end_rank", "together", "first_token", "stride")
+_ID_BYTES = 4
 
 
 def cut_documents(
@@ -33,8 +36,9 @@ def cut_documents(
 ) -> DataFrame:
     """Encode each document, add ``end_id``, and cut it only where it is longer than the window.
 
-    A piece has its ``start`` among the document's ``doc_tokens``, its ``length``, and its ``ids``
-    as little-endian unsigned 32-bit numbers. An empty or null text is one piece: the end id.
+    A piece has its ``start`` among the document's ``doc_tokens``, its ``length``, its ``ids`` as
+    little-endian unsigned 32-bit numbers, and their checksum ``ids_crc32``. An empty or null text
+    is one piece: the end id.
     """
     load = tokenizer.loader(docs.sparkSession)
 
@@ -57,50 +61,75 @@ def cut_documents(
                 }
             )
 
-    return texts_of(docs).mapInArrow(cut, _PIECES)
+    return texts_of(docs).mapInArrow(cut, _PIECES).withColumn("ids_crc32", F.crc32("ids"))
 
 
-def pack(
-    pieces: DataFrame, window: int = WINDOW, step: int = 4, depth: int = 3, lanes: int = 1024
-) -> DataFrame:
+def pack(pieces: DataFrame, window: int = WINDOW, **planning: float) -> DataFrame:
     """Add to each piece its ``sequence_id``, from 0, and its ``offset`` there, without gaps.
 
-    Pieces are told apart by ``doc_id`` and ``start``; their other columns are shuffled once, so
-    drop the ids first if only the layout is wanted. For planning, each ``length`` is rounded up to
-    a multiple of ``step``, and the solver combines at most ``depth`` of them. Pieces of one size
-    are numbered in ``lanes`` parts, since a third of them may be full windows or copies. The result
-    depends on neither the order nor the partitioning of the input.
+    Pieces are told apart by ``doc_id`` and ``start``; their other columns are shuffled once. One
+    that is cut becomes two rows, each with its own start, length, ids and checksum. The result
+    depends on neither the order nor the partitioning of the input. ``planning`` is passed on to
+    :func:`find_places`.
     """
-    if window % step:
-        raise ValueError("step must divide the window")
     with workbench(pieces.sparkSession, "pieces") as keep:
-        pieces = keep(pieces.drop("sequence_id", "offset"))
-    sized = pieces.select(
-        *_PIECE,
-        F.ceil(F.col("length") / step).alias("size"),
-        F.pmod(F.xxhash64("doc_id", "start"), F.lit(lanes)).alias("lane"),
-    )
-    histogram = np.zeros(window // step + 1, np.int64)
-    valid_size = F.when(F.col("size").between(1, window // step), F.col("size"))
-    for size, count in sized.groupBy(valid_size).count().collect():
-        if size is None:
-            raise ValueError(f"every piece must have a length from 1 to {window}")
-        histogram[size] = count
+        pieces = keep(pieces.drop(*_PLACE))
+    return _put(pieces, find_places(pieces, window, **planning))
+
+
+def lay_out(
+    docs: DataFrame, tokenizer: Tokenizer, end_id: int, window: int = WINDOW, **planning: float
+) -> DataFrame:
+    """What :func:`pack` makes of the documents' pieces, without storing or shuffling their ids.
 
-    # The plan has a few patterns per size, so the window bounds this table.
-    slots = F.broadcast(_slots(pieces.sparkSession, plan(histogram, depth)))
-    rank, first_rank = F.col("rank"), F.col("first_rank")
-    repeat = F.call_function("div", rank - first_rank, F.col("per_sequence"))
+    Only the documents with a piece that is cut are encoded a second time, for the checksums.
+    """
+    with workbench(docs.sparkSession, "layout") as keep:
+        pieces = keep(cut_documents(docs, tokenizer, end_id, window).drop("ids"))
+        places = keep(find_places(pieces, window, **planning))
+    is_cut = F.col("_taken") < F.col("length")
+    whole, cut = _put(pieces, places.where(~is_cut)), places.where(is_cut)
+    if cut.isEmpty():
+        return whole
+    texts = narrowed(texts_of(docs), cut.select("doc_id")).join(cut, "doc_id", "left_semi")
+    return whole.unionByName(_put(cut_documents(texts, tokenizer, end_id, window), cut).drop("ids"))
+
+
+def find_places(
+    pieces: DataFrame,
+    window: int = WINDOW,
+    max_padding: float = 0.005,
+    step: int = 4,
+    depth: int = 3,
+    lanes: int = 1024,
+) -> DataFrame:
+    """Where the ``_taken`` tokens of a piece go that follow its ``_skipped`` ones.
+
+    Whatever the lengths, padding is at most ``max_padding`` of the tokens plus part of one window;
+    at 1, no piece is ever cut. The solver combines at most ``depth`` lengths, each rounded up to a
+    multiple of ``step``. Pieces of one length are numbered in ``lanes`` parts, since a third of
+    them may be full windows or copies.
+    """
+    if window % step or max_padding < 0:
+        raise ValueError("step must divide the window, and max_padding must not be negative")
+    patterns = plan(_histogram(pieces, window), depth, step)
+    slots = _slots(pieces.sparkSession, *dissolve_emptiest(patterns, window, max_padding), window)
+    rank, first_rank, length = F.col("rank"), F.col("first_rank"), F.col("length")
+    token = F.col("first_token") + _div(rank - first_rank, F.col("together")) * F.col("stride")
+    sequence, room = _div(token, F.lit(window)), window - token % window
+    head, tail = (F.lit(0), F.least(length, room), sequence), (room, length - room, sequence + 1)
+    parts = (F.struct(*(c.alias(name) for c, name in zip(part, _PLACE))) for part in (head, tail))
+    # The plan has a few patterns per length, so the window bounds the slots.
     placed = (
-        _ranked_by_size(sized)
-        .join(slots, "size")
+        _ranked_by_length(pieces, lanes)
+        .join(F.broadcast(slots), "length")
         .where((rank >= first_rank) & (rank < F.col("end_rank")))
-        .select(*_PIECE, (F.col("first_sequence") + repeat).alias("sequence_id"))
+        .select(*_PIECE, F.inline(F.array(*parts)))
+        .where(F.col("_taken") > 0)
     )
-    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start")
-    so_far = F.sum("length").over(in_sequence.rowsBetween(Window.unboundedPreceding, 0))
-    layout = placed.withColumn("offset", so_far - F.col("length"))
-    return pieces.join(layout.hint("merge"), list(_PIECE))
+    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("_taken"), "doc_id", "start")
+    so_far = F.sum("_taken").over(in_sequence.rowsBetween(Window.unboundedPreceding, 0))
+    return placed.withColumn("offset", so_far - F.col("_taken"))
 
 
 def assemble(placed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
@@ -121,23 +150,59 @@ def assemble(placed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
     )
 
 
-def _ranked_by_size(sized: DataFrame) -> DataFrame:
-    """Number the pieces of each size from 0, lane by lane."""
-    through_lane = F.sum("count").over(Window.partitionBy("size").orderBy("lane"))
+def _put(pieces: DataFrame, places: DataFrame) -> DataFrame:
+    """Join pieces to their places, and reduce each row to the part that lies there."""
+    skipped, taken = F.col("_skipped"), F.col("_taken")
+    part = {"start": F.col("start") + skipped, "length": taken}
+    if "ids" in pieces.columns:
+        ids = F.substring("ids", _ID_BYTES * skipped + 1, _ID_BYTES * taken)
+        part |= {"ids": ids, "ids_crc32": F.crc32(ids)}
+    elif "ids_crc32" in pieces.columns:
+        part["ids_crc32"] = F.when(taken == F.col("length"), F.col("ids_crc32"))
+    placed = pieces.join(places.hint("merge"), list(_PIECE))
+    return placed.withColumns(part).drop("_skipped", "_taken")
+
+
+def _div(dividend: Column, divisor: Column) -> Column:
+    return F.call_function("div", dividend, divisor)
+
+
+def _histogram(pieces: DataFrame, window: int) -> np.ndarray:
+    histogram = np.zeros(window + 1, np.int64)
+    valid_length = F.when(F.col("length").between(1, window), F.col("length"))
+    for length, count in pieces.groupBy(valid_length).count().collect():
+        if length is None:
+            raise ValueError(f"every piece must have a length from 1 to {window}")
+        histogram[length] = count
+    return histogram
+
+
+def _ranked_by_length(pieces: DataFrame, lanes: int) -> DataFrame:
+    """Number the pieces of each length from 0, lane by lane."""
+    lane = F.pmod(F.xxhash64("doc_id", "start"), F.lit(lanes))
+    dealt = pieces.select(*_PIECE, lane.alias("lane"))
+    through_lane = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
     before = (through_lane - F.col("count")).alias("before")
-    lanes = sized.groupBy("size", "lane").count().select("size", "lane", before)
-    in_lane = Window.partitionBy("size", "lane").orderBy("doc_id", "start")
+    offsets = dealt.groupBy("length", "lane").count().select("length", "lane", before)
+    in_lane = Window.partitionBy("length", "lane").orderBy("doc_id", "start")
     rank = F.col("before") + F.row_number().over(in_lane) - 1
-    return sized.join(lanes, ["size", "lane"]).select(*_PIECE, "size", rank.alias("rank"))
+    return dealt.join(offsets, ["length", "lane"]).select(*_PIECE, rank.alias("rank"))
 
 
-def _slots(spark: SparkSession, patterns: list[tuple[Pattern, int]]) -> DataFrame:
-    """Which ranks of each size fill which sequences."""
-    rows, taken, sequences = [], Counter(), 0
-    for pattern, repeats in patterns:
-        for size, uses in Counter(pattern).items():
-            rows.append((size, taken[size], taken[size] + uses * repeats, uses, sequences))
-            taken[size] += uses * repeats
-        sequences += repeats
+def _slots(
+    spark: SparkSession, patterns: list[tuple[Pattern, int]], loose: Counter[int], window: int
+) -> DataFrame:
+    """Where the ranks of each length go, if the tokens of all sequences are counted through.
+
+    From ``first_token`` on, so many pieces ``together`` go to every ``stride``-th token.
+    """
+    rows, taken, token = [], Counter(), 0
+    runs = [(pattern, repeats, window) for pattern, repeats in patterns]
+    runs += [((length,), count, length) for length, count in sorted(loose.items())]
+    for pattern, repeats, stride in runs:
+        for length, uses in Counter(pattern).items():
+            first_rank, taken[length] = taken[length], taken[length] + uses * repeats
+            rows.append((length, first_rank, taken[length], uses, token, stride))
+        token += repeats * stride
     columns = np.array(rows, np.int64).reshape(-1, len(_SLOTS)).T
     return spark.createDataFrame(pa.table(dict(zip(_SLOTS, columns))))

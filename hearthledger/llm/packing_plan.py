@@ -14,26 +14,49 @@ import numpy as np
 Pattern = tuple[int, ...]
 
 
-def plan(histogram: np.ndarray, depth: int = 3) -> list[tuple[Pattern, int]]:
+def plan(histogram: np.ndarray, depth: int = 3, step: int = 1) -> list[tuple[Pattern, int]]:
     """Patterns of sizes with their repeat counts, which together use every piece exactly once.
 
-    ``histogram[size]`` counts the pieces of a size from 1 on; its last index is the window.
+    ``histogram[size]`` counts the pieces of a size from 1 on; its last index is the window. Only
+    the solver sees sizes rounded up to a multiple of ``step``, which must divide the window.
     """
-    exact, residual = solved_patterns(histogram, depth)
-    return exact + best_fit(residual)
+    rounded = np.append(0, histogram[1:].reshape(-1, step).sum(axis=1))
+    solved, residual = _unrounded(solved_patterns(rounded, depth), histogram, step)
+    return solved + best_fit(residual)
 
 
-def solved_patterns(
-    histogram: np.ndarray, depth: int
-) -> tuple[list[tuple[Pattern, int]], np.ndarray]:
-    """Repeat counts for patterns of at most ``depth`` sizes that fill the window, and what is left.
+def dissolve_emptiest(
+    patterns: list[tuple[Pattern, int]], window: int, max_padding: float
+) -> tuple[list[tuple[Pattern, int]], Counter[int]]:
+    """The patterns that stay, and by size the loose pieces that are to be laid end to end instead.
+
+    As few sequences as possible are given up for the padding to be at most ``max_padding`` of the
+    content, apart from the rest of one last sequence.
+    """
+    content = sum(sum(pattern) * repeats for pattern, repeats in patterns)
+    allowed = -(-(content + int(max_padding * content)) // window)
+    excess = (sum(repeats for _, repeats in patterns) - allowed) * window
+    staying, loose = [], Counter()
+    for pattern, repeats in sorted(patterns, key=lambda entry: sum(entry[0])):
+        gap = window - sum(pattern)
+        dissolved = min(repeats, -(-excess // gap)) if excess > 0 else 0
+        excess -= dissolved * gap
+        for size in pattern:
+            loose[size] += dissolved
+        if dissolved < repeats:
+            staying.append((pattern, repeats - dissolved))
+    return staying, +loose
+
+
+def solved_patterns(histogram: np.ndarray, depth: int) -> list[tuple[Pattern, int]]:
+    """Repeat counts for patterns of at most ``depth`` sizes that fill the window.
 
     The counts are rounded, and then lowered where they would use pieces that do not exist.
     """
     window, residual = len(histogram) - 1, histogram.copy()
     patterns = list(_fillings(histogram > 0, window, window, depth))
     if not patterns:
-        return [], residual
+        return []
     padded = np.array([pattern + (0,) * (depth - len(pattern)) for pattern in patterns])
     solution = least_squares(padded, histogram / histogram.max()) * histogram.max()
     chosen = []
@@ -43,7 +66,24 @@ def solved_patterns(
         if repeats:
             chosen.append((patterns[index], repeats))
             np.subtract.at(residual, list(patterns[index]), repeats)
-    return chosen, residual
+    return chosen
+
+
+def _unrounded(
+    patterns: list[tuple[Pattern, int]], histogram: np.ndarray, step: int
+) -> tuple[list[tuple[Pattern, int]], np.ndarray]:
+    """Fill patterns of rounded sizes with the largest pieces that fit, and tell what is left."""
+    filled, residual = [], histogram.copy()
+    for pattern, repeats in patterns:
+        while repeats:
+            uses = Counter()
+            for steps in pattern:
+                uses[next(s for s in range(steps * step, 0, -1) if residual[s] > uses[s])] += 1
+            alike = min(repeats, *(int(residual[s]) // n for s, n in uses.items()))
+            filled.append((tuple(uses.elements()), alike))
+            np.subtract.at(residual, list(uses.elements()), alike)
+            repeats -= alike
+    return filled, residual
 
 
 def _fillings(present: np.ndarray, space: int, largest: int, depth: int) -> Iterator[Pattern]:

@@ -108,13 +108,13 @@ def sequence_packing(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where each piece of every document lies in sequences of 2,048 tokens."""
-    pieces = token_pieces(read(spark, data_dir, "documents"), tokenizer_dir)
-    return packing.pack(pieces.drop("ids"))
+    tokenizer = Tokenizer(PACKING_TOKENIZER, tokenizer_dir, wordwise=True)
+    return packing.lay_out(read(spark, data_dir, "documents"), tokenizer, END_ID).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces into which ``docs`` are cut for packing, with their ids and a checksum of them."""
     tokenizer = Tokenizer(PACKING_TOKENIZER, tokenizer_dir, wordwise=True)
-    pieces = packing.cut_documents(docs, tokenizer, END_ID)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
+    return packing.cut_documents(docs, tokenizer, END_ID)

@@ -28,6 +28,27 @@ def test_a_plan_uses_every_piece_once_and_overfills_nothing(counts):
     assert [used[size + 1] for size in range(len(counts))] == counts
 
 
+@settings(deadline=None, max_examples=300, database=None)
+@given(
+    st.lists(st.sampled_from([0, 0, 0, 0, 1, 2, 7, 1000, 10**12]), min_size=24, max_size=24),
+    st.sampled_from([1, 2, 4]),
+    st.sampled_from([0, 0.01, 0.2, 1]),
+)
+def test_padding_is_bounded_whatever_the_lengths(counts, step, max_padding):
+    window, tokens = len(counts), sum((size + 1) * count for size, count in enumerate(counts))
+    planned = packing_plan.plan(np.array([0, *counts]), step=step)
+    patterns, used = packing_plan.dissolve_emptiest(planned, window, max_padding)
+    assert max_padding < 1 or not used
+    sequences = -(-sum(size * count for size, count in used.items()) // window)
+    for pattern, repeats in patterns:
+        assert repeats > 0 and 0 < sum(pattern) <= window
+        sequences += repeats
+        for size in pattern:
+            used[size] += repeats
+    assert [used[size + 1] for size in range(window)] == counts
+    assert sequences * window - tokens < max_padding * tokens + window
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_the_solver_meets_the_conditions_of_an_optimum(seed):
     window = 30
@@ -76,6 +97,30 @@ def test_sequences_give_back_every_document(spark):
     assert sorted(rows_of(again)) == sorted(rows_of(placed))
 
 
+def test_copies_of_just_over_half_a_window_are_cut_to_fill_sequences(spark):
+    texts, window = with_ids(["word " * 69] * 300), 128
+    docs, tokenizer = corpus(spark, texts), Tokenizer("word_bpe_49k.json", wordwise=True)
+    placed = packing.pack(packing.cut_documents(docs, tokenizer, 1, window), window)
+    pieces = placed.collect()
+
+    restored, filled = defaultdict(list), Counter()
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        assert piece.start == len(restored[piece.doc_id])
+        assert (len(piece.ids), zlib.crc32(piece.ids)) == (4 * piece.length, piece.ids_crc32)
+        restored[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        assert piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+    encode = library_ids("word_bpe_49k.json")
+    assert restored == {key: [*encode(text or ""), 1] for key, text in texts.items()}
+    assert sorted(filled) == list(range(len(filled))) and max(filled.values()) == window
+    assert window * (len(filled) - 1) < 1.005 * filled.total()
+
+    layout = packing.lay_out(docs, tokenizer, 1, window)
+    expected = [tuple(piece[name] for name in layout.columns) for piece in pieces]
+    assert sorted(rows_of(layout)) == sorted(expected)
+
+
 def test_the_layout_has_a_checksum_of_each_piece(spark, tmp_path):
     text = "word " * 2048
     ids = np.array([*library_ids("word_bpe_49k.json")(text), 1], "<u4")

@@ -26,10 +26,10 @@ def test_the_automaton_finds_the_longest_matches(known, text, stretch):
     assert [counts[0] for counts in found] == [phrases, literals]
 
     padded = np.append(column, np.zeros(-len(column) % stretch, np.uint8))
-    columns = padded.reshape(-1, stretch).T
-    continued = np.arange(columns.shape[1]) > 0
-    found = language_id.cross_parse(columns, np.array(edges, language_id._EDGE), continued)
-    assert [counts.sum() for counts in found] == [phrases, literals]
+    two_copies = np.tile(padded, 2).reshape(-1, stretch).T
+    continued = np.tile(np.arange(len(padded) // stretch) > 0, 2)
+    found = language_id.cross_parse(two_copies, np.array(edges, language_id._EDGE), continued)
+    assert np.reshape(found, (2, 2, -1)).sum(axis=2).tolist() == [[phrases] * 2, [literals] * 2]
 
 
 def test_unseen_texts_and_texts_without_letters(spark):

@@ -26,15 +26,19 @@ DATASETS = {
 }
 
 
-def publish(books: Books, folder: str) -> None:
-    """Replace the seven report datasets in ``folder`` with folders of JSON records, all at once."""
+def publish(books: Books, folder: str, compression: str | None = None) -> None:
+    """Replace the seven report datasets in ``folder`` with folders of JSON records, all at once.
+
+    Every record repeats its field names, so a ``compression`` such as "gzip" saves most bytes.
+    """
     books = books.for_many_reports()
     spark = books.labelled.sparkSession
     store = Store(spark, folder)
 
     def write(dataset: str, version: int) -> None:
         report, _ = DATASETS[dataset]
-        report(books).write.options(**JSON_OPTIONS).json(store.path(dataset, version))
+        writer = report(books).write.options(**JSON_OPTIONS)
+        writer.json(store.path(dataset, version), compression=compression)
 
     with store.new_version() as version:
         concurrently(spark, *(partial(write, dataset, version) for dataset in DATASETS))

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from hearthledger.functions.months import day_of
 from hearthledger.operators.books import Books, has_flow
 from hearthledger.operators.classify import REFUND
-from hearthledger.operators.skew import with_position
+from hearthledger.operators.skew import ranked, with_position
 
 
 def expense_list(books: Books) -> DataFrame:
     """All expenses in feed order, followed by all refunds as negative spend."""
-    return with_position(books.spend, books.by, [has_flow(REFUND)]).select(
+    return books.by_part(lambda part: _numbered(part.spend, part, has_flow(REFUND))).select(
         "row_seq",
         *books.by,
         "position",
@@ -25,6 +25,12 @@ def expense_list(books: Books) -> DataFrame:
     )
 
 
+def _numbered(rows: DataFrame, books: Books, leading_order: Column) -> DataFrame:
+    if books.layout.is_gathered:
+        return ranked(rows, books.by, [leading_order, "row_seq"], name="position")
+    return with_position(rows, books.by, [leading_order])
+
+
 def income_list(books: Books) -> DataFrame:
     """All true income in feed order, with its source."""
     return with_position(books.income, books.by).select(

@@ -87,7 +87,7 @@ def daily_refresh(
 def report_publish(
     spark: SparkSession, data_dir: str, policy: Policy = POLICY, output: str | None = None
 ) -> DataFrame:
-    """Publish the seven report datasets of the bank feed as JSON, and total what was written."""
+    """Publish the seven report datasets of the feed as gzipped JSON, and total what was written."""
     output = output or scratch_folder(spark, "reports")
-    reports.publish(inputs.books(spark, data_dir, policy), output)
+    reports.publish(inputs.books(spark, data_dir, policy), output, compression="gzip")
     return reports.published_totals(spark, output)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hearthledger.functions.money import AMOUNT
 from hearthledger.operators.books import Books, settle
+from hearthledger.operators.layout import by_household
 from hearthledger.operators.rulebook import rule_digests
 from hearthledger.operators.skew import lookup
 from hearthledger.session import concurrently
@@ -79,25 +80,35 @@ def backfill(ledger: DataFrame, rules: Rules, folder: str) -> DataFrame:
 
 
 def _write_rows(books: Books, path: str) -> DataFrame:
+    """Write the classified rows. Those of gathered households are written where they lie."""
+    for part in books.parts or (books,):
+        if part.layout.is_gathered:
+            _append(part.rows.select(*_COLUMNS, F.lit("direct").alias("step")), path)
+        else:
+            _write_spread(part, path)
+    return _final(books.labelled.sparkSession.read.schema(_STORED).parquet(path))
+
+
+def _write_spread(books: Books, path: str) -> None:
     """Write each row once, but for the few inflows that may be refunds.
 
     Those are set aside as ``open``, and written again once the outflows tell which of them are.
+    Rebalancing gives few files per month, and splits the months that are too large for one.
     """
     step = F.when(F.col("refundable"), "open").otherwise("direct")
     rows = settle(books.labelled, F.lit(False)).select(*_COLUMNS, step.alias("step"))
     reader = rows.sparkSession.read.schema(_STORED)
-    _append(rows, path)
+    _append(rows.hint("rebalance", "month"), path)
 
-    written = reader.parquet(path)
+    written = books.layout.own(reader.parquet(path))
     is_open = F.col("step") == "open"
     inflows = Books(written.withColumn("refundable", is_open), books.policy, is_stored=True).inflows
-    _append(inflows.where(is_open).select(*_COLUMNS, F.lit("settled").alias("step")), path)
-    return _final(reader.parquet(path))
+    settled = inflows.where(is_open).select(*_COLUMNS, F.lit("settled").alias("step"))
+    _append(settled.hint("rebalance", "month"), path)
 
 
 def _append(rows: DataFrame, path: str) -> None:
-    # Rebalancing gives few files per month, and splits the months that are too large for one.
-    rows = rows.hint("rebalance", "month").sortWithinPartitions("step", "month", "household_id")
+    rows = rows.sortWithinPartitions("step", "month", "household_id")
     rows.write.mode("append").partitionBy("step", "month").parquet(path)
 
 
@@ -111,9 +122,11 @@ def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
         rows.select(*keys, F.struct("month", "amount", *_TRACKED.values()).alias(side))
         for rows, side in ((before, "old"), (after, "new"))
     )
+    sides = [F.any_value(side, True).alias(side) for side in ("old", "new")]
+    both = old.unionByName(new, allowMissingColumns=True)
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
     return (
-        old.join(new, keys, "full")
+        by_household(both, lambda rows, _: rows.groupBy(*keys).agg(*sides))
         .where(~F.col("old").eqNullSafe(F.col("new")))
         .select(
             *keys,

@@ -64,3 +64,13 @@ def test_published_records_are_compressed_and_leave_no_table(spark, smallest_dir
     publishing.report_publish(spark, smallest_dir, output=str(tmp_path))
     assert {path.suffix for path in tmp_path.rglob("part-*")} == {".gz"}
     assert spark.catalog.listTables() == tables
+
+
+def test_a_backfill_compares_rows_within_their_household(spark, shuffle_keys, tmp_path):
+    ledger = ledger_of(spark, txn("2026-01-01", -5), txn("2026-01-02", -6, "Other"))
+    move = {"merchants": ["Shop"], "from_category": "Goods", "to_category": "Gifts"}
+    classified.write(ledger, plain_rules(spark), tmp_path)
+    edited = plain_rules(spark, [{"override_id": 1, "household_id": 1, **move}])
+    changes = classified.backfill(ledger, edited, tmp_path)
+    assert rows_of(changes, "row_seq", "new_category") == [(1, "Gifts")]
+    assert not shuffle_keys & DETAILS

@@ -15,12 +15,11 @@ from hearthledger.operators import documents, exports
 from hearthledger.operators.books import Books
 from hearthledger.operators.documents import TOTALS
 from hearthledger.operators.exports import EXPORT_ORDER, FILE_COLUMNS
-from hearthledger.operators.skew import lookup, ranked
+from hearthledger.operators.skew import lookup
 from hearthledger.sources.filesystem import full_uri, write_text
 from hearthledger.sources.rules import Rules
 from hearthledger.sources.store import Store
 from hearthledger.sources.task_files import read_files, replace_files
-from hearthledger.sources.workspace import materialise
 
 
 def publish(files: DataFrame, rules: Rules, folder: str) -> None:
@@ -36,9 +35,10 @@ def publish(files: DataFrame, rules: Rules, folder: str) -> None:
         rows = exports.restrict(exports.transactions(records), due)
         books = Books.from_ledger(rows, rules, ("household_id", "export_id")).for_many_reports()
         built = documents.rendered(documents.build_documents(books, due))
-        built = materialise(built.drop(*documents.DATASETS), "documents")
+        built = books.cell_layout.materialise(built.drop(*documents.DATASETS), "documents")
         builds = due.select(*FILE_COLUMNS).join(built.select("export_id", "digest"), "export_id")
-        history.write("versions", version, built.join(_changes(builds, history), "export_id"))
+        changed = books.cell_layout.join(built, _changes(builds, history), books.by)
+        history.write("versions", version, changed)
     _bring_files_up_to_date(history, folder)
 
 
@@ -103,12 +103,15 @@ def _changes(builds: DataFrame, history: Store) -> DataFrame:
     return (
         builds.withColumn("previous", F.coalesce(F.lag("digest").over(in_order), "last.digest"))
         .where(~F.col("digest").eqNullSafe(F.col("previous")))
-        .select("export_id", number.alias("version_no"), F.col("modified_at").alias("published_at"))
+        .withColumns({"version_no": number, "published_at": F.col("modified_at")})
+        .select("household_id", "export_id", "version_no", "published_at")
     )
 
 
 def _bring_files_up_to_date(history: Store, folder: str) -> None:
     done = max(history.versions_of("served"), default=0)
     pending = history.history("versions", versions=[v for v in history.versions if v > done])
-    write_documents(ranked(pending, ["household_id"], [F.desc("version_no")], limit=1), folder)
+    # The last versions are found by their numbers alone, so that no task has to sort the texts.
+    last = pending.groupBy("household_id").agg(F.max("version_no").alias("version_no"))
+    write_documents(pending.join(last.hint("shuffle_hash"), last.columns, "left_semi"), folder)
     write_text(history.spark, history.path("served", history.versions[-1]), "")

@@ -71,8 +71,9 @@ def build_documents(books: Books, owners: DataFrame) -> DataFrame:
         F.col("spend.entry"),
         F.col("income.entry"),
     )
+    side_by_side = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     return (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        books.cell_layout.arrange(side_by_side)
         .groupBy(*books.by)
         .agg(
             F.bool_or("wanted").alias("wanted"),

@@ -15,6 +15,7 @@ DETAILS = {"txn_ts", "merchant", "month", "category", "row_seq", "day", "_offset
 # For each query, the columns by which it need not shuffle the rows of small households.
 NOT_SHUFFLED_BY = {
     "report_publish": DETAILS,
+    "site_publish": DETAILS,
 }
 
 

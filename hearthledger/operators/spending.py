@@ -49,6 +49,10 @@ def spend_rollup(books: Books) -> DataFrame:
     up over months, so a merchant is counted in the first month of a year, or of all, in which it
     occurs. After that every figure is a plain sum, and periods roll up from the months.
     """
+    return books.by_part(_spend_rollup)
+
+
+def _spend_rollup(books: Books) -> DataFrame:
     keys = [*books.by, "breakdown", "name"]
     breakdowns = F.map_from_arrays(
         F.lit(["total", "category", "account"]),
@@ -56,21 +60,21 @@ def spend_rollup(books: Books) -> DataFrame:
     )
     year, named = F.substring("month", 1, 4), F.col("merchant").isNotNull()
     sums = [total("spend").alias("spend"), F.sum("txn_count").alias("txn_count")]
+    last_month = F.col("last_month")
     visits = Window.partitionBy(*keys, "merchant").orderBy("month")
+    spend = books.spend.withColumn("txn_count", F.lit(1))
+    if not books.layout.is_gathered:
+        spend = spend.groupBy(*books.by, "merchant", "month", "category", "account_name").agg(*sums)
+        spend = spend.repartition(*books.by, "merchant")
     months = (
-        books.spend.groupBy(*books.by, "merchant", "month", "category", "account_name")
-        .agg(total("spend").alias("spend"), F.count("*").alias("txn_count"))
-        .repartition(*books.by, "merchant")
-        .select("*", F.explode(breakdowns).alias("breakdown", "name"))
-        .groupBy(*keys, "merchant", "month")
-        .agg(*sums)
-        .withColumn("last_year", F.lag(year).over(visits))
+        spend.select("*", F.explode(breakdowns).alias("breakdown", "name"))
+        .withColumn("last_month", F.lag("month").over(visits))
         .groupBy(*keys, "month")
         .agg(
             *sums,
-            F.count_if(named).alias("in_month"),
-            F.count_if(named & ~year.eqNullSafe(F.col("last_year"))).alias("new_in_year"),
-            F.count_if(named & F.col("last_year").isNull()).alias("new_overall"),
+            F.count_if(named & ~last_month.eqNullSafe(F.col("month"))).alias("in_month"),
+            F.count_if(named & ~last_month.substr(1, 4).eqNullSafe(year)).alias("new_in_year"),
+            F.count_if(named & last_month.isNull()).alias("new_overall"),
         )
     )
     periods = F.map_from_arrays(

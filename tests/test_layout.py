@@ -16,6 +16,7 @@ DETAILS = {"txn_ts", "merchant", "month", "category", "row_seq", "day", "_offset
 NOT_SHUFFLED_BY = {
     "report_publish": DETAILS,
     "site_publish": DETAILS,
+    "spend_rollup": DETAILS,
 }
 
 

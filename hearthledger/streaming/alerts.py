@@ -1,8 +1,9 @@
 """One alert as soon as a category's outflow in a month passes a multiple of the month before.
 
-Which row does that depends on the order of the feed. Rows are summed per block of ``row_seq``, and
-the running sums within a block start from the totals of the blocks and passes before it. So a hot
-category is spread over as many tasks as it has blocks.
+Which row does that depends on the order of the feed. A household that fits a task is summed there.
+The rows of a larger one are summed per block of ``row_seq``, and the running sums within a block
+start from the totals of the blocks and passes before it. So a hot category is spread over as many
+tasks as it has blocks.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hearthledger.functions.money import TOTAL, as_total, total
 from hearthledger.functions.months import day_of, month_of
+from hearthledger.operators.layout import SPREAD, Layout, layouts_of, united
 from hearthledger.operators.skew import lookup, sequence_block
 from hearthledger.streaming.ledger import LEDGER, append_first_arrivals
 from hearthledger.streaming.passes import Pass, State, Table, follow
@@ -53,8 +55,18 @@ def contributions(outflows: DataFrame) -> DataFrame:
     )
 
 
-def running_sums(parts: DataFrame, earlier: DataFrame) -> DataFrame:
+def running_sums(parts: DataFrame, earlier: DataFrame, layout: Layout = SPREAD) -> DataFrame:
     """Both sums at each outflow, starting from ``earlier``, in blocks that could raise an alert."""
+    earlier = layout.arrange(earlier)
+    if layout.is_gathered:
+        so_far = Window.partitionBy(*_CELL).orderBy("row_seq")
+        return (
+            parts.withColumn("is_own", F.col("outflow").isNotNull())
+            .unionByName(earlier, allowMissingColumns=True)
+            .withColumns({name: as_total(F.sum(name).over(so_far)) for name in _FIGURES})
+            .where("is_own")
+            .select(*_CELL, "row_seq", *_FIGURES)
+        )
     blocks = _summed(parts, "block").unionByName(earlier, allowMissingColumns=True)
     before = Window.partitionBy(*_CELL).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     start = F.struct(*(as_total(F.sum(name).over(before)).alias(name) for name in _FIGURES))
@@ -75,16 +87,22 @@ def running_sums(parts: DataFrame, earlier: DataFrame) -> DataFrame:
 
 
 def _update(rows: DataFrame, step: Pass) -> None:
-    parts = contributions(append_first_arrivals(rows, step).dropna(subset=["category"]))
-    cells = step.write(SUMS, _summed(step.with_earlier(SUMS, _summed(parts)))).select(*_CELL)
+    outflows = append_first_arrivals(rows, step).dropna(subset=["category"])
+    outflows = outflows.select("household_id", "category", "txn_ts", "row_seq", "amount")
+    parts = {
+        layout: contributions(layout.materialise(layout.arrange(outflows), "outflows"))
+        for layout in layouts_of(outflows)
+    }
+    sums = united(_summed(step.with_earlier(SUMS, _summed(part))) for part in parts.values())
+    earlier = step.before.read(SUMS, like=step.write(SUMS, sums).select(*_CELL))
     outflow, previous = map(F.col, _FIGURES)
-    raised = (
-        running_sums(parts, step.before.read(SUMS, like=cells))
+    raised = united(
+        running_sums(part, earlier, layout)
         .where((previous > 0) & _exceeds(outflow, previous))
         .groupBy(*_CELL)
         .agg(F.min(F.struct("row_seq", *_FIGURES)).alias("first"))
-        .join(step.before.read(ALERTS), list(_CELL), "left_anti")
-    )
+        for layout, part in parts.items()
+    ).join(step.before.read(ALERTS), list(_CELL), "left_anti")
     step.write(ALERTS, raised.select(*_CELL, "first.*"))
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthledger.functions.months import month_of
-from hearthledger.operators.dedup import TRANSACTION_KEY, per_transaction
+from hearthledger.operators.dedup import per_transaction
+from hearthledger.operators.layout import Layout, by_household, layouts_of, united
 from hearthledger.sources.tables import COLUMNS, schema_of
 from hearthledger.streaming.passes import Pass, State, Table, follow
 
@@ -29,9 +30,34 @@ def append_first_arrivals(rows: DataFrame, step: Pass) -> DataFrame:
 
     A repeat is dropped however late it comes. Only the months that ``rows`` have are searched.
     """
-    rows = rows.withColumn("month", month_of("txn_ts"))
+    return step.write(LEDGER, by_household(_with_known(rows, step), _arrivals), rebalance=False)
+
+
+def append_by_layout(rows: DataFrame, step: Pass) -> dict[Layout, DataFrame]:
+    """As :func:`append_first_arrivals`, for jobs that go on with whole rows of each household.
+
+    Gathered rows are read again from a copy, which takes fewer bytes than a second shuffle.
+    """
+    rows = _with_known(rows, step)
+    gathered, *others = layouts_of(rows)
+    firsts = _arrivals(gathered.materialise(gathered.arrange(rows), "arrivals"), gathered)
+    spread = [_arrivals(layout.arrange(rows), layout) for layout in others]
+    written = step.write(LEDGER, united([firsts, *spread]), rebalance=False)
+    return {gathered: firsts, **{layout: layout.arrange(written) for layout in others}}
+
+
+def _with_known(rows: DataFrame, step: Pass) -> DataFrame:
+    known = step.before.read(LEDGER, like=rows.select(month_of("txn_ts").alias("month")))
+    known = known.drop("month").withColumn("known", F.lit(True))
+    return rows.unionByName(known, allowMissingColumns=True)
+
+
+def _arrivals(rows: DataFrame, layout: Layout) -> DataFrame:
     first = F.min(F.struct("row_seq", "category", "received_at")).alias("first")
-    firsts = per_transaction(rows, first).select("*", "first.*", month_of("txn_ts").alias("month"))
-    known = step.before.read(LEDGER, like=rows.select("month"))
-    key = F.struct(*TRANSACTION_KEY).alias("key")
-    return step.write(LEDGER, firsts.select("*", key).join(known.select(key), "key", "left_anti"))
+    firsts = (
+        per_transaction(rows, first, F.bool_or("known").alias("known"))
+        .where(F.col("known").isNull())
+        .select("*", "first.*", month_of("txn_ts").alias("month"))
+        .drop("first", "known")
+    )
+    return firsts if layout.is_gathered else firsts.hint("rebalance", "month")

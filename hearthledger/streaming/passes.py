@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,13 +78,17 @@ class Pass:
     before: State
     version: int
 
-    def write(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Write this pass's rows of a table, and return them as written."""
+    def write(self, table: Table, rows: DataFrame, rebalance: bool = True) -> DataFrame:
+        """Write this pass's rows of a table, and return them as written.
+
+        Rows that already lie in partitions of a good size need no ``rebalance`` by month.
+        """
         path = self.before.store.path(table.name, self.version)
         fields = self.before.spark.createDataFrame([], table.schema).schema
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
         if table.by_month:
-            rows.hint("rebalance", "month").write.partitionBy("month").parquet(path)
+            rows = rows.hint("rebalance", "month") if rebalance else rows
+            rows.write.partitionBy("month").parquet(path)
         else:
             rows.write.parquet(path)
         return self.before.spark.read.schema(table.schema).parquet(path)
@@ -109,17 +114,18 @@ def follow(
     # The time of a micro-batch is fixed in its checkpoint, so a repeated batch keeps its name.
     named = stream.withColumn("batch", F.unix_millis(F.current_timestamp()))
     writer = named.writeStream.format("parquet").partitionBy("batch").trigger(**trigger)
-    query = writer.start(f"{folder}/inbox", checkpointLocation=f"{folder}/checkpoint")
     inbox = stream.sparkSession.read.schema(named.schema)
-    try:
-        applied = None
-        while not query.awaitTermination(1):
-            progress = query.lastProgress
-            if every and progress and progress["timestamp"] != applied:
-                applied = progress["timestamp"]
-                _apply_pending(inbox.parquet(f"{folder}/inbox"), folder, update)
-    finally:
-        query.stop()
+    with _unsorted_writes(stream.sparkSession):
+        query = writer.start(f"{folder}/inbox", checkpointLocation=f"{folder}/checkpoint")
+        try:
+            applied = None
+            while not query.awaitTermination(1):
+                progress = query.lastProgress
+                if every and progress and progress["timestamp"] != applied:
+                    applied = progress["timestamp"]
+                    _apply_pending(inbox.parquet(f"{folder}/inbox"), folder, update)
+        finally:
+            query.stop()
     _apply_pending(inbox.parquet(f"{folder}/inbox"), folder, update)
 
 
@@ -132,6 +138,21 @@ def compact(spark: SparkSession, folder: str, tables: Sequence[Table]) -> None:
         state.record(version, [], since=version)
 
 
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Spare tasks from sorting all their rows by the ``batch``, which is the same for all.
+
+    Spark sorts by the partition column unless a task may keep several files open.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = int(spark.conf.get(setting))
+    spark.conf.set(setting, max(before, 2))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _apply_pending(
     inbox: DataFrame, folder: str, update: Callable[[DataFrame, Pass], None]
 ) -> None:

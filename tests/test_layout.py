@@ -17,6 +17,7 @@ NOT_SHUFFLED_BY = {
     "report_publish": DETAILS,
     "site_publish": DETAILS,
     "spend_rollup": DETAILS,
+    "stream_overspend_alerts": DETAILS,
 }
 
 

@@ -15,8 +15,9 @@ from hearthledger.functions.months import in_years
 from hearthledger.operators import classify
 from hearthledger.operators.books import Books
 from hearthledger.operators.cashflow import monthly_summary
+from hearthledger.operators.layout import Layout, by_household, united
 from hearthledger.sources.rules import Rules
-from hearthledger.streaming.ledger import LEDGER, append_first_arrivals
+from hearthledger.streaming.ledger import LEDGER, append_by_layout
 from hearthledger.streaming.passes import Pass, State, Table, follow
 
 SUMS = Table(
@@ -36,15 +37,20 @@ TABLES = (LEDGER, SUMS, MONTHS)
 def run(feed: DataFrame, rules: Rules, folder: str, every: str | None = None) -> None:
     """After each pass, store the months whose figures it changed, however old they are."""
 
+    def sums(rows: DataFrame, layout: Layout) -> DataFrame:
+        return _summed(classify.label(classify.in_scope(rows, rules, layout), rules.policy))
+
+    def summary(cells: DataFrame, layout: Layout) -> DataFrame:
+        return monthly_summary(Books(cells, rules.policy, layout=layout))
+
     def update(rows: DataFrame, step: Pass) -> None:
-        scoped = classify.in_scope(append_first_arrivals(rows, step), rules)
-        added = _summed(classify.label(scoped, rules.policy))
-        changed = step.write(SUMS, _summed(step.with_earlier(SUMS, added)))
+        added = [sums(part, layout) for layout, part in append_by_layout(rows, step).items()]
+        changed = step.write(SUMS, united(_summed(step.with_earlier(SUMS, part)) for part in added))
         households = changed.select("household_id")
         key = F.struct(*SUMS.keys).alias("key")
         unchanged = step.before.read(SUMS, like=households).select("*", key)
         unchanged = unchanged.join(changed.select(key), "key", "left_anti").drop("key")
-        months = monthly_summary(Books(changed.unionByName(unchanged), rules.policy))
+        months = by_household(changed.unionByName(unchanged), summary)
         stored = step.before.read(MONTHS, like=households)
         step.write(MONTHS, months.join(stored, stored.columns, "left_anti"))
 

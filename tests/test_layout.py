@@ -18,6 +18,7 @@ NOT_SHUFFLED_BY = {
     "site_publish": DETAILS,
     "spend_rollup": DETAILS,
     "stream_overspend_alerts": DETAILS,
+    "stream_monthly_summary": DETAILS,
 }
 
 

@@ -16,6 +16,7 @@ from hearthledger.functions.months import day_of
 from hearthledger.operators.books import Books, has_flow
 from hearthledger.operators.classify import EXPENSE
 from hearthledger.operators.dedup import drop_reimports
+from hearthledger.operators.layout import Layout, by_household
 from hearthledger.operators.skew import lookup, ranked, sequence_block, with_previous
 from hearthledger.policy import Policy
 from hearthledger.sources.workspace import materialise
@@ -64,10 +65,16 @@ def transfer_pairing(ledger: DataFrame, policy: Policy, within_days: int = 5) ->
     Two legs that prefer each other are a pair.
     """
     is_transfer = F.col("category").isin(policy.transfer_category, policy.card_payment_category)
-    # A leg's first import may have another category, so its copies are found by their amount.
-    moved = ledger.where(is_transfer).select("household_id", "amount").distinct()
+
+    def first_imports(rows: DataFrame, layout: Layout) -> DataFrame:
+        if layout.is_gathered:
+            return drop_reimports(rows)
+        # A leg's first import may have another category, so its copies are found by their amount.
+        moved = rows.where(is_transfer).select("household_id", "amount").distinct()
+        return drop_reimports(lookup(rows, moved, moved.columns, "left_semi"))
+
     legs = materialise(
-        drop_reimports(lookup(ledger, moved, moved.columns, "left_semi"))
+        by_household(ledger.dropna(subset=["household_id", "amount"]), first_imports)
         .where(is_transfer)
         .where(F.col("txn_ts").isNotNull() & F.col("account_name").isNotNull())
         .select("row_seq", "household_id", "account_name", "amount", _day_number().alias("day")),
@@ -109,9 +116,11 @@ def missed_transfers(books: Books, pairings: DataFrame) -> DataFrame:
     The money arrived on another account of the household, so spend is overstated by ``total``
     unless that account is one that reports leave out.
     """
-    paired = pairings.where(F.col("in_row_seq").isNotNull()).select("row_seq", "to_account")
+    keys = ["household_id", "row_seq"]
+    paired = pairings.where(F.col("in_row_seq").isNotNull()).select(*keys, "to_account")
+    paired = materialise(paired, "paired-transfers")
     return (
-        books.expenses.join(paired, "row_seq")
+        books.by_part(lambda part: part.layout.join(part.expenses, paired, keys))
         .groupBy("household_id", "category", "merchant", "to_account")
         .agg(
             F.count("*").alias("transfers"),

@@ -19,6 +19,7 @@ NOT_SHUFFLED_BY = {
     "spend_rollup": DETAILS,
     "stream_overspend_alerts": DETAILS,
     "stream_monthly_summary": DETAILS,
+    "missed_transfers": {"txn_ts", "merchant"},
 }
 
 

@@ -17,6 +17,7 @@ from hearthledger.functions.money import as_total, total
 from hearthledger.functions.months import day_of
 from hearthledger.operators.books import Books, has_flow
 from hearthledger.operators.classify import INCOME, REFUND, SPEND_FLOWS
+from hearthledger.operators.layout import SPREAD, Layout
 from hearthledger.operators.skew import lookup, ranked, with_position
 from hearthledger.operators.substrings import join_contained
 from hearthledger.sources.workspace import materialise
@@ -77,12 +78,14 @@ def _row_name() -> Column:
     return F.coalesce("income_source", "category")
 
 
-def _select(rows: DataFrame, asked: DataFrame, merchants: DataFrame | None = None) -> DataFrame:
+def _select(
+    rows: DataFrame, asked: DataFrame, merchants: DataFrame | None = None, layout: Layout = SPREAD
+) -> DataFrame:
     """Pair each distinct selection with the rows that pass its filters.
 
     Fragments are looked for in ``merchants``. A ``mask`` has a bit for each filter that is set.
     """
-    selections = asked.select("selection").distinct().select("*", "selection.*")
+    selections = layout.own(asked.select("selection").distinct().select("*", "selection.*"))
     filters = [F.col(name) for name in ("only_month", "only_name", "fragment")]
     bits = (value.isNotNull().cast("int") * (1 << bit) for bit, value in enumerate(filters))
     selections = selections.withColumn("mask", sum(bits))
@@ -102,9 +105,9 @@ def _select(rows: DataFrame, asked: DataFrame, merchants: DataFrame | None = Non
         found = join_contained(texts, searches, ["household_id"])
         wanted = wanted.unionByName(found.drop("text"))
     wanted = wanted.select(*_LISTING, "mask", "selection", *key(*filters[:2], F.col("merchant")))
-    offered = lookup(rows, masks, _LISTING, "inner").withColumn("mask", F.explode("masks"))
+    offered = layout.join(rows, masks, _LISTING).withColumn("mask", F.explode("masks"))
     offered = offered.select("*", *key(F.col("month"), _row_name(), F.col("merchant")))
-    matches = lookup(offered, wanted, [*_LISTING, "mask", *_KEY], "inner")
+    matches = layout.join(offered, wanted, [*_LISTING, "mask", *_KEY])
     return matches.select(*rows.columns, "selection")
 
 
@@ -162,12 +165,16 @@ def income_listings(books: Books, requests: DataFrame) -> DataFrame:
 def selection_totals(books: Books, requests: DataFrame) -> DataFrame:
     """The count and sum under each requested listing, over all its rows and not just one page."""
     asked = _interpret(requests, (*SPEND_KINDS, *INCOME_KINDS), _FILTERS)
-    summed = books.summed_by_merchant()
-    cells = summed.settled.where(has_flow(*SPEND_FLOWS, INCOME)).withColumns(
-        {"of_income": has_flow(INCOME), "value": F.coalesce("spend", "amount")}
-    )
+
+    def selected(part: Books) -> DataFrame:
+        cells = part.settled.where(has_flow(*SPEND_FLOWS, INCOME)).withColumns(
+            {"of_income": has_flow(INCOME), "value": F.coalesce("spend", "amount")}
+        )
+        return _select(cells, asked, part.labelled, part.layout)
+
     sums = (
-        _select(cells, asked, summed.labelled)
+        books.summed_by_merchant()
+        .by_part(selected)
         .groupBy("selection")
         .agg(F.sum("txn_count").alias("matches"), total("value").alias("total"))
     )

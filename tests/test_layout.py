@@ -20,6 +20,7 @@ NOT_SHUFFLED_BY = {
     "stream_overspend_alerts": DETAILS,
     "stream_monthly_summary": DETAILS,
     "missed_transfers": {"txn_ts", "merchant"},
+    "selection_totals": {"txn_ts", "category", "month_key"},
 }
 
 

@@ -21,6 +21,7 @@ NOT_SHUFFLED_BY = {
     "stream_monthly_summary": DETAILS,
     "missed_transfers": {"txn_ts", "merchant"},
     "selection_totals": {"txn_ts", "category", "month_key"},
+    "expense_list": DETAILS,
 }
 
 

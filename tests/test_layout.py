@@ -22,6 +22,7 @@ NOT_SHUFFLED_BY = {
     "missed_transfers": {"txn_ts", "merchant"},
     "selection_totals": {"txn_ts", "category", "month_key"},
     "expense_list": DETAILS,
+    "transaction_search": {"txn_ts", "category", "month_key"},
 }
 
 

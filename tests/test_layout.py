@@ -23,6 +23,7 @@ NOT_SHUFFLED_BY = {
     "selection_totals": {"txn_ts", "category", "month_key"},
     "expense_list": DETAILS,
     "transaction_search": {"txn_ts", "category", "month_key"},
+    "classify_ledger": DETAILS,
 }
 
 

@@ -18,14 +18,15 @@ from hearthledger.operators.books import Books, has_flow, rows_in
 from hearthledger.operators.cashflow import MONTHLY_FIGURES, monthly_summary
 from hearthledger.operators.classify import INCOME, OUTGOING_FLOWS, REFUND, SPEND_FLOWS
 from hearthledger.operators.dedup import drop_reimports, first_import, per_transaction
+from hearthledger.operators.layout import SPREAD, Layout, by_household
 from hearthledger.operators.skew import lookup
 from hearthledger.policy import Policy
 from hearthledger.sources.rules import Rules
 from hearthledger.sources.workspace import materialise
 
 
-def _books_per_scenario(scoped: DataFrame, policy: Policy) -> Books:
-    return Books.from_scoped(scoped, policy, ("household_id", "scenario"))
+def _books_per_scenario(scoped: DataFrame, policy: Policy, layout: Layout = SPREAD) -> Books:
+    return Books.from_scoped(scoped, policy, ("household_id", "scenario"), layout)
 
 
 def restated_months(ledger: DataFrame, rules: Rules, closed_at: datetime) -> DataFrame:
@@ -33,6 +34,10 @@ def restated_months(ledger: DataFrame, rules: Rules, closed_at: datetime) -> Dat
 
     Even a late row of another month can do that, by turning earlier income into refunds.
     """
+    return by_household(ledger, lambda rows, layout: _restated(rows, rules, closed_at, layout))
+
+
+def _restated(ledger: DataFrame, rules: Rules, closed_at: datetime, layout: Layout) -> DataFrame:
     transactions = per_transaction(
         ledger,
         first_import(F.col("received_at") < wall_time(closed_at)).alias("before"),
@@ -40,7 +45,7 @@ def restated_months(ledger: DataFrame, rules: Rules, closed_at: datetime) -> Dat
     )
     firsts = F.create_map(F.lit("before"), "before", F.lit("after"), "after")
     scoped = (
-        classify.in_scope(transactions, rules)
+        classify.in_scope(transactions, rules, layout)
         .select("*", F.explode(firsts).alias("scenario", "first"))
         .where(F.col("first").isNotNull())
         .select("*", "first.*")
@@ -54,7 +59,7 @@ def restated_months(ledger: DataFrame, rules: Rules, closed_at: datetime) -> Dat
     }
     before, after = (F.array(*(f"{name}_{side}" for name in MONTHLY_FIGURES)) for side in sides)
     return (
-        monthly_summary(_books_per_scenario(scoped, rules.policy))
+        monthly_summary(_books_per_scenario(scoped, rules.policy, layout))
         .where(F.col("month") <= last_closed_month)
         .groupBy("household_id", "month")
         .agg(*(figure.alias(name) for name, figure in figures.items()))
@@ -69,7 +74,7 @@ def override_impact(ledger: DataFrame, rules: Rules) -> DataFrame:
     """
     applied = F.col("scenario")
     scoped = (
-        classify.in_scope(drop_reimports(ledger), rules)
+        classify.first_imports_in_scope(ledger, rules)
         .withColumn("scenario", F.explode(F.lit([False, True])))
         .withColumn("overrides", F.when(applied, F.col("overrides")).otherwise(F.array()))
     )
@@ -93,7 +98,7 @@ def income_rule_impact(ledger: DataFrame, rules: Rules) -> DataFrame:
     A rule's label settles a row's flow, so only the books without rules have to be worked out.
     """
     scoped = (
-        classify.in_scope(drop_reimports(ledger), rules)
+        classify.first_imports_in_scope(ledger, rules)
         .withColumn("rule", F.when(F.col("amount") > 0, F.get(rulebook.matching_income_rules(), 0)))
         .withColumns(
             {
@@ -126,7 +131,9 @@ def untracked_accounts(ledger: DataFrame, rules: Rules) -> DataFrame:
     """
     dated = ledger.where(in_years("txn_ts", rules.policy.years) & F.col("account_name").isNotNull())
     untracked = F.when(~rulebook.is_tracked(), F.col("account_name"))
-    rows = rulebook.attach_rules(drop_reimports(dated), rules).withColumn("untracked", untracked)
+    rows = by_household(
+        dated, lambda part, layout: rulebook.attach_rules(drop_reimports(part), rules, layout)
+    ).withColumn("untracked", untracked)
     turns = F.col("refundable") & ~has_flow(REFUND)
     sums = F.struct(
         F.bool_or(has_flow(*OUTGOING_FLOWS)).alias("spent"),

@@ -24,6 +24,7 @@ NOT_SHUFFLED_BY = {
     "expense_list": DETAILS,
     "transaction_search": {"txn_ts", "category", "month_key"},
     "classify_ledger": DETAILS,
+    "restated_months": DETAILS,
 }
 
 

@@ -25,6 +25,7 @@ NOT_SHUFFLED_BY = {
     "transaction_search": {"txn_ts", "category", "month_key"},
     "classify_ledger": DETAILS,
     "restated_months": DETAILS,
+    "stream_dedup": DETAILS,
 }
 
 

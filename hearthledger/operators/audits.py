@@ -10,7 +10,8 @@ from hearthledger.functions.months import in_years
 from hearthledger.operators import classify, rulebook
 from hearthledger.operators.books import Books, has_flow, rows_in
 from hearthledger.operators.classify import OUTGOING_FLOWS, REFUND
-from hearthledger.operators.dedup import drop_reimports, first_import, per_transaction
+from hearthledger.operators.dedup import first_import, per_transaction
+from hearthledger.operators.layout import Layout, by_household
 from hearthledger.operators.skew import narrowed
 from hearthledger.sources.rules import Rules
 
@@ -89,7 +90,7 @@ def override_audit(ledger: DataFrame, rules: Rules) -> DataFrame:
     """The rows and money that each override corrects at its turn; idle rules are left out."""
     named = rules.overrides.select("household_id", F.explode("merchants").alias("merchant"))
     return (
-        classify.in_scope(drop_reimports(narrowed(ledger, named)), rules)
+        classify.first_imports_in_scope(narrowed(ledger, named), rules)
         .select("household_id", "amount", F.inline(rulebook.override_trail()))
         .groupBy("override_id", "household_id", "from_category", "to_category")
         .agg(F.count("*").alias("rows_hit"), total("amount").alias("amount_hit"))
@@ -100,7 +101,7 @@ def income_rule_audit(ledger: DataFrame, rules: Rules) -> DataFrame:
     """Whether each income rule labels money, is shadowed by earlier rules, or never matches."""
     won = F.col("place") == 0
     usage = (
-        classify.in_scope(drop_reimports(ledger.where(F.col("amount") > 0)), rules)
+        classify.first_imports_in_scope(ledger.where(F.col("amount") > 0), rules)
         .select(
             "amount",
             F.posexplode(rulebook.matching_income_rules()["rule_id"]).alias("place", "rule_id"),
@@ -142,7 +143,7 @@ def transfer_rule_audit(ledger: DataFrame, rules: Rules) -> DataFrame:
         rows = rows.select(*kept, F.explode(by_list).alias("list_name", "entry"))
         return rows.withColumn("entry", F.explode(F.array_distinct(F.array_compact("entry"))))
 
-    outflows = classify.in_scope(drop_reimports(ledger.where(F.col("amount") < 0)), rules)
+    outflows = classify.first_imports_in_scope(ledger.where(F.col("amount") < 0), rules)
     outflows = outflows.withColumn("category", rulebook.corrected_category())
     caught = (
         entries(outflows, list(lists.values()), "household_id", "amount")
@@ -191,6 +192,10 @@ def expense_categories(books: Books) -> DataFrame:
 
 def money_reconciliation(ledger: DataFrame, rules: Rules) -> DataFrame:
     """Account for every imported row and cent: as a repeat, as out of scope, or by its flow."""
+    return by_household(ledger, lambda rows, layout: _reconciled(rows, rules, layout))
+
+
+def _reconciled(ledger: DataFrame, rules: Rules, layout: Layout) -> DataFrame:
     transactions = per_transaction(
         ledger, first_import().alias("first"), F.count("*").alias("copies")
     )
@@ -205,12 +210,13 @@ def money_reconciliation(ledger: DataFrame, rules: Rules) -> DataFrame:
         F.struct(F.lit("duplicate").alias("excluded"), (F.col("copies") - 1).alias("weight")),
     )
     rows = (
-        rulebook.attach_rules(transactions.select("*", "first.*"), rules)
+        rulebook.attach_rules(transactions.select("*", "first.*"), rules, layout)
         .select("*", F.inline(shares))
         .where(F.col("weight") > 0)
     )
     # Excluded rows form books of their own, so they cannot turn kept inflows into refunds.
-    cells = Books.from_scoped(rows, rules.policy, ("household_id", "excluded", "weight")).cells
+    by = ("household_id", "excluded", "weight")
+    cells = Books.from_scoped(rows, rules.policy, by, layout).cells
     weight = F.col("weight")
     return cells.groupBy("household_id", F.coalesce("excluded", "flow").alias("fate")).agg(
         F.sum(F.col("txn_count") * weight).alias("row_count"),

@@ -26,6 +26,7 @@ NOT_SHUFFLED_BY = {
     "classify_ledger": DETAILS,
     "restated_months": DETAILS,
     "stream_dedup": DETAILS,
+    "money_reconciliation": DETAILS,
 }
 
 

@@ -135,13 +135,7 @@ def refund_matching(books: Books, within_days: int = 90) -> DataFrame:
 
     An equal amount is preferred, then the latest day, then the earliest row of that day.
     """
-    events = books.spend.select(
-        "row_seq",
-        *_SHOP,
-        _day_number().alias("day"),
-        F.abs("amount").alias("amount"),
-        has_flow(EXPENSE).alias("is_purchase"),
-    )
+    events = materialise(books.by_part(lambda part: _events(part, within_days)), "refund-events")
     refunds = events.where(~F.col("is_purchase"))
     claim = [*_SHOP, "day", "amount"]
     claims = refunds.select(*claim).distinct()
@@ -171,6 +165,24 @@ def refund_matching(books: Books, within_days: int = 90) -> DataFrame:
     )
 
 
+def _events(books: Books, within_days: int) -> DataFrame:
+    """Refunds and purchases. Gathered purchases that no refund can reach are left out in place."""
+    events = books.spend.select(
+        "row_seq",
+        *_SHOP,
+        _day_number().alias("day"),
+        F.abs("amount").alias("amount"),
+        has_flow(EXPENSE).alias("is_purchase"),
+    )
+    if not books.layout.is_gathered:
+        return events
+    day, is_refund = F.col("day"), ~F.col("is_purchase")
+    from_then_on = Window.partitionBy(*_SHOP).orderBy(day.desc())
+    wait = F.min(F.when(is_refund, day)).over(from_then_on) - day
+    in_reach = is_refund | (F.col("wait") <= within_days)
+    return events.withColumn("wait", wait).where(in_reach).drop("wait")
+
+
 def _latest_day(
     claims: DataFrame,
     days: DataFrame,

@@ -27,6 +27,7 @@ NOT_SHUFFLED_BY = {
     "restated_months": DETAILS,
     "stream_dedup": DETAILS,
     "money_reconciliation": DETAILS,
+    "refund_matching": {"txn_ts", "category"},
 }
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthledger.functions.months import day_of, microseconds
+from hearthledger.operators.layout import by_household
 from hearthledger.streaming.passes import Pass, State, Table, follow
 
 # Lengths of time are in microseconds.
@@ -56,10 +57,16 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
 def _update(rows: DataFrame, step: Pass) -> None:
     at = F.col("received_at")
     times = {"day": day_of("received_at"), "first_at": at, "first_rows": F.lit(1), "last_at": at}
-    changed = step.write(DAYS, _per_day(step.with_earlier(DAYS, _per_day(rows.withColumns(times)))))
+    summed = by_household(
+        rows, lambda part, _: _per_day(step.with_earlier(DAYS, _per_day(part.withColumns(times))))
+    )
+    changed = step.write(DAYS, summed)
     stored = step.before.read(DAYS, like=changed.select("household_id"))
     days = changed.unionByName(stored.join(changed, list(DAYS.keys), "left_anti"))
+    step.write(SILENCES, by_household(days, lambda part, _: _silences(part)))
+
 
+def _silences(days: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("household_id").orderBy("day")
     silence = {
         "silent_since": F.col("last_at"),
@@ -67,12 +74,11 @@ def _update(rows: DataFrame, step: Pass) -> None:
         "backlog_rows": F.lead("first_rows", default=0).over(in_order),
     }
     resumed_at = F.col("resumed_at")
-    step.write(
-        SILENCES,
+    return (
         days.withColumns(silence)
         .where(resumed_at.isNull() | (_silent_until(resumed_at) > TOLERATED_SILENCE))
         .groupBy("household_id")
-        .agg(F.sort_array(F.collect_list(F.struct(*silence))).alias("silences")),
+        .agg(F.sort_array(F.collect_list(F.struct(*silence))).alias("silences"))
     )
 
 

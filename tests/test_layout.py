@@ -28,6 +28,7 @@ NOT_SHUFFLED_BY = {
     "stream_dedup": DETAILS,
     "money_reconciliation": DETAILS,
     "refund_matching": {"txn_ts", "category"},
+    "stream_feed_outages": DETAILS,
 }
 
 

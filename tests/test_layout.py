@@ -29,6 +29,7 @@ NOT_SHUFFLED_BY = {
     "money_reconciliation": DETAILS,
     "refund_matching": {"txn_ts", "category"},
     "stream_feed_outages": DETAILS,
+    "category_spikes": DETAILS,
 }
 
 

@@ -89,23 +89,30 @@ def income_cadence(books: Books, min_paydays: int = 3, patience: float = 1.5) ->
 def unusual_charges(books: Books, min_rows: int = 20, spreads: int = 10) -> DataFrame:
     """Purchases many median absolute deviations above the household's median in their category.
 
-    Both medians are exact and come from a histogram of amounts, not from the rows.
+    Both medians are exact. For spread households they come from a histogram of amounts.
     """
     keys = [*books.by, "category"]
     spend, typical, spread = F.col("spend"), F.col("typical"), F.col("spread")
-    purchases = books.stored.expenses.where(F.col("category").isNotNull())
-    histogram = purchases.groupBy(*keys, "spend").agg(F.count("*").alias("occurrences"))
-    deviations = (
-        with_lower_median(histogram, keys, "spend", "typical")
-        .where(F.col("group_size") >= min_rows)
-        .withColumn("deviation", F.abs(spend - typical).cast(AMOUNT))
-    )
-    norms = (
-        with_lower_median(deviations, keys, "deviation", "spread")
-        .where((spread > 0) & (spend > typical + spread * spreads))
-        .select(*keys, "spend", "typical", "spread")
-    )
-    score = ratio(spend - typical, spread)
-    return lookup(purchases, norms, [*keys, "spend"], "inner").select(
-        "row_seq", *keys, "spend", "typical", "spread", score.alias("score")
-    )
+
+    def outliers(histogram: DataFrame) -> DataFrame:
+        deviations = (
+            with_lower_median(histogram, keys, "spend", "typical")
+            .where(F.col("group_size") >= min_rows)
+            .withColumn("deviation", F.abs(spend - typical).cast(AMOUNT))
+        )
+        norms = with_lower_median(deviations, keys, "deviation", "spread")
+        return norms.where((spread > 0) & (spend > typical + spread * spreads))
+
+    def charges(part: Books) -> DataFrame:
+        columns = [*keys, "spend", "typical", "spread"]
+        if part.layout.is_gathered:
+            purchases = part.expenses.where(F.col("category").isNotNull())
+            found = outliers(purchases.withColumn("occurrences", F.lit(1)))
+        else:
+            purchases = part.stored.expenses.where(F.col("category").isNotNull())
+            histogram = purchases.groupBy(*keys, "spend").agg(F.count("*").alias("occurrences"))
+            norms = outliers(histogram).select(*columns)
+            found = lookup(purchases, norms, [*keys, "spend"], "inner")
+        return found.select("row_seq", *columns, ratio(spend - typical, spread).alias("score"))
+
+    return books.by_part(charges)

@@ -30,6 +30,7 @@ NOT_SHUFFLED_BY = {
     "refund_matching": {"txn_ts", "category"},
     "stream_feed_outages": DETAILS,
     "category_spikes": DETAILS,
+    "unusual_charges": DETAILS,
 }
 
 

@@ -66,6 +66,10 @@ def month_income_sources(books: Books) -> DataFrame:
 
 def top_merchants(books: Books) -> DataFrame:
     """Each household's largest merchants per month and overall, as a share of the leader."""
+    return books.by_part(_top_merchants)
+
+
+def _top_merchants(books: Books) -> DataFrame:
     keys = [*books.by, "period"]
     totals = (
         books.spend.where(F.col("merchant").isNotNull())

@@ -31,6 +31,7 @@ NOT_SHUFFLED_BY = {
     "stream_feed_outages": DETAILS,
     "category_spikes": DETAILS,
     "unusual_charges": DETAILS,
+    "top_merchants": DETAILS,
 }
 
 

@@ -25,15 +25,15 @@ def expense_list(books: Books) -> DataFrame:
     )
 
 
-def _numbered(rows: DataFrame, books: Books, leading_order: Column) -> DataFrame:
+def _numbered(rows: DataFrame, books: Books, *leading_order: Column) -> DataFrame:
     if books.layout.is_gathered:
-        return ranked(rows, books.by, [leading_order, "row_seq"], name="position")
-    return with_position(rows, books.by, [leading_order])
+        return ranked(rows, books.by, [*leading_order, "row_seq"], name="position")
+    return with_position(rows, books.by, leading_order)
 
 
 def income_list(books: Books) -> DataFrame:
     """All true income in feed order, with its source."""
-    return with_position(books.income, books.by).select(
+    return _numbered(books.income, books).select(
         "row_seq",
         *books.by,
         "position",

@@ -135,15 +135,14 @@ def spend_pages(books: Books, requests: DataFrame) -> DataFrame:
     clicked one. Text sorts as in a dictionary. Pages are cut before rows are shuffled.
     """
     asked = _interpret(requests, SPEND_KINDS, (*_FILTERS, *_ORDERING))
-    keys = ["household_id", "selection"]
 
-    def answers(part: Books) -> DataFrame:
+    def selected(part: Books) -> DataFrame:
         rows = part.spend.withColumns({"of_income": F.lit(False), "txn_date": day_of("txn_ts")})
-        matches = _select(rows, asked, part.labelled, part.layout)
-        pages = ranked(matches, keys, _page_order(), books.policy.page_size, "position")
-        return part.layout.join(pages, asked.select(*keys, "request_id"), keys)
+        return _select(rows, asked, part.labelled, part.layout)
 
-    return books.stored.by_part(answers).select(
+    matches = books.stored.by_part(selected)
+    pages = ranked(matches, ["selection"], _page_order(), books.policy.page_size, "position")
+    return lookup(pages, asked.select("selection", "request_id"), ["selection"], "inner").select(
         "request_id",
         "position",
         "row_seq",

@@ -32,6 +32,7 @@ NOT_SHUFFLED_BY = {
     "category_spikes": DETAILS,
     "unusual_charges": DETAILS,
     "top_merchants": DETAILS,
+    "category_by_month": DETAILS,
 }
 
 

@@ -30,7 +30,8 @@ def append_first_arrivals(rows: DataFrame, step: Pass) -> DataFrame:
 
     A repeat is dropped however late it comes. Only the months that ``rows`` have are searched.
     """
-    return step.write(LEDGER, by_household(_with_known(rows, step), _arrivals), rebalance=False)
+    firsts = by_household(_with_known(rows, step), lambda part, _: _arrivals(part))
+    return step.write(LEDGER, firsts, rebalance=False)
 
 
 def append_by_layout(rows: DataFrame, step: Pass) -> dict[Layout, DataFrame]:
@@ -40,8 +41,8 @@ def append_by_layout(rows: DataFrame, step: Pass) -> dict[Layout, DataFrame]:
     """
     rows = _with_known(rows, step)
     gathered, *others = layouts_of(rows)
-    firsts = _arrivals(gathered.materialise(gathered.arrange(rows), "arrivals"), gathered)
-    spread = [_arrivals(layout.arrange(rows), layout) for layout in others]
+    firsts = _arrivals(gathered.materialise(gathered.arrange(rows), "arrivals"))
+    spread = [_arrivals(layout.arrange(rows)) for layout in others]
     written = step.write(LEDGER, united([firsts, *spread]), rebalance=False)
     return {gathered: firsts, **{layout: layout.arrange(written) for layout in others}}
 
@@ -52,12 +53,11 @@ def _with_known(rows: DataFrame, step: Pass) -> DataFrame:
     return rows.unionByName(known, allowMissingColumns=True)
 
 
-def _arrivals(rows: DataFrame, layout: Layout) -> DataFrame:
+def _arrivals(rows: DataFrame) -> DataFrame:
     first = F.min(F.struct("row_seq", "category", "received_at")).alias("first")
-    firsts = (
+    return (
         per_transaction(rows, first, F.bool_or("known").alias("known"))
         .where(F.col("known").isNull())
         .select("*", "first.*", month_of("txn_ts").alias("month"))
         .drop("first", "known")
     )
-    return firsts if layout.is_gathered else firsts.hint("rebalance", "month")

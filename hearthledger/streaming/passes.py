@@ -22,6 +22,9 @@ from hearthledger.sources.filesystem import read_text, write_text
 from hearthledger.sources.store import Store
 from hearthledger.sources.workspace import temporary_scratch
 
+# The inbox and the ledger each keep the whole feed, so a denser codec than the default pays.
+_CODEC = "zstd"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -88,9 +91,9 @@ class Pass:
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
         if table.by_month:
             rows = rows.hint("rebalance", "month") if rebalance else rows
-            rows.write.partitionBy("month").parquet(path)
+            rows.write.partitionBy("month").parquet(path, compression=_CODEC)
         else:
-            rows.write.parquet(path)
+            rows.write.parquet(path, compression=_CODEC)
         return self.before.spark.read.schema(table.schema).parquet(path)
 
     def with_earlier(self, table: Table, additions: DataFrame) -> DataFrame:
@@ -114,6 +117,7 @@ def follow(
     # The time of a micro-batch is fixed in its checkpoint, so a repeated batch keeps its name.
     named = stream.withColumn("batch", F.unix_millis(F.current_timestamp()))
     writer = named.writeStream.format("parquet").partitionBy("batch").trigger(**trigger)
+    writer = writer.option("compression", _CODEC)
     inbox = stream.sparkSession.read.schema(named.schema)
     with _unsorted_writes(stream.sparkSession):
         query = writer.start(f"{folder}/inbox", checkpointLocation=f"{folder}/checkpoint")

@@ -2,11 +2,13 @@
 
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 
 from hearthledger import Books
 from hearthledger.operators import layout, listings
-from tests.support import plain_rules, settings
+from hearthledger.plans import replays
+from tests.support import plain_rules, rows_of, settings
 
 SIZE = 40_000
 
@@ -51,3 +53,19 @@ def test_listing_a_large_household_shuffles_only_its_spend_and_that_once(spark,
     expected = [(2 * number, number + 1) for number in range(SIZE // 2)]
     assert sorted((row.row_seq, row.position) for row in listed) == expected
     assert len(listed) <= shuffled < 1.1 * len(listed)
+
+
+def test_a_large_household_is_stored_densely_after_one_shuffle(spark, large_household, tmp_path):
+    repeats = large_household.where("row_seq < 100")
+    feed = large_household.union(repeats.withColumn("row_seq", repeats.row_seq + SIZE))
+    feed.write.parquet(str(tmp_path / "ledger_rows.parquet"))
+    output, stored = tmp_path / "stream", []
+
+    def run():
+        stored.extend(rows_of(replays.stream_dedup(spark, str(tmp_path), str(output))))
+
+    assert SIZE <= rows_shuffled(spark, run) < 1.1 * SIZE
+    assert sorted(stored) == sorted(rows_of(large_household))
+    for table in ("inbox", "ledger"):
+        files = map(pq.read_metadata, (output / table).rglob("*.parquet"))
+        assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}

@@ -80,7 +80,7 @@ def backfill(ledger: DataFrame, rules: Rules, folder: str) -> DataFrame:
 
 
 def _write_rows(books: Books, path: str) -> DataFrame:
-    """Write the classified rows. Those of gathered households are written where they lie."""
+    """Write the classified rows where they lie, as a file per month and partition."""
     for part in books.parts or (books,):
         if part.layout.is_gathered:
             _append(part.rows.select(*_COLUMNS, F.lit("direct").alias("step")), path)
@@ -93,23 +93,22 @@ def _write_spread(books: Books, path: str) -> None:
     """Write each row once, but for the few inflows that may be refunds.
 
     Those are set aside as ``open``, and written again once the outflows tell which of them are.
-    Rebalancing gives few files per month, and splits the months that are too large for one.
     """
     step = F.when(F.col("refundable"), "open").otherwise("direct")
     rows = settle(books.labelled, F.lit(False)).select(*_COLUMNS, step.alias("step"))
     reader = rows.sparkSession.read.schema(_STORED)
-    _append(rows.hint("rebalance", "month"), path)
+    _append(rows, path)
 
     written = books.layout.own(reader.parquet(path))
     is_open = F.col("step") == "open"
     inflows = Books(written.withColumn("refundable", is_open), books.policy, is_stored=True).inflows
     settled = inflows.where(is_open).select(*_COLUMNS, F.lit("settled").alias("step"))
-    _append(settled.hint("rebalance", "month"), path)
+    _append(settled, path)
 
 
 def _append(rows: DataFrame, path: str) -> None:
     rows = rows.sortWithinPartitions("step", "month", "household_id")
-    rows.write.mode("append").partitionBy("step", "month").parquet(path)
+    rows.write.mode("append").partitionBy("step", "month").parquet(path, compression="zstd")
 
 
 def _final(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from hearthledger import Books
+from hearthledger.jobs import classified
 from hearthledger.operators import layout, listings
 from hearthledger.plans import replays
 from tests.support import plain_rules, rows_of, settings
@@ -69,3 +70,17 @@ def test_a_large_household_is_stored_densely_after_one_shuffle(spark, large_hous
     for table in ("inbox", "ledger"):
         files = map(pq.read_metadata, (output / table).rglob("*.parquet"))
         assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_a_large_household_is_classified_after_one_shuffle(spark, large_household, tmp_path):
+    returned = large_household.where("row_seq < 100 AND amount < 0")
+    refunds = returned.withColumns({"row_seq": returned.row_seq + SIZE, "amount": -returned.amount})
+    ledger, rules = large_household.union(refunds), plain_rules(spark)
+
+    shuffled = rows_shuffled(spark, lambda: classified.write(ledger, rules, str(tmp_path)))
+    expected = [(number, "income" if number % 2 else "expense") for number in range(SIZE)]
+    expected += [(SIZE + number, "refund") for number in range(0, 100, 2)]
+    assert sorted(rows_of(classified.read(spark, str(tmp_path)), "row_seq", "flow")) == expected
+    assert SIZE <= shuffled < 1.1 * SIZE
+    files = map(pq.read_metadata, (tmp_path / "classified").rglob("*.parquet"))
+    assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}

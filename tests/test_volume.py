@@ -4,6 +4,7 @@ import uuid
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from hearthledger import Books
 from hearthledger.jobs import classified
@@ -44,7 +45,17 @@ def rows_shuffled(spark, action):
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return sum(rows_written(store, stage) for stage in stages)
+
+
+def rows_written(store, stage):
+    """A long session forgets its skipped stages first, and those have written nothing."""
+    try:
+        return store.lastStageAttempt(stage).shuffleWriteRecords()
+    except Py4JJavaError as error:
+        if error.java_exception.getMessage() != f"No stage with id {stage}":
+            raise
+        return 0
 
 
 def test_listing_a_large_household_shuffles_only_its_spend_and_that_once(spark, large_household):
